@@ -1,0 +1,130 @@
+"""Finding the rows that may not enter a table.
+
+Each function takes candidate rows with a unique ``row_id`` and returns faults: ``row_id``,
+``batch_id`` if the rows have one, the broken ``rule`` and its ``column_name``. A check reads and
+shuffles only the columns it is about, and faults of different checks can be put together.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.integrity.rules import CHECK, NOT_NULL, TYPE, broken_rules, row_rules
+from tillbook.operators.relational import union_all
+from tillbook.plans.skew import having_match, lookup
+from tillbook.schema import TableSpec
+
+FOREIGN_KEY = "foreign_key"
+PRIMARY_KEY = "primary_key"
+UNIQUE = "unique"
+
+ROW_RULES = (NOT_NULL, TYPE, CHECK)
+# A row that breaks several rules is reported under the first.
+PRECEDENCE = (*ROW_RULES, FOREIGN_KEY, PRIMARY_KEY, UNIQUE)
+
+
+@dataclass(frozen=True)
+class UniqueKey:
+    """A column whose values may occur only once: the primary key, or text in lower case."""
+
+    rule: str
+    column: str
+
+    def values(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The non-null values in the form in which they compare, as ``_value``."""
+        value = f"lower({self.column})" if self.rule == UNIQUE else self.column
+        return rows.where(f"{self.column} IS NOT NULL").selectExpr(*keep, f"{value} AS _value")
+
+
+def unique_keys(spec: TableSpec) -> list[UniqueKey]:
+    """The table's primary key, then its other unique columns."""
+    others = [UniqueKey(UNIQUE, field.name) for field in spec.fields if field.unique]
+    return [UniqueKey(PRIMARY_KEY, spec.key), *others]
+
+
+def invalid(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that break a row rule."""
+    return broken_rules(rows, row_rules(spec), *_identity(rows)).drop("problem")
+
+
+def orphans(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not null and not a key of ``parent``."""
+    children = rows.where(f"{column} IS NOT NULL")
+    unmatched = lookup(children, parent.select(column), column, "left_anti")
+    return as_faults(unmatched, FOREIGN_KEY, column)
+
+
+def already_stored(rows: DataFrame, stored: DataFrame, key: UniqueKey) -> DataFrame:
+    """Rows whose value of a unique key is in the table already."""
+    candidates, taken = key.values(rows, *_identity(rows)), key.values(stored)
+    if key.rule == PRIMARY_KEY:
+        clashing = lookup(candidates, taken, "_value", "left_semi")
+    else:
+        # An export is unique in its primary key only; any other value may be hot in it.
+        clashing = having_match(candidates, taken, "_value")
+    return as_faults(clashing, key.rule, key.column)
+
+
+def repeated_in_batch(rows: DataFrame, key: UniqueKey) -> DataFrame:
+    """All rows that share their value of a unique key with another row of their batch."""
+    candidates = key.values(rows, *_identity(rows))
+    repeats = candidates.groupBy("batch_id", "_value").count().where("count > 1")
+    clashing = lookup(candidates, repeats, ["batch_id", "_value"], "left_semi")
+    return as_faults(clashing, key.rule, key.column)
+
+
+def preceded(rows: DataFrame, key: UniqueKey, order_by: str) -> DataFrame:
+    """Rows that share their value of a unique key with a row of lower ``order_by``."""
+    candidates = key.values(rows, *_identity(rows))
+    contested = (
+        candidates.groupBy("_value")
+        .agg(F.min(order_by).alias("_first"), F.max(order_by).alias("_last"))
+        .where("_first < _last")
+    )
+    later = lookup(candidates, contested, "_value").where(f"{order_by} > _first")
+    return as_faults(later, key.rule, key.column)
+
+
+def row_faults(
+    rows: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame],
+    stored: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The faults that a row has whatever the other candidate rows are.
+
+    Args:
+        parents: The table that each foreign key column points to.
+        stored: The rows that the table holds already, if any.
+    """
+    found = [invalid(rows, spec)]
+    found += [orphans(rows, parent, column) for column, parent in parents.items()]
+    if stored is not None:
+        found += [already_stored(rows, stored, key) for key in unique_keys(spec)]
+    return found
+
+
+def batch_faults(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], stored: DataFrame
+) -> list[DataFrame]:
+    """The faults that a batch of rows has whatever the other batches are."""
+    repeats = [repeated_in_batch(rows, key) for key in unique_keys(spec)]
+    return row_faults(rows, spec, parents, stored) + repeats
+
+
+def first_fault(found: Iterable[DataFrame], per: Sequence[str] = ("row_id",)) -> DataFrame:
+    """One fault for each row, or each batch: the first by :data:`PRECEDENCE`."""
+    first = f"min(struct(array_position(array{PRECEDENCE}, rule), rule, column_name)) AS first"
+    firsts = union_all(found).groupBy(*per).agg(F.expr(first))
+    return firsts.select(*per, "first.rule", "first.column_name")
+
+
+def as_faults(rows: DataFrame, rule: str, column: str) -> DataFrame:
+    """Report each of the rows as breaking ``rule`` in ``column``."""
+    return rows.selectExpr(*_identity(rows), f"'{rule}' AS rule", f"'{column}' AS column_name")
+
+
+def _identity(rows: DataFrame) -> list[str]:
+    return [name for name in ("row_id", "batch_id") if name in rows.columns]
