@@ -3,7 +3,6 @@ WITH loaded_customers AS (
     WHERE customer_id IS NOT NULL AND length(email) <= 100
         AND length(first_name) <= 50 AND length(last_name) <= 50
         AND length(city) <= 50 AND length(state) <= 50
-        AND year(join_date) BETWEEN 1000 AND 9999
     QUALIFY customer_id = min(customer_id) OVER (PARTITION BY lower(email))
 ),
 loaded_products AS (
@@ -17,7 +16,6 @@ loaded_orders AS (
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
         AND status IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')
         AND total_amount >= 0 AND total_amount < 10000000000
-        AND year(order_date) BETWEEN 1000 AND 9999
 ),
 loaded_order_items AS (
     SELECT item_id FROM shop_order_items

@@ -92,7 +92,8 @@ def _type_rule(field: Field) -> Rule:
     if field.max_length:
         return Rule(TYPE, name, "too_long", f"length({name}) > {field.max_length}")
     if isinstance(field.data_type, DateType):
-        problem, converted = "bad_date", valid_date_sql(f"CAST({name} AS string)")
-    else:
-        problem, converted = "out_of_range", f"try_cast({name} AS {field.data_type.simpleString()})"
-    return Rule(TYPE, name, problem, f"{name} IS NOT NULL AND {converted} IS NULL")
+        as_date = valid_date_sql(f"string({name})")
+        is_text = f"typeof({name}) != 'date' AND {name} IS NOT NULL"
+        return Rule(TYPE, name, "bad_date", f"{is_text} AND {as_date} IS NULL")
+    converted = f"try_cast({name} AS {field.data_type.simpleString()})"
+    return Rule(TYPE, name, "out_of_range", f"{name} IS NOT NULL AND {converted} IS NULL")

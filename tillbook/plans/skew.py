@@ -23,12 +23,12 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    same_types = [other[key].try_cast(rows.schema[key].dataType) for key in keys]
-    return (
-        rows.withColumn(_ROUTE, F.hash(*keys))
-        .join(other.withColumn(_ROUTE, F.hash(*same_types)), [*keys, _ROUTE], how)
-        .drop(_ROUTE)
-    )
+    types = dict(rows.dtypes)
+    # The cast makes keys of different widths hash alike.
+    typed = [f"try_cast({key} AS {types[key]})" for key in keys]
+    route = f"hash({', '.join(typed)}) AS {_ROUTE}"
+    joined = rows.selectExpr("*", route).join(other.selectExpr("*", route), [*keys, _ROUTE], how)
+    return joined.drop(_ROUTE)
 
 
 def having_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.cells import quoted
+from tillbook.operators.relational import no_rows
 from tillbook.sources.csv import LOSSLESS_CSV
 from tillbook.sources.files import Folder
 
@@ -76,9 +78,9 @@ class TableStore:
         table = self._tables[name]
         rows = self._scan(name, self.folders(name))
         if table.upsert_key and len(table.folders) > 1:
-            newest = F.max_by(F.struct(*rows.columns), _WRITE).alias("newest")
+            newest = F.expr(f"max_by(struct(*), {_WRITE}) AS newest")
             rows = rows.groupBy(table.upsert_key).agg(newest).select("newest.*")
-        return rows.select(StructType.fromJson(table.schema).names)
+        return rows.selectExpr(*map(quoted, StructType.fromJson(table.schema).names))
 
     def replace(
         self,
@@ -159,9 +161,7 @@ class TableStore:
         table = self._tables[name]
         schema = StructType.fromJson(table.schema).add(_WRITE, "string")
         if not folders:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            )
+            return no_rows(self.spark, schema)
         return self.spark.read.load(
             folders,
             format=table.file_format,

@@ -2,27 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cleaning import drop_missing, with_constant, with_total_amount
-from tillbook.streaming import sinks
 from tillbook.streaming.repeats import first_arrivals
+from tillbook.streaming.sinks import FolderStream
 
 
-def cleaned_records(feed: DataFrame) -> DataFrame:
-    """The stream's complete records, each the first time it is seen, with quantity and total.
+def cleaning(feed: DataFrame, location: str) -> FolderStream:
+    """Append each complete record, when first seen, to ``cleaned`` with its quantity and total.
 
     Records are remembered by a SHA-256 digest, as a description can have thousands of characters.
     """
-    cells = feed.drop("record_no").columns
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))
-    complete = drop_missing(feed, cells).withColumn("digest", digest)
-    records = first_arrivals(complete, ["digest"], "record_no").select(cells)
-    return with_total_amount(with_constant(records))
-
-
-def start_cleaning(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Append the cleaned records to the Parquet folder ``<location>/cleaned``."""
-    writer = cleaned_records(feed).writeStream.format("parquet")
-    writer = writer.option("path", f"{location}/cleaned")
-    return sinks.start(feed.sparkSession, writer, f"{location}/_streams/cleaned", every)
+    cells = feed.drop("record_no")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*cells.columns)), 256))
+    records = first_arrivals(drop_missing(cells).withColumn("digest", digest), "digest")
+    cleaned = with_total_amount(with_constant(records.drop("digest")))
+    return FolderStream(cleaned, location, "cleaned")

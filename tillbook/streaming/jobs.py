@@ -2,7 +2,7 @@
 
 Each works off the files that have arrived in its input table, stops, and returns its table.
 Run again with the same ``output_dir``, it continues with the files added since. To keep a stream
-running, call its ``start_`` function with ``every``.
+running, build it as these functions do and call ``start("1 minute")`` instead of ``catch_up()``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,7 @@ def stream_order_intake(
     """Validate orders as they arrive, accepting each once and setting bad rows aside."""
     location = output_dir or new_folder(spark, "order_intake")
     arriving = stream_table(spark, data_dir, "incoming_orders")
-    orders.start_intake(arriving, Shop(spark, data_dir), location).awaitTermination()
-    return TableStore(spark, location).read(orders.ACCEPTED)
+    return orders.intake(arriving, Shop(spark, data_dir), location).catch_up().read(orders.ACCEPTED)
 
 
 def stream_hourly_demand(
@@ -30,8 +29,8 @@ def stream_hourly_demand(
     """Total the units and value of arriving order items per hour and category."""
     location = output_dir or new_folder(spark, "hourly_demand")
     items = stream_table(spark, data_dir, "incoming_order_items")
-    orders.start_hourly_demand(items, Shop(spark, data_dir).products, location).awaitTermination()
-    return TableStore(spark, location).read(orders.HOURLY_DEMAND)
+    stream = orders.hourly_demand(items, Shop(spark, data_dir).products, location)
+    return stream.catch_up().read(orders.HOURLY_DEMAND)
 
 
 def stream_orders_with_items(
@@ -41,8 +40,7 @@ def stream_orders_with_items(
     location = output_dir or new_folder(spark, "order_pairs")
     arriving = stream_table(spark, data_dir, "incoming_orders")
     items = stream_table(spark, data_dir, "incoming_order_items")
-    orders.start_pairing(arriving, items, location).awaitTermination()
-    return orders.orders_with_items(TableStore(spark, location))
+    return orders.orders_with_items(orders.pairing(arriving, items, location).catch_up())
 
 
 def stream_revenue_by_status(
@@ -51,8 +49,8 @@ def stream_revenue_by_status(
     """Keep orders and revenue per status current as status changes arrive."""
     location = output_dir or new_folder(spark, "live_revenue")
     changes = stream_table(spark, data_dir, "order_status_changes")
-    status.start_revenue(changes, Shop(spark, data_dir).orders, location).awaitTermination()
-    return TableStore(spark, location).read(status.REVENUE)
+    stream = status.live_revenue(changes, Shop(spark, data_dir).orders, location)
+    return stream.catch_up().read(status.REVENUE)
 
 
 def stream_overdue_shipments(
@@ -61,8 +59,7 @@ def stream_overdue_shipments(
     """Alert on orders that are still open five days after they were shipped."""
     location = output_dir or new_folder(spark, "overdue_shipments")
     changes = stream_table(spark, data_dir, "order_status_changes")
-    status.start_overdue_alerts(changes, location).awaitTermination()
-    return TableStore(spark, location).read(status.OVERDUE)
+    return status.overdue_alerts(changes, location).catch_up().read(status.OVERDUE)
 
 
 def stream_stock_levels(
@@ -71,9 +68,8 @@ def stream_stock_levels(
     """Keep every product's stock current as adjustments arrive, and flag negative stock."""
     location = output_dir or new_folder(spark, "stock_levels")
     adjustments = stream_table(spark, data_dir, "stock_adjustments")
-    products = Shop(spark, data_dir).products
-    stock.start_stock_levels(adjustments, products, location).awaitTermination()
-    return TableStore(spark, location).read(stock.LEVELS)
+    stream = stock.stock_levels(adjustments, Shop(spark, data_dir).products, location)
+    return stream.catch_up().read(stock.LEVELS)
 
 
 def stream_clean_feed(
@@ -81,6 +77,4 @@ def stream_clean_feed(
 ) -> DataFrame:
     """Append each new, complete feed record to a cleaned folder, with quantity and total."""
     location = output_dir or new_folder(spark, "cleaned_feed")
-    records = stream_table(spark, data_dir, "product_feed")
-    feed.start_cleaning(records, location).awaitTermination()
-    return spark.read.parquet(f"{location}/cleaned")
+    return feed.cleaning(stream_table(spark, data_dir, "product_feed"), location).catch_up()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import gross_amount, to_cents
 from tillbook.integrity import faults
@@ -14,7 +13,7 @@ from tillbook.schema import ORDER_ITEMS, ORDERS
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 from tillbook.streaming.repeats import first_arrivals
-from tillbook.streaming.sinks import commit_increments
+from tillbook.streaming.sinks import TableStream
 
 ACCEPTED = "accepted_orders"
 REJECTED = "rejected_orders"
@@ -25,9 +24,7 @@ _SEEN_ORDERS = "seen_orders"
 _SEEN_ITEMS = "seen_items"
 
 
-def start_intake(
-    orders: DataFrame, shop: Shop, location: str, every: str | None = None
-) -> StreamingQuery:
+def intake(orders: DataFrame, shop: Shop, location: str) -> TableStream:
     """Validate arriving orders into ``accepted_orders``, and bad rows into ``rejected_orders``.
 
     Of an order's valid rows the lowest ``row_id`` stands, also if it arrives after a higher one.
@@ -48,18 +45,15 @@ def start_intake(
             first = first.where("standing IS NULL OR row_id < standing").drop("standing")
         store.upsert(ACCEPTED, first, "order_id")
 
-    return commit_increments(with_defaults(orders, ORDERS), location, ACCEPTED, apply, every)
+    return TableStream(with_defaults(orders, ORDERS), location, ACCEPTED, apply)
 
 
-def start_hourly_demand(
-    items: DataFrame, products: DataFrame, location: str, every: str | None = None
-) -> StreamingQuery:
+def hourly_demand(items: DataFrame, products: DataFrame, location: str) -> TableStream:
     """Keep ``hourly_demand``: the items, units and value ordered per clock hour and category."""
     identity = ["item_id", "product_id", "quantity", "unit_price", "sent_at"]
     usable = items.where(keeps_rules(ORDER_ITEMS, identity) & F.isnotnull("sent_at"))
-    counted = first_arrivals(usable.select("row_id", *identity), identity, "row_id")
     # date_trunc would go through the session's time zone and move an hour that its clocks skip.
-    hour = F.expr("make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)")
+    hour = F.expr("CAST(date(sent_at) AS timestamp_ntz) + make_dt_interval(0, hour(sent_at))")
 
     def apply(store: TableStore, rows: DataFrame) -> None:
         demand = lookup(rows, products.select("product_id", "category"), "product_id").select(
@@ -78,40 +72,37 @@ def start_hourly_demand(
         )
         store.replace(HOURLY_DEMAND, totals)
 
-    return commit_increments(counted, location, HOURLY_DEMAND, apply, every)
+    counted = first_arrivals(usable.select(identity), *identity)
+    return TableStream(counted, location, HOURLY_DEMAND, apply)
 
 
-def start_pairing(
-    orders: DataFrame,
-    items: DataFrame,
-    location: str,
-    max_gap_seconds: int = 600,
-    every: str | None = None,
-) -> StreamingQuery:
+def pairing(
+    orders: DataFrame, items: DataFrame, location: str, max_gap_seconds: int = 600
+) -> TableStream:
     """Pair order rows with the items of their batch and order that were sent close in time.
 
     Either side may arrive arbitrarily late, so both must be kept for good. They are kept as tables
     rather than as the state of a stream join, which could not split a hot order between tasks.
-    An increment reads only the stored rows that were sent around its own times.
+    Time is cut into slots as long as the gap. Rows meet only those of neighbouring slots, and an
+    increment reads only the stored rows around its own slots.
     """
     keys = ["batch_id", "order_id", "sent_at"]
+    max_gap = f"INTERVAL {max_gap_seconds} SECONDS"
+    slot = f"(sent_at - TIMESTAMP_NTZ '1970-01-01') DIV {max_gap} AS slot"
     arrivals = union_all(
         [
-            orders.selectExpr("row_id AS order_row_id", *keys),
-            items.selectExpr("row_id AS item_row_id", *keys, "product_id", "quantity"),
+            orders.selectExpr("row_id AS order_row_id", *keys, slot),
+            items.selectExpr("row_id AS item_row_id", *keys, slot, "product_id", "quantity"),
         ]
     ).dropna(subset=keys)
-    sent = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)")
-    arrivals = arrivals.withColumn("sent", sent).drop("sent_at")
-    max_gap = max_gap_seconds * 1_000_000
 
     def apply(store: TableStore, rows: DataFrame) -> None:
-        new_orders = rows.select("order_row_id", "batch_id", "order_id", "sent").dropna()
+        new_orders = rows.where("order_row_id IS NOT NULL").select("order_row_id", *keys, "slot")
         new_items = rows.where("item_row_id IS NOT NULL").drop("order_row_id")
         pairs = [_pairs(new_orders, new_items, max_gap)]
         if PAIRS in store.names:
-            first, last = rows.agg(F.min("sent"), F.max("sent")).first()
-            nearby = F.col("sent").between(F.lit(first) - max_gap, F.lit(last) + max_gap)
+            bounds = rows.selectExpr("min(slot) - 1", "max(slot) + 1").first()
+            nearby = F.col("slot").between(*bounds)
             pairs.append(_pairs(new_orders, store.read(_SEEN_ITEMS).where(nearby), max_gap))
             pairs.append(_pairs(store.read(_SEEN_ORDERS).where(nearby), new_items, max_gap))
         side_by_side(
@@ -121,7 +112,7 @@ def start_pairing(
             lambda: store.append(_SEEN_ITEMS, new_items),
         )
 
-    return commit_increments(arrivals, location, PAIRS, apply, every)
+    return TableStream(arrivals, location, PAIRS, apply)
 
 
 def orders_with_items(store: TableStore) -> DataFrame:
@@ -131,15 +122,12 @@ def orders_with_items(store: TableStore) -> DataFrame:
     return union_all([pairs, lacking_match(orders, pairs, "order_row_id")])
 
 
-def _pairs(orders: DataFrame, items: DataFrame, max_gap: int) -> DataFrame:
-    """Join on time slots as well, so that rows of one order sent far apart never meet."""
-    slot = f"sent DIV {max(max_gap, 1)}"
-    slotted_orders = orders.withColumnRenamed("sent", "order_sent").withColumn(
-        "slot", F.expr(f"explode(sequence(order_{slot} - 1, order_{slot} + 1))")
+def _pairs(orders: DataFrame, items: DataFrame, max_gap: str) -> DataFrame:
+    reach = orders.withColumnRenamed("sent_at", "order_sent_at").withColumn(
+        "slot", F.expr("explode(sequence(slot - 1, slot + 1))")
     )
     return (
-        items.withColumn("slot", F.expr(slot))
-        .transform(lookup, slotted_orders, ["batch_id", "order_id", "slot"])
-        .where(f"abs(sent - order_sent) <= {max_gap}")
+        lookup(items, reach, ["batch_id", "order_id", "slot"])
+        .where(f"abs(sent_at - order_sent_at) <= {max_gap}")
         .select("order_row_id", "item_row_id", "order_id", "product_id", "quantity")
     )

@@ -1,26 +1,18 @@
 """Dropping repeated rows from a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The copies of one row are spread over up to this many tasks.
-LANES = 1024
-
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     """One row for each value of ``keys``, however far apart its copies arrive.
 
-    Streaming deduplication sends all copies of a row to one task. So they are first thinned out
-    within lanes, and at most one copy per lane goes on to the task that remembers the key.
-
-    Args:
-        spread_by: A column in which copies tend to differ.
+    Streaming deduplication sends all copies of a row to one task. So they are first salted with
+    the input task that read them, and only one copy per input task goes on to the second step.
     """
     return (
-        stream.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(LANES)))
-        .dropDuplicates([*keys, "_lane"])
+        stream.withColumn("_salt", F.spark_partition_id())
+        .dropDuplicates([*keys, "_salt"])
         .dropDuplicates(list(keys))
-        .drop("_lane")
+        .drop("_salt")
     )

@@ -1,10 +1,12 @@
-"""Starting streams so that a restart loses and repeats nothing."""
+"""Running streams so that a restart loses and repeats nothing."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.operators.relational import no_rows
 from tillbook.plans.lineage import materialize
 from tillbook.sources.store import TableStore
 
@@ -12,50 +14,75 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, progress_dir: str, every: str | None
-) -> StreamingQuery:
-    """Start a stream that saves its progress in ``progress_dir``.
+@dataclass(frozen=True)
+class FolderStream:
+    """A stream whose rows are appended to the Parquet folder ``<location>/<name>``."""
 
-    State without a watermark keeps growing, so it goes to RocksDB instead of the heap unless the
-    session has chosen a state store.
+    rows: DataFrame
+    location: str
+    name: str
 
-    Args:
-        every: How often to look for input, such as ``1 minute``. Without, the stream works off
-            what has arrived and stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", progress_dir)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Look for input at an interval such as ``1 minute``, or else just once."""
+        writer = self.rows.writeStream.format("parquet").option("path", self._folder)
+        return _start(self.rows.sparkSession, writer, self.location, self.name, every)
 
+    def catch_up(self) -> DataFrame:
+        """Work off the input that has arrived, and return all rows written so far."""
+        self.start().awaitTermination()
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self._folder)
 
-def commit_increments(
-    stream: DataFrame,
-    location: str,
-    name: str,
-    apply: Callable[[TableStore, DataFrame], None],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Let ``apply`` write each increment of the stream to the tables at ``location``, once.
+    @property
+    def _folder(self) -> str:
+        return f"{self.location}/{self.name}"
+
+
+@dataclass(frozen=True)
+class TableStream:
+    """A stream that has ``apply`` write each increment to the tables at ``location``, once.
 
     Spark delivers an increment again if it stopped before noting it as done. The increment's
     number is committed together with its writes, so such a repeat is recognized and skipped.
     """
-    spark = stream.sparkSession
 
-    def commit(increment: DataFrame, number: int) -> None:
+    rows: DataFrame
+    location: str
+    name: str
+    apply: Callable[[TableStore, DataFrame], None]
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Look for input at an interval such as ``1 minute``, or else just once."""
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._commit)
+        return _start(self.rows.sparkSession, writer, self.location, self.name, every)
+
+    def catch_up(self) -> TableStore:
+        """Work off the input that has arrived, and return the tables, which then all exist."""
+        spark = self.rows.sparkSession
+        self.start().awaitTermination()
+        if self.name not in TableStore(spark, self.location).progress:
+            self._commit(no_rows(spark, self.rows.schema), -1)
+        return TableStore(spark, self.location)
+
+    def _commit(self, increment: DataFrame, number: int) -> None:
+        spark = self.rows.sparkSession
         # This runs the stream's stateful steps to their end, and only once, even for a repeat.
         rows = materialize(increment, spark)
-        store = TableStore(spark, location)
-        if number > store.progress.get(name, -1):
-            apply(store, rows)
-            store.commit(**{name: number})
+        store = TableStore(spark, self.location)
+        if self.name not in store.progress or number > store.progress[self.name]:
+            self.apply(store, rows)
+            store.commit(**{self.name: number})
+
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    return start(spark, writer, f"{location}/_streams/{name}", every)
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, location: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream. Its state keeps growing, so by default it goes to RocksDB, not the heap."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.trigger(**trigger).option("checkpointLocation", f"{location}/_streams/{name}")
+    if spark.conf.get(_STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_STATE_STORE)

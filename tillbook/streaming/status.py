@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.changes.order_status import RevenueSummary
 from tillbook.operators.relational import overlay
 from tillbook.plans.concurrency import side_by_side
 from tillbook.schema import CANCELLED, DELIVERED, SHIPPED
 from tillbook.sources.store import TableStore
-from tillbook.streaming.sinks import commit_increments
+from tillbook.streaming.sinks import TableStream
 
 REVENUE = "revenue_by_status"
 OVERDUE = "overdue_shipments"
@@ -18,20 +17,16 @@ _NOT_YET_DUE = "shipments_not_yet_due"
 _CLOCK = "latest_status_change"
 
 
-def start_revenue(
-    changes: DataFrame, orders: DataFrame, location: str, every: str | None = None
-) -> StreamingQuery:
+def live_revenue(changes: DataFrame, orders: DataFrame, location: str) -> TableStream:
     """Keep ``revenue_by_status``: the count and total of the orders in each current status."""
 
     def apply(store: TableStore, rows: DataFrame) -> None:
         RevenueSummary(store, REVENUE, orders).apply(rows)
 
-    return commit_increments(changes, location, REVENUE, apply, every)
+    return TableStream(changes, location, REVENUE, apply)
 
 
-def start_overdue_alerts(
-    changes: DataFrame, location: str, allowed_hours: int = 120, every: str | None = None
-) -> StreamingQuery:
+def overdue_alerts(changes: DataFrame, location: str, allowed_hours: int = 120) -> TableStream:
     """Keep ``overdue_shipments``: orders not delivered or cancelled in time after shipping.
 
     Time is that of the latest change seen, not the wall clock. The stream's state holds each
@@ -65,4 +60,4 @@ def start_overdue_alerts(
             lambda: store.replace(_NOT_YET_DUE, late.where(~is_due)),
         )
 
-    return commit_increments(milestones, location, OVERDUE, apply, every)
+    return TableStream(milestones, location, OVERDUE, apply)

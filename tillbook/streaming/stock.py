@@ -2,25 +2,20 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.store import TableStore
 from tillbook.streaming.repeats import first_arrivals
-from tillbook.streaming.sinks import commit_increments
+from tillbook.streaming.sinks import TableStream
 
 LEVELS = "stock_levels"
 
 
-def start_stock_levels(
-    adjustments: DataFrame, products: DataFrame, location: str, every: str | None = None
-) -> StreamingQuery:
+def stock_levels(adjustments: DataFrame, products: DataFrame, location: str) -> TableStream:
     """Keep ``stock_levels``: each product's stored stock plus every adjustment, counted once.
 
     The first increment writes all products; later ones write only those that they adjust.
     """
-    usable = adjustments.dropna(subset=["product_id", "qty_change"]).selectExpr(
-        "adjustment_id", "product_id", "qty_change", "spark_partition_id() AS task"
-    )
+    usable = adjustments.select("adjustment_id", "product_id", "qty_change").dropna()
 
     def apply(store: TableStore, rows: DataFrame) -> None:
         moves = rows.groupBy("product_id").agg(
@@ -40,5 +35,4 @@ def start_stock_levels(
         )
         store.upsert(LEVELS, adjusted, "product_id")
 
-    counted = first_arrivals(usable, ["adjustment_id"], "task")
-    return commit_increments(counted, location, LEVELS, apply, every)
+    return TableStream(first_arrivals(usable, "adjustment_id"), location, LEVELS, apply)
