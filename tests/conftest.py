@@ -59,6 +59,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
+def tables(request):
+    """Like ``data_dir``, but with enough ordinary rows to judge estimates and predictions."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the rest of one test."""

@@ -35,8 +35,11 @@ def add_file(folder, name, rows):
     """Let one more file of an input table arrive."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), table / f"part-{number}.parquet")
+    target = table / f"part-{len(list(table.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    hidden = table / f".{target.name}"
+    pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), hidden)
+    hidden.rename(target)
 
 
 def read_records(data_dir, name):
