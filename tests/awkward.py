@@ -30,7 +30,7 @@ PRICE_TEXTS = [
     *("99999999.994", "99999999.995", "5.", "1e3", "+5", "-$5", "$-5", "$$5", "12\n", "\t3", "abc"),
     *("0" * 60 + "7", "1.004" + "9" * 60, "१२"),
 ]
-DESCRIPTIONS = ["plain", " padded ", 'a "b", c', "one\ntwo", "one\r\ntwo", "back\\", " NA", " ", '"']
+DESCRIPTIONS = ["plain", " pad ", 'a "b", c', "one\ntwo", "one\r\ntwo", "back\\", " NA", " ", '"']
 
 # New York's clocks skip the hour from two to three on this day.
 CLOCK_CHANGE = datetime(2025, 3, 9, 1, 50)

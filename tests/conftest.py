@@ -61,7 +61,7 @@ def data_dir(request):
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
 def tables(request):
-    """Like ``data_dir``, but with enough ordinary rows to judge estimates and predictions."""
+    """Like ``data_dir``, but with enough ordinary rows to assess estimates and predictions."""
     return request.getfixturevalue(request.param)
 
 

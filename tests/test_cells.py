@@ -30,9 +30,9 @@ def test_prices(spark):
         "0" * 60 + "7": "7",
         "99999999.994": "99999999.99",
     }
-    unreadable = ["99999999.995", "9" * 50, "5.", "1e3", "+5", "-$5", "$$5", "10-20", "12\n", "१२", ""]
+    unreadable = ["99999999.995", "9" * 50, "5.", "1e3", "+5", "-$5", "$$5", "10-20", "12\n", "१२"]
     expected = {text: Decimal(price) for text, price in readable.items()}
-    assert_reads(spark, parse_price("text"), expected | dict.fromkeys([*unreadable, None]))
+    assert_reads(spark, parse_price("text"), expected | dict.fromkeys([*unreadable, "", None]))
 
 
 def test_dates(spark):

@@ -78,7 +78,7 @@ def test_build_rejects_children_with_their_parents(spark, tmp_path):
     )
     for _ in range(2):
         counts = jobs.build_shop_database(spark, data_dir, str(tmp_path / "db"), "test_shop")
-        assert rows_of(counts) == [(name, 1, 1 + (name == "order_items")) for name in sorted(TABLES)]
+        assert_same_rows(counts, zip(TABLES, [1, 1, 1, 1], [1, 1, 1, 2]))
 
     shop = Shop(spark, str(tmp_path / "db"))
     reasons = {
@@ -91,7 +91,7 @@ def test_build_rejects_children_with_their_parents(spark, tmp_path):
         "orders": [(2, "foreign_key", "customer_id")],
         "order_items": [(2, "foreign_key", "order_id"), (3, "foreign_key", "product_id")],
     }
-    assert rows_of(spark.sql("SELECT * FROM test_shop.customers")) == [customer(1, "a@shop.example")]
+    assert rows_of(spark.table("test_shop.customers")) == [customer(1, "a@shop.example")]
     assert "email VARCHAR(100)" in spark.sql("SHOW CREATE TABLE test_shop.customers").first()[0]
 
 
@@ -152,9 +152,14 @@ def test_insert_from_a_dataframe_that_lacks_a_defaulted_column(spark, empty_dir,
         spark,
         "row_id int, batch_id int, product_id int, product_name string, category string, "
         "brand string, unit_price decimal(10,2)",
-        [(1, 1, 1, "a", "b", "c", TEN), (2, 2, 2, "a", "b", "c", TEN), (3, 2, 3, "a", "b", "c", -TEN)],
+        [
+            (1, 1, 1, "a", "b", "c", TEN),
+            (2, 2, 2, "a", "b", "c", TEN),
+            (3, 2, 3, "a", "b", "c", -TEN),
+        ],
     )
-    result = insert_batches(Delivery(Shop(spark, str(tmp_path), empty_dir), "manual"), PRODUCTS, rows)
+    delivery = Delivery(Shop(spark, str(tmp_path), empty_dir), "manual")
+    result = insert_batches(delivery, PRODUCTS, rows)
     assert rows_of(result.refused_batches) == [(2, "check", "unit_price")]
     assert rows_of(Shop(spark, str(tmp_path)).products) == [(1, "a", "b", "c", TEN, 0)]
 

@@ -13,7 +13,7 @@ STATEMENTS = catalog.equivalent_sql()
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs' results. A job on so few rows leaves cores idle, so several run at once."""
+    """The selected jobs' results. A small job leaves cores idle, so several run at once."""
     selected = {
         item.callspec.params["name"]
         for item in request.session.items

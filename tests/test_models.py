@@ -93,7 +93,8 @@ def test_recommendations_are_the_best_of_all_candidates(spark, data_dir):
             for product in buyers.keys() - owned
         }
         best = sorted(scores.values(), reverse=True)[:5]
-        assert_same_rows([(place, scores[p]) for place, p, _ in lists[customer]], enumerate(best, 1))
+        chosen = [(position, scores[product]) for position, product, _ in lists[customer]]
+        assert_same_rows(chosen, enumerate(best, 1))
         assert [score for *_, score in lists[customer]] == pytest.approx(best)
         assert len({product for _, product, _ in lists[customer]}) == len(best)
 

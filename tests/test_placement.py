@@ -82,8 +82,8 @@ def test_placement_equals_sequential_transactions(spark, data_dir, tmp_path):
 def test_recovery_rehearsal_ends_like_an_uninterrupted_run(spark, data_dir, tmp_path):
     result = jobs.resume_order_placement(spark, data_dir, str(tmp_path), RUN_DATE)
     after = one_by_one(data_dir)[1]
-    before = {row["product_id"]: row["stock_qty"] for row in read_records(data_dir, "shop_products")}
-    expected = [(key, units, units - after[key], after[key]) for key, units in before.items()]
+    before = rows_of(Shop(spark, data_dir).products.select("product_id", "stock_qty"))
+    expected = [(key, units, units - after[key], after[key]) for key, units in before]
     assert_same_rows(result, expected)
     assert_placed_once(Shop(spark, str(tmp_path), data_dir), data_dir)
 

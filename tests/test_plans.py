@@ -26,7 +26,7 @@ def full_plans(settings):
 
 @pytest.fixture
 def hot_rows(spark, settings):
-    """Rows of which a third share a key, in a session that treats them as too large to broadcast."""
+    """Rows of which a third share a key, in a session that treats small tables as large."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -26,7 +26,8 @@ def test_rerun_replaces_only_its_own_sections(spark, small_dir, empty_dir, tmp_p
 
     store = TableStore(spark, str(tmp_path))
     assert store.read("price_tiers").isEmpty()
-    assert_same_rows(spark.read.parquet(*store.folders("table_scan")), jobs.table_scan(spark, small_dir))
+    saved = spark.read.parquet(*store.folders("table_scan"))
+    assert_same_rows(saved, jobs.table_scan(spark, small_dir))
 
 
 def test_unknown_section_is_refused(spark, small_dir):

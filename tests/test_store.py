@@ -73,7 +73,8 @@ def test_partitions_are_replaced_alone(spark, open_store):
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
     schema = "month date, value int"
     store = open_store()
-    store.replace("table", frame(spark, schema, [(january, 1), (february, 2), (march, 3)]), ["month"])
+    older = frame(spark, schema, [(january, 1), (february, 2), (march, 3)])
+    store.replace("table", older, partition_by=["month"])
     untouched = store.folders("table")[0]
 
     newer = frame(spark, schema, [(january, 10), (february, 20)])

@@ -28,7 +28,7 @@ def customers_by_place(customers: DataFrame) -> DataFrame:
 
 
 def buyer_summaries(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each stored buyer's ``last_order``, ``order_count`` and ``total_spent``, less cancellations."""
+    """Each stored buyer's last order, order count and spend, leaving out cancelled orders."""
     return (
         not_cancelled(orders)
         .groupBy("customer_id")

@@ -77,12 +77,12 @@ def revenue_rollup(
 
 def daily_revenue_trend(orders: DataFrame) -> DataFrame:
     """Orders and revenue for every day of the sales period, with 7-day and month-to-date sums."""
-    daily = (
+    daily = materialize(
         not_cancelled(orders)
         .groupBy("order_date")
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
     )
-    period = not_cancelled(orders).agg(F.expr("sequence(min(order_date), max(order_date)) AS days"))
+    period = daily.agg(F.expr("sequence(min(order_date), max(order_date)) AS days"))
     calendar = period.select(F.explode("days").alias("order_date"))
     # Each day's revenue also goes to the six days after it.
     weekly = (
@@ -133,13 +133,15 @@ def abc_classes(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     )
     total = to_cents(sales.agg(F.sum("net_sales")).scalar())
     percent_before = F.expr("100 * (cumulative_sales - net_sales)")
-    return running_total(sales, "net_sales", _best_first(), "cumulative_sales").withColumn(
-        "cumulative_sales", to_cents(F.col("cumulative_sales"))
-    ).withColumn(
-        "abc_class",
+    abc_class = (
         F.when(percent_before < 80 * total, "A")
         .when(percent_before < 95 * total, "B")
-        .otherwise("C"),
+        .otherwise("C")
+    )
+    return (
+        running_total(sales, "net_sales", _best_first(), "cumulative_sales")
+        .withColumn("cumulative_sales", to_cents(F.col("cumulative_sales")))
+        .withColumn("abc_class", abc_class)
     )
 
 
@@ -147,7 +149,7 @@ def discounts_by_tier(
     items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Sold lines, gross sales and discounts by the product's price tier and ``is_premium``."""
-    buyers = lookup(not_cancelled(orders), customers, "customer_id").select("order_id", "is_premium")
+    buyers = lookup(not_cancelled(orders), customers, "customer_id")
     tiers = products.select("product_id", price_tier(F.col("unit_price")).alias("price_tier"))
     return (
         lookup(lookup(items, buyers, "order_id"), tiers, "product_id")

@@ -36,7 +36,7 @@ def insert_batches(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> Inse
     shop = delivery.shop
     rows = with_defaults(rows, spec)
     if not delivery.applied:
-        _judge(delivery, spec, rows)
+        _validate(delivery, spec, rows)
     refused = delivery.log("refused_batches")
     inserted = with_declared_types(lookup(rows, refused, "batch_id", "left_anti"), spec)
     if not delivery.applied:
@@ -52,7 +52,7 @@ def insert_batches(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> Inse
     return InsertResult(inserted, refused, verdicts)
 
 
-def _judge(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> None:
+def _validate(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> None:
     """Log the first violation of each row, and the batches that cannot be inserted."""
     shop = delivery.shop
     found = faults.batch_faults(rows, spec, shop.parents_of(spec), shop.read(spec.name))

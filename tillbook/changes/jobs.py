@@ -67,6 +67,14 @@ def insert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return result.inserted
 
 
+def insert_order_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Insert the sound batches of items for stored orders, and give each sent row its verdict."""
+    _, result = _insert(spark, data_dir, output_dir, ORDER_ITEMS)
+    return result.verdicts
+
+
 def place_orders(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Bulk loads that judge each row by itself and set the bad ones aside."""
+"""Bulk loads that check each row by itself and set the bad ones aside."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -16,7 +16,8 @@ from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 from tillbook.schema import TABLES, TableSpec
 
-OUTCOMES = ("invalid", "orphan", "already_stored", "repeated", "inserted")
+# Why a row is set aside; the first that applies is its outcome.
+REFUSALS = ("invalid", "orphan", "already_stored", "repeated")
 
 
 def load_export(delivery: Delivery, export: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,11 +34,10 @@ def load_export(delivery: Delivery, export: Mapping[str, DataFrame]) -> DataFram
     def load(spec: TableSpec) -> None:
         rows = export[spec.name].withColumn("row_id", F.col(spec.key))
         found = faults.row_faults(rows, spec, shop.parents_of(spec))
-        keys = [key for key in faults.unique_keys(spec) if key.rule != faults.PRIMARY_KEY]
-        shop.rewrite(spec, _set_aside(delivery, spec, rows, found, keys))
+        shop.rewrite(spec, _set_aside(delivery, spec, rows, found, faults.secondary_keys(spec)))
 
     _load_parents_first(delivery, load)
-    loaded = row_counts({name: shop.read(name) for name in TABLES})
+    loaded = row_counts(shop.tables)
     rejected = row_counts({name: delivery.log(f"rejected_{name}") for name in TABLES})
     return loaded.join(rejected.withColumnRenamed("row_count", "rejected_count"), "table_name")
 
@@ -50,7 +50,7 @@ def load_incoming(delivery: Delivery, incoming: Mapping[str, DataFrame]) -> Data
     ``rejected_<table>`` with their outcome and the rule they break.
 
     Returns:
-        For each table and each of :data:`OUTCOMES`, the number of rows, ``n_rows``.
+        For each table, the ``n_rows`` that were inserted and that met each of :data:`REFUSALS`.
     """
     shop = delivery.shop
 
@@ -101,10 +101,12 @@ def _set_aside(
 
 
 def _count_outcomes(name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    outcomes = lookup(rows.select("row_id"), rejected.select("row_id", "outcome"), "row_id", "left")
-    counts = [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in OUTCOMES]
+    """Count the logged outcomes; the sent rows that the log lacks were inserted."""
+    counts = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in REFUSALS]
+    inserted = "count_if(outcome IS NULL) - count(outcome) AS inserted"
     return (
-        outcomes.fillna({"outcome": "inserted"})
-        .agg(F.lit(name).alias("table_name"), *counts)
-        .unpivot("table_name", list(OUTCOMES), "outcome", "n_rows")
+        rejected.select("outcome")
+        .union(rows.selectExpr("NULL"))
+        .selectExpr(f"'{name}' AS table_name", *counts, inserted)
+        .unpivot("table_name", None, "outcome", "n_rows")
     )

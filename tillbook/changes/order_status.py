@@ -78,9 +78,9 @@ def merge_status_changes(delivery: Delivery, changes: DataFrame) -> DataFrame:
 
 def unusable_changes(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """The changes without a time, a declared status or a stored order, with that ``reason``."""
-    judged = changes.withColumn("reason", _defect())
-    unknown = lookup(judged.where("reason IS NULL"), orders, "order_id", "left_anti")
-    return judged.where("reason IS NOT NULL").unionByName(unknown.fillna("unknown_order", "reason"))
+    checked = changes.withColumn("reason", _defect())
+    unknown = lookup(checked.where("reason IS NULL"), orders, "order_id", "left_anti")
+    return checked.where("reason IS NOT NULL").unionByName(unknown.fillna("unknown_order", "reason"))
 
 
 class RevenueSummary:

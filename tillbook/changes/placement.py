@@ -24,7 +24,7 @@ from tillbook.schema import ORDER_ITEMS, ORDERS, PENDING, PRODUCTS, TableSpec
 from tillbook.sources.shop import Shop
 
 
-def judge_transactions(shop: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
+def decide_transactions(shop: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Decide every transaction, without changing anything.
 
     Returns:
@@ -59,13 +59,13 @@ def plan_placement(
     sent and need not match their items.
 
     Returns:
-        The verdicts of :func:`judge_transactions`, as saved in the log ``transactions``.
+        The verdicts of :func:`decide_transactions`, as saved in the log ``transactions``.
     """
     if delivery.applied:
         return delivery.log("transactions")
     orders = orders.withColumns({"order_date": F.lit(run_date), "status": F.lit(PENDING)})
     items = with_defaults(items, ORDER_ITEMS)
-    verdicts = delivery.write_log("transactions", judge_transactions(delivery.shop, orders, items))
+    verdicts = delivery.write_log("transactions", decide_transactions(delivery.shop, orders, items))
     refused = verdicts.where("NOT committed")
 
     def save(spec: TableSpec, rows: DataFrame) -> None:

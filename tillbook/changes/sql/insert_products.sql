@@ -6,7 +6,7 @@ WITH sent_products AS (
         stock_qty IS NULL AS stock_omitted
     FROM incoming_products
 ),
-judged AS (
+decided AS (
     SELECT row_id, batch_id, product_id, CASE
         WHEN product_id IS NULL OR product_name IS NULL OR category IS NULL OR brand IS NULL
             OR unit_price IS NULL OR stock_qty IS NULL THEN 'not_null'
@@ -20,7 +20,7 @@ judged AS (
     FROM sent_products
 ),
 batches AS (
-    SELECT *, count(violation) OVER (PARTITION BY batch_id) = 0 AS is_sound FROM judged
+    SELECT *, count(violation) OVER (PARTITION BY batch_id) = 0 AS is_sound FROM decided
 ),
 ranked AS (
     SELECT *, batch_id = min(batch_id) OVER (PARTITION BY is_sound, product_id) AS is_first

@@ -27,7 +27,7 @@ checked_customers AS (
     END AS verdict
     FROM incoming_customers
 ),
-judged_customers AS (
+decided_customers AS (
     SELECT customer_id, CASE
         WHEN verdict IS NOT NULL THEN verdict
         WHEN row_id > min(row_id) OVER (PARTITION BY verdict, customer_id)
@@ -38,7 +38,7 @@ judged_customers AS (
 ),
 known_customers AS (
     SELECT customer_id FROM shop_customers
-    UNION ALL SELECT customer_id FROM judged_customers WHERE outcome = 'inserted'
+    UNION ALL SELECT customer_id FROM decided_customers WHERE outcome = 'inserted'
 ),
 valid_products AS (
     SELECT row_id FROM sent_products
@@ -53,7 +53,7 @@ checked_products AS (
     END AS verdict
     FROM sent_products
 ),
-judged_products AS (
+decided_products AS (
     SELECT product_id, CASE
         WHEN verdict IS NOT NULL THEN verdict
         WHEN row_id > min(row_id) OVER (PARTITION BY verdict, product_id) THEN 'repeated'
@@ -63,7 +63,7 @@ judged_products AS (
 ),
 known_products AS (
     SELECT product_id FROM shop_products
-    UNION ALL SELECT product_id FROM judged_products WHERE outcome = 'inserted'
+    UNION ALL SELECT product_id FROM decided_products WHERE outcome = 'inserted'
 ),
 valid_orders AS (
     SELECT row_id FROM sent_orders
@@ -81,7 +81,7 @@ checked_orders AS (
     END AS verdict
     FROM sent_orders
 ),
-judged_orders AS (
+decided_orders AS (
     SELECT order_id, CASE
         WHEN verdict IS NOT NULL THEN verdict
         WHEN row_id > min(row_id) OVER (PARTITION BY verdict, order_id) THEN 'repeated'
@@ -91,7 +91,7 @@ judged_orders AS (
 ),
 known_orders AS (
     SELECT order_id FROM shop_orders
-    UNION ALL SELECT order_id FROM judged_orders WHERE outcome = 'inserted'
+    UNION ALL SELECT order_id FROM decided_orders WHERE outcome = 'inserted'
 ),
 valid_order_items AS (
     SELECT row_id FROM incoming_order_items
@@ -108,7 +108,7 @@ checked_order_items AS (
     END AS verdict
     FROM incoming_order_items
 ),
-judged_order_items AS (
+decided_order_items AS (
     SELECT item_id, CASE
         WHEN verdict IS NOT NULL THEN verdict
         WHEN row_id > min(row_id) OVER (PARTITION BY verdict, item_id) THEN 'repeated'
@@ -119,14 +119,14 @@ judged_order_items AS (
 outcomes(outcome) AS (
     SELECT unnest(['invalid', 'orphan', 'already_stored', 'repeated', 'inserted'])
 )
-SELECT 'customers' AS table_name, outcomes.outcome, count(judged.outcome) AS n_rows
-FROM outcomes LEFT JOIN judged_customers AS judged USING (outcome) GROUP BY ALL
+SELECT 'customers' AS table_name, outcomes.outcome, count(decided.outcome) AS n_rows
+FROM outcomes LEFT JOIN decided_customers AS decided USING (outcome) GROUP BY ALL
 UNION ALL
-SELECT 'products' AS table_name, outcomes.outcome, count(judged.outcome) AS n_rows
-FROM outcomes LEFT JOIN judged_products AS judged USING (outcome) GROUP BY ALL
+SELECT 'products' AS table_name, outcomes.outcome, count(decided.outcome) AS n_rows
+FROM outcomes LEFT JOIN decided_products AS decided USING (outcome) GROUP BY ALL
 UNION ALL
-SELECT 'orders' AS table_name, outcomes.outcome, count(judged.outcome) AS n_rows
-FROM outcomes LEFT JOIN judged_orders AS judged USING (outcome) GROUP BY ALL
+SELECT 'orders' AS table_name, outcomes.outcome, count(decided.outcome) AS n_rows
+FROM outcomes LEFT JOIN decided_orders AS decided USING (outcome) GROUP BY ALL
 UNION ALL
-SELECT 'order_items' AS table_name, outcomes.outcome, count(judged.outcome) AS n_rows
-FROM outcomes LEFT JOIN judged_order_items AS judged USING (outcome) GROUP BY ALL
+SELECT 'order_items' AS table_name, outcomes.outcome, count(decided.outcome) AS n_rows
+FROM outcomes LEFT JOIN decided_order_items AS decided USING (outcome) GROUP BY ALL

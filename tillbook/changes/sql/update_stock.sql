@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT *, CASE
         WHEN (product_id IN (SELECT product_id FROM incoming_order_items)) IS NOT TRUE
             THEN 'not_listed'
@@ -7,4 +7,4 @@ WITH judged AS (
     END AS outcome
     FROM shop_products
 )
-SELECT * REPLACE (stock_qty - CAST(outcome = 'updated' AS INT) AS stock_qty) FROM judged
+SELECT * REPLACE (stock_qty - CAST(outcome = 'updated' AS INT) AS stock_qty) FROM decided

@@ -7,8 +7,7 @@ from tillbook.functions.text import fold
 from tillbook.operators.cleaning import drop_missing
 from tillbook.operators.relational import last_per_key, union_all
 from tillbook.plans.lineage import materialize
-from tillbook.plans.skew import lookup
-from tillbook.schema import PRODUCTS
+from tillbook.plans.skew import lacking_match, lookup
 
 # Company forms that sellers append to a brand.
 LEGAL_SUFFIXES = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc", "private", "pvt")
@@ -16,6 +15,9 @@ LEGAL_SUFFIXES = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc", "
 # In a shorter name, one changed letter is more likely another brand than a slip.
 MIN_TYPO_LENGTH = 5
 
+# A longer text is no brand name but a cell that slipped into the wrong column.
+MAX_TYPO_LENGTH = 100
+
 # A name outside the catalog absorbs a near-identical one only if it is this much more frequent.
 TYPO_FREQUENCY_RATIO = 5
 
@@ -46,7 +48,7 @@ def brand_mapping(feed: DataFrame, products: DataFrame) -> DataFrame:
     usual = F.expr("max_by(brand, struct(n_products, n_records, brand)) AS usual")
     names = materialize(spellings.groupBy("name").agg(usual, *totals))
 
-    judged = (
+    resolved = (
         lookup(names, _typos(names), "name", "left")
         .transform(lookup, _placeholders(listed, products, spellings), "name", "left")
         .withColumn(
@@ -63,7 +65,7 @@ def brand_mapping(feed: DataFrame, products: DataFrame) -> DataFrame:
             "IF(method = 'placeholder', NULL, coalesce(meant, usual)) AS standard_brand",
         )
     )
-    return lookup(spellings.where("n_records > 0"), judged, "name").select(
+    return lookup(spellings.where("n_records > 0"), resolved, "name").select(
         "brand", "standard_brand", "method", "n_records"
     )
 
@@ -86,8 +88,7 @@ def _typos(names: DataFrame) -> DataFrame:
     under such a shortened form. Only the best established name is kept under each form, which
     makes the search a plain lookup.
     """
-    longest = next(field.max_length for field in PRODUCTS.fields if field.name == "brand") + 1
-    forms = names.where(F.length("name").between(MIN_TYPO_LENGTH, longest)).selectExpr(
+    forms = names.where(F.length("name").between(MIN_TYPO_LENGTH, MAX_TYPO_LENGTH)).selectExpr(
         "*",
         "explode(array_distinct(transform("
         "sequence(1, length(name) + 1), at -> overlay(name PLACING '' FROM at FOR 1)))) AS form",
@@ -99,11 +100,10 @@ def _typos(names: DataFrame) -> DataFrame:
         lookup(forms.where("n_products = 0"), forms.groupBy("form").agg(best), "form")
         .where(f"best.n_products > 0 OR best.n_records >= {TYPO_FREQUENCY_RATIO} * n_records")
         .where(f"{one_edit} OR {swapped}")
-        .select("name", "best")
+        .selectExpr("name", "best", "best.name AS target")
     )
     # A name that is itself a slip is no standard for others.
-    slips = candidates.selectExpr("name AS target").distinct()
-    sound = lookup(candidates.withColumn("target", F.col("best.name")), slips, "target", "left_anti")
+    sound = lacking_match(candidates, candidates.selectExpr("name AS target"), "target")
     return last_per_key(sound, ["name"], ["best"]).selectExpr("name", "best.usual AS meant")
 
 

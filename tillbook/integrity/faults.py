@@ -38,10 +38,14 @@ class UniqueKey:
         return rows.where(f"{self.column} IS NOT NULL").selectExpr(*keep, f"{value} AS _value")
 
 
+def secondary_keys(spec: TableSpec) -> list[UniqueKey]:
+    """The table's unique columns other than its primary key."""
+    return [UniqueKey(UNIQUE, field.name) for field in spec.fields if field.unique]
+
+
 def unique_keys(spec: TableSpec) -> list[UniqueKey]:
     """The table's primary key, then its other unique columns."""
-    others = [UniqueKey(UNIQUE, field.name) for field in spec.fields if field.unique]
-    return [UniqueKey(PRIMARY_KEY, spec.key), *others]
+    return [UniqueKey(PRIMARY_KEY, spec.key), *secondary_keys(spec)]
 
 
 def invalid(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.integrity import keys, rules
+from tillbook.integrity import faults, keys, rules
 from tillbook.operators.relational import union_all
 from tillbook.schema import CUSTOMERS, TABLES, TableSpec
 from tillbook.sources.shop import Shop
@@ -43,23 +43,30 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers, orders and products that rows point to but that don't exist.
+    """Find customers, orders and products that rows point to but that don't exist."""
+    incoming = {spec.name: rows for spec, rows in _incoming(spark, data_dir)}
+    stored = Shop(spark, data_dir).tables
+    return union_all(
+        keys.foreign_key_violations(spec, column, stored, incoming)
+        for spec in TABLES.values()
+        for column in spec.parents
+    )
+
 
-    A stored row needs a stored parent. An incoming row may also point to an incoming one.
+def audit_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each declared constraint, as Parquet enforces none.
+
+    Of rows that share an email, all but the one with the lowest key are counted.
     """
     shop = Shop(spark, data_dir)
-    incoming = {spec.name: rows for spec, rows in _incoming(spark, data_dir)}
     findings = []
     for spec in TABLES.values():
-        for column, parent in spec.parents.items():
-            stored_ids = shop.read(parent).select(column)
-            known_ids = stored_ids.union(incoming[parent].select(column))
-            for name, children, ids in (
-                (spec.export_name, shop.read(spec.name), stored_ids),
-                (spec.incoming_name, incoming[spec.name], known_ids),
-            ):
-                findings.append((name, keys.foreign_key_violations(children, ids, column)))
-    return _by_table(findings)
+        rows = shop.read(spec.name).withColumn("row_id", F.col(spec.key))
+        found = faults.row_faults(rows, spec, shop.parents_of(spec))
+        found += [faults.preceded(rows, key, "row_id") for key in faults.secondary_keys(spec)]
+        findings.append((spec.name, union_all(found)))
+    constraint = ["table_name", "rule", "column_name"]
+    return _by_table(findings).groupBy(constraint).agg(F.count("*").alias("n_rows"))
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,32 @@
-"""Key checks summarized per value. Rows are counted first, so a hot value joins as one row."""
+"""Key checks summarized per value.
+
+Each counts the value in all tables concerned with one aggregate. That takes one shuffle and no
+join, and a hot value is already a single row when it leaves a task.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import union_all
-from tillbook.plans.skew import lacking_match
+from tillbook.schema import TableSpec
 
 
-def occurrences(stored: DataFrame, incoming: DataFrame, value: str, name: str) -> DataFrame:
-    """For each result of the SQL expression ``value``, its ``n_stored`` and ``n_incoming`` rows."""
+def occurrences(value: str, name: str, **tables: DataFrame) -> DataFrame:
+    """Each result of the SQL expression ``value``, as ``name``, with its count in every table."""
     tagged = union_all(
-        rows.selectExpr(f"{value} AS {name}", f"{is_stored} AS is_stored")
-        for rows, is_stored in ((stored, True), (incoming, False))
-    )
-    return tagged.groupBy(name).agg(
-        F.expr("count_if(is_stored) AS n_stored"), F.expr("count_if(NOT is_stored) AS n_incoming")
+        rows.selectExpr(f"{value} AS {name}", f"{number} AS source")
+        for number, rows in enumerate(tables.values())
     )
+    counts = [f"count_if(source = {number}) AS {table}" for number, table in enumerate(tables)]
+    return tagged.groupBy(name).agg(*map(F.expr, counts))
 
 
 def primary_key_violations(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The incoming key values that are null, repeated or taken, with their number of rows."""
     return (
-        occurrences(stored, incoming, key, "key_value")
+        occurrences(key, "key_value", n_stored=stored, n_incoming=incoming)
         .selectExpr("key_value", "n_incoming AS n_rows", "n_stored > 0 AS is_stored")
         .where("n_rows > 1 OR (n_rows = 1 AND (is_stored OR key_value IS NULL))")
     )
@@ -29,13 +34,32 @@ def primary_key_violations(stored: DataFrame, incoming: DataFrame, key: str) ->
 
 def unique_violations(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     """The texts, in lower case, that are on more than one row of the two tables together."""
-    counts = occurrences(stored, incoming, f"lower({column})", column)
+    counts = occurrences(f"lower({column})", column, n_stored=stored, n_incoming=incoming)
     return counts.where(f"{column} IS NOT NULL AND n_stored + n_incoming > 1")
 
 
-def foreign_key_violations(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The ids that children point to and no parent has, with their number of rows."""
-    wanted = children.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
-    return lacking_match(wanted, parents, column).selectExpr(
-        f"'{column}' AS column_name", f"{column} AS missing_id", "n_rows"
+def foreign_key_violations(
+    spec: TableSpec, column: str, stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The ids that ``column`` points to in vain, per input table and with their number of rows.
+
+    A stored row needs a stored parent. An incoming row may also point to an incoming one.
+    """
+    counts = occurrences(
+        column,
+        "missing_id",
+        stored_children=stored[spec.name],
+        incoming_children=incoming[spec.name],
+        stored_parents=stored[spec.parents[column]],
+        incoming_parents=incoming[spec.parents[column]],
+    )
+    orphans = (
+        f"stack(2, '{spec.export_name}', stored_children, "
+        f"'{spec.incoming_name}', IF(incoming_parents = 0, incoming_children, 0))"
+    )
+    return (
+        counts.where("missing_id IS NOT NULL AND stored_parents = 0")
+        .selectExpr("missing_id", f"{orphans} AS (table_name, n_rows)")
+        .where("n_rows > 0")
+        .selectExpr("table_name", f"'{column}' AS column_name", "missing_id", "n_rows")
     )

@@ -14,9 +14,9 @@ from tillbook.schema import CANCELLED, DELIVERED
 # New customers cancel more. Each of these ages of the account, in days, may make a difference.
 ACCOUNT_AGES = (30, 60, 90, 180)
 
-# All are known when the order is placed.
+# All are known when the order is placed, and each takes few values.
 FEATURES = (
-    "log1p(greatest(total_amount, 0))",
+    "floor(10 * log1p(greatest(total_amount, 0))) / 10",
     "is_premium IS TRUE",
     "join_date IS NULL",
     *(f"(datediff(order_date, join_date) < {days}) IS TRUE" for days in ACCOUNT_AGES),
@@ -26,20 +26,24 @@ FEATURES = (
 def cancellation_risk(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """The ``cancel_probability`` of each order from ``cutoff`` on.
 
-    The model learns from the earlier orders that were delivered or cancelled. Without any, every
-    order gets 0.5.
+    The model learns from the earlier orders that were delivered or cancelled; without any, every
+    order gets 0.5. Orders with the same features and outcome become one weighted example, so the
+    orders are read once and the solver iterates over a few thousand rows.
     """
-    features = array_to_vector(F.array([F.expr(f"double({feature})") for feature in FEATURES]))
-    described = lookup(orders, customers, "customer_id", "left").withColumn("features", features)
+    values = F.expr(f"array({', '.join(f'double({feature})' for feature in FEATURES)})")
+    described = lookup(orders, customers, "customer_id", "left").withColumn("values", values)
     is_earlier = F.col("order_date") < cutoff
-    finished = described.where(is_earlier & F.col("status").isin(DELIVERED, CANCELLED))
     examples, n_examples = materialize_counted(
-        finished.selectExpr("features", f"double(status = '{CANCELLED}') AS label")
+        described.where(is_earlier & F.col("status").isin(DELIVERED, CANCELLED))
+        .groupBy("values", F.expr(f"double(status = '{CANCELLED}') AS label"))
+        .count()
     )
     later = described.where(~is_earlier)
     if not n_examples:
         return later.select("order_id", F.lit(0.5).alias("cancel_probability"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    return model.transform(later).select(
-        "order_id", vector_to_array("probability")[1].alias("cancel_probability")
-    )
+
+    features = {"features": array_to_vector(F.col("values"))}
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    model = regression.fit(examples.withColumns(features))
+    probability = vector_to_array(F.col("probability"))[1].alias("cancel_probability")
+    return model.transform(later.withColumns(features)).select("order_id", probability)

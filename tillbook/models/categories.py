@@ -1,58 +1,53 @@
-"""Suggesting a product's category from the words of its name, by naive Bayes."""
+"""Suggesting a product's category from the words of its name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import tidy, word_set
-from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 
-# Each word starts out as if seen on this many products, spread like the whole catalog.
-SMOOTHING = 10
-
 
 def suggest_categories(products: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``suggested_category`` to rows with a ``product_name``, learned from ``products``.
 
+    The model is a decision list (Yarowsky, 1994). Each word points to the category that most of
+    its products have, with the smoothed odds of being right, and a name follows its surest word.
+    That leaves one row per word and makes scoring a join, so the vocabulary may be any size.
+
     Spellings of a category that differ in case or padding are learned as one and suggested in the
     most used form. A name without any known word gets the largest category.
-
-    The model is a table of word weights and scoring is a join, so the vocabulary may be any size.
-    Smoothing in proportion to category size gives a word no weight in the categories where it
-    was never seen, which keeps that table sparse.
     """
     labelled = products.withColumn("label", tidy("category"))
-    categories = materialize(
-        labelled.groupBy("label", "category")
+    categories = _most_common(labelled, "category", per="label")
+    labelled_words = labelled.withColumn("word", F.explode(word_set("product_name")))
+    clues = lookup(
+        _most_common(labelled_words, "label", per="word"),
+        categories.select("label", "category"),
+        "label",
+    ).selectExpr("word", "category", "n_most / (n_all - n_most + 1) AS odds")
+
+    named = rows.withColumn("_name", F.lower("product_name"))
+    best = (
+        named.select("_name", F.explode(word_set("_name")).alias("word"))
+        .transform(lookup, clues, "word")
+        .groupBy("_name")
+        .agg(F.expr("max(struct(odds, category)).category AS _best"))
+    )
+    largest = categories.agg(F.expr("max(struct(n_all, category)).category")).scalar()
+    return lookup(named, best, "_name", "left").select(
+        *rows.columns, F.coalesce("_best", largest).alias("suggested_category")
+    )
+
+
+def _most_common(rows: DataFrame, value: str, per: str) -> DataFrame:
+    """For each ``per``, its most common ``value``, which is on ``n_most`` of ``n_all`` rows."""
+    return (
+        rows.groupBy(per, value)
         .count()
-        .groupBy("label")
+        .groupBy(per)
         .agg(
-            F.expr("max_by(category, struct(count, category)) AS suggested_category"),
-            F.sum("count").alias("size"),
+            F.expr(f"max(struct(count, {value})).{value} AS {value}"),
+            F.max("count").alias("n_most"),
+            F.sum("count").alias("n_all"),
         )
-        .withColumn("prior", F.col("size") / products.agg(F.count("*")).scalar())
-    )
-    # Decimal weights add up to the same sum in any order, so equal names get equal suggestions.
-    weight = f"CAST(log1p(count / ({SMOOTHING} * prior)) AS decimal(12,8)) AS weight"
-    weights = (
-        labelled.select("label", F.explode(word_set("product_name")).alias("word"))
-        .groupBy("word", "label")
-        .count()
-        .transform(lookup, categories, "label")
-        .selectExpr("word", "suggested_category", "prior", weight)
-    )
-    named = rows.withColumn("_words", word_set("product_name"))
-    best = (
-        named.select("_words")
-        .distinct()
-        .withColumn("word", F.explode("_words"))
-        .transform(lookup, weights, "word")
-        .groupBy("_words", "suggested_category", "prior")
-        .agg(F.expr("log(prior) + sum(weight) AS score"))
-        .groupBy("_words")
-        .agg(F.expr("max_by(suggested_category, struct(score, suggested_category)) AS _best"))
-    )
-    largest = categories.agg(F.expr("max_by(suggested_category, struct(size, suggested_category))"))
-    return lookup(named, best, "_words", "left").select(
-        *rows.columns, F.coalesce("_best", largest.scalar()).alias("suggested_category")
     )

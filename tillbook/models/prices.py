@@ -2,19 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.cells import parse_date, parse_price
 from tillbook.functions.text import tidy, word_set
 from tillbook.operators.cleaning import missing_to_null
+from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 
-# What listings must share to be alike, most telling first. The last group holds all listings.
-PEER_GROUPS = (("product_id",), ("name",), ("category", "brand"), ("category",), ())
-
-# A group that spans several products needs this many prices to beat the next wider group.
-MIN_PEERS = 20
+# What listings must share to be peers, most telling first, and how many prices such a group needs
+# to be trusted over the next. The last group holds all listings.
+PEER_GROUPS = {
+    ("product_id",): 1,
+    ("words",): 1,
+    ("category", "brand"): 20,
+    ("category",): 1,
+    (): 1,
+}
 
 
 def estimate_prices(feed: DataFrame, cutoff: date) -> DataFrame:
@@ -24,34 +29,37 @@ def estimate_prices(feed: DataFrame, cutoff: date) -> DataFrame:
     not moved by the odd price that is a hundred times too high. ``listed_price`` is the record's
     own price if it has one, for comparison.
     """
-    cells = missing_to_null(feed)
     price = parse_price("final_price")
-    records = cells.select(
-        "record_no",
-        "product_id",
-        word_set("product_name").alias("name"),
-        tidy("category").alias("category"),
-        tidy("brand").alias("brand"),
-        F.when(price > 0, price).alias("listed_price"),
-        parse_date("listed_on").alias("listed_on"),
+    described = missing_to_null(feed).withColumns(
+        {"words": word_set("product_name"), "category": tidy("category"), "brand": tidy("brand")}
+    )
+    records = materialize(
+        described.select(
+            "record_no",
+            F.when(price > 0, price).alias("listed_price"),
+            (parse_date("listed_on") < cutoff).alias("is_early"),
+            F.array([_group_id(columns) for columns in PEER_GROUPS]).alias("groups"),
+        )
     )
-    peers = [
-        f"IF({' AND '.join(f'{name} IS NOT NULL' for name in group) or 'true'}, "
-        f"xxhash64({', '.join((str(level), *group))}), NULL)"
-        for level, group in enumerate(PEER_GROUPS)
-    ]
-    grouped = records.selectExpr(
-        "*", f"posexplode(array({', '.join(peers)})) AS (level, peers)"
-    ).where("peers IS NOT NULL")
-    is_example = F.isnotnull("listed_price") & (F.col("listed_on") < cutoff).eqNullSafe(True)
+    is_example = F.expr("is_early IS TRUE AND listed_price IS NOT NULL")
+    members = records.selectExpr("*", "posexplode(groups) AS (level, peers)").dropna(subset="peers")
+    median = F.expr("percentile_approx(double(listed_price), 0.5) AS median")
     medians = (
-        grouped.where(is_example)
+        members.where(is_example)
         .groupBy("level", "peers")
-        .agg(F.expr("percentile_approx(double(listed_price), 0.5) AS median"), F.count("*").alias("n"))
-        .where(f"level != 2 OR n >= {MIN_PEERS}")
+        .agg(median, F.count("*").alias("n"))
+        .where(F.col("n") >= F.get(F.lit(list(PEER_GROUPS.values())), "level"))
     )
     return (
-        lookup(grouped.where(~is_example), medians, ["level", "peers"], "left")
+        lookup(members.where(~is_example), medians, ["level", "peers"], "left")
         .groupBy("record_no", "listed_price")
         .agg(F.expr("min_by(median, level) FILTER (WHERE median IS NOT NULL) AS estimated_price"))
     )
+
+
+def _group_id(columns: tuple[str, ...]) -> Column:
+    """A number that records share if they agree in the columns; null if one is missing."""
+    if not columns:
+        return F.lit(0)
+    known = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    return F.when(F.expr(known), F.xxhash64(*columns))

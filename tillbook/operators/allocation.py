@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import union_all
 from tillbook.operators.running import running_total
-from tillbook.plans.lineage import materialize, materialize_counted
+from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import having_match, lacking_match, lookup
 
 # Most claims that one task serves in order when the parallel rules make slow progress.
@@ -34,29 +34,32 @@ def refused_requests(claims: DataFrame, max_serial_claims: int = MAX_SERIAL_CLAI
         claims: At most one row per request and resource, with an ``amount`` above 0.
             ``available`` is the same on all claims of a resource.
     """
-    claims = materialize(_contested(claims))
+    claims = _contested(claims)
     shortfalls = []
     open_before = None
     while True:
+        claims = materialize(claims)
         short = claims.where("amount > available")
         shortfalls.append(short.select("request", "resource"))
-        claims, n_open = materialize_counted(_contested(lacking_match(claims, short, "request")))
+        claims = lacking_match(claims, short, "request")
+        n_open = claims.count()
         if not n_open:
             return union_all(shortfalls).groupBy("request").agg(F.min("resource").alias("resource"))
 
-        if open_before is not None and 2 * n_open > open_before:
+        if open_before is None or 2 * n_open <= open_before:
+            queued = running_total(claims, "amount", ["request"], "queued", per="resource")
+            uncertain = queued.where("queued > available")
+            granted = lacking_match(claims, uncertain, "request")
+            waiting = having_match(claims, uncertain, "request")
+            open_before = n_open
+        else:
             # Requests wait for each other in long chains, which a pass shortens by one link only.
             served = _serve_in_order(_earliest(claims, max_serial_claims))
             shortfalls.append(served.where("short").select("request", "resource"))
-            granted, waiting = served.where("granted"), lacking_match(claims, served, "request")
+            granted = served.where("granted")
+            waiting = lacking_match(claims, served, "request")
             open_before = None
-        else:
-            queued = running_total(claims, "amount", ["request"], "queued", per="resource")
-            uncertain = queued.where("queued > available")
-            waiting = materialize(having_match(claims, uncertain, "request"))
-            granted = lacking_match(claims, waiting, "request")
-            open_before = n_open
-        claims = materialize(_deduct(waiting, granted))
+        claims = _deduct(waiting, granted)
 
 
 def _contested(claims: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.plans.skew import lookup
-
 
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, on: str, since: str, days: DataFrame
@@ -12,31 +10,27 @@ def as_of_join(
     """Add to each row the columns of the version of its key that held on its date, or nulls.
 
     Sorting rows and versions together would put a hot key into one task. Instead each version is
-    filed under the months in which it holds, and a row picks from the at most 32 of its month.
+    filed under the quarters in which it holds, and a row picks from the at most 93 of its key and
+    quarter. That is a join with shuffles of its own, which Spark can split.
 
     Args:
         on: The date column of ``rows``.
         since: The date from which a version holds. A key has at most one version per day.
-        days: A table whose column ``on`` spans the dates of ``rows``; other months are skipped.
+        days: A table whose column ``on`` has all dates of ``rows``, and is cheaper to read.
     """
-    first_day, last_day = (days.agg(bound(on)).scalar() for bound in (F.min, F.max))
-    until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
-    values = [since, *versions.drop(key, since).columns]
-    monthly = (
-        versions.select(
-            key,
-            F.struct(*values).alias("_version"),
-            F.trunc(F.greatest(since, first_day), "month").alias("_from"),
-            F.trunc(F.least(until, last_day), "month").alias("_to"),
-        )
-        .where("_from <= _to")
-        .selectExpr(key, "_version", "explode(sequence(_from, _to, INTERVAL 1 MONTH)) AS _month")
-        .groupBy(key, "_month")
-        .agg(F.collect_list("_version").alias("_versions"))
+    quarters = days.agg(F.collect_set(F.trunc(on, "quarter"))).scalar()
+    held = "quarter -> quarter >= trunc(_since, 'quarter') AND (quarter < _until) IS NOT FALSE"
+    filed = versions.select(
+        F.col(key).alias("_key"),
+        F.col(since).alias("_since"),
+        F.lead(since).over(Window.partitionBy(key).orderBy(since)).alias("_until"),
+        F.struct(*versions.drop(key).columns).alias("_version"),
+    )
+    filed = filed.withColumn("_quarter", quarters).withColumn(
+        "_quarter", F.expr(f"explode(filter(_quarter, {held}))")
     )
-    latest = F.array_max(F.filter("_versions", lambda version: version[since] <= F.col(on)))
-    return (
-        lookup(rows.withColumn("_month", F.trunc(on, "month")), monthly, [key, "_month"], "left")
-        .withColumn("_version", latest)
-        .select(*rows.columns, "_version.*")
+    holds = F.expr(
+        f"{key} = _key AND trunc({on}, 'quarter') = _quarter "
+        f"AND {on} >= _since AND ({on} < _until) IS NOT FALSE"
     )
+    return rows.join(filed, holds, "left").select(*rows.columns, "_version.*")

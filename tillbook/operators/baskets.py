@@ -12,7 +12,7 @@ from tillbook.plans.lineage import materialize, materialize_counted
 from tillbook.plans.skew import lookup
 
 # Orders of more lines than this are large. No row or group holds many more products than this.
-CHUNK_SIZE = 128
+CHUNK_SIZE = 256
 
 _PAIR = ["product_a", "product_b"]
 
@@ -100,7 +100,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_share: Fraction) -> Da
     while True:
         growing, n_growing = materialize_counted(_extend(growing))
         if found and not n_growing:
-            return union_all(found).withColumn("support", F.try_divide("n_baskets", F.lit(n_orders)))
+            return union_all(found).withColumn("support", F.col("n_baskets") / max(n_orders, 1))
         extensions = materialize(
             growing.selectExpr("products", "explode(rest) AS added", "weight")
             .groupBy("products", "added")
@@ -145,10 +145,13 @@ def _pairs_by_chunks(members: DataFrame, chunk_size: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
     )
     earlier = chunks.selectExpr("order_id", "chunk AS other_chunk", "products AS others")
+    # Few bytes make many pairs here, so a fixed number keeps Spark from merging the partitions.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         chunks.where("chunk > 0")
         .withColumn("other_chunk", F.expr("explode(sequence(0, chunk - 1))"))
         .transform(lookup, earlier, ["order_id", "other_chunk"])
+        .repartition(n_tasks, "order_id", "chunk", "other_chunk")
         .selectExpr("explode(products) AS product", "others")
         .selectExpr("product", "explode(others) AS other")
         .selectExpr("least(product, other)", "greatest(product, other)")

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_ROUTE = "_route"
+from tillbook.functions.cells import quoted
 
 
 def lookup(
@@ -14,34 +13,39 @@ def lookup(
     """Join ``rows``, which may have hot keys, to ``other``, which has few rows per key.
 
     Spark broadcasts ``other`` if it measures it to be small. If not, adaptive execution splits
-    the partitions of hot keys, but only where the join has a shuffle of its own on both sides:
-    it gives up if a side was just aggregated by the key, or if the next step relies on the join's
-    partitioning. Adding a hash of the key to the condition leaves the result as it is and rules
-    out both cases, so a hot key can always be split.
+    the partitions of hot keys, but only where the join has a shuffle of its own on both sides: it
+    gives up if ``other`` was just aggregated by the key, or if the next step relies on the join's
+    partitioning. This join rules out both cases, so a hot key can always be split.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Returns:
+        The columns of ``rows``, then for ``inner`` and ``left`` the further ones of ``other``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    types = dict(rows.dtypes)
-    # The cast makes keys of different widths hash alike.
-    typed = [f"try_cast({key} AS {types[key]})" for key in keys]
-    route = f"hash({', '.join(typed)}) AS {_ROUTE}"
-    joined = rows.selectExpr("*", route).join(other.selectExpr("*", route), [*keys, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    joined = rows.join(_hide_partitioning(other, other.columns, keys), keys, how)
+    further = [name for name in other.columns if name not in keys and how in ("inner", "left")]
+    return _hide_partitioning(joined, rows.columns + further, keys)
 
 
 def having_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``other``. Both sides may have hot keys."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+    return lookup(rows, other.selectExpr(*keys).distinct(), keys, "left_semi")
 
 
 def lacking_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``other``. Both may have hot keys."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
+    return lookup(rows, other.selectExpr(*keys).distinct(), keys, "left_anti")
 
 
 def flag_match(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows, with a boolean column ``flag`` that says whether the key occurs in ``other``."""
-    found = other.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, found, key, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
+    found = other.selectExpr(key, f"true AS {flag}").distinct()
+    return lookup(rows, found, key, "left").fillna(False, flag)
+
+
+def _hide_partitioning(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """Select the columns, each key as an equal value that the planner takes for a new one."""
+    copies = {key: f"greatest({key}, {key}) AS {key}" for key in keys}
+    return rows.selectExpr([copies.get(name, quoted(name)) for name in columns])

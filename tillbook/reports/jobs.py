@@ -13,7 +13,7 @@ from tillbook.operators import profiling, relational
 from tillbook.plans.concurrency import side_by_side
 from tillbook.plans.lineage import new_folder
 from tillbook.reports import aggregation, filtering, joins, order_lookup
-from tillbook.schema import DELIVERED, TABLES
+from tillbook.schema import DELIVERED
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import load_table
@@ -36,8 +36,7 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the four shop tables, to confirm a load."""
-    shop = Shop(spark, data_dir)
-    return profiling.row_counts({name: shop.read(name) for name in TABLES})
+    return profiling.row_counts(Shop(spark, data_dir).tables)
 
 
 def filter_status(spark: SparkSession, data_dir: str, status: str = DELIVERED) -> DataFrame:

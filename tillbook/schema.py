@@ -149,7 +149,6 @@ ORDER_ITEMS = TableSpec(
             check="discount_pct BETWEEN 0 AND 100",
         ),
     ),
-    cluster_by=("order_id",),
 )
 
 # Parents come before their children, which is the order in which tables must be loaded.

@@ -36,6 +36,10 @@ class Shop(TableStore):
     def order_items(self) -> DataFrame:
         return self.read(ORDER_ITEMS.name)
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in TABLES}
+
     def read(self, name: str) -> DataFrame:
         if name in TABLES and name not in self.names:
             return load_table(self.spark, self._export_dir, TABLES[name].export_name)
@@ -45,16 +49,21 @@ class Shop(TableStore):
         """The table that each foreign key column of ``spec`` points to."""
         return {column: self.read(parent) for column, parent in spec.parents.items()}
 
-    def rewrite(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in its declared storage order."""
-        return self.replace(spec.name, _laid_out(rows, spec))
+        rows = rows.selectExpr(spec.columns)
+        if spec.cluster_by:
+            rows = clustered(rows, *spec.cluster_by, spec.key)
+        self.replace(spec.name, rows)
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows that have been validated and given the declared types."""
-        if spec.name in self.names:
-            self.append(spec.name, _laid_out(rows, spec))
-        else:
-            self.rewrite(spec, self.read(spec.name).unionByName(rows.select(spec.columns)))
+        """Add validated rows of the declared types, each new file in the storage order."""
+        rows = rows.selectExpr(spec.columns)
+        if spec.cluster_by:
+            rows = rows.sortWithinPartitions(*spec.cluster_by)
+        if spec.name not in self.names:
+            rows = self.read(spec.name).union(rows)
+        self.append(spec.name, rows)
 
     def register(self, database: str) -> None:
         """Show the current tables in Spark's catalog, as ``<database>.customers`` and so on.
@@ -86,10 +95,6 @@ class Shop(TableStore):
                 self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {folder}")
 
 
-def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return clustered(rows.select(spec.columns), *spec.cluster_by, spec.key)
-
-
 def _column_definition(field: Field) -> str:
     if field.max_length:
         return f"{field.name} varchar({field.max_length})"

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.lineage import new_folder
 from tillbook.sources.shop import Shop
-from tillbook.sources.store import TableStore
 from tillbook.sources.tables import stream_table
 from tillbook.streaming import feed, orders, status, stock
 
