@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, read_records, rows_of, write_tables
 from tillbook.changes import jobs, placement
+from tillbook.changes.delivery import UnfinishedDeliveryError
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.shop import Shop
 
@@ -109,11 +110,14 @@ def test_failed_instalment_is_invisible_and_a_rerun_continues(
     at_start = units_sold_and_left(Shop(spark, small_dir))
     midway = units_sold_and_left(Shop(spark, str(tmp_path)))
     assert midway != at_start and sum(midway) == sum(at_start)
+    with pytest.raises(UnfinishedDeliveryError):
+        jobs.update_stock(spark, small_dir, str(tmp_path))
 
     # The run date was fixed when the transactions were decided, so a later one is ignored.
     for _ in range(2):
         jobs.place_orders(spark, small_dir, str(tmp_path), date(2030, 1, 1))
         assert_placed_once(Shop(spark, str(tmp_path)), small_dir)
+    assert not jobs.update_stock(spark, small_dir, str(tmp_path)).isEmpty()
 
 
 def test_refused_transaction_leaves_its_keys_and_stock_to_later_ones(spark, tmp_path):

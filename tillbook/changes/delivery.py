@@ -1,6 +1,7 @@
 """Applying a delivery of input to the shop database exactly once."""
 
 import hashlib
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,22 +9,31 @@ from tillbook.plans.lineage import new_folder
 from tillbook.sources.files import Folder
 from tillbook.sources.shop import Shop
 
+_UNFINISHED = "unfinished_delivery"
+
+
+class UnfinishedDeliveryError(RuntimeError):
+    """A partly applied delivery counts on the keys and stock it was promised. Finish it first."""
+
 
 class Delivery:
     """One change to a shop database, and the logs that explain it.
 
-    The label is committed together with the change. A job that finds its label has nothing left
-    to do but read its logs, which makes every job safe to run again.
+    The label is committed together with the change. A job that finds its label does not make the
+    change again, which makes every job safe to rerun.
     """
 
     def __init__(self, shop: Shop, label: str):
+        unfinished = shop.progress.get(_UNFINISHED)
+        if unfinished not in (None, label):
+            raise UnfinishedDeliveryError(f"{unfinished} must be finished before {label}")
         self.shop = shop
         self.label = label
 
     @classmethod
     def open(
         cls, spark: SparkSession, job: str, data_dir: str, database_dir: str | None, *inputs: str
-    ) -> "Delivery":
+    ) -> Self:
         """The delivery of the ``inputs`` tables in ``data_dir``, labelled by their files.
 
         Args:
@@ -37,12 +47,13 @@ class Delivery:
 
     @property
     def applied(self) -> bool:
+        """Whether the delivery has been committed, or the first part of it."""
         return self.label in self.shop.progress
 
     @property
     def state(self) -> dict:
-        """What was noted with the delivery's latest commit."""
-        return self.shop.progress[self.label]
+        """What was noted with the delivery's commits."""
+        return self.shop.progress.get(self.label, {})
 
     def write_log(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows, such as refused ones, with the change, and return them as written."""
@@ -51,5 +62,7 @@ class Delivery:
     def log(self, name: str) -> DataFrame:
         return self.shop.read(f"logs/{self.label}/{name}")
 
-    def commit(self, **state: object) -> None:
-        self.shop.commit(**{self.label: state})
+    def commit(self, finished: bool = True, **state: object) -> None:
+        """Commit the writes so far. Until it is ``finished``, other deliveries are refused."""
+        unfinished = None if finished else self.label
+        self.shop.commit(**{self.label: self.state | state, _UNFINISHED: unfinished})

@@ -39,7 +39,7 @@ def newer_changes(
     moved = lookup(orders.withColumnRenamed("status", "previous_status"), latest, "order_id")
     if table not in store.names:
         return moved
-    known = store.read(table).selectExpr(
+    known = store.read_keys(table, usable).selectExpr(
         "order_id", "struct(changed_at, change_id) AS known_change", "status AS known_status"
     )
     return (
@@ -79,8 +79,9 @@ def merge_status_changes(delivery: Delivery, changes: DataFrame) -> DataFrame:
 def unusable_changes(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """The changes without a time, a declared status or a stored order, with that ``reason``."""
     checked = changes.withColumn("reason", _defect())
+    defective = checked.where("reason IS NOT NULL")
     unknown = lookup(checked.where("reason IS NULL"), orders, "order_id", "left_anti")
-    return checked.where("reason IS NOT NULL").unionByName(unknown.fillna("unknown_order", "reason"))
+    return defective.unionByName(unknown.withColumn("reason", F.lit("unknown_order")))
 
 
 class RevenueSummary:

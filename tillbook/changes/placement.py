@@ -78,7 +78,7 @@ def plan_placement(
         partial(save, ORDER_ITEMS, items),
         partial(_instalment_ends, verdicts, instalments),
     )
-    delivery.commit(instalment_ends=ends, instalments_done=0)
+    delivery.commit(finished=not ends, instalment_ends=ends, instalments_done=0)
     return verdicts
 
 
@@ -108,8 +108,9 @@ def apply_instalment(delivery: Delivery) -> bool:
     writes = instalment_writes(delivery)
     if writes:
         side_by_side(delivery.shop.spark, *writes)
-        state = delivery.state
-        delivery.commit(**{**state, "instalments_done": state["instalments_done"] + 1})
+        done = delivery.state["instalments_done"] + 1
+        is_last = done == len(delivery.state["instalment_ends"])
+        delivery.commit(finished=is_last, instalments_done=done)
     return bool(writes)
 
 

@@ -5,6 +5,7 @@ A job's options are its keyword parameters, so a new job needs no code here.
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
@@ -29,6 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job, and save its result as Parquet or print its first rows."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     name, save_to = options.pop("job"), options.pop("save")
     result = catalog.jobs()[name](build_session(f"tillbook {name}"), **options)
     if save_to:

@@ -12,6 +12,9 @@ from tillbook.plans.skew import lacking_match, lookup
 # Company forms that sellers append to a brand.
 LEGAL_SUFFIXES = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc", "private", "pvt")
 
+# What sellers write for "no brand", once case and punctuation are gone.
+NO_BRAND = ("", "na", "nan", "none", "null")
+
 # In a shorter name, one changed letter is more likely another brand than a slip.
 MIN_TYPO_LENGTH = 5
 
@@ -31,8 +34,8 @@ def brand_mapping(feed: DataFrame, products: DataFrame) -> DataFrame:
     * ``catalog``: the name is a catalog brand.
     * ``typo``: it is one edit away from a catalog brand or a far more frequent feed name.
     * ``feed``: it is a brand that only the feed knows.
-    * ``placeholder``: it is blank, or stands on catalog products of many brands, as ``none``
-      does. It has no standard brand.
+    * ``placeholder``: it means "no brand", or it stands on catalog products of many brands, as
+      ``generic`` would. It has no standard brand.
     """
     listed = drop_missing(feed, ["brand"])
     counts = union_all(
@@ -53,8 +56,8 @@ def brand_mapping(feed: DataFrame, products: DataFrame) -> DataFrame:
         .transform(lookup, _placeholders(listed, products, spellings), "name", "left")
         .withColumn(
             "method",
-            F.when(F.col("name") == "", "placeholder")
-            .when(F.col("n_products") > 0, "catalog")
+            F.when((F.col("n_products") > 0) & (F.col("name") != ""), "catalog")
+            .when(F.col("name").isin(*NO_BRAND), "placeholder")
             .when(F.isnotnull("meant"), "typo")
             .when(F.col("is_placeholder"), "placeholder")
             .otherwise("feed"),

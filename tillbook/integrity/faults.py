@@ -64,7 +64,8 @@ def already_stored(rows: DataFrame, stored: DataFrame, key: UniqueKey) -> DataFr
     """Rows whose value of a unique key is in the table already."""
     candidates, taken = key.values(rows, *_identity(rows)), key.values(stored)
     if key.rule == PRIMARY_KEY:
-        clashing = lookup(candidates, taken, "_value", "left_semi")
+        # An inner join lets Spark broadcast the candidates if they are few.
+        clashing = lookup(candidates, taken, "_value")
     else:
         # An export is unique in its primary key only; any other value may be hot in it.
         clashing = having_match(candidates, taken, "_value")

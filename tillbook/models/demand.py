@@ -10,6 +10,9 @@ from tillbook.plans.lineage import materialize
 # The level is taken from this many days before the forecast.
 LEVEL_DAYS = 56
 
+# In the level, a day counts with no more than this quantile of the days.
+CAP_QUANTILE = 0.95
+
 # A category's weekday pattern starts as the shop's, with the weight of this many order lines.
 PRIOR_LINES = 5000
 
@@ -18,7 +21,7 @@ def forecast_demand(lines: DataFrame, last_day: date, horizon_days: int) -> Data
     """Each category's ``forecast_units`` and ``actual_units`` for the days after ``last_day``.
 
     Only sold lines up to ``last_day`` are learned from. The weekday pattern counts lines and the
-    level is a median of days, so an occasional bulk order moves neither.
+    level caps its busiest days, so an occasional bulk order moves neither.
     """
     day = F.datediff("order_date", F.lit(last_day)).alias("day")
     daily = materialize(
@@ -40,12 +43,14 @@ def forecast_demand(lines: DataFrame, last_day: date, horizon_days: int) -> Data
         .withColumn("shop_shares", shop_shares.scalar())
     )
     lines_on_weekday = f"lines[pmod(day, 7)] + {PRIOR_LINES} * shop_shares[pmod(day, 7)]"
-    level = F.expr("median(IF(day <= 0, zeroifnull(units) / factor, NULL))")
+    category = Window.partitionBy("category")
     return (
         patterns.withColumn("day", F.expr(f"explode(sequence({1 - LEVEL_DAYS}, {horizon_days}))"))
         .withColumn("factor", F.expr(f"7 * ({lines_on_weekday}) / (total + {PRIOR_LINES})"))
         .join(daily, ["category", "day"], "left")
-        .withColumn("level", level.over(Window.partitionBy("category")))
+        .withColumn("adjusted", F.expr("IF(day <= 0, greatest(units, 0) / factor, NULL)"))
+        .withColumn("cap", F.percentile("adjusted", CAP_QUANTILE).over(category))
+        .withColumn("level", F.expr("avg(IF(adjusted > cap, cap, adjusted))").over(category))
         .where("day > 0")
         .select(
             "category",

@@ -12,6 +12,10 @@ from tillbook.plans.skew import lookup
 def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each query, the most similar target if their Jaccard similarity reaches ``threshold``.
 
+    A set shares at least ``threshold`` of its words with any match. Call it short if that leaves
+    it at most two words to spare, which at 4/5 holds up to 14 words. Short sets find each other
+    with a plain lookup, and only pairs with a longer set need candidates to be compared.
+
     Args:
         queries: Distinct ``words``, each a sorted array without repeats.
         targets: Distinct ``words`` with an ``id``. Of equally similar targets the lowest id wins.
@@ -22,11 +26,14 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
-    # Two sets that differ in two words reach the threshold only if they share this many.
-    long = math.ceil(2 * threshold / (1 - threshold))
-    is_short, is_long = f"size(words) BETWEEN 1 AND {long}", f"size(words) >= {long}"
-    pairs = _one_word_apart(queries.where(is_short), targets.where(is_short)).unionByName(
-        _sharing_a_rare_word(queries.where(is_long), targets.where(is_long), threshold)
+    slack = 1 - threshold
+    spare = F.expr(f"int(size(words) * {slack.numerator} DIV {slack.denominator})")
+    queries, targets = queries.withColumn("spare", spare), targets.withColumn("spare", spare)
+
+    is_short = "size(words) > 0 AND spare <= 2"
+    may_match_long = f"size(words) >= {math.ceil(threshold * math.ceil(3 / slack))}"
+    pairs = _by_shared_subset(queries.where(is_short), targets.where(is_short)).unionByName(
+        _by_rare_word(queries.where(may_match_long), targets.where(may_match_long))
     )
     return (
         pairs.where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
@@ -36,44 +43,51 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
     )
 
 
-def _one_word_apart(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pairs that are equal or differ by one added word.
+def _by_shared_subset(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pairs of short sets, which meet under the very words that they share.
 
-    Each set is filed under itself and under every subset that lacks one word. The targets of one
-    size under one subset are all equally similar to whatever matches there, so only the lowest id
-    is kept and a query meets at most two targets per subset, however common its words are.
+    The targets of one size under one subset are equally similar to a query that shares just that
+    subset with them. So only the lowest id is kept, and a query meets at most three targets per
+    subset however common its words are.
     """
-    subsets = "explode(array_append(transform(words, w -> array_remove(words, w)), words)) AS part"
     filed = (
-        targets.selectExpr("id", "size(words) AS target_size", subsets)
-        .groupBy(F.array_join("part", " ").alias("subset"), "target_size")
+        _subsets(targets)
+        .groupBy("subset", F.size("words").alias("target_size"))
         .agg(F.min("id").alias("id"))
     )
-    probes = queries.selectExpr("words", subsets).selectExpr(
-        "words", "array_join(part, ' ') AS subset", "size(part) AS shared"
-    )
-    return lookup(probes, filed, "subset").selectExpr(
+    return lookup(_subsets(queries), filed, "subset").selectExpr(
         "words", "id", "shared", "size(words) + target_size - shared AS either"
     )
 
 
-def _sharing_a_rare_word(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that may reach the threshold, by prefix filtering (Chaudhuri et al., 2006).
+def _subsets(sets: DataFrame) -> DataFrame:
+    """Each set with every ``subset`` that it can share. Position -1 stands for no word."""
+    return (
+        sets.selectExpr("*", "explode(sequence(-1, IF(spare > 0, size(words) - 1, -1))) AS i")
+        .selectExpr("*", "explode(sequence(-1, IF(spare > 1, greatest(i - 1, -1), -1))) AS j")
+        .selectExpr("*", "array_except(words, array(get(words, i), get(words, j))) AS kept")
+        .selectExpr("*", "array_join(kept, ' ') AS subset", "size(kept) AS shared")
+    )
 
-    A query of n words shares at least threshold * n with any match. So one of its rarest
-    n - ceil(threshold * n) + 1 words is in the match, and only those need to be looked up.
+
+def _by_rare_word(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Candidate pairs with a long set in them, by prefix filtering (Chaudhuri et al., 2006).
+
+    A match lacks at most ``spare`` words of the query, so it holds one of the query's rarest
+    ``spare + 1`` words, and only those are looked up.
     """
-    postings = targets.selectExpr("id", "words AS target_words", "explode(words) AS word")
+    postings = targets.selectExpr(
+        "id", "words AS target_words", "spare > 2 AS long_target", "explode(words) AS word"
+    )
     frequencies = postings.groupBy("word").agg(F.count("*").alias("frequency"))
-    spare = 1 - threshold
-    n_probes = f"CAST(size(words) * {spare.numerator} DIV {spare.denominator} + 1 AS int)"
     probes = (
-        lookup(queries.selectExpr("words", "explode(words) AS word"), frequencies, "word", "left")
-        .groupBy("words")
+        lookup(queries.selectExpr("*", "explode(words) AS word"), frequencies, "word", "left")
+        .groupBy("words", "spare")
         .agg(F.expr("sort_array(collect_list(struct(frequency, word))).word AS rarest_first"))
-        .selectExpr("words", f"explode(slice(rarest_first, 1, {n_probes})) AS word")
+        .selectExpr("*", "explode(IF(spare > 2, array(true, false), array(true))) AS long_target")
+        .selectExpr("words", "long_target", "explode(slice(rarest_first, 1, spare + 1)) AS word")
     )
-    return lookup(postings, probes, "word").selectExpr(
+    return lookup(postings, probes, ["word", "long_target"]).selectExpr(
         "words",
         "id",
         "size(array_intersect(words, target_words)) AS shared",

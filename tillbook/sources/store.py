@@ -12,6 +12,7 @@ A job that stops before its commit has changed nothing that a reader sees.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -22,9 +23,12 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.cells import quoted
 from tillbook.operators.relational import no_rows
+from tillbook.plans.skew import having_match
 from tillbook.sources.csv import LOSSLESS_CSV
 from tillbook.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 # A table is merged into one folder again once it has taken this many upserts.
 MAX_UPSERT_FOLDERS = 16
 
@@ -75,12 +79,15 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Later commits don't affect the returned DataFrame."""
-        table = self._tables[name]
+        return self._current(name, self._scan(name, self.folders(name)))
+
+    def read_keys(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows of an upserted table for the keys in ``wanted``.
+
+        Other keys are dropped at the scan, so a small increment does not shuffle the table.
+        """
         rows = self._scan(name, self.folders(name))
-        if table.upsert_key and len(table.folders) > 1:
-            newest = F.expr(f"max_by(struct(*), {_WRITE}) AS newest")
-            rows = rows.groupBy(table.upsert_key).agg(newest).select("newest.*")
-        return rows.selectExpr(*map(quoted, StructType.fromJson(table.schema).names))
+        return self._current(name, having_match(rows, wanted, self._tables[name].upsert_key))
 
     def replace(
         self,
@@ -129,6 +136,7 @@ class TableStore:
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed while the job ran") from error
         self._version += 1
+        logger.info("Committed version %d of %s", self._version, self.location)
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders of replaced or unfinished writes, which may be removed while no job runs."""
@@ -146,8 +154,10 @@ class TableStore:
     ) -> list[str]:
         """Write a new folder whose name sorts after those at earlier positions of the table."""
         folder = f"{_WRITE}={position:06d}-{uuid.uuid4().hex}"
+        path = self._root.path(f"{name}/{folder}")
+        logger.info("Writing %s", path)
         rows.write.save(
-            self._root.path(f"{name}/{folder}"),
+            path,
             format=file_format,
             partitionBy=list(partition_by) or None,
             **_FORMAT_OPTIONS[file_format],
@@ -157,6 +167,13 @@ class TableStore:
         partitions = self._root.names(f"{name}/{folder}/{partition_by[0]}=*")
         return [f"{folder}/{partition}" for partition in partitions]
 
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        if table.upsert_key and len(table.folders) > 1:
+            newest = F.expr(f"max_by(struct(*), {_WRITE}) AS newest")
+            rows = rows.groupBy(table.upsert_key).agg(newest).select("newest.*")
+        return rows.selectExpr(*map(quoted, StructType.fromJson(table.schema).names))
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromJson(table.schema).add(_WRITE, "string")

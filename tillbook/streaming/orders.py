@@ -8,7 +8,7 @@ from tillbook.integrity import faults
 from tillbook.integrity.rules import keeps_rules, with_declared_types, with_defaults
 from tillbook.operators.relational import union_all
 from tillbook.plans.concurrency import side_by_side
-from tillbook.plans.skew import lacking_match, lookup
+from tillbook.plans.skew import having_match, lacking_match, lookup
 from tillbook.schema import ORDER_ITEMS, ORDERS
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
@@ -31,7 +31,10 @@ def intake(orders: DataFrame, shop: Shop, location: str) -> TableStream:
     """
 
     def apply(store: TableStore, rows: DataFrame) -> None:
-        found = faults.row_faults(rows, ORDERS, shop.parents_of(ORDERS), shop.orders)
+        # An increment is small, so the stored tables are cut down to its keys as they are scanned.
+        customers = having_match(shop.customers, rows, "customer_id")
+        stored = having_match(shop.orders, rows, "order_id")
+        found = faults.row_faults(rows, ORDERS, {"customer_id": customers}, stored)
         rejected = store.append(REJECTED, lookup(rows, faults.first_fault(found), "row_id"))
         valid = with_declared_types(lookup(rows, rejected, "row_id", "left_anti"), ORDERS, "row_id")
         first = (
@@ -40,7 +43,7 @@ def intake(orders: DataFrame, shop: Shop, location: str) -> TableStream:
             .select("first.*")
         )
         if ACCEPTED in store.names:
-            standing = store.read(ACCEPTED).selectExpr("order_id", "row_id AS standing")
+            standing = store.read_keys(ACCEPTED, rows).selectExpr("order_id", "row_id AS standing")
             first = first.join(standing, "order_id", "left")
             first = first.where("standing IS NULL OR row_id < standing").drop("standing")
         store.upsert(ACCEPTED, first, "order_id")

@@ -22,7 +22,7 @@ def stock_levels(adjustments: DataFrame, products: DataFrame, location: str) ->
             F.count("*").alias("n_new"), F.sum("qty_change").alias("change")
         )
         if LEVELS in store.names:
-            levels = store.read(LEVELS).join(moves, "product_id")
+            levels = store.read_keys(LEVELS, rows).join(moves, "product_id")
         else:
             opening = products.selectExpr("*", "0 AS n_adjustments", "0 AS net_change")
             levels = opening.join(moves, "product_id", "left").fillna(0, ["n_new", "change"])
