@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# The statuses that an order can have.
 PENDING = "Pending"
 SHIPPED = "Shipped"
 DELIVERED = "Delivered"
