@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from pathlib import Path
 
 from tests.support import assert_same_rows, frame, read_records, rows_of, write_tables
@@ -85,7 +86,8 @@ def test_cleaning_a_folder_of_files_reports_what_it_left_out(spark, tmp_path):
 
 def test_very_long_and_unusual_fields_survive_cleaning(spark, tmp_path):
     # The descriptions are made up to strain the reader and the writer.
-    descriptions = ['say "hi",\r\n' * 20_000, "\\", '\\"', "#", "\0", "\ta\t", "\n", "\r\n", '""']
+    marks = ['"', ",", "\n", "\r\n", " ", "\\", "#", "\t", "\0", "a"]
+    descriptions = ['say "hi",\r\n' * 20_000, *marks, *map("".join, product(marks, repeat=3))]
     quoted = ['"' + text.replace('"', '""') + '"' for text in descriptions]
     content = "\n".join([HEADER, *(f"1,a,b,c,2,3,{field}" for field in [*quoted, '12" pipe'])])
     cleaned = jobs.clean_product_csv(spark, write_tables(tmp_path, feed_files=[(1, "a", content)]))

@@ -90,9 +90,8 @@ def _set_aside(
         .when(rule == faults.FOREIGN_KEY, "orphan")
         .otherwise("already_stored")
     )
-    refused = faults.first_fault(found).withColumn("outcome", outcome)
+    refused = materialize(faults.first_fault(found).withColumn("outcome", outcome))
     if keys:
-        refused = materialize(refused)
         passed = lookup(rows, refused, "row_id", "left_anti")
         repeated = faults.first_fault(faults.preceded(passed, key, "row_id") for key in keys)
         refused = refused.unionByName(repeated.withColumn("outcome", F.lit("repeated")))
@@ -102,11 +101,9 @@ def _set_aside(
 
 def _count_outcomes(name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """Count the logged outcomes; the sent rows that the log lacks were inserted."""
-    counts = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in REFUSALS]
-    inserted = "count_if(outcome IS NULL) - count(outcome) AS inserted"
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in REFUSALS]
     return (
-        rejected.select("outcome")
-        .union(rows.selectExpr("NULL"))
-        .selectExpr(f"'{name}' AS table_name", *counts, inserted)
-        .unpivot("table_name", None, "outcome", "n_rows")
+        rejected.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rejected"), *counts)
+        .withColumn("inserted", rows.agg(F.count("*")).scalar() - F.col("n_rejected"))
+        .unpivot("table_name", [*REFUSALS, "inserted"], "outcome", "n_rows")
     )

@@ -88,6 +88,7 @@ class RevenueSummary:
     """A stored count and total of orders per status, kept current without rebuilding it.
 
     Args:
+        orders: The orders before any change. They must be the same whenever the summary is opened.
         per: Further columns of the orders to group by, such as ``order_date``.
     """
 

@@ -1,9 +1,8 @@
 """Entry points of the feed jobs. Those that write use ``output_dir``, by default a new folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.feed import brands, files, matching, prices
+from tillbook.feed import brands, duplicates, files, matching, prices
 from tillbook.functions.cells import parse_price
 from tillbook.operators import cleaning, profiling
 from tillbook.plans.lineage import new_folder
@@ -89,6 +88,11 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicates(cleaning.missing_to_null(_feed(spark, data_dir)), "record_no")
 
 
+def feed_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find feed records that repeat an earlier one, even if they are written differently."""
+    return duplicates.repeated_records(_feed(spark, data_dir))
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the complete, distinct feed records and add their quantity and total."""
     return cleaning.clean_records(_cells(spark, data_dir))
@@ -97,7 +101,7 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price one unit of every complete feed record, repeats included."""
     complete = cleaning.confirm_complete(cleaning.drop_missing(_feed(spark, data_dir)))
-    price = parse_price(F.col("final_price")).alias("final_price")
+    price = parse_price("final_price").alias("final_price")
     priced = complete.select("record_no", "product_id", price)
     return cleaning.with_total_amount(cleaning.with_constant(priced))
 
@@ -113,6 +117,11 @@ def feed_price_history(
     return history
 
 
+def feed_price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Find listed prices far off the catalog's, before a price sync takes them over."""
+    return prices.price_outliers(_feed(spark, data_dir), Shop(spark, data_dir).products, factor)
+
+
 def sold_versus_feed_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the price of each order line with what sellers were asking at the time."""
     shop = Shop(spark, data_dir)

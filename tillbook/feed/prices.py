@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.cells import null_if_missing, parse_date, parse_price
+from tillbook.functions.money import to_cents
 from tillbook.operators.asof import as_of_join
 from tillbook.plans.skew import lookup
 
@@ -19,6 +20,22 @@ def priced_listings(feed: DataFrame) -> DataFrame:
     ).where("product_id IS NOT NULL AND listed_on IS NOT NULL AND price > 0")
 
 
+def price_outliers(feed: DataFrame, products: DataFrame, factor: int) -> DataFrame:
+    """The records whose price is ``factor`` or more times above or below the list price.
+
+    One of about a hundred times the list price has probably lost its decimal point, and gets a
+    ``suggested_price``.
+    """
+    priced = feed.select("record_no", "product_id", parse_price("final_price").alias("price"))
+    in_cents = F.expr("price BETWEEN 50 * list_price AND 200 * list_price")
+    return (
+        lookup(priced, products.selectExpr("product_id", "unit_price AS list_price"), "product_id")
+        .where("price > 0 AND list_price > 0")
+        .where(f"greatest(price, list_price) >= {factor} * least(price, list_price)")
+        .withColumn("suggested_price", F.when(in_cents, to_cents(F.col("price") / 100, 10)))
+    )
+
+
 def price_history(listings: DataFrame) -> DataFrame:
     """The periods in which a seller's price for a product stayed the same.
 

@@ -29,6 +29,11 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_remove(F.split(F.lower(text), " "), "")))
 
 
+def digest(*cells: Column | str) -> Column:
+    """32 bytes that stand for the cells, to compare or remember records of any length by."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))
+
+
 def mailbox(email: Column | str) -> Column:
     """The inbox that an address delivers to: tidied, and without its ``+tag``."""
     return F.regexp_replace(tidy(email), r"\A([^+@]*)\+[^@]*@", "$1@")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.integrity import faults, keys, rules
+from tillbook.integrity import faults, histories, keys, rules
 from tillbook.operators.relational import union_all
 from tillbook.schema import CUSTOMERS, TABLES, TableSpec
 from tillbook.sources.shop import Shop
@@ -54,9 +54,10 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored rows that break each declared constraint, as Parquet enforces none.
+    """Count the stored rows that break a row rule, lack a parent or repeat an email.
 
-    Of rows that share an email, all but the one with the lowest key are counted.
+    Rows are told apart by their primary key. Of those that share an email, all but the one with
+    the lowest key are counted.
     """
     shop = Shop(spark, data_dir)
     findings = []
@@ -69,6 +70,11 @@ def audit_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_table(findings).groupBy(constraint).agg(F.count("*").alias("n_rows"))
 
 
+def audit_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders whose logged statuses contradict each other, such as delivery before shipping."""
+    return histories.implausible_histories(load_table(spark, data_dir, "order_status_changes"))
+
+
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each incoming row the column that has a default, and whether it was used."""
     return _by_table(

@@ -29,33 +29,38 @@ def forecast_demand(lines: DataFrame, last_day: date, horizon_days: int) -> Data
             F.sum("quantity").alias("units"), F.count("*").alias("n_lines")
         )
     )
-    past = daily.where("day <= 0")
-    by_weekday = F.array(
-        [F.expr(f"sum(IF(pmod(day, 7) = {weekday}, n_lines, 0))") for weekday in range(7)]
-    )
-    # One added line per weekday keeps every share above zero.
-    shop_shares = past.agg(by_weekday.alias("lines"), F.sum("n_lines").alias("total")).selectExpr(
-        "transform(lines, n -> (n + 1) / (total + 7))"
-    )
-    patterns = (
-        past.groupBy("category")
-        .agg(by_weekday.alias("lines"), F.sum("n_lines").alias("total"))
-        .withColumn("shop_shares", shop_shares.scalar())
+    days = (
+        _weekday_factors(daily.where("day <= 0"))
+        .withColumn("day", F.expr(f"explode(sequence({1 - LEVEL_DAYS}, {horizon_days}))"))
+        .where("pmod(day, 7) = weekday")
+        .join(daily, ["category", "day"], "left")
+        .fillna(0, "units")
     )
-    lines_on_weekday = f"lines[pmod(day, 7)] + {PRIOR_LINES} * shop_shares[pmod(day, 7)]"
     category = Window.partitionBy("category")
     return (
-        patterns.withColumn("day", F.expr(f"explode(sequence({1 - LEVEL_DAYS}, {horizon_days}))"))
-        .withColumn("factor", F.expr(f"7 * ({lines_on_weekday}) / (total + {PRIOR_LINES})"))
-        .join(daily, ["category", "day"], "left")
-        .withColumn("adjusted", F.expr("IF(day <= 0, greatest(units, 0) / factor, NULL)"))
+        days.withColumn("adjusted", F.expr("IF(day <= 0, greatest(units, 0) / factor, NULL)"))
         .withColumn("cap", F.percentile("adjusted", CAP_QUANTILE).over(category))
         .withColumn("level", F.expr("avg(IF(adjusted > cap, cap, adjusted))").over(category))
         .where("day > 0")
         .select(
             "category",
             F.date_add(F.lit(last_day), "day").alias("order_date"),
-            F.zeroifnull("units").alias("actual_units"),
+            F.col("units").alias("actual_units"),
             F.expr("level * factor AS forecast_units"),
         )
     )
+
+
+def _weekday_factors(past: DataFrame) -> DataFrame:
+    """For each category and ``weekday``, the ``factor``, above 0, on an average day's demand."""
+    category, weekday = Window.partitionBy("category"), Window.partitionBy("weekday")
+    return (
+        past.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
+        .groupBy("category", "weekday")
+        .agg(F.expr("sum(IF(pmod(day, 7) = weekday, n_lines, 0)) AS own_lines"))
+        .withColumn("shop_lines", 1 + F.sum("own_lines").over(weekday))
+        .withColumn("shop_share", F.col("shop_lines") / F.sum("shop_lines").over(category))
+        .withColumn("weight", F.col("own_lines") + PRIOR_LINES * F.col("shop_share"))
+        .withColumn("factor", F.col("weight") / F.avg("weight").over(category))
+        .select("category", "weekday", "factor")
+    )

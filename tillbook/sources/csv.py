@@ -10,7 +10,8 @@ from tillbook.operators.cleaning import missing_to_null
 from tillbook.operators.profiling import with_inferred_types
 
 # Spark's defaults trim padding, escape with a backslash and end a record at any line break.
-_STANDARD_CSV = {"header": True, "escape": '"', "multiLine": True}
+# Unless the escape of the escape is named too, the reader drops NULs from fields with a quote.
+_STANDARD_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 LOSSLESS_CSV = {
     **_STANDARD_CSV,
     "lineSep": "\n",

@@ -1,8 +1,8 @@
 """Cleaning the product feed as it arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.functions.text import digest
 from tillbook.operators.cleaning import drop_missing, with_constant, with_total_amount
 from tillbook.streaming.repeats import first_arrivals
 from tillbook.streaming.sinks import FolderStream
@@ -14,7 +14,7 @@ def cleaning(feed: DataFrame, location: str) -> FolderStream:
     Records are remembered by a SHA-256 digest, as a description can have thousands of characters.
     """
     cells = feed.drop("record_no")
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*cells.columns)), 256))
-    records = first_arrivals(drop_missing(cells).withColumn("digest", digest), "digest")
+    complete = drop_missing(cells).withColumn("digest", digest(*cells.columns))
+    records = first_arrivals(complete, "digest")
     cleaned = with_total_amount(with_constant(records.drop("digest")))
     return FolderStream(cleaned, location, "cleaned")
