@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.changes.delivery import Delivery
-from tillbook.integrity import faults
+from tillbook.integrity import validation
 from tillbook.integrity.rules import (
     keeps_rules,
     takes_default,
@@ -28,7 +28,7 @@ def update_listed(
     Returns:
         The table afterwards, with each row's ``outcome``: updated, refused or not_listed.
     """
-    keys = {key.column for key in faults.unique_keys(spec)} | set(spec.parents)
+    keys = {key.column for key in validation.unique_keys(spec)} | set(spec.parents)
     if keys & set(assignments):
         raise ValueError(f"Key columns cannot be updated: {sorted(keys & set(assignments))}")
     shop = delivery.shop
@@ -56,11 +56,11 @@ def upsert_products(delivery: Delivery, rows: DataFrame) -> DataFrame:
     shop = delivery.shop
     if not delivery.applied:
         rows = with_defaults(rows.withColumn("keep_stock", takes_default("stock_qty")), PRODUCTS)
-        rejected = lookup(rows, faults.first_fault([faults.invalid(rows, PRODUCTS)]), "row_id")
-        delivery.write_log("rejected_products", rejected.drop("keep_stock"))
+        checked = validation.validate(rows, PRODUCTS, parents={})
+        delivery.write_log("rejected_products", validation.unsound(checked).drop("keep_stock"))
 
         valid = with_declared_types(
-            rows.where(keeps_rules(PRODUCTS)), PRODUCTS, "sent_at", "row_id", "keep_stock"
+            validation.sound(checked), PRODUCTS, "sent_at", "row_id", "keep_stock"
         )
         latest = last_per_key(valid, ["product_id"], ["sent_at", "row_id"])
         changed = delivery.write_log("changed_products", _differences(latest, shop.products))

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.changes.delivery import Delivery
-from tillbook.integrity import faults
+from tillbook.integrity import validation
 from tillbook.integrity.rules import with_declared_types, with_defaults
-from tillbook.plans.skew import flag_match, lacking_match, lookup
+from tillbook.plans.skew import lacking_match, lookup
 from tillbook.schema import TableSpec
 
 
@@ -16,14 +17,30 @@ class InsertResult:
     """What became of the batches.
 
     Attributes:
-        inserted: The rows that were added, in the declared types.
+        rows: All sent rows, each with its own first ``violation``.
         refused_batches: Each refused ``batch_id`` with a ``rule`` it breaks in ``column_name``.
-        verdicts: Each row's ids and key, its own first ``violation``, and ``inserted``.
     """
 
-    inserted: DataFrame
+    spec: TableSpec
+    rows: DataFrame
     refused_batches: DataFrame
-    verdicts: DataFrame
+
+    @property
+    def inserted(self) -> DataFrame:
+        """The rows that were added, in the declared types."""
+        accepted = lookup(self.rows, self.refused_batches, "batch_id", "left_anti")
+        return with_declared_types(accepted, self.spec)
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """Each row's ids and key, the rule of its own ``violation``, and ``inserted``."""
+        return lookup(self.rows, self.refused_batches, "batch_id", "left").selectExpr(
+            "row_id",
+            "batch_id",
+            self.spec.key,
+            "violation.rule AS violation",
+            "rule IS NULL AS inserted",
+        )
 
 
 def insert_batches(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> InsertResult:
@@ -33,30 +50,28 @@ def insert_batches(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> Inse
     or has a unique value that is stored or on another of its rows. A sound batch is inserted
     unless it shares a unique value with a sound batch of lower id, so a resent batch is refused.
     """
+    if delivery.applied:
+        return InsertResult(spec, delivery.log("rows"), delivery.log("refused_batches"))
+
     shop = delivery.shop
-    rows = with_defaults(rows, spec)
-    if not delivery.applied:
-        _validate(delivery, spec, rows)
-    refused = delivery.log("refused_batches")
-    inserted = with_declared_types(lookup(rows, refused, "batch_id", "left_anti"), spec)
-    if not delivery.applied:
-        shop.insert(spec, inserted)
-        delivery.commit()
-
-    violations = delivery.log("violations").select("row_id", "rule")
-    verdicts = (
-        lookup(rows, violations, "row_id", "left")
-        .transform(flag_match, refused, "batch_id", "refused")
-        .selectExpr("row_id", "batch_id", spec.key, "rule AS violation", "NOT refused AS inserted")
-    )
-    return InsertResult(inserted, refused, verdicts)
+    sent = with_defaults(rows, spec)
+    checked = validation.validate(sent, spec, shop.parents_of(spec), shop.read(spec.name))
+    checked = delivery.write_log("rows", validation.mark_repeats_in_batch(checked, spec, sent))
+    refused = delivery.write_log("refused_batches", _refused_batches(checked, spec))
+    result = InsertResult(spec, checked, refused)
+    shop.insert(spec, result.inserted)
+    delivery.commit()
+    return result
 
 
-def _validate(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> None:
-    """Log the first violation of each row, and the batches that cannot be inserted."""
-    shop = delivery.shop
-    found = faults.batch_faults(rows, spec, shop.parents_of(spec), shop.read(spec.name))
-    violations = delivery.write_log("violations", faults.first_fault(found, ["row_id", "batch_id"]))
-    sound = lacking_match(rows, violations, "batch_id")
-    beaten = [faults.preceded(sound, key, "batch_id") for key in faults.unique_keys(spec)]
-    delivery.write_log("refused_batches", faults.first_fault([violations, *beaten], ["batch_id"]))
+def _refused_batches(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each batch that cannot be inserted, with the violation of its first bad row."""
+    bad_rows = validation.unsound(checked)
+    sound_batches = lacking_match(checked, bad_rows, "batch_id")
+    latecomers = validation.mark_latecomers(sound_batches, validation.unique_keys(spec), "batch_id")
+    return (
+        bad_rows.union(validation.unsound(latecomers))
+        .groupBy("batch_id")
+        .agg(F.expr("min_by(struct(rule, column_name), row_id) AS first"))
+        .select("batch_id", "first.*")
+    )

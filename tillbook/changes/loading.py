@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.changes.delivery import Delivery
-from tillbook.integrity import faults
+from tillbook.integrity import validation
 from tillbook.integrity.rules import with_declared_types, with_defaults
 from tillbook.operators.profiling import row_counts
 from tillbook.operators.relational import union_all
 from tillbook.plans.concurrency import side_by_side
 from tillbook.plans.lineage import materialize
-from tillbook.plans.skew import lookup
 from tillbook.schema import TABLES, TableSpec
 
 # Why a row is set aside; the first that applies is its outcome.
@@ -32,9 +31,9 @@ def load_export(delivery: Delivery, export: Mapping[str, DataFrame]) -> DataFram
     shop = delivery.shop
 
     def load(spec: TableSpec) -> None:
-        rows = export[spec.name].withColumn("row_id", F.col(spec.key))
-        found = faults.row_faults(rows, spec, shop.parents_of(spec))
-        shop.rewrite(spec, _set_aside(delivery, spec, rows, found, faults.secondary_keys(spec)))
+        checked = validation.validate(export[spec.name], spec, shop.parents_of(spec))
+        outcomes = _with_outcome(checked, validation.secondary_keys(spec), spec.key)
+        _save(delivery, spec, outcomes, shop.rewrite)
 
     _load_parents_first(delivery, load)
     loaded = row_counts(shop.tables)
@@ -56,8 +55,9 @@ def load_incoming(delivery: Delivery, incoming: Mapping[str, DataFrame]) -> Data
 
     def load(spec: TableSpec) -> None:
         rows = with_defaults(incoming[spec.name], spec)
-        found = faults.row_faults(rows, spec, shop.parents_of(spec), shop.read(spec.name))
-        shop.insert(spec, _set_aside(delivery, spec, rows, found, faults.unique_keys(spec)))
+        checked = validation.validate(rows, spec, shop.parents_of(spec), shop.read(spec.name))
+        outcomes = _with_outcome(checked, validation.unique_keys(spec), "row_id")
+        _save(delivery, spec, outcomes, shop.insert)
 
     _load_parents_first(delivery, load)
     return union_all(
@@ -76,27 +76,35 @@ def _load_parents_first(delivery: Delivery, load: Callable[[TableSpec], None]) -
     delivery.commit()
 
 
-def _set_aside(
-    delivery: Delivery,
-    spec: TableSpec,
-    rows: DataFrame,
-    found: list[DataFrame],
-    keys: list[faults.UniqueKey],
-) -> DataFrame:
-    """Log the rows with faults and the later ones that repeat a key, and return the rest."""
-    rule = F.col("rule")
+def _with_outcome(checked: DataFrame, keys: list[validation.UniqueKey], order_by: str) -> DataFrame:
+    """Give each validated row its ``outcome``. Only sound rows compete for unique values."""
+    rule = F.col("violation.rule")
     outcome = (
-        F.when(rule.isin(*faults.ROW_RULES), "invalid")
-        .when(rule == faults.FOREIGN_KEY, "orphan")
+        F.when(rule.isNull(), "inserted")
+        .when(rule.isin(*validation.ROW_RULES), "invalid")
+        .when(rule == validation.FOREIGN_KEY, "orphan")
         .otherwise("already_stored")
     )
-    refused = materialize(faults.first_fault(found).withColumn("outcome", outcome))
-    if keys:
-        passed = lookup(rows, refused, "row_id", "left_anti")
-        repeated = faults.first_fault(faults.preceded(passed, key, "row_id") for key in keys)
-        refused = refused.unionByName(repeated.withColumn("outcome", F.lit("repeated")))
-    rejected = delivery.write_log(f"rejected_{spec.name}", lookup(rows, refused, "row_id"))
-    return with_declared_types(lookup(rows, rejected, "row_id", "left_anti"), spec)
+    rows = materialize(checked.withColumn("outcome", outcome))
+    if not keys:
+        return rows
+    competed = validation.mark_latecomers(validation.sound(rows), keys, order_by).withColumn(
+        "outcome", F.when(rule.isNull(), "inserted").otherwise("repeated")
+    )
+    return rows.where(rule.isNotNull()).unionByName(competed)
+
+
+def _save(
+    delivery: Delivery,
+    spec: TableSpec,
+    outcomes: DataFrame,
+    write: Callable[[TableSpec, DataFrame], None],
+) -> None:
+    side_by_side(
+        delivery.shop.spark,
+        lambda: write(spec, with_declared_types(validation.sound(outcomes), spec)),
+        lambda: delivery.write_log(f"rejected_{spec.name}", validation.unsound(outcomes)),
+    )
 
 
 def _count_outcomes(name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:

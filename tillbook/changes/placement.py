@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.changes.delivery import Delivery
-from tillbook.integrity import faults
+from tillbook.integrity import validation
 from tillbook.integrity.rules import with_declared_types, with_defaults
 from tillbook.operators.allocation import refused_requests
 from tillbook.operators.relational import union_all
 from tillbook.plans.concurrency import side_by_side
 from tillbook.plans.lineage import materialize
-from tillbook.plans.skew import lacking_match, lookup
+from tillbook.plans.skew import lookup
 from tillbook.schema import ORDER_ITEMS, ORDERS, PENDING, PRODUCTS, TableSpec
 from tillbook.sources.shop import Shop
 
@@ -31,22 +31,18 @@ def decide_transactions(shop: Shop, orders: DataFrame, items: DataFrame) -> Data
         For each ``batch_id``: ``committed``, ``n_orders``, ``n_items`` and, if it is refused,
         a ``reason``.
     """
-    unsound = materialize(_unsound_batches(shop, orders, items))
+    batches = materialize(_check_batches(shop, orders, items))
+    unsound = batches.where("flaw IS NOT NULL")
     claims = _claims(
         shop.products,
         lookup(orders, unsound, "batch_id", "left_anti"),
         lookup(items, unsound, "batch_id", "left_anti"),
     )
-    too_late = refused_requests(claims).selectExpr(
-        "request AS batch_id", "concat('unavailable: ', resource) AS reason"
-    )
-    sizes = (
-        union_all([orders.selectExpr("batch_id", "true AS is_order"), items.select("batch_id")])
-        .groupBy("batch_id")
-        .agg(F.expr("count(is_order) AS n_orders"), F.expr("count_if(is_order IS NULL) AS n_items"))
-    )
-    return lookup(sizes, unsound.unionByName(too_late), "batch_id", "left").selectExpr(
-        "batch_id", "reason IS NULL AS committed", "n_orders", "n_items", "reason"
+    too_late = refused_requests(claims).withColumnRenamed("request", "batch_id")
+    return (
+        batches.join(too_late, "batch_id", "left")
+        .withColumn("reason", F.expr("coalesce(flaw, concat('unavailable: ', resource))"))
+        .selectExpr("batch_id", "reason IS NULL AS committed", "n_orders", "n_items", "reason")
     )
 
 
@@ -131,16 +127,25 @@ def stock_movements(delivery: Delivery) -> DataFrame:
     )
 
 
-def _unsound_batches(shop: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The transactions that fail whatever the others do, each with a ``reason``."""
-    strays = lacking_match(items, orders, "batch_id", "order_id")
-    found = [
-        *faults.batch_faults(orders, ORDERS, shop.parents_of(ORDERS), shop.orders),
-        *faults.batch_faults(items, ORDER_ITEMS, {"product_id": shop.products}, shop.order_items),
-        faults.as_faults(strays, faults.FOREIGN_KEY, "order_id"),
-    ]
-    return faults.first_fault(found, ["batch_id"]).selectExpr(
-        "batch_id", "concat(rule, ': ', column_name) AS reason"
+def _check_batches(shop: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each transaction's size, and a ``flaw`` if it fails whatever the others do."""
+    checked_orders = validation.mark_repeats_in_batch(
+        validation.validate(orders, ORDERS, shop.parents_of(ORDERS), shop.orders), ORDERS, orders
+    )
+    own_orders = orders.select("batch_id", "order_id").distinct()
+    checked_items = (
+        validation.validate(items, ORDER_ITEMS, {"product_id": shop.products}, shop.order_items)
+        .transform(validation.mark_repeats_in_batch, ORDER_ITEMS, items)
+        .transform(validation.mark_orphans, own_orders, "order_id")
+    )
+    rows = union_all(
+        checked.selectExpr("batch_id", "violation", f"{is_order} AS is_order")
+        for checked, is_order in ((checked_orders, True), (checked_items, False))
+    )
+    return rows.groupBy("batch_id").agg(
+        F.expr("count_if(is_order) AS n_orders"),
+        F.expr("count_if(NOT is_order) AS n_items"),
+        F.expr("min(concat(violation.rule, ': ', violation.column_name)) AS flaw"),
     )
 
 

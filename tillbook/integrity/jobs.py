@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.integrity import faults, histories, keys, rules
+from tillbook.integrity import histories, keys, rules, validation
 from tillbook.operators.relational import union_all
 from tillbook.schema import CUSTOMERS, TABLES, TableSpec
 from tillbook.sources.shop import Shop
@@ -56,16 +56,15 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that break a row rule, lack a parent or repeat an email.
 
-    Rows are told apart by their primary key. Of those that share an email, all but the one with
-    the lowest key are counted.
+    A row counts under the first constraint it breaks. Of rows that share an email, the one with
+    the lowest key is taken to own it.
     """
     shop = Shop(spark, data_dir)
     findings = []
     for spec in TABLES.values():
-        rows = shop.read(spec.name).withColumn("row_id", F.col(spec.key))
-        found = faults.row_faults(rows, spec, shop.parents_of(spec))
-        found += [faults.preceded(rows, key, "row_id") for key in faults.secondary_keys(spec)]
-        findings.append((spec.name, union_all(found)))
+        checked = validation.validate(shop.read(spec.name), spec, shop.parents_of(spec))
+        checked = validation.mark_latecomers(checked, validation.secondary_keys(spec), spec.key)
+        findings.append((spec.name, validation.unsound(checked).select("rule", "column_name")))
     constraint = ["table_name", "rule", "column_name"]
     return _by_table(findings).groupBy(constraint).agg(F.count("*").alias("n_rows"))
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import gross_amount, to_cents
-from tillbook.integrity import faults
+from tillbook.integrity import validation
 from tillbook.integrity.rules import keeps_rules, with_declared_types, with_defaults
 from tillbook.operators.relational import union_all
 from tillbook.plans.concurrency import side_by_side
+from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import having_match, lacking_match, lookup
 from tillbook.schema import ORDER_ITEMS, ORDERS
 from tillbook.sources.shop import Shop
@@ -32,11 +33,12 @@ def intake(orders: DataFrame, shop: Shop, location: str) -> TableStream:
 
     def apply(store: TableStore, rows: DataFrame) -> None:
         # An increment is small, so the stored tables are cut down to its keys as they are scanned.
-        customers = having_match(shop.customers, rows, "customer_id")
+        parents = {"customer_id": having_match(shop.customers, rows, "customer_id")}
         stored = having_match(shop.orders, rows, "order_id")
-        found = faults.row_faults(rows, ORDERS, {"customer_id": customers}, stored)
-        rejected = store.append(REJECTED, lookup(rows, faults.first_fault(found), "row_id"))
-        valid = with_declared_types(lookup(rows, rejected, "row_id", "left_anti"), ORDERS, "row_id")
+        checked = materialize(validation.validate(rows, ORDERS, parents, stored))
+        store.append(REJECTED, validation.unsound(checked))
+
+        valid = with_declared_types(validation.sound(checked), ORDERS, "row_id")
         first = (
             valid.groupBy("order_id")
             .agg(F.min_by(F.struct(*valid.columns), "row_id").alias("first"))
