@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, read_records, rows_of, run_sql
+from tests.support import assert_same_rows, frame, read_records, rows_of, run_sql, write_tables
 from tillbook.analytics.sales import sold_lines
 from tillbook.feed.brands import brand_mapping, with_standard_brands
 from tillbook.feed.jobs import standardize_feed_brands
@@ -74,7 +74,7 @@ def purchases_by_period(data_dir):
     return earlier, later, categories
 
 
-def test_recommendations_are_the_best_of_all_candidates(spark, data_dir):
+def assert_best_of_all_candidates(spark, data_dir):
     earlier, _, category = purchases_by_period(data_dir)
     buyers = Counter(product for owned in earlier.values() for product in owned)
     in_category = Counter(category[product] for product in buyers.elements())
@@ -99,6 +99,23 @@ def test_recommendations_are_the_best_of_all_candidates(spark, data_dir):
         assert len({product for _, product, _ in lists[customer]}) == len(best)
 
 
+def test_recommendations_are_the_best_of_all_candidates(spark, data_dir):
+    assert_best_of_all_candidates(spark, data_dir)
+
+
+def test_recommendations_for_customers_who_own_most_of_the_catalog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PLACES_PER_ROW", 40)
+    sizes = [1, 57, 58, 59, 63, 64, 120, 197, 200]
+    bought = [(customer, product) for customer, size in enumerate(sizes) for product in range(size)]
+    data_dir = write_tables(
+        tmp_path,
+        shop_products=[(product, "lamp", "aab"[product % 3]) for product in range(200)],
+        shop_orders=[(key, key, date(2024, 1, 1), "Shipped") for key in range(len(sizes))],
+        shop_order_items=[(key, *pair, 1) for key, pair in enumerate(bought)],
+    )
+    assert_best_of_all_candidates(spark, data_dir)
+
+
 def test_recommendations_get_bought(spark, large_dir):
     earlier, later, _ = purchases_by_period(large_dir)
     buyers = Counter(product for owned in earlier.values() for product in owned)

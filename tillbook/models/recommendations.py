@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.sales import sold_lines
@@ -10,7 +10,7 @@ from tillbook.functions.text import tidy
 from tillbook.operators.relational import top_per_key
 from tillbook.operators.running import running_total
 from tillbook.plans.lineage import materialize, materialize_counted
-from tillbook.plans.skew import lookup
+from tillbook.plans.skew import lookup, spread
 
 # A customer's taste starts as that of everyone, with the weight of this many purchases.
 PRIOR_PURCHASES = 20
@@ -18,6 +18,9 @@ PRIOR_PURCHASES = 20
 # Categories are in lower case here, so none can have this name.
 _ALL = "ALL"
 
+# Ownership of this many first places of a shelf fits the bits of one number.
+_FRONT_PLACES = 63
+
 _PLACES_PER_ROW = 10_000
 
 
@@ -40,25 +43,14 @@ def recommend(
         lines.select("customer_id", "product_id", "category").distinct()
     )
     shelves = materialize(_shelves(purchases))
-    tastes = materialize(
-        purchases.groupBy("customer_id", "category")
-        .agg(F.count("*").alias("in_category"))
-        .groupBy("customer_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(category, in_category))) AS by_category"),
-            F.sum("in_category").alias("in_all"),
-        )
-    )
-
-    shelf_place = ["shelf", "place"]
     owned = lookup(purchases.drop("category"), shelves, "product_id")
-    unbought = lookup(_top_places(tastes, n), owned, ["customer_id", *shelf_place], "left_anti")
+    candidates = _unbought_places(materialize(_holdings(owned)), owned, n)
+
     prior = f"{PRIOR_PURCHASES} * category_buyers / {max(n_purchases, 1)}"
-    taste = f"(zeroifnull(by_category[category]) + {prior}) / (in_all + {PRIOR_PURCHASES})"
+    taste = f"(IF(shelf = category, n_owned, 0) + {prior}) / (n_purchases + {PRIOR_PURCHASES})"
     scored = (
-        lookup(unbought, shelves, shelf_place)
-        .transform(lookup, tastes, "customer_id")
-        .where(f"shelf != '{_ALL}' OR by_category[category] IS NULL")
+        lookup(candidates, shelves, ["shelf", "place"])
+        .where("shelf = category OR NOT array_contains(known_shelves, category)")
         .selectExpr("customer_id", "product_id", f"{taste} * buyers / category_buyers AS score")
     )
     return top_per_key(scored, "customer_id", [F.desc("score"), F.asc("product_id")], n).select(
@@ -77,17 +69,38 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     return running_total(shelved, "one", by_popularity, "place", per="shelf").drop("one")
 
 
-def _top_places(tastes: DataFrame, n: int) -> DataFrame:
-    """The places that hold a customer's best ``n`` unbought products on each of their shelves.
+def _holdings(owned: DataFrame) -> DataFrame:
+    """For each customer and shelf, how many products they own and, as bits, which at its front."""
+    customer = Window.partitionBy("customer_id")
+    front = f"bit_or(IF(place <= {_FRONT_PLACES}, shiftleft(1L, int(place)), 0L)) AS front"
+    known_shelves = F.when(F.col("shelf") == _ALL, F.collect_list("shelf").over(customer))
+    return (
+        owned.groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("n_owned"), F.expr(front))
+        .withColumn("n_purchases", F.max("n_owned").over(customer))
+        .withColumn("known_shelves", known_shelves)
+    )
+
+
+def _unbought_places(holdings: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """For each holding, at least the first ``n`` places that the customer does not own.
 
-    Someone who owns k products of a shelf finds them among its first k + n. The places are listed
-    in stretches, so that those of a customer who owns much of the catalog spread over many tasks.
+    Someone who owns k products finds them among the first k + n places. For most that is within
+    the front of the shelf. For the others the places are listed in stretches, so that those of a
+    customer who owns much of the catalog spread over many tasks.
     """
-    owned_by_shelf = f"map_concat(by_category, map('{_ALL}', in_all))"
+    depth = f"bit_count(front) + {n}"
+    at_front = (
+        holdings.where(f"{depth} <= {_FRONT_PLACES}")
+        .withColumn("place", F.expr(f"explode(sequence(1, {depth}))"))
+        .where("getbit(front, place) = 0")
+    )
     stretch = f"sequence(start, least(start + {_PLACES_PER_ROW - 1}, n_owned + {n}))"
-    return (
-        tastes.selectExpr("customer_id", f"explode({owned_by_shelf}) AS (shelf, n_owned)")
-        .selectExpr("*", f"explode(sequence(1, n_owned + {n}, {_PLACES_PER_ROW})) AS start")
-        .repartition("customer_id", "shelf", "start")
-        .selectExpr("customer_id", "shelf", f"explode({stretch}) AS place")
+    further_back = (
+        holdings.where(f"{depth} > {_FRONT_PLACES}")
+        .withColumn("start", F.expr(f"explode(sequence(1, n_owned + {n}, {_PLACES_PER_ROW}))"))
+        .transform(spread, "customer_id", "shelf", "start")
+        .selectExpr(*holdings.columns, f"explode({stretch}) AS place")
+        .transform(lookup, owned, ["customer_id", "shelf", "place"], "left_anti")
     )
+    return at_front.union(further_back)

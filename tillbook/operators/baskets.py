@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import top_per_key, union_all
 from tillbook.plans.lineage import materialize, materialize_counted
-from tillbook.plans.skew import lookup
+from tillbook.plans.skew import lookup, spread
 
 # Orders of more lines than this are large. No row or group holds many more products than this.
 CHUNK_SIZE = 256
@@ -145,13 +145,11 @@ def _pairs_by_chunks(members: DataFrame, chunk_size: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
     )
     earlier = chunks.selectExpr("order_id", "chunk AS other_chunk", "products AS others")
-    # Few bytes make many pairs here, so a fixed number keeps Spark from merging the partitions.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         chunks.where("chunk > 0")
         .withColumn("other_chunk", F.expr("explode(sequence(0, chunk - 1))"))
         .transform(lookup, earlier, ["order_id", "other_chunk"])
-        .repartition(n_tasks, "order_id", "chunk", "other_chunk")
+        .transform(spread, "order_id", "chunk", "other_chunk")
         .selectExpr("explode(products) AS product", "others")
         .selectExpr("product", "explode(others) AS other")
         .selectExpr("least(product, other)", "greatest(product, other)")

@@ -45,6 +45,12 @@ def flag_match(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFr
     return lookup(rows, found, key, "left").fillna(False, flag)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply to all tasks, however few bytes they are now."""
+    # Without an explicit number, adaptive execution would merge the small partitions again.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _hide_partitioning(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
     """Select the columns, each key as an equal value that the planner takes for a new one."""
     copies = {key: f"greatest({key}, {key}) AS {key}" for key in keys}
