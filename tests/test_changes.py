@@ -3,6 +3,7 @@
 The customers, addresses and products here are made up for the tests.
 """
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -143,8 +144,16 @@ def test_jobs_build_on_each_other_and_inserts_only_append(spark, tmp_path):
 
     inserted = jobs.insert_orders(spark, may, database)
     assert rows_of(inserted) == [(1, 2, date(2025, 5, 2), "Pending", TEN)]
-    Shop(spark, database, export_dir=may).register("grown_shop")
-    assert spark.table("grown_shop.customers").count() == 3
+
+
+def test_catalog_follows_a_database_at_a_relative_path(spark, small_dir, tmp_path):
+    database = os.path.relpath(tmp_path / "Ana's shop")
+    Shop(spark, database, export_dir=small_dir).register("growing_shop")
+    assert_same_rows(spark.table("growing_shop.customers"), Shop(spark, small_dir).customers)
+
+    customers = jobs.insert_customers(spark, small_dir, database)
+    Shop(spark, database).register("growing_shop")
+    assert_same_rows(spark.table("growing_shop.customers"), customers.drop("is_new"))
 
 
 def test_insert_from_a_dataframe_that_lacks_a_defaulted_column(spark, empty_dir, tmp_path):

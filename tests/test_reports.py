@@ -56,6 +56,8 @@ def test_options_take_the_types_of_the_parameters():
     assert parse("place_orders in --run-date 2025-06-01")["run_date"] == date(2025, 6, 1)
     assert parse("run_shop_reports in --sections joins basics")["sections"] == ["joins", "basics"]
     assert parse("frequent_product_sets in --min-share 1/50")["min_share"] == Fraction(1, 50)
+    with pytest.raises(SystemExit):
+        parse("filter_category_price in --price cheap")
 
 
 def test_command_saves_a_result(spark, small_dir, tmp_path, monkeypatch):

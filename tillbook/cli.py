@@ -42,10 +42,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+
+    def parse(text: str) -> object:
+        try:
+            return date.fromisoformat(text) if value_type is date else value_type(text)
+        except (ValueError, ArithmeticError):
+            raise argparse.ArgumentTypeError(f"{text!r} is no {value_type.__name__}") from None
+
+    is_output = parameter.name == "output_dir"
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=date.fromisoformat if value_type is date else value_type,
+        type=parse,
         nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,
-        help="default: %(default)s",
+        help="default: " + ("a new folder in spark.checkpoint.dir" if is_output else "%(default)s"),
     )

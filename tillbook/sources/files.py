@@ -14,6 +14,11 @@ class Folder:
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._new_path(self.location).getFileSystem(hadoop_conf)
 
+    @property
+    def absolute(self) -> str:
+        """The folder's location with its file system, and independent of the working folder."""
+        return self._fs.makeQualified(self._new_path(self.location)).toString()
+
     def path(self, name: str) -> str:
         """The full path of an entry of the folder."""
         return f"{self.location}/{name}"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.cells import quoted
 from tillbook.plans.layout import clustered
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Field, TableSpec
+from tillbook.sources.files import Folder
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import load_table
 
@@ -81,25 +82,24 @@ class Shop(TableStore):
         if scattered:
             self.commit()
 
-        catalog_folder = _sql_text(f"{self.location}/_catalog")
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {catalog_folder}"
-        )
+        home = self._sql_location(f"{self.location}/_catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
         for spec in TABLES.values():
             table = f"{quoted(database)}.{spec.name}"
-            folder = _sql_text(self.folders(spec.name)[0])
+            folder = self._sql_location(self.folders(spec.name)[0])
             if self.spark.catalog.tableExists(table):
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
             else:
                 columns = ", ".join(_column_definition(field) for field in spec.fields)
                 self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {folder}")
 
+    def _sql_location(self, folder: str) -> str:
+        """The folder as a SQL text. The catalog would look for a relative one in its warehouse."""
+        absolute = Folder(self.spark, folder).absolute
+        return "'" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 def _column_definition(field: Field) -> str:
     if field.max_length:
         return f"{field.name} varchar({field.max_length})"
     return f"{field.name} {field.data_type.simpleString()}"
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
