@@ -106,6 +106,10 @@ def test_read_csv_infers_types_past_missing_tokens(spark, tmp_path):
     }
     assert rows_of(table) == [(1, None, True, 'a, "b"\nc'), (None, 0.5, False, " x ")]
 
+    declared = read_csv(spark, str(tmp_path), "`unit.price` decimal(4,2), id string")
+    assert declared.dtypes == [("unit.price", "decimal(4,2)"), ("id", "string")]
+    assert rows_of(declared) == [(Decimal("0.5"), None), (None, "1")]
+
 
 def test_written_csv_reads_back(spark, tmp_path):
     rows = [(1, " padded "), (2, 'a "b", c'), (3, "one\ntwo"), (4, "back\\"), (5, None)]

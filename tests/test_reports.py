@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, read_records, rows_of, write_tables
 from tillbook import catalog, cli
 from tillbook.analytics.jobs import build_order_line_facts
-from tillbook.reports import jobs
+from tillbook.reports import filtering, jobs
 from tillbook.sources.store import TableStore
 
 
@@ -19,6 +19,10 @@ def test_highest_revenue_comes_first(spark, small_dir, many_partitions, job):
     assert len(revenues) > 1 and revenues == sorted(revenues, reverse=True)
 
 
+def test_rows_are_picked_by_a_list_of_constants(spark):
+    assert rows_of(filtering.rows_in(spark.range(9), "id", [6, 8, 8, None, 99])) == [(6,), (8,)]
+
+
 def test_rerun_replaces_only_its_own_sections(spark, small_dir, empty_dir, tmp_path):
     jobs.run_shop_reports(spark, small_dir, str(tmp_path), ["basics", "advanced"])
     listed = jobs.run_shop_reports(spark, empty_dir, str(tmp_path), ["advanced"])

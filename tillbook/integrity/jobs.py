@@ -91,10 +91,11 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _check_row_rules(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     findings = []
-    for spec, rows in _incoming(spark, data_dir):
+    for spec in TABLES.values():
         chosen = [rule for rule in rules.row_rules(spec, kind) if rule.column != spec.key]
         if chosen:
-            broken = rules.broken_rules(rules.with_defaults(rows, spec), chosen, "row_id")
+            rows = rules.with_defaults(load_table(spark, data_dir, spec.incoming_name), spec)
+            broken = rules.broken_rules(rows, chosen, "row_id")
             findings.append((spec.incoming_name, broken.drop("rule")))
     return _by_table(findings)
 

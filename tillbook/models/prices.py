@@ -43,7 +43,9 @@ def estimate_prices(feed: DataFrame, cutoff: date) -> DataFrame:
     )
     is_example = F.expr("is_early IS TRUE AND listed_price IS NOT NULL")
     members = records.selectExpr("*", "posexplode(groups) AS (level, peers)").dropna(subset="peers")
-    median = F.expr("percentile_approx(double(listed_price), 0.5) AS median")
+    # In steps of 0.1%, no group has more than about 23,000 distinct prices to keep count of.
+    step = "rint(1000 * ln(listed_price))"
+    median = F.expr(f"exp(percentile_disc(0.5) WITHIN GROUP (ORDER BY {step}) / 1000) AS median")
     medians = (
         members.where(is_example)
         .groupBy("level", "peers")

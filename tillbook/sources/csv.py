@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillbook.functions.cells import quoted
 from tillbook.operators.cleaning import missing_to_null
 from tillbook.operators.profiling import with_inferred_types
 
@@ -31,17 +33,21 @@ _NEXT_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_csv(
-    spark: SparkSession, path: str, infer_types: bool = True, multiline: bool = True
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read headed CSV files of one layout and any size, with missing tokens as null.
 
     Args:
-        infer_types: Whether to find number and boolean columns, at the cost of one more pass.
+        schema: The columns to read, such as ``sku string, rating double``; a cell that does not
+            fit its type becomes null. Without it, one more pass finds the types of all columns.
         multiline: Whether quoted fields may hold line breaks. Without, Spark can split a large
             file between tasks.
     """
     cells = missing_to_null(spark.read.csv(path, **{**_STANDARD_CSV, "multiLine": multiline}))
-    return with_inferred_types(cells) if infer_types else cells
+    if schema is None:
+        return with_inferred_types(cells)
+    fields = StructType.fromDDL(schema)
+    return cells.select([F.col(quoted(field.name)).try_cast(field.dataType) for field in fields])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -63,7 +69,8 @@ def split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split CSV files, held whole in a ``content`` column, into records.
 
     Spark's reader takes paths, not a column, and it cannot tell which file has another header or
-    how many fields a record had. Both are needed to set bad input aside.
+    how many fields a record had. Both are needed to set bad input aside. The task that holds a
+    file only finds its record boundaries; the records of a large file then spread over all tasks.
 
     Returns:
         One row per record: ``file_id``, ``file_name``, the unquoted ``columns`` (null past the
@@ -77,12 +84,12 @@ def split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     lines = F.regexp_extract_all(F.regexp_replace(content, header, ""), F.lit(_NEXT_RECORD))
     texts = F.when(F.isnull("problem"), F.array_remove(lines, "")).otherwise(F.array(content))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_NEXT_FIELD))
     problem = F.coalesce("problem", F.when(F.size("fields") > len(columns), TOO_MANY_FIELDS))
     return (
         files.withColumn("problem", file_problem)
         .select("file_id", "file_name", "problem", F.explode(texts).alias("text"))
-        .withColumn("fields", F.when(F.isnull("problem"), fields))
+        .hint("rebalance")
+        .withColumn("fields", F.when(F.isnull("problem"), _split_record(F.col("text"))))
         .select(
             "file_id",
             "file_name",
@@ -93,6 +100,11 @@ def split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _split_record(text: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_FIELD))
+    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
