@@ -31,7 +31,7 @@ def equivalent_sql() -> dict[str, str]:
     statements = {}
     for area in AREAS:
         folder = resources.files(f"tillbook.{area}") / "sql"
-        if folder.is_dir():
-            for file in folder.iterdir():
+        for file in folder.iterdir() if folder.is_dir() else []:
+            if file.name.endswith(".sql"):
                 statements[file.name.removesuffix(".sql")] = file.read_text(encoding="utf-8")
     return dict(sorted(statements.items()))

@@ -45,6 +45,12 @@ class Delivery:
         shop = Shop(spark, database_dir or new_folder(spark, "shop"), export_dir=data_dir)
         return cls(shop, f"{job}-{hashlib.sha256(files.encode()).hexdigest()[:16]}")
 
+    @classmethod
+    def unfinished(cls, shop: Shop) -> Self | None:
+        """The delivery that the database holds only a part of, if there is one."""
+        label = shop.progress.get(_UNFINISHED)
+        return cls(shop, label) if label else None
+
     @property
     def applied(self) -> bool:
         """Whether the delivery has been committed, or the first part of it."""

@@ -84,10 +84,12 @@ def place_orders(
 ) -> DataFrame:
     """Place incoming orders as transactions that never oversell, and say which ones committed.
 
-    After a stop, running it again continues with the first instalment that is not committed.
+    If an earlier placement stopped midway, its remaining instalments are committed first.
     """
+    if output_dir:
+        placement.finish_placement(Shop(spark, output_dir, data_dir))
     delivery, verdicts = _plan_placement(spark, data_dir, output_dir, run_date, instalments)
-    placement.finish_placement(delivery)
+    placement.finish_placement(delivery.shop)
     return verdicts.drop("reason")
 
 
@@ -100,16 +102,16 @@ def resume_order_placement(
     """Rehearse recovery: break off order placement, restart it and show the resulting stock.
 
     The first of two instalments commits. The second writes its orders and is then abandoned
-    before its items and stock. The restart knows only the database and the delivery's label.
+    before its items and stock. The restart opens the database anew and goes by what it finds.
     """
     stopped, _ = _plan_placement(spark, data_dir, output_dir, run_date, instalments=2)
     placement.apply_instalment(stopped)
     for write_orders in placement.instalment_writes(stopped)[:1]:
         write_orders()
 
-    restarted = Delivery(Shop(spark, stopped.shop.location, data_dir), stopped.label)
-    placement.finish_placement(restarted)
-    return placement.stock_movements(restarted)
+    reopened = Shop(spark, stopped.shop.location, data_dir)
+    placement.finish_placement(reopened)
+    return placement.stock_movements(Delivery(reopened, stopped.label))
 
 
 def update_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

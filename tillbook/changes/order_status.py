@@ -133,6 +133,8 @@ class RevenueSummary:
 
     def catch_up(self, changes: DataFrame, increments: int) -> None:
         """Apply the changes received since the last commit, in equal spans of ``received_at``."""
+        if increments < 1:
+            raise ValueError("Catching up takes at least one increment")
         received = F.col("received_at")
         mark = f"{self._name}_received_through"
         if mark in self._store.progress:

@@ -57,6 +57,8 @@ def plan_placement(
     Returns:
         The verdicts of :func:`decide_transactions`, as saved in the log ``transactions``.
     """
+    if instalments < 1:
+        raise ValueError("A placement takes at least one instalment")
     if delivery.applied:
         return delivery.log("transactions")
     orders = orders.withColumns({"order_date": F.lit(run_date), "status": F.lit(PENDING)})
@@ -99,21 +101,20 @@ def instalment_writes(delivery: Delivery) -> list[Callable[[], object]]:
     ]
 
 
-def apply_instalment(delivery: Delivery) -> bool:
-    """Commit the next instalment to the three tables at once. False if there was none left."""
+def apply_instalment(delivery: Delivery) -> None:
+    """Commit the next instalment, if there is one, to the three tables at once."""
     writes = instalment_writes(delivery)
     if writes:
         side_by_side(delivery.shop.spark, *writes)
         done = delivery.state["instalments_done"] + 1
         is_last = done == len(delivery.state["instalment_ends"])
         delivery.commit(finished=is_last, instalments_done=done)
-    return bool(writes)
 
 
-def finish_placement(delivery: Delivery) -> None:
+def finish_placement(shop: Shop) -> None:
     """Commit all instalments that are still due. This needs nothing but the database."""
-    while apply_instalment(delivery):
-        pass
+    while delivery := Delivery.unfinished(shop):
+        apply_instalment(delivery)
 
 
 def stock_movements(delivery: Delivery) -> DataFrame:

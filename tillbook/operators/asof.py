@@ -19,16 +19,14 @@ def as_of_join(
         days: A table whose column ``on`` has all dates of ``rows``, and is cheaper to read.
     """
     quarters = days.agg(F.collect_set(F.trunc(on, "quarter"))).scalar()
-    held = "quarter -> quarter >= trunc(_since, 'quarter') AND (quarter < _until) IS NOT FALSE"
+    overlaps = "start -> start >= trunc(_since, 'quarter') AND (start < _until) IS NOT FALSE"
     filed = versions.select(
         F.col(key).alias("_key"),
         F.col(since).alias("_since"),
         F.lead(since).over(Window.partitionBy(key).orderBy(since)).alias("_until"),
         F.struct(*versions.drop(key).columns).alias("_version"),
-    )
-    filed = filed.withColumn("_quarter", quarters).withColumn(
-        "_quarter", F.expr(f"explode(filter(_quarter, {held}))")
-    )
+        quarters.alias("_quarters"),
+    ).withColumn("_quarter", F.expr(f"explode(filter(_quarters, {overlaps}))"))
     holds = F.expr(
         f"{key} = _key AND trunc({on}, 'quarter') = _quarter "
         f"AND {on} >= _since AND ({on} < _until) IS NOT FALSE"

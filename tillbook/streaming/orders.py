@@ -29,6 +29,7 @@ def intake(orders: DataFrame, shop: Shop, location: str) -> TableStream:
     """Validate arriving orders into ``accepted_orders``, and bad rows into ``rejected_orders``.
 
     Of an order's valid rows the lowest ``row_id`` stands, also if it arrives after a higher one.
+    Rows are checked against ``shop`` as it was opened; restart the stream to see later commits.
     """
 
     def apply(store: TableStore, rows: DataFrame) -> None:
