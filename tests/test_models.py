@@ -182,6 +182,18 @@ def test_price_estimates_ignore_later_prices(spark, small_dir):
     assert unlearned.count() == feed.count()
 
 
+def test_price_estimates_see_through_a_placeholder_id(spark, tmp_path):
+    listings = [("lamp", "10", "2024"), ("sofa", "900", "2024"), ("sofa", "90000", "2024")]
+    listings += [("LAMP", None, "2025"), ("sofa", "ask", "2025")]
+    feed = [
+        {"record_no": number, "product_id": 0, "product_name": name}
+        | {"final_price": price, "listed_on": f"{year}-06-01"}
+        for number, (name, price, year) in enumerate(listings)
+    ]
+    estimates = rows_of(jobs.impute_feed_prices(spark, write_tables(tmp_path, product_feed=feed)))
+    assert [estimate for *_, estimate in estimates] == pytest.approx([10, 900], rel=0.001)
+
+
 def test_category_suggestions(spark, tables):
     suggested = {row[0]: row[2] for row in rows_of(jobs.suggest_product_categories(spark, tables))}
     stored = {row["product_id"]: row["category"] for row in read_records(tables, "shop_products")}
@@ -224,6 +236,14 @@ def test_demand_forecast_ignores_later_sales(spark, small_dir):
     )
 
 
+def test_flash_sale_does_not_distort_the_forecast(spark):
+    days = [NEW_YEAR - timedelta(days=back) for back in range(70)]
+    sales = [("Home", day, 2) for day in days * 10 + [days[3]] * 5000]
+    lines = frame(spark, "category string, order_date date, quantity int", sales)
+    forecast = demand.forecast_demand(lines, NEW_YEAR, 7).select("forecast_units")
+    assert_same_rows(forecast, [(20.0,)] * 7)
+
+
 def test_brand_spellings(spark):
     brands = ["Lumora", "Lumora", "LUMORA", "Lumera", "Oak & Mere", "Bolt"]
     products = frame(spark, "product_id bigint, brand string", enumerate(brands))

@@ -133,9 +133,15 @@ def test_components_of_long_chains_and_hubs(spark):
 def test_best_match_is_never_missed(spark, threshold):
     draw = random.Random(6)
     vocabulary = [f"w{n}" for n in range(34)]
-    targets = list({frozenset(draw.sample(vocabulary, draw.randint(0, 26))) for _ in range(150)})
+    codes = [f"code{n}" for n in range(150)]
+    targets = [
+        frozenset(draw.sample(vocabulary, draw.randint(0, 26)) + draw.sample(codes, n % 3))
+        for n in range(150)
+    ]
+    template = frozenset(vocabulary[:17])
+    targets += [template.union(draw.sample(codes, draw.randint(0, 6))) for _ in range(60)]
     queries = {
-        words ^ frozenset(draw.sample([*vocabulary, "new", "unseen"], draw.randint(0, 5)))
+        words ^ set(draw.sample([*sorted(words), *codes[:9], "w1", "new"], draw.randint(0, 5)))
         for words in targets * 4
     }
     targets = sorted(set(targets) | set(sorted(queries, key=sorted)[::7]), key=sorted)
@@ -153,3 +159,12 @@ def test_best_match_is_never_missed(spark, threshold):
         threshold,
     )
     assert_same_rows(found, expected)
+
+
+def test_long_names_of_one_template_are_not_paired_with_each_other(spark):
+    """All 20,000 queries are similar enough to all 20,000 targets."""
+    words = "sort_array(array_append(transform(sequence(1, 19), n -> 'w' || n), string(id))) words"
+    queries = spark.range(10_000, 30_000).selectExpr(words)
+    found = best_matches(queries, spark.range(20_000).selectExpr("id", words), Fraction(4, 5))
+    summary = found.groupBy("similarity").agg(F.count("*"), F.min("id"), F.max("id"))
+    assert_same_rows(summary, [(19 / 21, 10_000, 0, 0), (1.0, 10_000, 10_000, 19_999)])

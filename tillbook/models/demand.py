@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.plans.lineage import materialize
@@ -10,7 +10,7 @@ from tillbook.plans.lineage import materialize
 # The level is taken from this many days before the forecast.
 LEVEL_DAYS = 56
 
-# In the level, a day counts with no more than this quantile of the days.
+# A day counts with no more than this quantile of its category's days.
 CAP_QUANTILE = 0.95
 
 # A category's weekday pattern starts as the shop's, with the weight of this many order lines.
@@ -20,8 +20,8 @@ PRIOR_LINES = 5000
 def forecast_demand(lines: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
     """Each category's ``forecast_units`` and ``actual_units`` for the days after ``last_day``.
 
-    Only sold lines up to ``last_day`` are learned from. The weekday pattern counts lines and the
-    level caps its busiest days, so an occasional bulk order moves neither.
+    Only sold lines up to ``last_day`` are learned from. The busiest days are capped, so that a
+    bulk order or a flash sale moves neither the level nor the pattern.
     """
     day = F.datediff("order_date", F.lit(last_day)).alias("day")
     daily = materialize(
@@ -36,11 +36,10 @@ def forecast_demand(lines: DataFrame, last_day: date, horizon_days: int) -> Data
         .join(daily, ["category", "day"], "left")
         .fillna(0, "units")
     )
-    category = Window.partitionBy("category")
     return (
         days.withColumn("adjusted", F.expr("IF(day <= 0, greatest(units, 0) / factor, NULL)"))
-        .withColumn("cap", F.percentile("adjusted", CAP_QUANTILE).over(category))
-        .withColumn("level", F.expr("avg(IF(adjusted > cap, cap, adjusted))").over(category))
+        .withColumn("adjusted", _capped("adjusted"))
+        .withColumn("level", F.avg("adjusted").over(Window.partitionBy("category")))
         .where("day > 0")
         .select(
             "category",
@@ -55,7 +54,8 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
     """For each category and ``weekday``, the ``factor``, above 0, on an average day's demand."""
     category, weekday = Window.partitionBy("category"), Window.partitionBy("weekday")
     return (
-        past.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
+        past.withColumn("n_lines", _capped("n_lines"))
+        .withColumn("weekday", F.expr("explode(sequence(0, 6))"))
         .groupBy("category", "weekday")
         .agg(F.expr("sum(IF(pmod(day, 7) = weekday, n_lines, 0)) AS own_lines"))
         .withColumn("shop_lines", 1 + F.sum("own_lines").over(weekday))
@@ -64,3 +64,8 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
         .withColumn("factor", F.col("weight") / F.avg("weight").over(category))
         .select("category", "weekday", "factor")
     )
+
+
+def _capped(name: str) -> Column:
+    cap = F.percentile(name, CAP_QUANTILE).over(Window.partitionBy("category"))
+    return F.when(F.col(name) > cap, cap).otherwise(F.col(name))

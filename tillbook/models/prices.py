@@ -12,10 +12,11 @@ from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 
 # What listings must share to be peers, most telling first, and how many prices such a group needs
-# to be trusted over the next. The last group holds all listings.
+# to be trusted over the next. An id alone could be a placeholder. The last group is everyone.
 PEER_GROUPS = {
-    ("product_id",): 1,
+    ("product_id", "words"): 1,
     ("words",): 1,
+    ("product_id", "category"): 1,
     ("category", "brand"): 20,
     ("category",): 1,
     (): 1,

@@ -6,8 +6,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import union_all
+from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 
+# A word in at most this many targets is rare, and all of them can be compared with a query.
+MAX_RARE_FREQUENCY = 20
+
 
 def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each query, the most similar target if their Jaccard similarity reaches ``threshold``.
@@ -28,21 +33,28 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
         raise ValueError("The threshold must lie between 0 and 1")
     slack = 1 - threshold
     spare = F.expr(f"int(size(words) * {slack.numerator} DIV {slack.denominator})")
-    queries, targets = queries.withColumn("spare", spare), targets.withColumn("spare", spare)
-
-    is_short = "size(words) > 0 AND spare <= 2"
-    may_match_long = f"size(words) >= {math.ceil(threshold * math.ceil(3 / slack))}"
-    pairs = _by_shared_subset(queries.where(is_short), targets.where(is_short)).unionByName(
-        _by_rare_word(queries.where(may_match_long), targets.where(may_match_long))
-    )
+    measures = {"size": F.size("words"), "spare": spare, "is_long": spare > 2}
+    queries, targets = queries.withColumns(measures), targets.withColumns(measures)
+
+    is_short = "size > 0 AND NOT is_long"
+    pairs = [_by_shared_subset(queries.where(is_short), targets.where(is_short))]
+    if not union_all([queries, targets]).where("is_long").isEmpty():
+        may_match_long = f"size >= {math.ceil(threshold * math.ceil(3 / slack))}"
+        pairs += _by_rarest_words(queries.where(may_match_long), targets.where(may_match_long))
     return (
-        pairs.where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
-        .groupBy("words")
-        .agg(F.expr("min(struct(-shared / either AS distance, id)) AS best"))
-        .selectExpr("words", "best.id", "-best.distance AS similarity")
+        _closest(union_all(pairs))
+        .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
+        .selectExpr("words", "id", "shared / either AS similarity")
     )
 
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Each query's best pair. A pair has ``shared`` words in both sets out of ``either``."""
+    best = F.expr("min(struct(-shared / either, id, shared, either)) AS best")
+    closest = pairs.groupBy("words", "size").agg(best)
+    return closest.select("words", "size", "best.id", "best.shared", "best.either")
+
+
 def _by_shared_subset(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Pairs of short sets, which meet under the very words that they share.
 
@@ -52,44 +64,79 @@ def _by_shared_subset(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """
     filed = (
         _subsets(targets)
-        .groupBy("subset", F.size("words").alias("target_size"))
+        .groupBy("subset", F.col("size").alias("target_size"))
         .agg(F.min("id").alias("id"))
     )
     return lookup(_subsets(queries), filed, "subset").selectExpr(
-        "words", "id", "shared", "size(words) + target_size - shared AS either"
+        "words", "size", "id", "shared", "size + target_size - shared AS either"
     )
 
 
 def _subsets(sets: DataFrame) -> DataFrame:
     """Each set with every ``subset`` that it can share. Position -1 stands for no word."""
     return (
-        sets.selectExpr("*", "explode(sequence(-1, IF(spare > 0, size(words) - 1, -1))) AS i")
+        sets.selectExpr("*", "explode(sequence(-1, IF(spare > 0, size - 1, -1))) AS i")
         .selectExpr("*", "explode(sequence(-1, IF(spare > 1, greatest(i - 1, -1), -1))) AS j")
         .selectExpr("*", "array_except(words, array(get(words, i), get(words, j))) AS kept")
         .selectExpr("*", "array_join(kept, ' ') AS subset", "size(kept) AS shared")
     )
 
 
-def _by_rare_word(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Candidate pairs with a long set in them, by prefix filtering (Chaudhuri et al., 2006).
+def _by_rarest_words(queries: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    """Pairs with a long set in them, by prefix filtering (Chaudhuri et al., 2006).
 
     A match lacks at most ``spare`` words of the query, so it holds one of the query's rarest
-    ``spare + 1`` words, and only those are looked up.
+    ``spare + 1`` words. Where these are rare, they lead to few targets. For the pairs that share
+    no rare word, sets count only with their common words and their size. Names made from one
+    template, which differ just in a model number or the like, are then compared as one.
     """
-    postings = targets.selectExpr(
-        "id", "words AS target_words", "spare > 2 AS long_target", "explode(words) AS word"
+    frequencies = targets.selectExpr("explode(words) AS word").groupBy("word").count()
+    queries = _split_by_rarity(queries, frequencies)
+    targets = _split_by_rarity(targets, frequencies)
+    by_rare_word = _compare(
+        queries.selectExpr("*", "slice(rare, 1, spare + 1) AS keys"),
+        targets.selectExpr("*", "rare AS keys"),
     )
-    frequencies = postings.groupBy("word").agg(F.count("*").alias("frequency"))
-    probes = (
-        lookup(queries.selectExpr("*", "explode(words) AS word"), frequencies, "word", "left")
-        .groupBy("words", "spare")
-        .agg(F.expr("sort_array(collect_list(struct(frequency, word))).word AS rarest_first"))
-        .selectExpr("*", "explode(IF(spare > 2, array(true, false), array(true))) AS long_target")
-        .selectExpr("words", "long_target", "explode(slice(rarest_first, 1, spare + 1)) AS word")
+
+    template = [F.col("common").alias("words"), "size", "is_long"]
+    further_keys = F.expr("slice(common, 1, greatest(spare + 1 - size(rare), 0)) AS keys")
+    templates = _compare(
+        queries.select(*template, further_keys).distinct(),
+        targets.groupBy(*template).agg(F.min("id").alias("id")).withColumn("keys", F.col("words")),
     )
-    return lookup(postings, probes, ["word", "long_target"]).selectExpr(
-        "words",
+    best_templates = _closest(templates).withColumnRenamed("words", "common")
+    by_template = lookup(queries, best_templates, ["common", "size"])
+    return [by_rare_word, by_template.select(by_rare_word.columns)]
+
+
+def _split_by_rarity(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Add the ``rare`` and the ``common`` words of each set, both with the rarest first."""
+    ranked = "sort_array(collect_list(struct(count, word)) FILTER (WHERE {})).word"
+    return materialize(
+        lookup(sets.withColumn("word", F.explode("words")), frequencies, "word", "left")
+        .withColumn("is_rare", F.zeroifnull("count") <= MAX_RARE_FREQUENCY)
+        .groupBy(sets.columns)
+        .agg(
+            F.expr(ranked.format("is_rare")).alias("rare"),
+            F.expr(ranked.format("NOT is_rare")).alias("common"),
+        )
+    )
+
+
+def _compare(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs that have one of their ``keys`` in common and are not both short."""
+    probes = queries.withColumn(
+        "long_target", F.expr("explode(IF(is_long, array(true, false), array(true)))")
+    ).selectExpr("words", "size", "long_target", "explode(keys) AS key")
+    postings = targets.selectExpr(
         "id",
-        "size(array_intersect(words, target_words)) AS shared",
-        "size(array_union(words, target_words)) AS either",
+        "words AS target_words",
+        "size AS target_size",
+        "is_long AS long_target",
+        "explode(keys) AS key",
+    )
+    return (
+        lookup(postings, probes, ["key", "long_target"])
+        .selectExpr("*", "size(array_intersect(words, target_words)) AS shared")
+        .selectExpr("words", "size", "id", "shared", "size + target_size - shared AS either")
     )
