@@ -1,4 +1,7 @@
-"""CSV reading and writing, against Python's own CSV reader."""
+"""CSV reading and writing, against Python's own CSV reader.
+
+The files here, damaged ones included, are made up for the tests.
+"""
 
 import csv
 import io
