@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillbook tests",
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
@@ -30,6 +31,17 @@ def test_running_total_carries_over_between_blocks(spark, many_partitions):
     assert_same_rows(running_total(table, "value", [F.desc("step")], "sum", per="kind"), expected)
 
 
+def test_running_total_survives_failed_tasks(spark, many_partitions):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    rows = spark.range(1000).mapInArrow(fail_first_attempt, "id bigint")
+    expected = [(n, n * (n + 1) // 2) for n in range(1000)]
+    assert_same_rows(running_total(rows, "id", ["id"], "sum"), expected)
+
+
 def test_ties_share_a_rank_and_leave_a_gap(spark, many_partitions):
     values = random.Random(2).choices([5] * 20 + list(range(40)), k=300)
     ranked = rank_descending(frame(spark, "value int", zip(values)), "value", "rank")

@@ -69,6 +69,18 @@ def test_upserts_supersede_and_get_merged(open_store, pairs, monkeypatch):
         assert len(store.folders("table")) <= 3
 
 
+def test_compaction_keeps_rows_and_keys(open_store, pairs):
+    store = open_store()
+    for value in ("old", "new"):
+        store.append("log", pairs((1, value)))
+        store.upsert("latest", pairs((1, value), (2, value)), "id")
+    for name in store.names:
+        store.compact(name)
+        assert len(store.folders(name)) == 1
+    assert rows_of(store.read("log")) == [(1, "new"), (1, "old")]
+    assert rows_of(store.read_keys("latest", pairs((2, None)))) == [(2, "new")]
+
+
 def test_partitions_are_replaced_alone(spark, open_store):
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
     schema = "month date, value int"

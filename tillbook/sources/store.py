@@ -121,11 +121,16 @@ class TableStore:
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add rows, at most one per key, that supersede the stored rows with their keys."""
         if name in self._tables and len(self._tables[name].folders) >= MAX_UPSERT_FOLDERS:
-            self.replace(name, self.read(name))
+            self.compact(name)
         written = self.append(name, rows)
         self._tables[name].upsert_key = key
         return written
 
+    def compact(self, name: str) -> None:
+        """Merge the folders of a table that has taken many appends or upserts into one."""
+        table = self._tables[name]
+        table.folders = self._write(name, self.read(name), 0, (), table.file_format)
+
     def commit(self, **progress: object) -> None:
         """Make all writes since the last commit visible at once, together with ``progress``."""
         self.progress.update(progress)
