@@ -93,3 +93,5 @@ def test_partitions_are_replaced_alone(spark, open_store):
     store.replace_partitions("table", newer, "month", [february, march])
     assert rows_of(store.read("table")) == [(january, 1), (february, 20)]
     assert untouched in store.folders("table") and Path(untouched).name == "month=2024-01-01"
+    with pytest.raises(ValueError, match="partitioned"):
+        store.compact("table")

@@ -129,6 +129,8 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Merge the folders of a table that has taken many appends or upserts into one."""
         table = self._tables[name]
+        if any("/" in folder for folder in table.folders):
+            raise ValueError(f"{name} is partitioned, and one folder would lose its partitions")
         table.folders = self._write(name, self.read(name), 0, (), table.file_format)
 
     def commit(self, **progress: object) -> None:
