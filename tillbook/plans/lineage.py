@@ -49,3 +49,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the number of rows, which the file footers hold."""
     saved = materialize(rows)
     return saved, saved.count()
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, but grouping or joining the result by ``key`` does not shuffle it.
+
+    A task writes one file per bucket that it has rows for, so it should hold few keys.
+    """
+    spark = rows.sparkSession
+    table = f"tillbook_step_{uuid.uuid4().hex}"
+    rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(
+        table, format="parquet", path=new_folder(spark, "step"), compression="zstd"
+    )
+    saved = spark.table(table)
+    # The scan keeps the layout that it was planned with, and an external table's files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return saved
