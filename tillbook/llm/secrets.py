@@ -1,0 +1,177 @@
+"""Scanning every version of every text for credentials, once, with built-in functions only.
+
+A text's address is its SHA-256, its *blob*. A ledger records which rule versions each blob has been
+scanned with and what they found. A scan covers only the pairs of blob and rule version that the
+ledger lacks, and then joins the findings back to every path that holds the blob. So copies,
+unchanged versions and unchanged rules cost no matching. The ledger holds positions, never secrets.
+
+A null text counts as empty. Every input row, repeated or with a null path, gets one result row.
+Findings of different rules may overlap; those that start together come in the order of the rules.
+An empty table gives an empty result. Columns other than the path and the text play no part.
+"""
+
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.cells import quoted
+from tillbook.llm.expressions import let, matches, or_empty
+from tillbook.plans.lineage import materialize, materialize_counted
+from tillbook.plans.skew import lookup
+from tillbook.sources.store import TableStore
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A finding is a match of ``pattern`` whose ``group`` has at least ``min_length`` characters."""
+
+    kind: str
+    pattern: str
+    group: int = 0
+    min_length: int = 1
+
+    @property
+    def version(self) -> int:
+        """A number that changes with any edit of the rule, which thus brings on a new scan."""
+        definition = f"{self.kind}\n{self.pattern}\n{self.group}\n{self.min_length}"
+        return int.from_bytes(hashlib.sha256(definition.encode()).digest()[:8], signed=True)
+
+
+# Assignments to telling names, cloud access key ids, and long hexadecimal strings.
+BASE_RULES = (
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
+        group=2,
+        min_length=6,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
+)
+
+# Published formats of keys and tokens.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
+    Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
+    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[\w-]{35}"),
+)
+
+RULES = BASE_RULES + FORMAT_RULES
+
+
+def scan_versions(
+    versions: DataFrame,
+    ledger: TableStore,
+    path: Sequence[str] = ("doc_id",),
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """Bring the ledger up to date, in one commit, and report the findings of every version.
+
+    Args:
+        versions: A ``text``, and the ``path`` columns that say where and when it was seen.
+
+    Returns:
+        Per row: ``path``, a struct of those columns; ``blob``; and ``findings``, each a ``kind``
+        with its ``start`` and exclusive ``end`` in code points from 0, sorted by start.
+    """
+    addressed = versions.select(
+        F.struct(*map(quoted, path)).alias("path"),
+        F.unhex(F.sha2(or_empty("text"), 256)).alias("blob"),
+        or_empty("text").alias("text"),
+    )
+    paths = materialize(addressed.drop("text"))
+    unseen, n_unseen = materialize_counted(_unseen(paths, ledger, rules))
+    if n_unseen or not ledger.names:
+        # Fetching each blob from one of its paths keeps a much-copied text from being a hot key.
+        blobs = addressed.withColumn("holder", F.xxhash64("path")).join(unseen, ["blob", "holder"])
+        ledger.append("findings", _findings(blobs, rules))
+        ledger.append("scans", unseen.select("blob", "rule_versions"))
+        ledger.commit()
+    return lookup(paths, _findings_by_blob(ledger, rules), "blob", "left").select(
+        "path",
+        F.lower(F.hex("blob")).alias("blob"),
+        F.coalesce("findings", F.array()).alias("findings"),
+    )
+
+
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules]).cast("array<bigint>")
+
+
+def _unseen(paths: DataFrame, ledger: TableStore, rules: Sequence[Rule]) -> DataFrame:
+    """Each ``blob`` that lacks some ``rule_versions``, and one ``holder`` of it."""
+    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"))
+    if not ledger.names:
+        return blobs.withColumn("rule_versions", _versions(rules))
+    done = F.flatten(F.collect_list("rule_versions")).alias("done")
+    lacking = F.array_except(_versions(rules), F.coalesce("done", F.array()))
+    return (
+        blobs.join(ledger.read("scans").groupBy("blob").agg(done), "blob", "left")
+        .select("blob", "holder", lacking.alias("rule_versions"))
+        .where("size(rule_versions) > 0")
+    )
+
+
+def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """A match ends at the summed lengths of all matches and gaps up to it."""
+    scans = [
+        F.struct(F.lit(rule.version).alias("rule_version"), _steps(rule).alias("steps"))
+        for rule in rules
+    ]
+    so_far = Window.partitionBy("blob", "rule_version").orderBy("position")
+    return (
+        blobs.select("blob", F.inline(F.array(*scans)))
+        .where(F.isnotnull("steps"))
+        .distinct()
+        .select("blob", "rule_version", F.posexplode("steps").alias("position", "step"))
+        .withColumn("end", F.sum(F.expr("step.gap + step.length")).over(so_far))
+        .where("step.counts")
+        .select("blob", "rule_version", F.expr("end - step.length").alias("start"), "end")
+    )
+
+
+def _steps(rule: Rule) -> Column:
+    """For each match: the ``gap`` before it, its ``length`` and whether it ``counts``."""
+
+    def step(match: Column, gap: Column) -> Column:
+        value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+        return F.struct(
+            F.length(gap).alias("gap"),
+            F.length(match).alias("length"),
+            (F.length(value) >= rule.min_length).alias("counts"),
+        )
+
+    def steps(found: Column) -> Column:
+        gaps = F.slice(F.split("text", rule.pattern), 1, F.size(found))
+        return F.when(F.size(found) > 0, F.zip_with(found, gaps, step))
+
+    is_due = F.array_contains("rule_versions", rule.version)
+    return F.when(is_due, let(matches("text", rule.pattern), steps))
+
+
+def _findings_by_blob(ledger: TableStore, rules: Sequence[Rule]) -> DataFrame:
+    kinds = F.lit([rule.kind for rule in rules])
+    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
+    named = F.transform(
+        in_order,
+        lambda finding: F.struct(
+            kinds[finding["rule"]].alias("kind"),
+            finding["start"].alias("start"),
+            finding["end"].alias("end"),
+        ),
+    )
+    return (
+        ledger.read("findings")
+        .withColumn("rule", F.array_position(_versions(rules), F.col("rule_version")) - 1)
+        .where("rule >= 0")
+        .groupBy("blob")
+        .agg(named.alias("findings"))
+    )
