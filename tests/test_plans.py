@@ -55,6 +55,29 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, full_plans,
     assert pushed in final_plan(job(spark, small_dir))
 
 
+@pytest.mark.parametrize("job", [reports.join_right, reports.join_left, reports.join_full])
+def test_key_filter_on_a_join_reaches_every_scan(spark, small_dir, full_plans, job):
+    plan = job(spark, small_dir).where("customer_id = 5")._jdf.queryExecution().executedPlan()
+    scans = [line for line in plan.toString().splitlines() if "FileScan" in line]
+    assert len(scans) >= 2 and all("EqualTo(customer_id,5)" in scan for scan in scans)
+
+
+def test_counted_hot_keys_bypass_the_shuffle(hot_rows, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEYS", 3)
+    counts = hot_rows.groupBy("key").count()
+    joined = skew.lookup_counted(hot_rows, counts, "key", "count")
+    plan = final_plan(joined)
+    assert "BroadcastHashJoin" in plan and "skew=true" not in plan
+    assert_same_rows(joined, hot_rows.join(counts, "key"))
+
+
+def test_bucketed_result_is_grouped_without_a_shuffle(spark):
+    saved = lineage.materialize_bucketed(spark.range(9).selectExpr("id DIV 5 AS key"), "key")
+    assert "Exchange" not in final_plan(saved.groupBy("key").count())
+    assert rows_of(saved.groupBy("key").count()) == [(0, 5), (1, 4)]
+    assert not spark.catalog.listTables("default", "tillbook_step_*")
+
+
 def test_top_products_are_limited_before_the_shuffle(spark, small_dir):
     assert "5, Partial" in final_plan(analytics.top_products_by_category(spark, small_dir))
 

@@ -7,7 +7,7 @@ from tillbook.functions.cells import parse_price
 from tillbook.functions.text import digest, tidy
 from tillbook.operators.cleaning import missing_to_null
 from tillbook.plans.lineage import materialize
-from tillbook.plans.skew import lookup
+from tillbook.plans.skew import lookup_counted
 
 
 def repeated_records(feed: DataFrame) -> DataFrame:
@@ -26,13 +26,13 @@ def repeated_records(feed: DataFrame) -> DataFrame:
             "record_no", digest(*plain.values()).alias("meaning"), digest(*cells).alias("spelling")
         )
     )
-    originals = (
+    originals = materialize(
         digests.groupBy("meaning")
         .agg(F.expr("min(struct(record_no, spelling)) AS original"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return (
-        lookup(digests, originals, "meaning")
+        lookup_counted(digests, originals, "meaning", "n")
         .where("record_no > original.record_no")
         .selectExpr(
             "record_no",

@@ -3,9 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.cells import quoted
 
+# Once so many keys are set aside, no other holds more than a ten-thousandth of the rows.
+HOT_KEYS = 10_000
+
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 30
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -15,7 +21,8 @@ def lookup(
     Spark broadcasts ``other`` if it measures it to be small. If not, adaptive execution splits
     the partitions of hot keys, but only where the join has a shuffle of its own on both sides: it
     gives up if ``other`` was just aggregated by the key, or if the next step relies on the join's
-    partitioning. This join rules out both cases, so a hot key can always be split.
+    partitioning. This join rules out both cases, so a hot key can always be split. Filters on its
+    result still reach the scans of both sides.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -24,9 +31,22 @@ def lookup(
         The columns of ``rows``, then for ``inner`` and ``left`` the further ones of ``other``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    joined = rows.join(_hide_partitioning(other, other.columns, keys), keys, how)
+    joined = rows.join(_hide_partitioning(other), keys, how)
     further = [name for name in other.columns if name not in keys and how in ("inner", "left")]
-    return _hide_partitioning(joined, rows.columns + further, keys)
+    return _hide_partitioning(joined.selectExpr(*map(quoted, rows.columns + further)))
+
+
+def lookup_counted(rows: DataFrame, other: DataFrame, key: str, count: str) -> DataFrame:
+    """An inner join whose hottest keys are not shuffled at all, whatever the session's settings.
+
+    Adaptive execution judges partitions by their compressed size, and so overlooks a hot key whose
+    rows are nearly equal. Use this instead of :func:`lookup` for such rows.
+
+    Args:
+        other: One row of fixed width per key, with the ``count`` of its ``rows``. It is read twice.
+    """
+    hot = F.broadcast(other.orderBy(F.desc(count), key).limit(HOT_KEYS))
+    return rows.join(hot, key).unionByName(lookup(rows.join(hot, key, "left_anti"), other, key))
 
 
 def having_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
@@ -51,7 +71,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _hide_partitioning(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
-    """Select the columns, each key as an equal value that the planner takes for a new one."""
-    copies = {key: f"greatest({key}, {key}) AS {key}" for key in keys}
-    return rows.selectExpr([copies.get(name, quoted(name)) for name in columns])
+def _hide_partitioning(rows: DataFrame) -> DataFrame:
+    """This merges no partitions, but the planner no longer knows how the rows are distributed."""
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
