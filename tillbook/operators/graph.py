@@ -23,19 +23,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
         links = materialize(links.distinct())
-        nodes = materialize(
+        off_star = (
             links.selectExpr("explode(array(high, low)) AS node", "low")
             .groupBy("node")
             .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+            .where("lowest < node AND degree > 1")
         )
-        if nodes.where("lowest < node AND degree > 1").isEmpty():
+        if not off_star.count():
             return links.selectExpr("high AS node", "low AS component")
 
-        large_star = lookup(links, nodes.withColumnRenamed("node", "low"), "low").selectExpr(
-            "high", "lowest AS low"
+        large_star = lookup(links, _lowest_neighbours(links, "low"), "low", "left").selectExpr(
+            "high", "coalesce(lowest, low) AS low"
         )
-        lowest = large_star.groupBy("high").agg(F.min("low").alias("lowest"))
-        links = lookup(large_star, lowest, "high").selectExpr(
+        links = lookup(large_star, _lowest_neighbours(large_star, "high"), "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
 
@@ -61,3 +61,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         offered = scores.selectExpr("node AS source", "score / strength AS per_weight")
         scores = lookup(arcs, offered, "source").groupBy("node").agg(*totals, score.alias("score"))
     return scores.select("node", "degree", "score")
+
+
+def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
+    """Each node that has a lower neighbour, in a column called ``name``, with the ``lowest``."""
+    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
