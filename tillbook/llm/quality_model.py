@@ -13,13 +13,14 @@ table gives an empty result. Other columns play no part.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillbook.llm.batches import Words, hash_strings, slices
+from tillbook.llm.batches import Words, cut_texts, hash_strings, slices, text_bytes
 from tillbook.llm.labelled import sample_examples
 from tillbook.llm.verdicts import document_key, without_documents
 from tillbook.plans.lineage import materialize_counted
@@ -32,6 +33,7 @@ MIN_SCORE = 0.3
 _WORD_TERMS, _SHAPE_TERMS, _GAP_TERMS = 512, 248, 8
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _GAP_TERMS
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\p{Lt}\p{M}]+", "a"), (r"\p{N}+", "0"))
+_ASCII_SHAPES = bytes.maketrans((ascii_letters + digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10)
 
 # Each of so many tasks returns one term-by-term matrix.
 _FITTING_TASKS = 8
@@ -134,11 +136,7 @@ def remove_low_quality(docs: DataFrame, model: QualityModel, min_score: float =
 
 def _count_terms(texts: pa.Array) -> np.ndarray:
     words = Words.spaced(texts, keep_case=True)
-    shapes = words.vocabulary
-    for pattern, symbol in _SHAPES:
-        shapes = pc.replace_substring_regex(shapes, pattern, symbol)
-    shapes = shapes.dictionary_encode()
-    shape_terms = (hash_strings(shapes.dictionary) % _SHAPE_TERMS)[shapes.indices.to_numpy()]
+    shape_terms = _shape_hashes(words.vocabulary) % _SHAPE_TERMS
     word_terms = hash_strings(pc.utf8_lower(words.vocabulary)) % _WORD_TERMS
     terms = (
         word_terms.astype(np.int64)[words.codes],
@@ -149,6 +147,16 @@ def _count_terms(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * _TERMS).reshape(-1, _TERMS)
 
 
+def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A byte table makes most words equal, so that few are left for the slower patterns."""
+    data, bounds = text_bytes(vocabulary)
+    rough = cut_texts(data.tobytes().translate(_ASCII_SHAPES), bounds).dictionary_encode()
+    shapes = rough.dictionary
+    for pattern, symbol in _SHAPES:
+        shapes = pc.replace_substring_regex(shapes, pattern, symbol)
+    return hash_strings(shapes)[rough.indices.to_numpy()]
+
+
 def _gap_terms(words: Words) -> np.ndarray:
     """0 for a word that is new in its text; else 1 plus the logarithm of the way back to it."""
     order = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes))) & 0xFFFFFFFF

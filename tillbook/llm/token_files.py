@@ -51,13 +51,15 @@ def write_tokens(
         special_as_text: Encode the spelling of a special token as ordinary text, not as its id.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"json": Path(tokenizer_file).read_text("utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
+        # A worker's copy of the broadcast outlives the task, and so do the words it has encoded.
+        worker, offset = shared.value, 0
+        if "encoder" not in worker:
+            worker["encoder"] = TextEncoder(worker["json"], special_as_text)
         for batch in slices(batches, _SEGMENT_TEXT_BYTES):
-            encoder = encoder or TextEncoder(definition.value, special_as_text)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = worker["encoder"].encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             words, block_offsets = simple8b.encode(ids)
             yield pa.record_batch(

@@ -1,4 +1,4 @@
-"""Encoding texts with the ``tokenizers`` library, each distinct word once per task."""
+"""Encoding texts with the ``tokenizers`` library, each distinct word only once."""
 
 from itertools import chain
 
@@ -9,13 +9,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillbook.llm.batches import as_lists, cut_texts, offsets, text_bytes
 
-# A task forgets the pieces it has encoded once there are more than this.
-MAX_KNOWN_PIECES = 600_000
+# An encoder forgets the pieces it knows, some 40 bytes each, once there are more than this.
+MAX_KNOWN_PIECES = 1_500_000
 _PIECES_PER_CALL = 256
 
-_LETTERS = np.array([bytes([b]).isalpha() for b in range(256)])
-_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
-_BLANKS = np.isin(np.arange(256), list(b" \n"))
+# What a byte can be, as bits.
+_BLANK, _WORD_START, _LETTER, _STOP = 1, 2, 4, 8
+_BLANKS, _STOPS = b" \n", b".,;:!?"
 
 # The first bytes of all white space in UTF-8, and of some other characters.
 _MAYBE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -43,8 +43,14 @@ class TextEncoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word = ~np.isin(np.arange(256), _MAYBE_BLANK + added)
+        added = [each.content.encode()[0] for each in tokenizer.get_added_tokens_decoder().values()]
+        self._byte_kinds = bytes(
+            _BLANK * (byte in _BLANKS)
+            | _WORD_START * (byte not in _MAYBE_BLANK + added)
+            | _LETTER * bytes([byte]).isalpha()
+            | _STOP * (byte in _STOPS)
+            for byte in range(256)
+        )
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +59,10 @@ class TextEncoder:
             each = [self._ids(text or "") for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(each), np.uint32), offsets(list(map(len, each)))
         data, bounds = text_bytes(texts)
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _BLANKS[data[:-1]] & self._starts_word[data[1:]]
-        is_cut[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
+        is_cut[:-2] = (kinds[:-1] & _BLANK > 0) & (kinds[1:] & _WORD_START > 0)
+        is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _STOP > 0)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_texts(data, cuts).dictionary_encode()
@@ -65,7 +72,10 @@ class TextEncoder:
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         if len(self._known) > MAX_KNOWN_PIECES:
             self._forget()
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        # The hash table is built over the second argument, which is the smaller one.
+        wanted = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         is_new = places < 0
         new = pieces.filter(is_new)
         places[is_new] = len(self._known) + np.arange(len(new))
@@ -103,7 +113,7 @@ def _can_be_cut(tokenizer: Tokenizer) -> bool:
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(
             token.content.isascii()
-            and set(token.content).isdisjoint(" \n.,;:!?")
+            and set(token.content.encode()).isdisjoint(_BLANKS + _STOPS)
             and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
