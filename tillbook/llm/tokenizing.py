@@ -63,6 +63,8 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (kinds[:-1] & _BLANK > 0) & (kinds[1:] & _WORD_START > 0)
         is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _STOP > 0)
+        # A blank that ends one text does not lead into the first word of the next.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_texts(data, cuts).dictionary_encode()
