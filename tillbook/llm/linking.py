@@ -6,6 +6,7 @@ time. The rest are compared with all members, in tiles of bounded size that are
 cluster. A tile returns a spanning forest, so there are about as many links as members.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.sketches import Resemblance
-from tillbook.plans.lineage import materialize
+from tillbook.operators.graph import connected_components
+from tillbook.plans.lineage import materialize, materialize_counted
 from tillbook.plans.skew import lookup
 
 # A block holds about so many values, and about so many members if these are small.
@@ -22,6 +24,8 @@ BLOCK_VALUES = 1 << 19
 BLOCK_MEMBERS = 512
 _VALUES_PER_PRODUCT = 4096
 
+LINKS_PER_TASK = 250_000
+
 
 def spanning_links(members: DataFrame, arrays: DataFrame, test: Resemblance) -> DataFrame:
     """Links ``a``, ``b`` that pass the test and connect all that passing pairs of a group connect.
@@ -45,13 +49,41 @@ def spanning_links(members: DataFrame, arrays: DataFrame, test: Resemblance) ->
 
     marked = lookup(followers, stars.withColumn("settled", F.lit(True)), ["node", "leader"], "left")
     forests = (
-        lookup(_tiles(materialize(marked.fillna(False, "settled"))), arrays, "node")
+        lookup(_tiles(marked.fillna(False, "settled")), arrays, "node")
         .groupBy("group", "low", "high")
         .applyInArrow(lambda tile: _spanning_forest(tile, test), "a long, b long")
     )
     return stars.toDF("a", "b").union(forests)
 
 
+def components(links: DataFrame) -> DataFrame:
+    """For each ``node`` that is linked to a lower one, the lowest node of its ``component``.
+
+    Each task first turns its own share of the links into stars, which saves joins afterwards.
+    """
+    saved, n_links = materialize_counted(links)
+    shares = saved.repartition(max(math.ceil(n_links / LINKS_PER_TASK), 1))
+    return connected_components(shares.mapInArrow(_contract, "a long, b long"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            if low != high:
+                parents[high] = low
+    if parents:
+        yield pa.record_batch({"a": list(parents), "b": list(map(root, parents))})
+
+
 def _followers(members: DataFrame) -> DataFrame:
     """The members other than their group's ``leader``. Groups with the same members become one."""
     groups = members.groupBy("group").agg(

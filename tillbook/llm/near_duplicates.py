@@ -28,10 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import as_lists, slices
-from tillbook.llm.linking import spanning_links
+from tillbook.llm.linking import components, spanning_links
 from tillbook.llm.sketches import Resemblance, shingle_sets
 from tillbook.llm.verdicts import broadcast_if_few
-from tillbook.operators.graph import connected_components
 from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 
@@ -57,9 +56,7 @@ def duplicate_groups(
     sketches = materialize(_one_per_node(_among(sketched, _hopeful_nodes(sketched, members))))
     ranked = materialize(_rarest_values(sketches))
     postings = ranked.selectExpr("explode(rarest) AS group", "node", "typicality", "size")
-    candidates = connected_components(
-        spanning_links(postings, sketches.select("node", "values"), estimate)
-    )
+    candidates = components(spanning_links(postings, sketches.select("node", "values"), estimate))
 
     clusters = materialize(
         candidates.union(candidates.select("component", "component").distinct())
@@ -67,10 +64,8 @@ def duplicate_groups(
         .selectExpr("component AS group", "node", "typicality", "n_shingles AS size")
     )
     sets = _one_per_node(_smallest_hashes(_among(texts, clusters), shingle_words, exact))
-    components = connected_components(
-        spanning_links(clusters, materialize(sets.select("node", "values")), exact)
-    )
-    return lookup(members, components, "node", "left").select(
+    groups = components(spanning_links(clusters, materialize(sets.select("node", "values")), exact))
+    return lookup(members, groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
 
@@ -108,7 +103,7 @@ def _smallest_hashes(texts: DataFrame, shingle_words: int, test: Resemblance) ->
 
 def _equal_sets(sketched: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``node``, the lowest id that has the same set."""
-    documents = materialize(
+    documents = (
         sketched.groupBy(F.col("node").alias("doc_id"))
         .agg(F.expr("min(struct(fingerprint, n_shingles, slack)) AS set"), F.expr("count(*) AS n_rows"))
         .select("doc_id", "set.*", "n_rows")
