@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import frame, rows_of
 from tillbook.sources import store as store_module
@@ -57,7 +58,7 @@ def test_second_of_two_concurrent_writers_is_refused(open_store, pairs):
 
 
 def test_upserts_supersede_and_get_merged(open_store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     expected = {}
     for step in range(6):
         store = open_store()
@@ -69,6 +70,36 @@ def test_upserts_supersede_and_get_merged(open_store, pairs, monkeypatch):
         assert len(store.folders("table")) <= 3
 
 
+def test_appends_are_merged_in_tiers_and_old_rows_left_alone(open_store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    store = open_store()
+    store.replace("log", pairs((0, "bulk")))
+    bulk, counts = store.folders("log"), []
+    for step in range(1, 6):
+        store.append("log", pairs((step, "added")))
+        counts.append(len(store.folders("log")))
+    assert counts == [2, 2, 3, 2, 3] and store.folders("log")[:1] == bulk
+    assert rows_of(store.read("log").select("id")) == list(zip(range(6)))
+
+
+def test_latest_version_is_found_after_old_commits_expire(open_store, tmp_path):
+    store = open_store()
+    for step in range(3):
+        store.commit(step=step)
+    (tmp_path / "my store" / "_commits" / "00000001.json").unlink()
+    assert open_store().progress == {"step": 2}
+
+
+def test_plain_read_never_mixes_versions(spark, open_store, pairs):
+    store = open_store()
+    for value in ("old", "new"):
+        store.replace("table", pairs((1, value)))
+        store.commit()
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{store.location}/table")
+    assert rows_of(spark.read.parquet(*store.folders("table"))) == [(1, "new")]
+
+
 def test_compaction_keeps_rows_and_keys(open_store, pairs):
     store = open_store()
     for value in ("old", "new"):

@@ -82,6 +82,10 @@ class TableSpec:
         """Name of the input that holds an export of the table."""
         return f"shop_{self.name}"
 
+    @property
+    def archive_name(self) -> str:
+        return f"archived_{self.name}"
+
     @property
     def incoming_name(self) -> str:
         """Name of the input that holds unchecked inserts into the table."""

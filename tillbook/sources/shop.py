@@ -21,6 +21,11 @@ class Shop(TableStore):
         super().__init__(spark, location)
         self._export_dir = export_dir or location
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: "str | Shop") -> "Shop":
+        """The shop in a folder as it is now, or one that was opened before as it was then."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
     @property
     def customers(self) -> DataFrame:
         return self.read(CUSTOMERS.name)
@@ -46,6 +51,13 @@ class Shop(TableStore):
             return load_table(self.spark, self._export_dir, TABLES[name].export_name)
         return super().read(name)
 
+    def with_archive(self, spec: TableSpec) -> DataFrame:
+        """The table's live and archived rows, none of whose keys a new row may have."""
+        live = self.read(spec.name)
+        if spec.archive_name not in self.names:
+            return live
+        return live.union(self.read(spec.archive_name).select(spec.columns))
+
     def parents_of(self, spec: TableSpec) -> dict[str, DataFrame]:
         """The table that each foreign key column of ``spec`` points to."""
         return {column: self.read(parent) for column, parent in spec.parents.items()}

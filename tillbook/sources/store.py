@@ -5,34 +5,38 @@ which readers find nothing. So every write here goes to a new folder, and a numb
 lists the folders that make up each table::
 
     <location>/_commits/00000002.json
-    <location>/orders/_write=000000-3f2a.../part-....parquet
-    <location>/orders/_write=000001-9c41.../part-....parquet
+    <location>/orders/v000000-3f2a.../part-....parquet
+    <location>/orders/v000001-9c41.../part-....parquet
 
-A job that stops before its commit has changed nothing that a reader sees.
+A job that stops before its commit has changed nothing that a reader sees. The folders' names are no
+partition values, so a plain read of ``<location>/orders`` fails rather than mix live and replaced
+rows. Each commit logs where the current rows are, and :meth:`TableStore.folders` says so too.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.cells import quoted
-from tillbook.operators.relational import no_rows
+from tillbook.operators.relational import no_rows, union_all
 from tillbook.plans.skew import having_match
 from tillbook.sources.csv import LOSSLESS_CSV
 from tillbook.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
-# A table is merged into one folder again once it has taken this many upserts.
-MAX_UPSERT_FOLDERS = 16
+# So many added folders are merged into one, so many of those into one again, and so on. The number
+# of folders, and of times that a row is rewritten, thus grows with the logarithm of the writes.
+FOLDERS_PER_MERGE = 8
 
-_WRITE = "_write"
+_FILE = "_file"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": LOSSLESS_CSV}
 
 
@@ -46,6 +50,8 @@ class _Table:
     folders: list[str]
     file_format: str = "parquet"
     upsert_key: str | None = None
+    # For each folder that was added since the table was last replaced, how often it was merged.
+    tiers: list[int] = field(default_factory=list)
 
 
 class TableStore:
@@ -58,11 +64,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = Folder(spark, location)
-        self._version = self._root.count("_commits/*.json")
+        self._version = int(self._root.last_name("_commits/*.json", "0").removesuffix(".json"))
         commit = {"tables": {}, "progress": {}}
         if self._version:
             commit = json.loads(self._root.read_text(_commit_file(self._version)))
         self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
+        self._written: set[str] = set()
         self.progress = commit["progress"]
 
     @property
@@ -79,14 +86,14 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Later commits don't affect the returned DataFrame."""
-        return self._current(name, self._scan(name, self.folders(name)))
+        return self._current(name, self._scan(name, self._tables[name].folders))
 
     def read_keys(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows of an upserted table for the keys in ``wanted``.
 
         Other keys are dropped at the scan, so a small increment does not shuffle the table.
         """
-        rows = self._scan(name, self.folders(name))
+        rows = self._scan(name, self._tables[name].folders)
         return self._current(name, having_match(rows, wanted, self._tables[name].upsert_key))
 
     def replace(
@@ -112,26 +119,32 @@ class TableStore:
         rows = rows.where(F.col(column).isin(values))
         table.folders = kept + self._write(name, rows, len(kept), [column], table.file_format)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting the stored ones, and return the added rows as written."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the stored ones, and return the added rows as written."""
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), []))
-        table.folders += self._write(name, rows, len(table.folders), (), table.file_format)
-        return self._scan(name, self.folders(name)[-1:]).drop(_WRITE)
+        added = self._write(name, rows, len(table.folders), partition_by, table.file_format)
+        table.folders += added
+        if not partition_by:
+            table.tiers.append(0)
+            self._merge_newest(name)
+        return self._scan(name, added).drop(_FILE)
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add rows, at most one per key, that supersede the stored rows with their keys."""
-        if name in self._tables and len(self._tables[name].folders) >= MAX_UPSERT_FOLDERS:
-            self.compact(name)
-        written = self.append(name, rows)
-        self._tables[name].upsert_key = key
-        return written
+        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [])).upsert_key = key
+        return self.append(name, rows)
+
+    def drop(self, name: str) -> None:
+        """Take a table off the list. Its files stay."""
+        del self._tables[name]
 
     def compact(self, name: str) -> None:
-        """Merge the folders of a table that has taken many appends or upserts into one."""
+        """Merge all folders of a table into one."""
         table = self._tables[name]
         if any("/" in folder for folder in table.folders):
             raise ValueError(f"{name} is partitioned, and one folder would lose its partitions")
         table.folders = self._write(name, self.read(name), 0, (), table.file_format)
+        table.tiers = []
 
     def commit(self, **progress: object) -> None:
         """Make all writes since the last commit visible at once, together with ``progress``."""
@@ -144,13 +157,24 @@ class TableStore:
             raise ConcurrentCommitError(f"{self.location} changed while the job ran") from error
         self._version += 1
         logger.info("Committed version %d of %s", self._version, self.location)
+        for name in sorted(self._written & self._tables.keys()):
+            logger.info("%s is now in %s", name, ", ".join(self.folders(name)))
+        self._written.clear()
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders of replaced or unfinished writes, which may be removed while no job runs."""
         used = {folder.partition("/")[0] for folder in self._tables[name].folders}
-        written = self._root.names(f"{name}/{_WRITE}=*")
+        written = self._root.names(f"{name}/v[0-9]*")
         return [self._root.path(f"{name}/{folder}") for folder in written if folder not in used]
 
+    def _merge_newest(self, name: str) -> None:
+        table, n = self._tables[name], FOLDERS_PER_MERGE
+        while table.tiers[-n:] == table.tiers[-1:] * n:
+            rows = self._current(name, self._scan(name, table.folders[-n:]))
+            position = len(table.folders) - n
+            table.folders[-n:] = self._write(name, rows, position, (), table.file_format)
+            table.tiers[-n:] = [table.tiers[-1] + 1]
+
     def _write(
         self,
         name: str,
@@ -160,9 +184,9 @@ class TableStore:
         file_format: str,
     ) -> list[str]:
         """Write a new folder whose name sorts after those at earlier positions of the table."""
-        folder = f"{_WRITE}={position:06d}-{uuid.uuid4().hex}"
+        folder = f"v{position:06d}-{uuid.uuid4().hex}"
         path = self._root.path(f"{name}/{folder}")
-        logger.info("Writing %s", path)
+        self._written.add(name)
         rows.write.save(
             path,
             format=file_format,
@@ -177,22 +201,24 @@ class TableStore:
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
         if table.upsert_key and len(table.folders) > 1:
-            newest = F.expr(f"max_by(struct(*), {_WRITE}) AS newest")
+            newest = F.expr(f"max_by(struct(*), {_FILE}) AS newest")
             rows = rows.groupBy(table.upsert_key).agg(newest).select("newest.*")
         return rows.selectExpr(*map(quoted, StructType.fromJson(table.schema).names))
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromJson(table.schema).add(_WRITE, "string")
+        schema = StructType.fromJson(table.schema)
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.load(
-            folders,
-            format=table.file_format,
-            schema=schema,
-            basePath=self._root.path(name),
-            **_FORMAT_OPTIONS[table.file_format],
-        )
+        scans = []
+        # Spark finds the partitions of only one write in a scan. Other folders share one.
+        for write, group in groupby(folders, lambda folder: folder.rpartition("/")[0]):
+            base = {"basePath": self._root.path(f"{name}/{write}")} if write else {}
+            paths = [self._root.path(f"{name}/{folder}") for folder in group]
+            options = _FORMAT_OPTIONS[table.file_format] | base
+            scans.append(self.spark.read.load(paths, table.file_format, schema, **options))
+        rows = union_all(scans)
+        return rows.withColumn(_FILE, F.col("_metadata.file_path")) if table.upsert_key else rows
 
 
 def _commit_file(version: int) -> str:
