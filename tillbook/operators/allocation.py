@@ -10,24 +10,33 @@ That definition is sequential, but most requests can be decided without waiting
 * A request that fits even if every open request before it is granted is certain to be granted.
 * A request that does not fit into what certain grants leave is certain to be refused.
 
-Each pass applies these rules to all open requests at once and decides at least the first.
+Each pass applies these rules to all open requests at once. That settles a sold-out best seller in a
+few passes, however many want it. It is slow only on chains, in which each request competes with the
+next for something else. So when a pass gains little, the next one also follows the chains, each in
+order and all of them side by side. A resource with a crowd of claims links no chains, and stays
+with the rules above.
 """
 
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillbook.operators.graph import connected_components
 from tillbook.operators.relational import union_all
 from tillbook.operators.running import running_total
 from tillbook.plans.lineage import materialize
-from tillbook.plans.skew import having_match, lacking_match, lookup
+from tillbook.plans.skew import having_match, lacking_match, lookup, spread
 
-# Most claims that one task serves in order when the parallel rules make slow progress.
-MAX_SERIAL_CLAIMS = 500_000
+# So many claims are a crowd. The number grows by this factor whenever following chains gains little.
+CROWD = 32
 
 
-def refused_requests(claims: DataFrame, max_serial_claims: int = MAX_SERIAL_CLAIMS) -> DataFrame:
+def refused_requests(claims: DataFrame) -> DataFrame:
     """The requests that are refused, each with one ``resource`` that it falls short of.
 
     Args:
@@ -36,29 +45,30 @@ def refused_requests(claims: DataFrame, max_serial_claims: int = MAX_SERIAL_CLAI
     """
     claims = _contested(claims)
     shortfalls = []
-    open_before = None
+    open_before = stock_before = float("inf")
+    crowd = 1
     while True:
         claims = materialize(claims)
         short = claims.where("amount > available")
         shortfalls.append(short.select("request", "resource"))
         claims = lacking_match(claims, short, "request")
-        n_open = claims.count()
+        n_open, stock = claims.agg(F.count("*"), F.sum(F.col("available").cast("double"))).first()
         if not n_open:
             return union_all(shortfalls).groupBy("request").agg(F.min("resource").alias("resource"))
 
-        if open_before is None or 2 * n_open <= open_before:
-            queued = running_total(claims, "amount", ["request"], "queued", per="resource")
+        queued = running_total(claims, "amount", ["request"], "queued", per="resource")
+        if 4 * n_open <= 3 * open_before or 2 * stock <= stock_before:
+            crowd = 1
             uncertain = queued.where("queued > available")
             granted = lacking_match(claims, uncertain, "request")
             waiting = having_match(claims, uncertain, "request")
-            open_before = n_open
         else:
-            # Requests wait for each other in long chains, which a pass shortens by one link only.
-            served = _serve_in_order(_earliest(claims, max_serial_claims))
+            crowd *= CROWD
+            served = materialize(_serve_chains(_with_chains(materialize(queued), crowd)))
             shortfalls.append(served.where("short").select("request", "resource"))
             granted = served.where("granted")
             waiting = lacking_match(claims, served, "request")
-            open_before = None
+        open_before, stock_before = n_open, stock
         claims = _deduct(waiting, granted)
 
 
@@ -84,29 +94,48 @@ def _deduct(waiting: DataFrame, granted: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(claims: DataFrame, max_claims: int) -> DataFrame:
-    """The claims of as many of the first requests as make no more than ``max_claims``."""
-    sizes = claims.groupBy("request").agg(F.count("*").alias("size"))
-    through = running_total(sizes, "size", ["request"], "through")
-    return having_match(claims, through.where(F.col("through") <= max_claims), "request")
+def _with_chains(queued: DataFrame, crowd: int) -> DataFrame:
+    """Add the ``chain``: the lowest request that scarce resources without a crowd connect to."""
+    links = (
+        queued.groupBy("resource")
+        .agg(F.min("request").alias("first"), F.count("*"), F.expr("any(queued > available)"))
+        .toDF("resource", "first", "n_claims", "is_scarce")
+        .where(f"is_scarce AND n_claims < {crowd}")
+        .select("resource", "first")
+    )
+    linked = lookup(queued, links, "resource", "left")
+    chains = connected_components(linked.selectExpr("request AS a", "first AS b"))
+    return lookup(linked, chains.toDF("request", "chain"), "request", "left").selectExpr(
+        "coalesce(chain, request) AS chain",
+        "request",
+        "resource",
+        "amount",
+        "available",
+        "first IS NULL AND queued > available AS waits",
+    )
 
 
-def _serve_in_order(claims: DataFrame) -> DataFrame:
-    """Decide a bounded number of claims one request after the other."""
+def _serve_chains(claims: DataFrame) -> DataFrame:
+    """Decide each chain's requests in order, up to the first that waits for another chain."""
 
-    def serve(batch):
-        batch = batch.sort_values("request")
-        left = dict(zip(batch.resource, batch.available))
-        short, granted = [], []
-        for _, group in groupby(batch.itertuples(), key=lambda claim: claim.request):
+    def decide(chain: Iterator[dict]) -> Iterator[dict]:
+        left = {}
+        for _, group in groupby(chain, itemgetter("request")):
             wanted = list(group)
-            lacking = [claim.amount > left[claim.resource] for claim in wanted]
-            short += lacking
-            granted += [not any(lacking)] * len(wanted)
-            if not any(lacking):
-                for claim in wanted:
-                    left[claim.resource] -= claim.amount
-        return batch.assign(short=short, granted=granted)
-
-    schema = f"{claims.schema.toDDL()}, short boolean, granted boolean"
-    return materialize(claims.groupBy().applyInPandas(serve, schema))
+            if any(claim["waits"] for claim in wanted):
+                return
+            short = [c["amount"] > left.setdefault(c["resource"], c["available"]) for c in wanted]
+            granted = not any(short)
+            for claim, is_short in zip(wanted, short):
+                left[claim["resource"]] -= claim["amount"] * granted
+                yield claim | {"short": is_short, "granted": granted}
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        decided = (row for _, chain in groupby(rows, itemgetter("chain")) for row in decide(chain))
+        while some := list(islice(decided, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+
+    schema = claims.selectExpr("*", "true AS short", "true AS granted").schema
+    in_order = spread(claims, "chain").sortWithinPartitions("chain", "request")
+    return in_order.mapInArrow(serve, schema)
