@@ -13,6 +13,8 @@ from tillbook.plans.skew import lookup
 # A word in at most this many targets is rare, and all of them can be compared with a query.
 MAX_RARE_FREQUENCY = 20
 
+_SET_HASH = "xxhash64(words, size)"
+
 
 def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each query, the most similar target if their Jaccard similarity reaches ``threshold``.
@@ -40,7 +42,9 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: Fraction) ->
     pairs = [_by_shared_subset(queries.where(is_short), targets.where(is_short))]
     if not union_all([queries, targets]).where("is_long").isEmpty():
         may_match_long = f"size >= {math.ceil(threshold * math.ceil(3 / slack))}"
-        pairs += _by_rarest_words(queries.where(may_match_long), targets.where(may_match_long))
+        pairs += _by_rarest_words(
+            queries.where(may_match_long), targets.where(may_match_long), threshold
+        )
     return (
         _closest(union_all(pairs))
         .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
@@ -82,33 +86,63 @@ def _subsets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _by_rarest_words(queries: DataFrame, targets: DataFrame) -> list[DataFrame]:
+def _by_rarest_words(
+    queries: DataFrame, targets: DataFrame, threshold: Fraction
+) -> list[DataFrame]:
     """Pairs with a long set in them, by prefix filtering (Chaudhuri et al., 2006).
 
-    A match lacks at most ``spare`` words of the query, so it holds one of the query's rarest
-    ``spare + 1`` words. Where these are rare, they lead to few targets. For the pairs that share
-    no rare word, sets count only with their common words and their size. Names made from one
-    template, which differ just in a model number or the like, are then compared as one.
+    Each of two matching sets has at most ``spare`` words that the other lacks, so their rarest
+    shared word is among the rarest ``spare + 1`` of both. Where it is rare, it leads to few
+    targets. For the pairs that share no rare word, sets count only with their common words and
+    their size. Names made from one template, which differ just in a model number or the like, are
+    then compared as one.
     """
     frequencies = targets.selectExpr("explode(words) AS word").groupBy("word").count()
     queries = _split_by_rarity(queries, frequencies)
     targets = _split_by_rarity(targets, frequencies)
-    by_rare_word = _compare(
-        queries.selectExpr("*", "slice(rare, 1, spare + 1) AS keys"),
-        targets.selectExpr("*", "rare AS keys"),
-    )
-
-    template = [F.col("common").alias("words"), "size", "is_long"]
-    further_keys = F.expr("slice(common, 1, greatest(spare + 1 - size(rare), 0)) AS keys")
-    templates = _compare(
-        queries.select(*template, further_keys).distinct(),
-        targets.groupBy(*template).agg(F.min("id").alias("id")).withColumn("keys", F.col("words")),
+    rare_word = F.expr("explode(slice(rare, 1, spare + 1))")
+    sharing = _candidates(
+        queries.withColumn("key", rare_word), targets.withColumn("key", rare_word), threshold
     )
-    best_templates = _closest(templates).withColumnRenamed("words", "common")
+    by_rare_word = _compare(queries, targets, sharing)
+
+    prefix = F.expr("slice(common, 1, greatest(spare + 1 - size(rare), 0)) AS prefix")
+    template = [F.col("common").alias("words"), "size", prefix]
+    asked = queries.select(*template).distinct()
+    offered = targets.groupBy(*template).agg(F.min("id").alias("id"))
+    sharing = _candidates(*_keyed_by_parts(asked, offered, threshold), threshold)
+    best_templates = _closest(_compare(asked, offered, sharing)).withColumnRenamed("words", "common")
     by_template = lookup(queries, best_templates, ["common", "size"])
     return [by_rare_word, by_template.select(by_rare_word.columns)]
 
 
+def _keyed_by_parts(
+    queries: DataFrame, targets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Give sets keys of several words, since any one common word is in too many of them.
+
+    If words are dealt by hash into more parts than two sets can have differences, the sets agree
+    in a whole part (Arasu et al., 2006). A key is such a part together with a word of the prefix.
+    """
+    above, below = threshold.numerator, threshold.denominator
+    n_parts = f"n -> int(n * {below - above} DIV {above}) + 1"
+    partner_sizes = f"sequence((size * {above} - 1) DIV {below} + 1, size * {below} DIV {above})"
+    part = "filter(words, word -> pmod(hash(word), n_parts) = part)"
+
+    def keyed(sets: DataFrame, target_sizes: str) -> DataFrame:
+        return (
+            sets.selectExpr(
+                "*", f"explode(array_distinct(transform({target_sizes}, {n_parts}))) AS n_parts"
+            )
+            .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+            .selectExpr("words", "size", "prefix", f"xxhash64(n_parts, part, {part}) AS content")
+            .selectExpr("*", "explode(prefix) AS word")
+            .selectExpr("words", "size", "xxhash64(content, word) AS key")
+        )
+
+    return keyed(queries, partner_sizes), keyed(targets, "array(size)")
+
+
 def _split_by_rarity(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Add the ``rare`` and the ``common`` words of each set, both with the rarest first."""
     ranked = "sort_array(collect_list(struct(count, word)) FILTER (WHERE {})).word"
@@ -123,20 +157,26 @@ def _split_by_rarity(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
-def _compare(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """The pairs that have one of their ``keys`` in common and are not both short."""
-    probes = queries.withColumn(
-        "long_target", F.expr("explode(IF(is_long, array(true, false), array(true)))")
-    ).selectExpr("words", "size", "long_target", "explode(keys) AS key")
-    postings = targets.selectExpr(
-        "id",
-        "words AS target_words",
-        "size AS target_size",
-        "is_long AS long_target",
-        "explode(keys) AS key",
+def _candidates(queries: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The hashes of each ``query`` and ``target`` that share a ``key`` and are close in size."""
+    probes = queries.selectExpr(f"{_SET_HASH} AS query", "size", "key")
+    postings = targets.selectExpr(f"{_SET_HASH} AS target", "size AS target_size", "key")
+    smaller, larger = F.least("size", "target_size"), F.greatest("size", "target_size")
+    return (
+        lookup(probes, postings, "key")
+        .where(smaller * threshold.denominator >= larger * threshold.numerator)
+        .select("query", "target")
+        .distinct()
+    )
+
+
+def _compare(queries: DataFrame, targets: DataFrame, candidates: DataFrame) -> DataFrame:
+    queries = queries.selectExpr(f"{_SET_HASH} AS query", "words", "size")
+    targets = targets.selectExpr(
+        f"{_SET_HASH} AS target", "id", "words AS target_words", "size AS target_size"
     )
     return (
-        lookup(postings, probes, ["key", "long_target"])
+        lookup(lookup(candidates, queries, "query"), targets, "target")
         .selectExpr("*", "size(array_intersect(words, target_words)) AS shared")
         .selectExpr("words", "size", "id", "shared", "size + target_size - shared AS either")
     )
