@@ -10,11 +10,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
+from tillbook.operators import allocation, similarity
 from tillbook.operators.allocation import refused_requests
 from tillbook.operators.baskets import Baskets, frequent_sets
 from tillbook.operators.graph import connected_components
 from tillbook.operators.relational import join_children
-from tillbook.operators.running import rank_descending, running_total
+from tillbook.operators.running import exact_median, rank_descending, running_total
 from tillbook.operators.similarity import best_matches
 
 CLAIMS = "request bigint, resource string, amount bigint, available bigint"
@@ -48,12 +49,19 @@ def test_ties_share_a_rank_and_leave_a_gap(spark, many_partitions):
     assert_same_rows(ranked, [(v, 1 + sum(other > v for other in values)) for v in values])
 
 
+def test_medians_of_odd_even_and_tied_groups(spark, many_partitions):
+    groups = {"odd": [9, 1, 4], "even": [1, 2, 5, 9], "tied": [1, 3, 3, 3], "split": [1, 1, 2, 2]}
+    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    medians = exact_median(frame(spark, "name string, value int", rows), "value", "name")
+    assert dict(rows_of(medians)) == {"odd": 4, "even": 3.5, "tied": 3, "split": 1.5}
+
+
 def test_unknown_kind_of_join_is_refused(spark):
     with pytest.raises(ValueError, match="cross"):
         join_children(spark.range(1), spark.range(1), "id", "cross")
 
 
-def assert_served_in_order(spark, requests, available, **options):
+def assert_served_in_order(spark, requests, available):
     claims = [
         (number, resource, amount, available[resource])
         for number, wanted in enumerate(requests)
@@ -65,7 +73,7 @@ def assert_served_in_order(spark, requests, available, **options):
             short_of[number] = lacking
         else:
             left.subtract(wanted)
-    refused = dict(rows_of(refused_requests(frame(spark, CLAIMS, claims), **options)))
+    refused = dict(rows_of(refused_requests(frame(spark, CLAIMS, claims))))
     assert refused.keys() == short_of.keys()
     assert all(resource in short_of[number] for number, resource in refused.items())
 
@@ -77,13 +85,37 @@ def test_allocation_under_heavy_contention(spark, many_partitions):
         {name: draw.randint(1, 5) for name in draw.choices(["hot"] * 12 + list(available), k=3)}
         for _ in range(200)
     ]
-    assert_served_in_order(spark, requests, available, max_serial_claims=100)
+    assert_served_in_order(spark, requests, available)
+
 
+@pytest.fixture
+def chains_followed(monkeypatch):
+    """For each pass that follows chains, the number of requests in each chain."""
+    passes, serve = [], allocation._serve_chains
 
-def test_allocation_along_a_chain_longer_than_one_task_may_serve(spark):
-    requests = [{f"key{n}": 1, f"key{n + 1}": 1} for n in range(600)]
-    available = {f"key{n}": 1 for n in range(601)}
-    assert_served_in_order(spark, requests, available, max_serial_claims=701)
+    def watch(claims):
+        sizes = claims.groupBy("chain").agg(F.count_distinct("request"))
+        passes.append([size for _, size in rows_of(sizes)])
+        return serve(claims)
+
+    monkeypatch.setattr(allocation, "_serve_chains", watch)
+    return passes
+
+
+def test_sold_out_best_seller_is_settled_in_parallel_passes(spark, chains_followed):
+    draw = random.Random(4)
+    requests = [{"hot": draw.randint(1, 3)} for _ in range(200_000)]
+    assert_served_in_order(spark, [{"hot": 3}] * 334 + requests, {"hot": 1001})
+    assert chains_followed == []
+
+
+def test_chains_are_followed_apart_although_all_want_the_best_seller(spark, chains_followed):
+    requests = [
+        {f"{chain}{n}": 1, f"{chain}{n + 1}": 1, "hot": 1} for n in range(600) for chain in "abc"
+    ]
+    available = {name: 1 for wanted in requests for name in wanted} | {"hot": 1500}
+    assert_served_in_order(spark, requests, available)
+    assert chains_followed and all(len(sizes) == 3 for sizes in chains_followed)
 
 
 @pytest.fixture(scope="module")
@@ -160,9 +192,9 @@ def test_best_match_is_never_missed(spark, threshold):
     matches = defaultdict(list)
     for query in queries:
         for number, target in enumerate(targets):
-            similarity = Fraction(len(query & target), len(query | target) or 1)
-            if similarity >= threshold:
-                matches[query].append((-similarity, number))
+            jaccard = Fraction(len(query & target), len(query | target) or 1)
+            if jaccard >= threshold:
+                matches[query].append((-jaccard, number))
     expected = [(sorted(q), min(found)[1], float(-min(found)[0])) for q, found in matches.items()]
 
     found = best_matches(
@@ -180,3 +212,23 @@ def test_long_names_of_one_template_are_not_paired_with_each_other(spark):
     found = best_matches(queries, spark.range(20_000).selectExpr("id", words), Fraction(4, 5))
     summary = found.groupBy("similarity").agg(F.count("*"), F.min("id"), F.max("id"))
     assert_same_rows(summary, [(19 / 21, 10_000, 0, 0), (1.0, 10_000, 10_000, 19_999)])
+
+
+def test_long_names_of_common_words_make_few_candidates(spark, monkeypatch):
+    """Of the million pairs, a quarter share one of their four rarest words."""
+    counts, compare = [], similarity._compare
+
+    def count_candidates(queries, targets, candidates):
+        counts.append(candidates.count())
+        return compare(queries, targets, candidates)
+
+    monkeypatch.setattr(similarity, "_compare", count_candidates)
+    draw = random.Random(7)
+    names = [sorted(f"w{n}" for n in draw.sample(range(200), 15)) for _ in range(2000)]
+    found = best_matches(
+        frame(spark, "words array<string>", zip([*names[1000:], names[5][1:]])),
+        frame(spark, "id bigint, words array<string>", enumerate(names[:1000])),
+        Fraction(4, 5),
+    )
+    assert rows_of(found) == [(names[5][1:], 5, 14 / 15)]
+    assert sum(counts) < 1000

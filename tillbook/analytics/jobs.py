@@ -6,7 +6,16 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import accounts, affinity, customers, estimates, facts, sales, stock
+from tillbook.analytics import (
+    accounts,
+    affinity,
+    customers,
+    estimates,
+    facts,
+    sales,
+    shipping,
+    stock,
+)
 from tillbook.plans.lineage import new_folder
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
@@ -27,6 +36,13 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unreconciled_orders(shop.orders, shop.order_items)
 
 
+def delivery_times_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per state how long orders wait to be shipped, and how long they are under way."""
+    shop = Shop(spark, data_dir)
+    changes = load_table(spark, data_dir, "order_status_changes")
+    return shipping.delivery_times(changes, shop.orders, shop.customers)
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show net sales by state, category and month, with subtotals and a grand total."""
     shop = Shop(spark, data_dir)

@@ -61,3 +61,16 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
         value, F.expr("_through - _ties + 1").alias(name)
     )
     return lookup(rows, ranks, value).select(*rows.columns, name)
+
+
+def exact_median(rows: DataFrame, value: str, per: str) -> DataFrame:
+    """The ``median`` of the non-null values of each group. The column ``per`` has no nulls."""
+    ties = rows.dropna(subset=value).groupBy(per, value).agg(F.count("*").alias("_ties"))
+    ranked = running_total(ties, "_ties", [value], "_through", per=per)
+    sizes = ranked.groupBy(per).agg(F.sum("_ties").alias("_size"))
+    return (
+        lookup(ranked, sizes, per)
+        .where("_size BETWEEN 2 * (_through - _ties) AND 2 * _through")
+        .groupBy(per)
+        .agg(F.avg(value).alias("median"))
+    )
