@@ -37,7 +37,7 @@ CLOCK_CHANGE = datetime(2025, 3, 9, 1, 50)
 
 
 def tables(seed):
-    """The rows of all twelve input tables."""
+    """The rows of all input tables."""
     draw = _Draw(seed)
     orders, items = draw.transactions(70)
     return {
@@ -53,6 +53,7 @@ def tables(seed):
         "stock_adjustments": draw.with_repeats([draw.adjustment(key) for key in range(160)]),
         "product_feed": draw.feed(220),
         "feed_files": draw.files(14),
+        "extra_order_items": draw.sent([draw.extra_item() for _ in range(120)], "discount_pct"),
     }
 
 
@@ -139,6 +140,11 @@ class _Draw(random.Random):
         cells = self.with_nulls(self.randint(12, 70), name, category, brand, self.sent_price())
         return (self.randint(1, 70), *cells, stock)
 
+    def extra_item(self):
+        _, order, product, quantity, _, discount = self.item(1)
+        cells = self.with_nulls(self.randint(325, 600), order, product, quantity, self.sent_price())
+        return (self.randint(1, 70), *cells, discount)
+
     def transactions(self, count):
         orders, items = [], []
         for batch in range(count):

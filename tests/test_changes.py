@@ -24,7 +24,7 @@ from tillbook.changes import jobs
 from tillbook.changes.catalog import update_listed
 from tillbook.changes.delivery import Delivery
 from tillbook.changes.inserts import insert_batches
-from tillbook.schema import CUSTOMERS, PRODUCTS, TABLES
+from tillbook.schema import CUSTOMERS, ORDERS, PRODUCTS, TABLES
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 
@@ -209,8 +209,100 @@ def test_daily_revenue_continues_from_its_saved_progress(spark, awkward_dir, tmp
     changes.sort(key=lambda row: row["received_at"])
     data_dir = write_tables(tmp_path / "in", shop_orders=read_records(awkward_dir, "shop_orders"))
     rebuild = catalog.equivalent_sql()["refresh_daily_revenue"]
-    # The cuts fall between rows of one instant, and the last delivery is a repeat.
-    for arrived in (changes[:70], changes[70:], changes[-30:]):
+    # The cuts fall between rows of one instant. The oldest rows land late, and then comes a repeat.
+    for arrived in (changes[70:150], changes[150:], changes[:70], changes[-30:]):
         add_file(data_dir, "order_status_changes", arrived)
         summary = jobs.refresh_daily_revenue(spark, data_dir, str(tmp_path / "out"))
         assert_same_rows(summary, run_sql(data_dir, rebuild))
+
+
+def test_daily_revenue_takes_a_late_file_of_earlier_rows(spark, tmp_path):
+    orders = [(1, 1, DAY, "Pending", TEN), (2, 1, DAY, "Pending", TEN)]
+    on_time = (2, 2, "Shipped", datetime(2025, 4, 9), datetime(2025, 4, 9))
+    data_dir = write_tables(tmp_path / "in", shop_orders=orders, order_status_changes=[on_time])
+    jobs.refresh_daily_revenue(spark, data_dir, str(tmp_path / "out"))
+
+    late = (1, 1, "Delivered", datetime(2025, 4, 1), datetime(2025, 4, 1))
+    add_file(data_dir, "order_status_changes", [late])
+    summary = jobs.refresh_daily_revenue(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(summary) == [(DAY, "Delivered", 1, TEN), (DAY, "Shipped", 1, TEN)]
+    idle = jobs.refresh_daily_revenue(spark, data_dir, str(tmp_path / "out"))
+    assert idle.inputFiles() == summary.inputFiles()
+
+
+def test_staging_a_delivery_again_takes_no_second_unit(spark, tmp_path):
+    def stock_after(data_dir, **options):
+        return jobs.update_stock(spark, data_dir, str(tmp_path / "db"), **options).first().stock_qty
+
+    items = [(1, 1, 1, 1, 7), (2, 1, 2, 1, 7)]
+    lamp = (7, "lamp", "Home", "Lumora", TEN, 10)
+    sent = write_tables(tmp_path / "sent", shop_products=[lamp], incoming_order_items=items)
+    assert stock_after(sent) == 9
+    os.utime(tmp_path / "sent" / "incoming_order_items.parquet", (0, 0))
+    assert stock_after(sent) == 9
+    assert stock_after(write_tables(tmp_path / "copy", incoming_order_items=items[::-1])) == 9
+    assert stock_after(sent, delivery_id="the next day") == 8
+
+
+def test_inserted_items_are_in_the_written_table(spark, small_dir, tmp_path):
+    verdicts = jobs.insert_order_items(spark, small_dir, str(tmp_path)).collect()
+    inserted = {row.row_id for row in verdicts if row.inserted}
+    assert len(inserted) > len(verdicts) / 2
+
+    cells = ["item_id", "order_id", "product_id", "quantity", "unit_price"]
+    rows = read_records(small_dir, "shop_order_items")
+    rows += [row for row in read_records(small_dir, "extra_order_items") if row["row_id"] in inserted]
+    written = Shop(spark, str(tmp_path)).order_items.select(cells)
+    assert_same_rows(written, [[row[name] for name in cells] for row in rows])
+
+
+def test_cancelled_units_return_once_whatever_log_repeats_the_news(spark, tmp_path):
+    def change(key, order, status):
+        return (key, order, status, datetime(2025, 4, key), datetime(2025, 4, 30))
+
+    log = [change(1, 1, "Cancelled"), change(2, 2, "Cancelled"), change(3, 2, "Shipped")]
+    log += [change(4, 3, "Cancelled")]
+    first = write_tables(
+        tmp_path / "first",
+        shop_products=[(1, "a", "b", "c", TEN, 2**31 - 1), (2, "a", "b", "c", TEN, 0)],
+        shop_orders=[(n, 1, DAY, s, TEN) for n, s in enumerate(["Pending"] * 2 + ["Cancelled"], 1)],
+        shop_order_items=[(1, 1, 1, 2), (2, 1, 1, 2), (3, 1, 9, 1), (4, 1, 2, 0), (5, 2, 2, 1)]
+        + [(6, 3, 2, 1)],
+        order_status_changes=log,
+    )
+    database = str(tmp_path / "db")
+    result = jobs.restock_cancelled_orders(spark, first, database)
+    assert rows_of(result) == [(1, 2**31 - 1, 1, 4, 2**31 + 3), (2, 0, 0, 0, 0)]
+    shop = Shop(spark, database)
+    assert [status for *_, status, _ in rows_of(shop.orders)] == ["Cancelled", "Pending", "Cancelled"]
+    unreturned = log_of(shop, "unreturned_lines").select("item_id", "reason")
+    assert rows_of(unreturned) == [(3, "unknown_product"), (4, "no_units")]
+
+    add_file(first, "order_status_changes", [change(9, 1, "Cancelled")])
+    jobs.restock_cancelled_orders(spark, first, database)
+    assert_same_rows(Shop(spark, database).products, shop.products)
+
+
+def test_archive_grows_with_the_cutoff_and_keeps_its_keys(spark, tmp_path):
+    december, one = date(2023, 12, 31), Decimal(1)
+    orders = [(1, december, "Delivered"), (2, december, "Shipped"), (3, DAY, "Cancelled")]
+    data_dir = write_tables(
+        tmp_path / "in",
+        shop_customers=[(1,)],
+        shop_orders=[(key, 1, day, status, one) for key, day, status in orders],
+        shop_order_items=[(n, order, 1, n) for n, order in enumerate([1, 1, 2, 3, 9], 1)],
+        incoming_orders=[(n, n, n, 1, "2025-04-01", "Pending", one) for n in (1, 4)],
+    )
+    database = str(tmp_path / "db")
+    jobs.archive_closed_orders(spark, data_dir, database)
+    for _ in range(2):
+        held = jobs.archive_closed_orders(spark, data_dir, database, date(2024, 1, 2))
+    assert rows_of(held) == [
+        ("archive", date(2023, 12, 1), 1, one, 2, 3),
+        ("archive", DAY, 1, one, 1, 4),
+        ("live", date(2023, 12, 1), 1, one, 1, 3),
+        ("live", None, 0, 0, 1, 5),
+    ]
+    january = Shop(spark, database).folders(ORDERS.archive_name)[-1]
+    assert rows_of(spark.read.parquet(january).select("order_id")) == [(3,)]
+    assert rows_of(jobs.insert_orders(spark, data_dir, database).select("order_id")) == [(4,)]

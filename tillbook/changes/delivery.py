@@ -5,9 +5,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.relational import union_all
 from tillbook.plans.lineage import new_folder
-from tillbook.sources.files import Folder
 from tillbook.sources.shop import Shop
+from tillbook.sources.tables import load_table
 
 _UNFINISHED = "unfinished_delivery"
 
@@ -32,18 +33,25 @@ class Delivery:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, job: str, data_dir: str, database_dir: str | None, *inputs: str
+        cls,
+        spark: SparkSession,
+        job: str,
+        data_dir: str,
+        database_dir: str | None,
+        *inputs: str,
+        delivery_id: str | None = None,
     ) -> Self:
-        """The delivery of the ``inputs`` tables in ``data_dir``, labelled by their files.
+        """The delivery of the ``inputs`` tables in ``data_dir``.
 
         Args:
             database_dir: The database to change; by default a new one in the shared folder.
                 Tables that it lacks start from the export in ``data_dir``.
+            delivery_id: What the delivery is known by. By default that is a digest of its rows,
+                so it is recognized when it is copied, reordered or cut into other files.
         """
-        folder = Folder(spark, data_dir)
-        files = "\n".join(folder.signature(f"{name}.parquet") for name in inputs)
+        identity = delivery_id or _digest([load_table(spark, data_dir, name) for name in inputs])
         shop = Shop(spark, database_dir or new_folder(spark, "shop"), export_dir=data_dir)
-        return cls(shop, f"{job}-{hashlib.sha256(files.encode()).hexdigest()[:16]}")
+        return cls(shop, f"{job}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
 
     @classmethod
     def unfinished(cls, shop: Shop) -> Self | None:
@@ -72,3 +80,9 @@ class Delivery:
         """Commit the writes so far. Until it is ``finished``, other deliveries are refused."""
         unfinished = None if finished else self.label
         self.shop.commit(**{self.label: self.state | state, _UNFINISHED: unfinished})
+
+
+def _digest(tables: list[DataFrame]) -> str:
+    """The number of rows and the sum of their hashes. JSON tells apart which cells are null."""
+    hashes = union_all(table.selectExpr("xxhash64(to_json(struct(*))) AS hash") for table in tables)
+    return hashes.selectExpr("concat(count(*), ' ', zeroifnull(sum(hash::decimal(20))))").first()[0]

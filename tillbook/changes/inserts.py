@@ -55,7 +55,7 @@ def insert_batches(delivery: Delivery, spec: TableSpec, rows: DataFrame) -> Inse
 
     shop = delivery.shop
     sent = with_defaults(rows, spec)
-    checked = validation.validate(sent, spec, shop.parents_of(spec), shop.read(spec.name))
+    checked = validation.validate(sent, spec, shop.parents_of(spec), shop.with_archive(spec))
     checked = delivery.write_log("rows", validation.mark_repeats_in_batch(checked, spec, sent))
     refused = delivery.write_log("refused_batches", _refused_batches(checked, spec))
     result = InsertResult(spec, checked, refused)

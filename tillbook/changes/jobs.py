@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.changes import catalog, inserts, loading, order_status, placement
+from tillbook.changes import archive, catalog, inserts, loading, order_status, placement, restocking
 from tillbook.changes.delivery import Delivery
 from tillbook.feed.prices import priced_listings
 from tillbook.plans.lineage import new_folder
@@ -71,7 +71,7 @@ def insert_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the sound batches of items for stored orders, and give each sent row its verdict."""
-    _, result = _insert(spark, data_dir, output_dir, ORDER_ITEMS)
+    _, result = _insert(spark, data_dir, output_dir, ORDER_ITEMS, "extra_order_items")
     return result.verdicts
 
 
@@ -114,10 +114,18 @@ def resume_order_placement(
     return placement.stock_movements(Delivery(reopened, stopped.label))
 
 
-def update_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take one unit from each product that incoming items name, unless it has none left."""
-    delivery = Delivery.open(spark, "update_stock", data_dir, output_dir, ORDER_ITEMS.incoming_name)
-    listed = load_table(spark, data_dir, ORDER_ITEMS.incoming_name)
+def update_stock(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_id: str | None = None
+) -> DataFrame:
+    """Take one unit from each product that incoming items name, unless it has none left.
+
+    The same rows take nothing a second time, unless they come under a new ``delivery_id``.
+    """
+    name = ORDER_ITEMS.incoming_name
+    delivery = Delivery.open(
+        spark, "update_stock", data_dir, output_dir, name, delivery_id=delivery_id
+    )
+    listed = load_table(spark, data_dir, name)
     one_less = F.col("stock_qty").cast("bigint") - 1
     return catalog.update_listed(delivery, PRODUCTS, listed, {"stock_qty": one_less})
 
@@ -146,6 +154,29 @@ def merge_order_status(
     return order_status.merge_status_changes(delivery, changes)
 
 
+def restock_cancelled_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mark the orders that the status log cancels, and put their units back in stock.
+
+    Run it before ``merge_order_status``, which marks orders without touching the stock.
+    """
+    delivery = Delivery.open(spark, "restock", data_dir, output_dir, "order_status_changes")
+    return restocking.restock(delivery, load_table(spark, data_dir, "order_status_changes"))
+
+
+def archive_closed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Move delivered and cancelled orders from before a day, with their items, to the archive."""
+    delivery = Delivery.open(spark, "archive", data_dir, output_dir, delivery_id=str(cutoff))
+    archive.move_closed_orders(delivery, cutoff)
+    return archive.holdings(delivery.shop)
+
+
 def refresh_daily_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
@@ -158,10 +189,15 @@ def refresh_daily_revenue(
 
 
 def _insert(
-    spark: SparkSession, data_dir: str, output_dir: str | None, spec: TableSpec
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    spec: TableSpec,
+    name: str | None = None,
 ) -> tuple[Shop, inserts.InsertResult]:
-    delivery = Delivery.open(spark, f"insert_{spec.name}", data_dir, output_dir, spec.incoming_name)
-    rows = load_table(spark, data_dir, spec.incoming_name)
+    name = name or spec.incoming_name
+    delivery = Delivery.open(spark, f"insert_{spec.name}", data_dir, output_dir, name)
+    rows = load_table(spark, data_dir, name)
     return delivery.shop, inserts.insert_batches(delivery, spec, rows)
 
 

@@ -31,9 +31,10 @@ def load_export(delivery: Delivery, export: Mapping[str, DataFrame]) -> DataFram
     shop = delivery.shop
 
     def load(spec: TableSpec) -> None:
-        checked = validation.validate(export[spec.name], spec, shop.parents_of(spec))
-        outcomes = _with_outcome(checked, validation.secondary_keys(spec), spec.key)
-        _save(delivery, spec, outcomes, shop.rewrite)
+        rows = export[spec.name]
+        checked = validation.validate(rows, spec, shop.parents_of(spec))
+        refusals = _refusals(checked, validation.secondary_keys(spec), spec.key)
+        shop.rewrite(spec, _set_aside(delivery, spec, rows, refusals, spec.key))
 
     _load_parents_first(delivery, load)
     loaded = row_counts(shop.tables)
@@ -55,9 +56,9 @@ def load_incoming(delivery: Delivery, incoming: Mapping[str, DataFrame]) -> Data
 
     def load(spec: TableSpec) -> None:
         rows = with_defaults(incoming[spec.name], spec)
-        checked = validation.validate(rows, spec, shop.parents_of(spec), shop.read(spec.name))
-        outcomes = _with_outcome(checked, validation.unique_keys(spec), "row_id")
-        _save(delivery, spec, outcomes, shop.insert)
+        checked = validation.validate(rows, spec, shop.parents_of(spec), shop.with_archive(spec))
+        refusals = _refusals(checked, validation.unique_keys(spec), "row_id")
+        shop.insert(spec, _set_aside(delivery, spec, rows, refusals, "row_id"))
 
     _load_parents_first(delivery, load)
     return union_all(
@@ -76,35 +77,33 @@ def _load_parents_first(delivery: Delivery, load: Callable[[TableSpec], None]) -
     delivery.commit()
 
 
-def _with_outcome(checked: DataFrame, keys: list[validation.UniqueKey], order_by: str) -> DataFrame:
-    """Give each validated row its ``outcome``. Only sound rows compete for unique values."""
+def _refusals(checked: DataFrame, keys: list[validation.UniqueKey], row_key: str) -> DataFrame:
+    """The ``row_key``, ``outcome`` and ``violation`` of each row that may not load.
+
+    No other cells than keys go through the checks' shuffles. Only sound rows compete for unique
+    values.
+    """
     rule = F.col("violation.rule")
     outcome = (
-        F.when(rule.isNull(), "inserted")
-        .when(rule.isin(*validation.ROW_RULES), "invalid")
+        F.when(rule.isin(*validation.ROW_RULES), "invalid")
         .when(rule == validation.FOREIGN_KEY, "orphan")
         .otherwise("already_stored")
     )
-    rows = materialize(checked.withColumn("outcome", outcome))
+    narrow = materialize(checked.select(row_key, *(key.column for key in keys), "violation"))
+    refused = narrow.where(rule.isNotNull()).select(row_key, outcome.alias("outcome"), "violation")
     if not keys:
-        return rows
-    competed = validation.mark_latecomers(validation.sound(rows), keys, order_by).withColumn(
-        "outcome", F.when(rule.isNull(), "inserted").otherwise("repeated")
-    )
-    return rows.where(rule.isNotNull()).unionByName(competed)
-
-
-def _save(
-    delivery: Delivery,
-    spec: TableSpec,
-    outcomes: DataFrame,
-    write: Callable[[TableSpec, DataFrame], None],
-) -> None:
-    side_by_side(
-        delivery.shop.spark,
-        lambda: write(spec, with_declared_types(validation.sound(outcomes), spec)),
-        lambda: delivery.write_log(f"rejected_{spec.name}", validation.unsound(outcomes)),
-    )
+        return refused
+    late = validation.mark_latecomers(validation.sound(narrow), keys, row_key)
+    return refused.union(late.where(rule.isNotNull()).select(row_key, F.lit("repeated"), "violation"))
+
+
+def _set_aside(
+    delivery: Delivery, spec: TableSpec, rows: DataFrame, refusals: DataFrame, row_key: str
+) -> DataFrame:
+    """Log the refused rows, and return the others in the declared types."""
+    refused = validation.unsound(rows.join(refusals, row_key))
+    logged = delivery.write_log(f"rejected_{spec.name}", refused)
+    return with_declared_types(rows.join(logged.select(row_key), row_key, "left_anti"), spec)
 
 
 def _count_outcomes(name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ An order's status is that of its change with the latest ``changed_at``, then the
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tillbook.changes.delivery import Delivery
 from tillbook.functions.money import to_cents
 from tillbook.operators.relational import last_per_key, overlay, union_all
 from tillbook.plans.concurrency import side_by_side
+from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import lookup
 from tillbook.reports.aggregation import revenue_by
 from tillbook.schema import ORDER_STATUSES, ORDERS
@@ -132,21 +134,32 @@ class RevenueSummary:
         self._store.replace(self._name, totals.where("order_count > 0"))
 
     def catch_up(self, changes: DataFrame, increments: int) -> None:
-        """Apply the changes received since the last commit, in equal spans of ``received_at``."""
+        """Apply the rows of a file scan that are still due, in equal spans of ``received_at``.
+
+        Progress is kept per file, so a file counts in full however old its rows are when it lands.
+        """
         if increments < 1:
             raise ValueError("Catching up takes at least one increment")
         received = F.col("received_at")
-        mark = f"{self._name}_received_through"
-        if mark in self._store.progress:
-            # The mark itself is included: more rows of that instant may have been logged since.
-            changes = changes.where(received >= _moment(self._store.progress[mark]))
+        progress = f"{self._name}_files"
+        stamp = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+        changes = changes.withColumn("file", F.concat_ws(" ", *stamp))
+        if progress in self._store.names:
+            changes = lookup(changes, self._store.read(progress), "file", "left")
+            changes = materialize(changes.where("(received_at <= received_through) IS NOT TRUE"))
         first, last = changes.agg(F.min(received), F.max(received)).first()
         if first is None:
             return
         starts = {first + (last - first) * step / increments for step in range(increments)}
         for start, end in pairwise([*sorted(starts), last]):
-            self.apply(changes.where(received.between(_moment(start), _moment(end))))
-            self._store.commit(**{mark: str(end)})
+            due = changes.where(received.between(_moment(start), _moment(end)))
+            reached = due.groupBy("file").agg(F.max(received).alias("received_through"))
+            side_by_side(
+                self._store.spark,
+                partial(self.apply, due),
+                partial(self._store.upsert, progress, reached, "file"),
+            )
+            self._store.commit()
 
 
 def _defect() -> Column:

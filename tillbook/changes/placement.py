@@ -65,6 +65,7 @@ def plan_placement(
     items = with_defaults(items, ORDER_ITEMS)
     verdicts = delivery.write_log("transactions", decide_transactions(delivery.shop, orders, items))
     refused = verdicts.where("NOT committed")
+    opening_stock = delivery.shop.products.selectExpr("product_id", "stock_qty AS stock_before")
 
     def save(spec: TableSpec, rows: DataFrame) -> None:
         accepted = lookup(rows, refused, "batch_id", "left_anti")
@@ -74,6 +75,7 @@ def plan_placement(
         delivery.shop.spark,
         partial(save, ORDERS, orders),
         partial(save, ORDER_ITEMS, items),
+        partial(delivery.write_log, "opening_stock", opening_stock),
         partial(_instalment_ends, verdicts, instalments),
     )
     delivery.commit(finished=not ends, instalment_ends=ends, instalments_done=0)
@@ -120,33 +122,50 @@ def finish_placement(shop: Shop) -> None:
 def stock_movements(delivery: Delivery) -> DataFrame:
     """For each product, its stock before and after a placement that has just finished."""
     units = _units(delivery.log(ORDER_ITEMS.name))
-    return lookup(delivery.shop.products, units, "product_id", "left").selectExpr(
-        "product_id",
-        "CAST(stock_qty + zeroifnull(units) AS int) AS stock_before",
-        "zeroifnull(units) AS units_placed",
-        "stock_qty",
+    stock = delivery.log("opening_stock").join(delivery.shop.products, "product_id")
+    return stock.join(units, "product_id", "left").selectExpr(
+        "product_id", "stock_before", "zeroifnull(units) AS units_placed", "stock_qty"
     )
 
 
 def _check_batches(shop: Shop, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each transaction's size, and a ``flaw`` if it fails whatever the others do."""
-    checked_orders = validation.mark_repeats_in_batch(
-        validation.validate(orders, ORDERS, shop.parents_of(ORDERS), shop.orders), ORDERS, orders
+    checked_orders = validation.validate(
+        orders, ORDERS, shop.parents_of(ORDERS), shop.with_archive(ORDERS)
     )
-    own_orders = orders.select("batch_id", "order_id").distinct()
-    checked_items = (
-        validation.validate(items, ORDER_ITEMS, {"product_id": shop.products}, shop.order_items)
-        .transform(validation.mark_repeats_in_batch, ORDER_ITEMS, items)
-        .transform(validation.mark_orphans, own_orders, "order_id")
+    checked_items = validation.validate(
+        items, ORDER_ITEMS, {"product_id": shop.products}, shop.with_archive(ORDER_ITEMS)
     )
-    rows = union_all(
-        checked.selectExpr("batch_id", "violation", f"{is_order} AS is_order")
-        for checked, is_order in ((checked_orders, True), (checked_items, False))
+    flaw = "concat(violation.rule, ': ', violation.column_name) AS flaw"
+    findings = [
+        checked_orders.selectExpr("batch_id", flaw, "true AS is_order"),
+        checked_items.selectExpr("batch_id", flaw, "false AS is_order"),
+        _flaws_within_batches(orders, items),
+    ]
+    return (
+        union_all(findings)
+        .groupBy("batch_id")
+        .agg(
+            F.expr("count_if(is_order) AS n_orders"),
+            F.expr("count_if(NOT is_order) AS n_items"),
+            F.min("flaw").alias("flaw"),
+        )
     )
-    return rows.groupBy("batch_id").agg(
-        F.expr("count_if(is_order) AS n_orders"),
-        F.expr("count_if(NOT is_order) AS n_items"),
-        F.expr("min(concat(violation.rule, ': ', violation.column_name)) AS flaw"),
+
+
+def _flaws_within_batches(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every order and item that a batch mentions must be on exactly one of its rows."""
+    mentions = union_all(
+        rows.selectExpr("batch_id", f"'{key}' AS key", f"{key} AS value", f"{n_rows} AS n_rows")
+        for rows, key, n_rows in ((orders, "order_id", 1), (items, "item_id", 1), (items, "order_id", 0))
+    )
+    rule = f"IF(n_rows = 0, '{validation.FOREIGN_KEY}', '{validation.PRIMARY_KEY}')"
+    return (
+        mentions.where("value IS NOT NULL")
+        .groupBy("batch_id", "key", "value")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where("n_rows != 1")
+        .selectExpr("batch_id", f"concat({rule}, ': ', key) AS flaw")
     )
 
 

@@ -10,7 +10,7 @@ WITH decided AS (
         WHEN item_id IN (SELECT item_id FROM shop_order_items)
             OR count(*) OVER (PARTITION BY batch_id, item_id) > 1 THEN 'primary_key'
     END AS violation
-    FROM incoming_order_items
+    FROM extra_order_items
 ),
 batches AS (
     SELECT *, count(violation) OVER (PARTITION BY batch_id) = 0 AS is_sound FROM decided

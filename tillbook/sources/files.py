@@ -26,20 +26,15 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._glob(pattern))
+    def last_name(self, pattern: str, default: str) -> str:
+        """The name that sorts last among the entries that match a glob pattern."""
+        found = self._glob(pattern)
+        return found[len(found) - 1].getPath().getName() if found else default
 
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
-    def signature(self, name: str) -> str:
-        """A text that changes when the file or folder is moved, added to or written again."""
-        status = self._fs.getFileStatus(self._entry(name))
-        size = self._fs.getContentSummary(status.getPath()).getLength()
-        return f"{status.getPath()} {size} {status.getModificationTime()}"
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -12,6 +12,11 @@ def _incoming(columns: str) -> str:
     )
 
 
+_INCOMING_ITEMS = _incoming(
+    "item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
+    "unit_price decimal(18,2), discount_pct decimal(18,2)"
+)
+
 # Stating the schemas saves reading file footers to infer them, and streams require it.
 INPUT_SCHEMAS = {
     **{spec.export_name: spec.schema for spec in TABLES.values()},
@@ -27,10 +32,8 @@ INPUT_SCHEMAS = {
         "order_id bigint, customer_id bigint, order_date string, status string, "
         "total_amount decimal(18,2)"
     ),
-    "incoming_order_items": _incoming(
-        "item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
-        "unit_price decimal(18,2), discount_pct decimal(18,2)"
-    ),
+    "incoming_order_items": _INCOMING_ITEMS,
+    "extra_order_items": _INCOMING_ITEMS,
     "order_status_changes": (
         "change_id bigint, order_id bigint, status string, changed_at timestamp_ntz, "
         "received_at timestamp_ntz"
