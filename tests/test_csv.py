@@ -14,11 +14,13 @@ from tests.support import assert_same_rows, frame, read_records, rows_of, write_
 from tillbook.feed import jobs
 from tillbook.feed.files import COLUMNS
 from tillbook.functions.cells import MISSING_TOKENS
-from tillbook.sources.csv import read_csv, write_csv
+from tillbook.sources.csv import read_csv, read_folder, write_csv
 from tillbook.sources.store import TableStore
 
 HEADER = ",".join(COLUMNS)
 
+csv.field_size_limit(10_000_000)
+
 
 def parse(text):
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
@@ -80,8 +82,8 @@ def test_cleaning_a_folder_of_files_reports_what_it_left_out(spark, tmp_path):
         assert rows_of(cleaned) == [(*good.split(","), 1, Decimal(5))]
     store = TableStore(spark, str(tmp_path / "out"))
     assert rows_of(store.read("quarantine").drop("file_id")) == [
-        ("a.csv", "too_many_fields", f"{good},"),
-        ("c.csv", "other_layout", files["c.csv"]),
+        ("a.csv", "too_many_fields", HEADER, f"{good},"),
+        ("c.csv", "other_layout", "code;item", '"1;lamp"'),
     ]
     missing = rows_of(store.read("missing_values").where("null_count > 0"))
     assert missing == sorted((name, 1, "before") for name in set(COLUMNS) - {"sku", "category"})
@@ -97,6 +99,62 @@ def test_very_long_and_unusual_fields_survive_cleaning(spark, tmp_path):
     assert_same_rows(cleaned.select("description"), zip([*descriptions, '12" pipe']))
 
 
+def test_files_on_disk_are_read_as_python_reads_them(spark, awkward_dir, tmp_path):
+    contents = [file["content"] or "" for file in read_records(awkward_dir, "feed_files")]
+    long_field = '"' + 'say ""hi"",\r\n' * 100_000 + '"'
+    contents += [f'"a\nb",c\r\n1,{long_field}\r\n2,{long_field},3\r\n,\r\n12" pipe, x \r\n']
+    expected = []
+    for number, content in enumerate(contents):
+        name = f"{number} +%.csv"
+        (tmp_path / name).write_bytes(content.encode())
+        records = parse(content.removeprefix("\ufeff"))
+        expected += [(name, records[0], record) for record in records[1:]]
+    found = read_folder(spark, str(tmp_path)).where("fields IS NOT NULL")
+    assert_same_rows(found.select("file_name", "header", "fields"), expected)
+
+
+def test_header_and_price_column_can_be_chosen(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("title,unit.price\nlamp,$5\nlamp,$5\nNA,6\n")
+    options = {"columns": ["title", "unit.price"], "price_column": "unit.price"}
+    assert rows_of(jobs.clean_product_csv(spark, str(tmp_path), **options)) == [("lamp", "$5", 1, 5)]
+
+
+def test_cleaning_any_layout_agrees_with_python(spark, data_dir):
+    def as_text(fields):
+        return ",".join('"' + field.replace('"', '""') + '"' for field in fields)
+
+    expected = set()
+    for file in read_records(data_dir, "feed_files"):
+        header, *records = parse((file["content"] or "").removeprefix("\ufeff")) or [[]]
+        for record in records:
+            if len(record) == len(header) and set(record).isdisjoint(MISSING_TOKENS):
+                price = record[header.index("final_price")] if "final_price" in header else ""
+                expected.add((as_text(header), as_text(record), 1, price_of(price)))
+    assert_same_rows(jobs.clean_any_csv(spark, data_dir), expected)
+
+
+def test_each_layout_is_saved_and_profiled_apart(spark, tmp_path):
+    contents = ['title,quantity,cost\n" a\n""b""",9,$2\nNA,9,3\nc,9,4,5', "x,X,cost,cost\n1,2,3,4"]
+    files = [(key, f"{key}.csv", text) for key, text in enumerate(contents)]
+    output_dir = str(tmp_path / "out")
+    for name, sent in (("old", [(0, "gone.csv", "a\n1")]), ("new", files)):
+        jobs.clean_any_csv(spark, write_tables(tmp_path / name, feed_files=sent), output_dir, "cost")
+
+    store = TableStore(spark, output_dir)
+    saved = [saved_records(*store.folders(name)) for name in store.names if "cleaned/" in name]
+    assert sorted(saved, key=lambda table: table[1]) == [
+        ({("title", "cost", "quantity", "total_amount")}, [[' a\n"b"', "$2", "1", "2.00"]]),
+        ({("x", "X.1", "cost", "cost.1", "quantity", "total_amount")}, [[*"12341", "3.00"]]),
+    ]
+    assert rows_of(store.read("quarantine").select("raw_text")) == [("c,9,4,5",)]
+    profile = store.read("profile").where("n_columns = 3").drop("layout", "header", "n_columns")
+    assert rows_of(profile) == [
+        (1, "title", "string", 2, 1, 1, 0),
+        (2, "quantity", "bigint", 2, 0, 1, 0),
+        (3, "cost", "string", 2, 0, 1, 0),
+    ]
+
+
 def test_read_csv_infers_types_past_missing_tokens(spark, tmp_path):
     text = 'id,unit.price,in stock,note\n1,NA,True,"a, ""b""\nc"\nn/a,.5,false, x \n'
     (tmp_path / "products.csv").write_text(text)

@@ -1,63 +1,88 @@
 """Sellers' CSV files: reading their records and cleaning them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.cells import parse_number
+from tillbook.functions.cells import parse_number, quoted
 from tillbook.operators.cleaning import clean_records, missing_to_null
 from tillbook.operators.profiling import null_counts
 from tillbook.operators.relational import union_all
 from tillbook.plans.concurrency import side_by_side
 from tillbook.plans.lineage import materialize
-from tillbook.sources.csv import read_whole_files, split_files
+from tillbook.sources.csv import as_record, read_folder, split_files
 from tillbook.sources.files import Folder
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import load_table
 
 COLUMNS = ("sku", "product_name", "category", "brand", "final_price", "rating", "description")
 
+EMPTY_FILE = "empty_file"
+OTHER_LAYOUT = "other_layout"
+TOO_MANY_FIELDS = "too_many_fields"
+
 
-def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``feed_files`` table of a folder or, if it has none, the CSV files in it."""
+def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a folder's ``feed_files`` table or, if it has none, of the CSV files in it."""
     if Folder(spark, data_dir).exists("feed_files.parquet"):
-        return load_table(spark, data_dir, "feed_files")
-    return read_whole_files(spark, data_dir)
+        return materialize(split_files(load_table(spark, data_dir, "feed_files")))
+    return read_folder(spark, data_dir)
 
 
-def scan_files(store: TableStore, files: DataFrame) -> DataFrame:
-    """The usable records with missing cells as null and the rating as a number.
+def scan_files(store: TableStore, records: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """The usable records of the files headed ``columns``, with missing cells as null.
 
-    Unusable files and records are saved as the table ``quarantine``.
+    A ``rating`` becomes a number. Unusable files and records are saved as the table ``quarantine``.
     """
-    records = materialize(split_files(files, COLUMNS))
-    store.replace("quarantine", _unusable(records))
+    usable, unusable = _sort_out(records, columns)
+    store.replace("quarantine", unusable)
     store.commit()
-    cells = missing_to_null(records.where("problem IS NULL").select("file_id", *COLUMNS))
-    return cells.withColumn("rating", parse_number(F.col("rating")))
+    cells = missing_to_null(usable)
+    return cells.withColumn("rating", parse_number(F.col("rating"))) if "rating" in columns else cells
 
 
-def clean_files(store: TableStore, files: DataFrame) -> DataFrame:
+def clean_files(
+    store: TableStore,
+    records: DataFrame,
+    columns: Sequence[str] = COLUMNS,
+    price_column: str = "final_price",
+) -> DataFrame:
     """Save the complete, distinct records with their totals as CSV, and return them as saved.
 
     The store gets the tables ``cleaned``, ``quarantine`` and ``missing_values``, which counts the
     missing cells of each column before and after cleaning.
     """
-    records = materialize(split_files(files, COLUMNS))
-    usable = records.where("problem IS NULL").select(*COLUMNS)
+    if price_column not in columns:
+        raise ValueError(f"The price column {price_column!r} is not among {list(columns)}")
+    usable, unusable = _sort_out(records, columns)
+    cells = list(map(quoted, columns))
+    complete = clean_records(usable.select(cells), price_column)
     cleaned, _ = side_by_side(
         store.spark,
-        lambda: store.replace("cleaned", clean_records(usable), file_format="csv"),
-        lambda: store.replace("quarantine", _unusable(records)),
+        lambda: store.replace("cleaned", complete, file_format="csv"),
+        lambda: store.replace("quarantine", unusable),
     )
     missing = union_all(
-        null_counts(table).withColumn("stage", F.lit(stage))
-        for stage, table in (("before", usable), ("after", cleaned.select(*COLUMNS)))
+        null_counts(table.select(cells)).withColumn("stage", F.lit(stage))
+        for stage, table in (("before", usable), ("after", cleaned))
     )
     store.replace("missing_values", missing)
     store.commit()
     return cleaned
 
 
-def _unusable(records: DataFrame) -> DataFrame:
-    unusable = records.where("problem IS NOT NULL")
-    return unusable.select("file_id", "file_name", "problem", "raw_text")
+def _sort_out(records: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The usable records, filled up with nulls if they are short, and the others as text."""
+    marked = records.withColumn(
+        "problem",
+        F.when(F.col("header_text") == "", EMPTY_FILE)
+        .when(F.col("header_text") != ",".join(columns), OTHER_LAYOUT)
+        .when(F.size("fields") > len(columns), TOO_MANY_FIELDS),
+    )
+    usable = marked.where("problem IS NULL AND fields IS NOT NULL").select(
+        "file_id", *(F.get("fields", index).alias(name) for index, name in enumerate(columns))
+    )
+    text = F.coalesce("raw_text", as_record("fields")).alias("raw_text")
+    unusable = marked.where("problem IS NOT NULL")
+    return usable, unusable.select("file_id", "file_name", "problem", "header_text", text)

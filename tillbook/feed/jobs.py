@@ -1,8 +1,10 @@
 """Entry points of the feed jobs. Those that write use ``output_dir``, by default a new folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.feed import brands, duplicates, files, matching, prices
+from tillbook.feed import brands, duplicates, files, layouts, matching, prices
 from tillbook.functions.cells import parse_price
 from tillbook.operators import cleaning, profiling
 from tillbook.plans.lineage import new_folder
@@ -11,18 +13,38 @@ from tillbook.sources.store import TableStore
 from tillbook.sources.tables import load_table
 
 
-def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: Sequence[str] = files.COLUMNS,
+) -> DataFrame:
     """Read sellers' CSV files into typed rows, and save the unusable files and records apart."""
     store = TableStore(spark, output_dir or new_folder(spark, "csv_scan"))
-    return files.scan_files(store, files.load_files(spark, data_dir))
+    return files.scan_files(store, files.load_records(spark, data_dir), columns)
 
 
 def clean_product_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: Sequence[str] = files.COLUMNS,
+    price_column: str = "final_price",
 ) -> DataFrame:
     """Turn sellers' CSV files into one cleaned CSV: complete, free of repeats and with totals."""
     store = TableStore(spark, output_dir or new_folder(spark, "cleaned_csv"))
-    return files.clean_files(store, files.load_files(spark, data_dir))
+    return files.clean_files(store, files.load_records(spark, data_dir), columns, price_column)
+
+
+def clean_any_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    price_column: str = "final_price",
+) -> DataFrame:
+    """Clean CSV files of whatever columns, and save one cleaned CSV and a profile per layout."""
+    store = TableStore(spark, output_dir or new_folder(spark, "cleaned_layouts"))
+    return layouts.clean_layouts(store, files.load_records(spark, data_dir), price_column)
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

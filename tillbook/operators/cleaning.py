@@ -55,6 +55,6 @@ def with_total_amount(
     return records.withColumn("total_amount", to_cents(amount * F.col(quoted(quantity)), 12))
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, price: str = "final_price") -> DataFrame:
     """Drop incomplete and repeated records, and price one unit of each that remains."""
-    return with_total_amount(with_constant(drop_missing(records).distinct()))
+    return with_total_amount(with_constant(drop_missing(records).distinct()), price)

@@ -44,6 +44,14 @@ def column_types(table: DataFrame) -> DataFrame:
     return _per_column(table, lambda field: {"data_type": _inferred_type(field)})
 
 
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the name of the narrowest type that all texts other than null fit."""
+    fitting = [
+        F.when(F.every(text.rlike(pattern)), name) for name, pattern in TYPE_PATTERNS.items()
+    ]
+    return F.coalesce(*fitting, F.lit("string"))
+
+
 def with_inferred_types(table: DataFrame) -> DataFrame:
     """The table with each text column cast to the type that :func:`column_types` finds."""
     types = column_types(table).collect()
@@ -135,8 +143,4 @@ def _per_column(
 def _inferred_type(field: StructField) -> Column:
     if not isinstance(field.dataType, StringType):
         return F.lit(field.dataType.simpleString())
-    cell = null_if_missing(field)
-    fitting = [
-        F.when(F.every(cell.rlike(pattern)), name) for name, pattern in TYPE_PATTERNS.items()
-    ]
-    return F.coalesce(*fitting, F.lit("string"))
+    return narrowest_type(null_if_missing(field))

@@ -1,8 +1,5 @@
 """Reading and writing headed CSV files."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +7,9 @@ from pyspark.sql.types import StructType
 from tillbook.functions.cells import quoted
 from tillbook.operators.cleaning import missing_to_null
 from tillbook.operators.profiling import with_inferred_types
+from tillbook.operators.relational import no_rows, union_all
+from tillbook.plans.lineage import materialize
+from tillbook.plans.skew import lookup
 
 # Spark's defaults trim padding, escape with a backslash and end a record at any line break.
 # Unless the escape of the escape is named too, the reader drops NULs from fields with a quote.
@@ -22,14 +22,20 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-EMPTY_FILE = "empty_file"
-OTHER_LAYOUT = "other_layout"
-TOO_MANY_FIELDS = "too_many_fields"
+# Records of any layout. ``header`` holds the fields of the file's first record, and ``header_text``
+# the file up to that record's end. A file without further records has one row with null ``fields``.
+# ``raw_text`` is kept for the records that have more or fewer fields than their header.
+RECORDS = (
+    "file_id bigint, file_name string, header_text string, header array<string>, "
+    "fields array<string>, raw_text string"
+)
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _NEXT_FIELD = rf"\G,({_FIELD})"
-_NEXT_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_NEXT_RECORD = rf"\G({_RECORD})(?:\r?\n|\z)"
+_FIRST_RECORD = rf"\A\ufeff?((?:\r?\n)*+({_RECORD}))(?:\r?\n|\z)"
 
 
 def read_csv(
@@ -55,54 +61,116 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**LOSSLESS_CSV).csv(path)
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder as rows of ``file_id``, ``file_name`` and ``content``."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
-    )
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The :data:`RECORDS` of the ``*.csv`` files in a folder, streamed through Spark's reader.
 
+    Files may be of any size. A first pass finds each file's header. Then the files of each width
+    are read with that many columns, so that the reader reports the records of another length.
+    """
+    first = F.expr("min_by(struct(fields, raw_text), position) AS first")
+    headers = materialize(
+        _read_fields(spark, folder, 1)
+        .groupBy("file_name")
+        .agg(first)
+        .selectExpr(
+            "file_name",
+            "coalesce(first.raw_text, first.fields[0]) AS header_text",
+            "first.fields AS header",
+        )
+    )
+    widths = headers.groupBy(F.size("header")).agg(F.collect_list("file_name")).collect()
+    if not widths:
+        return no_rows(spark, StructType.fromDDL(RECORDS))
+    # Once they are saved, the records of one large file can be split between tasks.
+    records = materialize(union_all(_read_fields(spark, folder, *width) for width in widths))
+    ends = records.groupBy("file_name").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    return (
+        lookup(records, materialize(headers.join(ends, "file_name")), "file_name")
+        .where("position > first OR first = last")
+        .selectExpr(
+            "xxhash64(file_name) AS file_id",
+            "url_decode(replace(file_name, '+', '%2B')) AS file_name",
+            "header_text",
+            "header",
+            "IF(position > first, fields, NULL) AS fields",
+            "raw_text",
+        )
+    )
 
-def split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split CSV files, held whole in a ``content`` column, into records.
 
-    Spark's reader takes paths, not a column, and it cannot tell which file has another header or
-    how many fields a record had. Both are needed to set bad input aside. The task that holds a
-    file only finds its record boundaries; the records of a large file then spread over all tasks.
+def split_files(files: DataFrame) -> DataFrame:
+    """The :data:`RECORDS` of CSV files that are held whole in a ``content`` column.
 
-    Returns:
-        One row per record: ``file_id``, ``file_name``, the unquoted ``columns`` (null past the
-        end of a short record) and ``problem``, which is null for a usable record. A row with a
-        problem keeps its text in ``raw_text``; an unusable file gives one such row.
+    Spark's reader takes paths, not a column. The task that holds a file only finds its record
+    boundaries; the records of a large file then spread over all tasks.
     """
-    content = F.col("content")
-    header = rf"\A\ufeff?{re.escape(','.join(columns))}(?:\r?\n|\z)"
-    file_problem = F.when(content.isNull() | (content == ""), EMPTY_FILE).when(
-        ~content.rlike(header), OTHER_LAYOUT
-    )
-    lines = F.regexp_extract_all(F.regexp_replace(content, header, ""), F.lit(_NEXT_RECORD))
-    texts = F.when(F.isnull("problem"), F.array_remove(lines, "")).otherwise(F.array(content))
-    problem = F.coalesce("problem", F.when(F.size("fields") > len(columns), TOO_MANY_FIELDS))
+    content = F.coalesce("content", F.lit(""))
+    lines = F.regexp_extract_all(F.regexp_replace(content, _FIRST_RECORD, ""), F.lit(_NEXT_RECORD))
     return (
-        files.withColumn("problem", file_problem)
-        .select("file_id", "file_name", "problem", F.explode(texts).alias("text"))
+        files.select(
+            "file_id",
+            "file_name",
+            F.regexp_extract(content, _FIRST_RECORD, 1).alias("header_text"),
+            _split_record(F.regexp_extract(content, _FIRST_RECORD, 2)).alias("header"),
+            F.array_remove(lines, "").alias("lines"),
+        )
+        .withColumn("text", F.explode_outer("lines"))
+        .drop("lines")
         .hint("rebalance")
-        .withColumn("fields", F.when(F.isnull("problem"), _split_record(F.col("text"))))
+        .withColumn("fields", _split_record(F.col("text")))
+        .withColumn("raw_text", F.when(F.size("fields") != F.size("header"), F.col("text")))
+        .drop("text")
+    )
+
+
+def as_record(fields: Column | str) -> Column:
+    """The fields as the text of one record, each in quotes."""
+    quote = F.lit('"')
+    return F.array_join(
+        F.transform(fields, lambda field: F.concat(quote, F.replace(field, quote, F.lit('""')), quote)),
+        ",",
+    )
+
+
+def _read_fields(
+    spark: SparkSession, folder: str, width: int, file_names: list[str] | None = None
+) -> DataFrame:
+    """Every record's ``fields``, with a ``position`` that rises within each file."""
+    cells = [f"cell{index}" for index in range(width)]
+    rows = spark.read.options(**_STANDARD_CSV, pathGlobFilter="*.csv").csv(
+        folder,
+        ", ".join(f"{name} string" for name in [*cells, "irregular"]),
+        header=False,
+        columnNameOfCorruptRecord="irregular",
+        # A line end that the reader detects by itself would also be replaced within quotes.
+        lineSep="\n",
+    )
+    rows = rows.select("*", "_metadata.file_name")
+    if file_names is not None:
+        rows = rows.where(F.col("file_name").isin(file_names))
+    *leading, last = (F.coalesce(name, F.lit("")) for name in cells)
+    regular = F.array(*leading, F.regexp_replace(last, r"\r\z", ""))
+    raw_text = F.regexp_replace("irregular", r"\A\ufeff?(?:\r?\n)*+|\r?\n\z", "")
+    return (
+        rows.withColumn("raw_text", raw_text)
         .select(
-            "file_id",
             "file_name",
-            *[_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(columns)],
-            problem.alias("problem"),
-            F.when(problem.isNotNull(), F.col("text")).alias("raw_text"),
+            F.monotonically_increasing_id().alias("position"),
+            F.coalesce(_split_record(F.col("raw_text")), regular).alias("fields"),
+            "raw_text",
+            F.expr("cell0 <=> '\\r' AND coalesce(raw_text, '') = '' AS is_blank_line"),
         )
+        .where("NOT is_blank_line")
+        .drop("is_blank_line")
     )
 
 
 def _split_record(text: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_FIELD))
-    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    unquoted = F.transform(with_quotes, _unquote)
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
 def _unquote(field: Column) -> Column:
