@@ -1,5 +1,6 @@
 """Order of results, saved reports and the command line."""
 
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, read_records, rows_of, write_tables
 from tillbook import catalog, cli
 from tillbook.analytics.jobs import build_order_line_facts
 from tillbook.reports import filtering, jobs
+from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 
 
@@ -34,6 +36,42 @@ def test_rerun_replaces_only_its_own_sections(spark, small_dir, empty_dir, tmp_p
     assert_same_rows(saved, jobs.table_scan(spark, small_dir))
 
 
+def test_reports_can_ignore_case_and_accents_but_not_spaces(spark, tmp_path):
+    day = date(2024, 8, 10)
+    statuses = enumerate(["Delivered", "DELIVE\u0301RED", "delivered ", "cancélled"], 1)
+    prices = [("Electronics", 1000), ("ÉLECTRONICS", 4000), ("electronics ", 2000)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        shop_customers=[{"customer_id": 1, "state": "MAHĀRĀSHTRA", "join_date": day}],
+        shop_products=[(n, "", name, "", Decimal(p)) for n, (name, p) in enumerate(prices, 1)],
+        shop_orders=[(n, 1, day, status, Decimal(10**n)) for n, status in statuses],
+    )
+    figures = defaultdict(dict)
+    for report, key, value in rows_of(jobs.run_reports_ignoring_case(spark, data_dir, str(tmp_path))):
+        figures[report][key] = value
+    assert figures == {
+        "distinct_categories": {"electronics": None, "electronics ": None},
+        "filter_status": {"1": 10, "2": 100},
+        "filter_category_price": {"2": 4000},
+        "filter_state_joined": {"1": None},
+        "filter_dates_excluding": {"1": 10, "2": 100, "3": 1000},
+        "delivered_revenue": {"all": 110},
+        "avg_price_by_category": {"electronics": 2500, "electronics ": 2000},
+        "revenue_by_status": {"delivered": 110, "delivered ": 1000, "cancelled": 10000},
+        "price_range_by_category": {"electronics": 3000, "electronics ": 0},
+        "having_avg_price": {"electronics": 2500},
+        "delivery_split": {"all": 2},
+    }
+    assert TableStore(spark, str(tmp_path)).read("filter_category_price").first()[2] == "ÉLECTRONICS"
+
+
+def test_a_run_of_reports_reads_one_version_of_the_shop(spark, empty_dir, monkeypatch):
+    opened, open_shop = [], Shop.__init__
+    monkeypatch.setattr(Shop, "__init__", lambda *given: opened.append(open_shop(*given)))
+    jobs.run_shop_reports(spark, empty_dir, sections=["basics"])
+    assert len(opened) == 1
+
+
 def test_unknown_section_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="basics"):
         jobs.run_shop_reports(spark, small_dir, sections=["extras"])
@@ -60,6 +98,9 @@ def test_options_take_the_types_of_the_parameters():
     assert parse("place_orders in --run-date 2025-06-01")["run_date"] == date(2025, 6, 1)
     assert parse("run_shop_reports in --sections joins basics")["sections"] == ["joins", "basics"]
     assert parse("frequent_product_sets in --min-share 1/50")["min_share"] == Fraction(1, 50)
+    assert parse("place_orders in --run-date today")["run_date"] == date.today()
+    assert parse("filter_status in --ignore-case")["ignore_case"] is True
+    assert parse("run_shop_reports in")["ignore_case"] is False
     with pytest.raises(SystemExit):
         parse("filter_category_price in --price cheap")
 

@@ -41,19 +41,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
     value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+    if value_type is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
 
     def parse(text: str) -> object:
         try:
-            return date.fromisoformat(text) if value_type is date else value_type(text)
+            return _parse_day(text) if value_type is date else value_type(text)
         except (ValueError, ArithmeticError):
             raise argparse.ArgumentTypeError(f"{text!r} is no {value_type.__name__}") from None
 
     is_output = parameter.name == "output_dir"
     command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
+        flag,
         type=parse,
         nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,
         help="default: " + ("a new folder in spark.checkpoint.dir" if is_output else "%(default)s"),
     )
+
+
+def _parse_day(text: str) -> date:
+    """``YYYY-MM-DD``, or ``today``, which is read once so that all steps of a job agree on it."""
+    return date.today() if text == "today" else date.fromisoformat(text)

@@ -1,6 +1,6 @@
 """Normalizing text so that different spellings of one thing compare equal."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark has no Unicode normalization function, but it ships this ICU class for its collations.
@@ -19,6 +19,17 @@ def fold(text: Column) -> Column:
     return F.when(text.isNotNull(), F.lower(F.regexp_replace(decomposed, _COMBINING_MARKS, "")))
 
 
+def equals(rows: DataFrame, column: str, value: str, ignore_case: bool = False) -> Column:
+    """Whether a column of ``rows`` is ``value``, exactly or but for case and accents.
+
+    The latter first finds the spellings that fold alike, so rows are neither folded nor shuffled.
+    """
+    if not ignore_case:
+        return F.col(column) == value
+    alike = rows.select(column).distinct().where(fold(F.col(column)) == fold(F.lit(value)))
+    return F.array_contains(alike.agg(F.collect_list(column)).scalar(), F.col(column))
+
+
 def tidy(text: Column | str) -> Column:
     """Lower-case the text and drop the spaces around it. Accents stay."""
     return F.lower(F.trim(text))

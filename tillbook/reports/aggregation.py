@@ -1,10 +1,15 @@
-"""Counts, sums and averages over orders and products. Money stays decimal throughout."""
+"""Counts, sums and averages over orders and products. Money stays decimal throughout.
 
+With ``ignore_case``, texts that differ only in case and accents are one, named without either.
+"""
+
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import equals, fold
 from tillbook.operators.running import rank_descending
 from tillbook.plans.lineage import materialize
 from tillbook.reports.filtering import orders_with_status
@@ -16,16 +21,16 @@ def count_orders(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count("*").alias("total_orders"))
 
 
-def delivered_revenue(orders: DataFrame) -> DataFrame:
+def delivered_revenue(orders: DataFrame, ignore_case: bool = False) -> DataFrame:
     """One row with the stored totals of delivered orders added up; null if there are none."""
-    delivered = orders_with_status(orders, DELIVERED)
+    delivered = orders_with_status(orders, DELIVERED, ignore_case)
     return delivered.agg(F.sum("total_amount").alias("delivered_revenue"))
 
 
-def delivery_split(orders: DataFrame) -> DataFrame:
+def delivery_split(orders: DataFrame, ignore_case: bool = False) -> DataFrame:
     """One row that counts delivered and all other orders; both are null without any order."""
-    delivered = F.col("status") == DELIVERED
-    return orders.agg(
+    delivered = F.col("delivered")
+    return orders.select(equals(orders, "status", DELIVERED, ignore_case).alias("delivered")).agg(
         F.sum(F.when(delivered, 1).otherwise(0)).alias("delivered_orders"),
         F.sum(F.when(~delivered, 1).otherwise(0)).alias("not_delivered_orders"),
     )
@@ -38,9 +43,12 @@ def revenue_by(orders: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def revenue_by_status(orders: DataFrame) -> DataFrame:
+def revenue_by_status(orders: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Orders and revenue per status, highest revenue first."""
-    return revenue_by(orders, "status").orderBy(F.desc("total_revenue"), "status")
+    totals = revenue_by(orders, "status")
+    if ignore_case:
+        totals = _merge_spellings(totals, F.sum, F.sum)
+    return totals.orderBy(F.desc("total_revenue"), "status")
 
 
 def customer_ranking(orders: DataFrame) -> DataFrame:
@@ -50,20 +58,40 @@ def customer_ranking(orders: DataFrame) -> DataFrame:
     return ranked.orderBy(F.desc("total_revenue"), "customer_id")
 
 
-def average_prices(products: DataFrame) -> DataFrame:
+def categories(products: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """The categories in use."""
+    spellings = products.select("category").distinct()
+    if ignore_case:
+        return spellings.select(fold(F.col("category")).alias("category")).distinct()
+    return spellings
+
+
+def average_prices(products: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Each category's mean list price, to six decimals."""
     # Spark computes avg() of a narrow decimal in floating point, which can tip a half either way.
-    mean = F.try_divide(F.sum("unit_price"), F.count("unit_price"))
-    return products.groupBy("category").agg(mean.cast("decimal(14,6)").alias("avg_price"))
+    totals = products.groupBy("category").agg(
+        F.sum("unit_price").alias("total"), F.count("unit_price").alias("n")
+    )
+    if ignore_case:
+        totals = _merge_spellings(totals, F.sum, F.sum)
+    return totals.selectExpr("category", "try_divide(total, n)::decimal(14,6) AS avg_price")
 
 
-def categories_above(products: DataFrame, price: Decimal) -> DataFrame:
+def categories_above(products: DataFrame, price: Decimal, ignore_case: bool = False) -> DataFrame:
     """The categories whose mean list price is strictly above ``price``."""
-    return average_prices(products).where(F.col("avg_price") > price)
+    return average_prices(products, ignore_case).where(F.col("avg_price") > price)
 
 
-def price_ranges(products: DataFrame) -> DataFrame:
+def price_ranges(products: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Each category's highest and lowest list price."""
-    return products.groupBy("category").agg(
+    ranges = products.groupBy("category").agg(
         F.max("unit_price").alias("max_price"), F.min("unit_price").alias("min_price")
     )
+    return _merge_spellings(ranges, F.max, F.min) if ignore_case else ranges
+
+
+def _merge_spellings(groups: DataFrame, *merges: Callable[[str], Column]) -> DataFrame:
+    """Merge the groups whose first column folds alike, with one aggregate per further column."""
+    name, *measures = groups.schema
+    merged = [merge(m.name).cast(m.dataType).alias(m.name) for merge, m in zip(merges, measures)]
+    return groups.withColumn(name.name, fold(F.col(name.name))).groupBy(name.name).agg(*merged)

@@ -1,4 +1,7 @@
-"""Row selections. Each compares plain columns with constants, so it reaches the Parquet scan."""
+"""Row selections. Each compares plain columns with constants, so it reaches the Parquet scan.
+
+Text compares exactly. With ``ignore_case`` it compares without case and accents, after the scan.
+"""
 
 from collections.abc import Iterable
 from datetime import date
@@ -7,18 +10,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import equals
 from tillbook.plans.skew import having_match
 from tillbook.schema import CANCELLED
 
 
-def orders_with_status(orders: DataFrame, status: str) -> DataFrame:
-    """Orders whose status is exactly ``status``."""
-    return orders.where(F.col("status") == status)
+def orders_with_status(orders: DataFrame, status: str, ignore_case: bool = False) -> DataFrame:
+    """Orders of one status."""
+    return orders.where(equals(orders, "status", status, ignore_case))
 
 
-def not_cancelled(orders: DataFrame) -> DataFrame:
+def not_cancelled(orders: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Orders that count as sales: those of any status but Cancelled."""
-    return orders.where(F.col("status") != CANCELLED)
+    return orders.where(~equals(orders, "status", CANCELLED, ignore_case))
 
 
 def orders_between(orders: DataFrame, start: date, end: date) -> DataFrame:
@@ -31,19 +35,24 @@ def orders_since(orders: DataFrame, start: date) -> DataFrame:
     return orders.where(F.col("order_date") >= start)
 
 
-def products_above(products: DataFrame, category: str, price: Decimal) -> DataFrame:
-    """Products of exactly that category whose list price is strictly above ``price``."""
-    return products.where((F.col("category") == category) & (F.col("unit_price") > price))
+def products_above(
+    products: DataFrame, category: str, price: Decimal, ignore_case: bool = False
+) -> DataFrame:
+    """Products of one category whose list price is strictly above ``price``."""
+    dear = products.where(F.col("unit_price") > price)
+    return dear.where(equals(dear, "category", category, ignore_case))
 
 
-def customers_joined(customers: DataFrame, year: int, state: str | None = None) -> DataFrame:
+def customers_joined(
+    customers: DataFrame, year: int, state: str | None = None, ignore_case: bool = False
+) -> DataFrame:
     """Customers who joined in a calendar year, optionally in one state.
 
     The year is written as a range of dates, because ``year(join_date)`` would hide the column
     from the file statistics and every file would be read.
     """
     joined = customers.where(F.col("join_date").between(date(year, 1, 1), date(year, 12, 31)))
-    return joined if state is None else joined.where(F.col("state") == state)
+    return joined if state is None else joined.where(equals(joined, "state", state, ignore_case))
 
 
 def rows_in(rows: DataFrame, column: str, values: DataFrame | Iterable[object]) -> DataFrame:
