@@ -1,6 +1,7 @@
 """Streams reach the batch result however their input is cut, ordered and interrupted."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from tillbook import catalog
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import stream_table
-from tillbook.streaming import jobs, orders, stock
+from tillbook.streaming import feed, jobs, orders, status, stock
 
 STREAMED = {
     jobs.stream_order_intake: ["incoming_orders"],
@@ -106,3 +107,25 @@ def test_intake_sets_bad_rows_aside_with_the_reason(spark, tmp_path):
     assert rows_of(rejected["row_id", "rule"]) == list(
         enumerate(["type", "foreign_key", "primary_key", "not_null"])
     )
+
+
+def test_increment_writes_only_the_alerts_that_it_changes(spark, tmp_path):
+    def change(order, new_status, day):
+        return (order, order, new_status, datetime(2025, 4, day), datetime(2025, 4, 30))
+
+    shipped = [change(order, "Shipped", 1) for order in range(50)] + [change(50, "Shipped", 20)]
+    data_dir = write_tables(tmp_path / "in", order_status_changes=shipped)
+    assert jobs.stream_overdue_shipments(spark, data_dir, str(tmp_path / "out")).count() == 50
+
+    add_file(data_dir, "order_status_changes", [change(7, "Delivered", 2), change(60, "Pending", 26)])
+    alerts = jobs.stream_overdue_shipments(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(alerts.select("order_id")) == [(order,) for order in range(51) if order != 7]
+    written = spark.read.parquet(TableStore(spark, str(tmp_path / "out")).folders(status.OVERDUE)[-1])
+    assert rows_of(written["order_id", "withdrawn"]) == [(7, True), (50, False)]
+
+
+def test_each_record_is_remembered_once(spark, awkward_dir, tmp_path):
+    query = feed.cleaning(stream_table(spark, awkward_dir, "product_feed"), str(tmp_path)).start()
+    query.awaitTermination()
+    remembered = [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]]
+    assert remembered == [len(batch_result(jobs.stream_clean_feed, awkward_dir))]

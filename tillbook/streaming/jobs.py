@@ -58,7 +58,7 @@ def stream_overdue_shipments(
     """Alert on orders that are still open five days after they were shipped."""
     location = output_dir or new_folder(spark, "overdue_shipments")
     changes = stream_table(spark, data_dir, "order_status_changes")
-    return status.overdue_alerts(changes, location).catch_up().read(status.OVERDUE)
+    return status.standing_alerts(status.overdue_alerts(changes, location).catch_up())
 
 
 def stream_stock_levels(

@@ -35,7 +35,7 @@ def intake(orders: DataFrame, shop: Shop, location: str) -> TableStream:
     def apply(store: TableStore, rows: DataFrame) -> None:
         # An increment is small, so the stored tables are cut down to its keys as they are scanned.
         parents = {"customer_id": having_match(shop.customers, rows, "customer_id")}
-        stored = having_match(shop.orders, rows, "order_id")
+        stored = having_match(shop.with_archive(ORDERS), rows, "order_id")
         checked = materialize(validation.validate(rows, ORDERS, parents, stored))
         store.append(REJECTED, validation.unsound(checked))
 
@@ -132,8 +132,9 @@ def _pairs(orders: DataFrame, items: DataFrame, max_gap: str) -> DataFrame:
     reach = orders.withColumnRenamed("sent_at", "order_sent_at").withColumn(
         "slot", F.expr("explode(sequence(slot - 1, slot + 1))")
     )
+    # Both sides come straight from a scan, so Spark can split a hot order on either.
     return (
-        lookup(items, reach, ["batch_id", "order_id", "slot"])
+        items.join(reach, ["batch_id", "order_id", "slot"])
         .where(f"abs(sent_at - order_sent_at) <= {max_gap}")
         .select("order_row_id", "item_row_id", "order_id", "product_id", "quantity")
     )

@@ -1,18 +1,23 @@
 """Dropping repeated rows from a stream."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     """One row for each value of ``keys``, however far apart its copies arrive.
 
-    Streaming deduplication sends all copies of a row to one task. So they are first salted with
-    the input task that read them, and only one copy per input task goes on to the second step.
+    Streaming deduplication sends all copies of a row to one task. So the task that reads them
+    first drops the copies within each of its batches of rows, which takes no state.
     """
-    return (
-        stream.withColumn("_salt", F.spark_partition_id())
-        .dropDuplicates([*keys, "_salt"])
-        .dropDuplicates(list(keys))
-        .drop("_salt")
-    )
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table([*batch.select(keys).columns, np.arange(len(batch))], [*keys, "_row"])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates(list(keys))

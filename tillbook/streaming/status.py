@@ -30,7 +30,8 @@ def overdue_alerts(changes: DataFrame, location: str, allowed_hours: int = 120)
     """Keep ``overdue_shipments``: orders not delivered or cancelled in time after shipping.
 
     Time is that of the latest change seen, not the wall clock. The stream's state holds each
-    order's first shipping and first closing, so a late notice corrects or withdraws an alert.
+    order's first shipping and first closing, so a late notice corrects or withdraws an alert. An
+    increment writes only the alerts that it raises, corrects or marks as ``withdrawn``.
     """
     milestones = (
         changes.dropna(subset=["order_id", "changed_at"])
@@ -50,14 +51,22 @@ def overdue_alerts(changes: DataFrame, location: str, allowed_hours: int = 120)
         due_at = f"shipped_at + INTERVAL {allowed_hours} HOURS AS due_at"
         shipments = changed.selectExpr("order_id", "shipped_at", due_at, "closed_at")
         if OVERDUE in store.names:
-            watched = store.read(OVERDUE).union(store.read(_NOT_YET_DUE))
-            shipments = overlay(watched, shipments, "order_id")
-        late = shipments.where("due_at IS NOT NULL AND (closed_at IS NULL OR closed_at > due_at)")
+            shipments = overlay(store.read(_NOT_YET_DUE), shipments, "order_id")
+        is_late = F.expr("due_at IS NOT NULL AND (closed_at IS NULL OR closed_at > due_at)")
         is_due = F.col("due_at") < F.lit(now).cast("timestamp_ntz")
+        alerts = shipments.where(is_late & is_due).withColumn("withdrawn", F.lit(False))
+        if OVERDUE in store.names:
+            cleared = store.read_keys(OVERDUE, shipments.where(~is_late)).where("NOT withdrawn")
+            alerts = alerts.union(cleared.withColumn("withdrawn", F.lit(True)))
         side_by_side(
             store.spark,
-            lambda: store.replace(OVERDUE, late.where(is_due)),
-            lambda: store.replace(_NOT_YET_DUE, late.where(~is_due)),
+            lambda: store.upsert(OVERDUE, alerts, "order_id"),
+            lambda: store.replace(_NOT_YET_DUE, shipments.where(is_late & ~is_due)),
         )
 
     return TableStream(milestones, location, OVERDUE, apply)
+
+
+def standing_alerts(store: TableStore) -> DataFrame:
+    """The alerts of :func:`overdue_alerts` that have not been withdrawn."""
+    return store.read(OVERDUE).where("NOT withdrawn").drop("withdrawn")
