@@ -6,6 +6,7 @@ The products, brands and misspellings here are made up for the tests.
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -279,3 +280,29 @@ def test_standard_brands_are_those_of_the_listed_products(spark, tables):
         branded = rows_of(feed.select("product_id", "brand").dropna(subset="brand"))
         assert len(branded) >= 0.99 * sum(present.values())
         assert np.mean([brand == actual[key] for key, brand in branded if key in actual]) >= 0.999
+
+
+@pytest.mark.parametrize("n_buyers", [1, 2, 3, 4])
+def test_fewer_buyers_than_segments(spark, tmp_path, n_buyers):
+    orders = [(n, n, NEW_YEAR, "Delivered", Decimal(10**n)) for n in range(n_buyers)]
+    data_dir = write_tables(tmp_path, shop_customers=list(zip(range(9))), shop_orders=orders)
+    segments = dict(rows_of(jobs.segment_customers(spark, data_dir)["customer_id", "segment"]))
+    assert list(segments) == list(range(n_buyers)) and set(segments.values()) <= set(range(5))
+
+
+def test_slow_seller_is_forecast_at_its_usual_rate(spark):
+    sales = [("pianos", NEW_YEAR - timedelta(28 * n), 500) for n in range(12)]
+    lines = frame(spark, "category string, order_date date, quantity int", sales)
+    forecast = [row.forecast_units for row in demand.forecast_demand(lines, NEW_YEAR, 28).collect()]
+    assert min(forecast) > 0 and sum(forecast) == pytest.approx(500)
+
+
+def test_slips_are_mended_in_short_and_in_very_long_brands(spark):
+    long = "".join(chr(ord("a") + n * n % 23) for n in range(5000))
+    catalog = ["Noxel", "HP", long[:110], long]
+    slips = {"Noxl": "Noxel", "Noxell": "Noxel", "BP": "BP"}
+    slips |= {name[:40] + "z" + name[41:]: name for name in catalog[2:]}
+    schema = "product_id bigint, brand string"
+    feed = frame(spark, schema, [(None, slip) for slip in slips])
+    mapping = brand_mapping(feed, frame(spark, schema, enumerate(catalog)))
+    assert dict(rows_of(mapping["brand", "standard_brand"])) == slips

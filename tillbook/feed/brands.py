@@ -15,11 +15,8 @@ LEGAL_SUFFIXES = ("co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc", "
 # What sellers write for "no brand", once case and punctuation are gone.
 NO_BRAND = ("", "na", "nan", "none", "null")
 
-# In a shorter name, one changed letter is more likely another brand than a slip.
-MIN_TYPO_LENGTH = 5
-
-# A longer text is no brand name but a cell that slipped into the wrong column.
-MAX_TYPO_LENGTH = 100
+# A slip changes at most this share of the longer name's letters, so Boat is no slip for Bolt.
+MAX_CHANGED_SHARE = 0.2
 
 # A name outside the catalog absorbs a near-identical one only if it is this much more frequent.
 TYPO_FREQUENCY_RATIO = 5
@@ -89,20 +86,27 @@ def _typos(names: DataFrame) -> DataFrame:
 
     Names one edit apart become equal when at most one letter is dropped from each, so they meet
     under such a shortened form. Only the best established name is kept under each form, which
-    makes the search a plain lookup.
+    makes the search a plain lookup. Names and forms travel as hashes, so length costs no space.
     """
-    forms = names.where(F.length("name").between(MIN_TYPO_LENGTH, MAX_TYPO_LENGTH)).selectExpr(
-        "*",
-        "explode(array_distinct(transform("
-        "sequence(1, length(name) + 1), at -> overlay(name PLACING '' FROM at FOR 1)))) AS form",
+    names = names.withColumn("id", F.xxhash64("name"))
+    forms = names.withColumn("at", F.expr("explode(sequence(1, length(name) + 1))")).selectExpr(
+        "id", "n_products", "n_records", "xxhash64(overlay(name PLACING '' FROM at FOR 1)) AS form"
+    )
+    leading = F.expr("max(struct(n_products, n_records, id)) AS leader")
+    pairs = (
+        lookup(forms.where("n_products = 0"), forms.groupBy("form").agg(leading), "form")
+        .where(f"leader.n_products > 0 OR leader.n_records >= {TYPO_FREQUENCY_RATIO} * n_records")
+        .selectExpr("id", "leader.id AS best_id")
+        .distinct()
     )
-    best = F.expr("max(struct(n_products, n_records, name, usual)) AS best")
-    one_edit = "levenshtein(name, best.name) = 1"
+    best = names.selectExpr("id AS best_id", "struct(n_products, n_records, name, usual) AS best")
+    one_edit = "levenshtein(name, best.name, 1) = 1"
     swapped = "sort_array(split(name, '')) = sort_array(split(best.name, ''))"
     candidates = (
-        lookup(forms.where("n_products = 0"), forms.groupBy("form").agg(best), "form")
-        .where(f"best.n_products > 0 OR best.n_records >= {TYPO_FREQUENCY_RATIO} * n_records")
+        lookup(pairs.join(names.select("id", "name"), "id"), best, "best_id")
+        .where(f"{MAX_CHANGED_SHARE} * greatest(length(name), length(best.name)) >= 1")
         .where(f"{one_edit} OR {swapped}")
+        .where(~F.col("best.name").isin(*NO_BRAND))
         .selectExpr("name", "best", "best.name AS target")
     )
     # A name that is itself a slip is no standard for others.

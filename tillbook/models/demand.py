@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.plans.lineage import materialize
 
-# The level is taken from this many days before the forecast.
+# The level is taken from this many days, in whole weeks, before the forecast.
 LEVEL_DAYS = 56
 
-# A day counts with no more than this quantile of its category's days.
+# A day counts with no more than this quantile of its category's days with sales. Days without are
+# left out of it, or a slow seller's every sale would count as an outlier.
 CAP_QUANTILE = 0.95
 
 # A category's weekday pattern starts as the shop's, with the weight of this many order lines.
@@ -39,7 +40,7 @@ def forecast_demand(lines: DataFrame, last_day: date, horizon_days: int) -> Data
     return (
         days.withColumn("adjusted", F.expr("IF(day <= 0, greatest(units, 0) / factor, NULL)"))
         .withColumn("adjusted", _capped("adjusted"))
-        .withColumn("level", F.avg("adjusted").over(Window.partitionBy("category")))
+        .withColumn("level", F.expr("avg(adjusted * factor) OVER (PARTITION BY category)"))
         .where("day > 0")
         .select(
             "category",
@@ -67,5 +68,6 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
 
 
 def _capped(name: str) -> Column:
-    cap = F.percentile(name, CAP_QUANTILE).over(Window.partitionBy("category"))
+    sales = F.when(F.col(name) > 0, F.col(name))
+    cap = F.percentile(sales, CAP_QUANTILE).over(Window.partitionBy("category"))
     return F.when(F.col(name) > cap, cap).otherwise(F.col(name))

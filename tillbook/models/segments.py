@@ -30,5 +30,8 @@ def segment_buyers(
     moments = buyers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     standardized = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments)]
     points = buyers.withColumn("features", array_to_vector(F.array(standardized)))
-    model = KMeans(k=n_segments, predictionCol="segment", maxIter=100, tol=0.01, seed=seed)
+    # The block solver fails where there are fewer distinct buyers than segments.
+    model = KMeans(
+        k=n_segments, predictionCol="segment", maxIter=100, tol=0.01, seed=seed, solver="row"
+    )
     return model.fit(points).transform(points).drop("features")
