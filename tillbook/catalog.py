@@ -6,7 +6,7 @@ in DuckDB's dialect over the input tables.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 AREAS = ("reports", "integrity", "changes", "feed", "analytics", "models", "streaming")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs(areas: Sequence[str] = AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of the given areas, by name."""
     found = {}
-    for area in AREAS:
+    for area in areas:
         module = import_module(f"tillbook.{area}.jobs")
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
@@ -26,10 +26,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def equivalent_sql() -> dict[str, str]:
+def equivalent_sql(areas: Sequence[str] = AREAS) -> dict[str, str]:
     """The SQL that states each job's result with its default parameters, by job name."""
     statements = {}
-    for area in AREAS:
+    for area in areas:
         folder = resources.files(f"tillbook.{area}") / "sql"
         for file in folder.iterdir() if folder.is_dir() else []:
             if file.name.endswith(".sql"):

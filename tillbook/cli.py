@@ -14,10 +14,10 @@ from tillbook import catalog
 from tillbook.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Run one of the shop's jobs.")
+def build_parser(areas: Sequence[str] = catalog.AREAS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in catalog.jobs(areas).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -27,13 +27,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Sequence[str] = catalog.AREAS) -> None:
     """Run a job, and save its result as Parquet or print its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(areas).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     name, save_to = options.pop("job"), options.pop("save")
-    result = catalog.jobs()[name](build_session(f"tillbook {name}"), **options)
+    result = catalog.jobs(areas)[name](build_session(f"tillbook {name}"), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
