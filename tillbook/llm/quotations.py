@@ -6,10 +6,11 @@ its own words. At each level, the message with the most quoted characters is the
 replies to its outermost source. Nested levels also tell what that source replied to, which is used
 if it quotes nothing itself. A message that replies to none starts a thread.
 
-Conversations are never gathered in one task, so they may be of any length.
+Conversations are never gathered in one task, so they may be of any length. Linking and ordering
+work on hashes and numbers; the texts are shuffled once, at the end.
 
 A null text is empty, and a message that only quotes comes out empty. Null is a conversation and a
-role like any other. Messages are in order of turn, with null last, and then of role and text.
+role like any other. Messages are in order of turn, with null last, and then of role and hash.
 Repeated rows are one message. A quotation of nothing earlier is removed and links nothing. Of
 sources that tie, the latest wins. An empty table gives an empty result. Other columns are dropped.
 """
@@ -34,6 +35,8 @@ _MARKS = re.compile(r"[ \t]*+>[ \t>]*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*+$")
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\n[ \t]*+\n")
 _WORD = re.compile(r"\w+")
+_PLACE_IN_THREAD = ("reply_to_turn", "thread_turn", "depth")
+_PASSAGES_DDL = "passages array<struct<level: int, hash: long, chars: int>>"
 _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "hash": pa.int64(), "chars": pa.int32()}))
 
 
@@ -69,27 +72,26 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         ``reply_to_turn``, the ``thread_turn`` that began its thread, and its ``depth`` in that.
         Positions count from 0, thread by thread and then by depth, so a reply follows what it quotes.
     """
-    columns = ["conv_id", "turn", "role", "text"]
-    in_order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    distinct = messages.select(*columns[:3], F.coalesce("text", F.lit("")).alias("text")).distinct()
-    numbered = _numbered(distinct, in_order, "message")
-    schema = numbered.withColumn(
-        "passages", F.lit(None).cast("array<struct<level: int, hash: long, chars: int>>")
-    ).schema
-    parsed = materialize(numbered.mapInArrow(_parse, schema))
-
-    places = _places_in_threads(materialize(_replies(parsed)))
+    key = "struct(conv_id, turn, role, xxhash64(coalesce(text, '')) AS content) AS key"
+    texts = messages.selectExpr(key, "text")
+    parsed = materialize(texts.mapInArrow(_parse, f"{texts.schema.toDDL()}, {_PASSAGES_DDL}"))
+    in_order = ["key.conv_id", F.asc_nulls_last("key.turn"), "key"]
+    numbers = materialize(_numbered(parsed.select("key").distinct(), in_order, "message"))
+
+    places = _places_in_threads(materialize(_replies(lookup(parsed, numbers, "key"))))
     placed = (
-        parsed.drop("passages")
-        .join(places, "message", "left")
+        numbers.join(places, "message", "left")
         .withColumns({"root": F.coalesce("root", "message"), "depth": F.zeroifnull("depth")})
-        .withColumn("conversation", F.struct("conv_id"))
+        .withColumn("conversation", F.struct("key.conv_id"))
+    )
+    for link, name in (("parent", "reply_to_turn"), ("root", "thread_turn")):
+        turns = numbers.selectExpr(f"message AS {link}", f"key.turn AS {name}")
+        placed = lookup(placed, turns, link, "left")
+    return (
+        _numbered(placed, ["root", "depth", "message"], "position", per="conversation")
+        .join(parsed.select("key", "text").dropDuplicates(["key"]), "key")
+        .select("key.conv_id", "position", "key.turn", "key.role", "text", *_PLACE_IN_THREAD)
     )
-    for key, name in (("parent", "reply_to_turn"), ("root", "thread_turn")):
-        placed = lookup(placed, parsed.selectExpr(f"message AS {key}", f"turn AS {name}"), key, "left")
-    return _numbered(
-        materialize(placed), ["root", "depth", "message"], "position", per="conversation"
-    ).select("conv_id", "position", *columns[1:], "reply_to_turn", "thread_turn", "depth")
 
 
 def chat_examples(threaded: DataFrame, n_messages: int = MESSAGES_PER_EXAMPLE) -> DataFrame:
@@ -108,13 +110,13 @@ def _numbered(rows: DataFrame, order_by: list, name: str, per: str | None = None
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts, passages = zip(*map(parse_message, batch["text"].to_pylist()))
-        batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts))
-        yield batch.append_column("passages", pa.array(passages, _PASSAGES))
+        columns = {"text": pa.array(texts), "passages": pa.array(passages, _PASSAGES)}
+        yield pa.record_batch({"key": batch["key"], **columns})
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """Each ``message`` that replies to an earlier one, and that ``parent``."""
-    passages = parsed.select("conv_id", "message", F.inline("passages")).withColumn(
+    passages = parsed.select("key.conv_id", "message", F.inline("passages")).withColumn(
         "hash", F.struct("conv_id", "hash")
     )
     originals = passages.where("level = 0").groupBy("hash").agg(F.min("message").alias("source"))
