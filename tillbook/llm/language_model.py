@@ -12,7 +12,9 @@ The plan is a join between exploded n-grams and their count table, followed by a
 
 The n-grams between one chunk and one partition travel as one row of packed columns, at under six
 bytes each, and their counts return in the same order without keys. However frequent an n-gram is,
-a chunk sends it once. N-grams are identified by 64-bit hashes, and none is pruned.
+a chunk sends it once. N-grams are identified by 64-bit hashes, and none is pruned. Where there are
+so many partitions that the rows would hold few n-grams each, they travel by way of relays, which
+add up the rows of many chunks and deal them out further.
 
 Words are runs of letters and digits, with A to Z lower-cased. Context does not cross documents. A
 word that no other document has scores 0.4 / (their words + 1). A text without words, null included,
@@ -21,7 +23,9 @@ an id, so copies vouch for each other. An empty table gives an empty result. Oth
 part.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +43,11 @@ BACKOFF = 0.4
 # A task's memory follows this, and so does the size of a partition of the count table.
 CHUNK_BYTES = 8 << 20
 
-_CELL = "chunk long, n long, partition long, counts binary"
+# The most partitions that one sender deals to. One level of relays serves 35 TB, two 70 PB.
+MAX_FAN_OUT = 2048
+
+_ANSWER = "sender long, n long, partition long, counts binary"
+_REQUEST = f"{_ANSWER}, keys binary"
 _SCORES = "doc_id long, n_words long, n_unknown long, log_score double"
 
 
@@ -54,26 +62,57 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     chunks = materialize_bucketed(
         texts.mapInArrow(_number_chunks, "doc_id long, text string, chunk long"), "chunk"
     )
-    n_partitions = chunks.select("chunk").distinct().count()
-    counted = (
+    n_chunks = max(chunks.select("chunk").distinct().count(), 1)
+    n_levels = next(levels for levels in count(1) if MAX_FAN_OUT**levels >= n_chunks)
+    fan_out = math.ceil(n_chunks ** (1 / n_levels))
+    widths = [(2**63 // fan_out**n_levels + 1) * fan_out**level for level in range(n_levels)][::-1]
+
+    requests = (
         chunks.select("chunk", "text")
         .groupBy("chunk")
-        .applyInArrow(lambda chunk: _explode(chunk, order, n_partitions), f"{_CELL}, keys binary")
-        .groupBy("n", "partition")
-        .applyInArrow(lambda cells: _join_to_totals(cells), _CELL)
+        .applyInArrow(lambda chunk: _explode(chunk, order, widths[0]), _REQUEST)
     )
-    # New names keep the two sides apart, as both stem from the same table.
-    scored = chunks.select(*(F.col(name).alias(name) for name in chunks.columns))
     return (
-        scored.groupBy("chunk")
-        .cogroup(counted.groupBy("chunk"))
-        .applyInArrow(lambda chunk, cells: _score(chunk, cells, order, backoff), _SCORES)
+        _renamed(chunks)
+        .groupBy("chunk")
+        .cogroup(_answers(requests, fan_out, widths[1:]).groupBy("sender"))
+        .applyInArrow(lambda chunk, answers: _score(chunk, answers, order, backoff), _SCORES)
         .withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
     )
 
 
+def _answers(requests: DataFrame, fan_out: int, finer_widths: list[int]) -> DataFrame:
+    """The rows with the counts of the whole corpus in place of their senders' own."""
+    if not finer_widths:
+        return requests.groupBy("n", "partition").applyInArrow(lambda rows: _join(rows), _ANSWER)
+
+    def forward(rows: pa.Table) -> pa.Table:
+        keys, counts, _ = _count_table(rows)
+        return _deal(rows["relay"][0].as_py(), rows["n"][0].as_py(), keys, counts, finer_widths[0])
+
+    n_relays = fan_out ** len(finer_widths)
+    relayed = requests.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(n_relays)))
+    relay = ["relay", "n", "partition"]
+    merged = relayed.groupBy(relay).applyInArrow(forward, _REQUEST)
+    totals = _answers(merged, fan_out, finer_widths[1:]).withColumn(
+        "origin", F.expr(f"partition DIV {fan_out}")
+    )
+    return (
+        _renamed(relayed)
+        .groupBy(relay)
+        .cogroup(totals.groupBy("sender", "n", "origin"))
+        .applyInArrow(lambda rows, answers: _join(rows, _gather(answers)), _ANSWER)
+    )
+
+
+def _renamed(rows: DataFrame) -> DataFrame:
+    """New column identities keep the two sides of a cogroup apart where they share a source."""
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns))
+
+
 def _number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk, batch in enumerate(slices(batches, CHUNK_BYTES), TaskContext.get().partitionId() << 32):
+    first = TaskContext.get().partitionId() << 32
+    for chunk, batch in enumerate(slices(batches, CHUNK_BYTES), first):
         yield batch.append_column("chunk", pa.repeat(chunk, len(batch)))
 
 
@@ -90,40 +129,56 @@ def _ngrams(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndar
         keys = extend_hashes(np.roll(keys, 1), hashes)
 
 
-def _explode(chunk: pa.Table, order: int, n_partitions: int) -> pa.Table:
-    """A row for each n and partition: the chunk's distinct keys, as gaps, and their counts."""
-    lowest = np.arange(n_partitions, dtype=np.uint64) * np.uint64((2**64 - 1) // n_partitions)
-    packer, cells = zstandard.ZstdCompressor(level=1), []
-    for n, _, keys in _ngrams(Words.plain(chunk["text"].combine_chunks()), order):
-        keys, counts = np.unique(keys, return_counts=True)
-        bounds = np.append(np.searchsorted(keys, lowest), len(keys))
-        for partition in np.flatnonzero(np.diff(bounds)):
-            cell = slice(bounds[partition], bounds[partition + 1])
-            gaps = np.diff(keys[cell], prepend=np.uint64(0))
-            cells.append((n, partition, _pack(counts[cell], packer), _pack(gaps, packer)))
-    fields = {"n": pa.int64(), "partition": pa.int64(), "counts": pa.binary(), "keys": pa.binary()}
-    table = pa.Table.from_struct_array(pa.array(cells, pa.struct(fields)))
-    return table.add_column(0, "chunk", pa.repeat(chunk["chunk"][0], len(cells)))
-
-
-def _join_to_totals(cells: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and replace each chunk's counts by the totals."""
-    packer, unpacker = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
-    keys = [np.cumsum(_unpack(cell, unpacker)) for cell in cells["keys"]]
-    entries = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(cell, unpacker) for cell in cells["counts"]])
-    totals = np.bincount(entries, counts)[entries]
-    answers = np.split(totals, offsets([len(cell) for cell in keys])[1:-1])
-    packed = pa.array([_pack(answer, packer) for answer in answers])
-    return cells.select(["chunk", "n", "partition"]).append_column("counts", packed)
-
-
-def _score(chunk: pa.Table, cells: pa.Table, order: int, backoff: float) -> pa.Table:
-    words, unpacker = Words.plain(chunk["text"].combine_chunks()), zstandard.ZstdDecompressor()
-    cells = cells.sort_by("partition")
+def _explode(chunk: pa.Table, order: int, width: int) -> pa.Table:
+    sender, words = chunk["chunk"][0].as_py(), Words.plain(chunk["text"].combine_chunks())
+    return pa.concat_tables(
+        _deal(sender, n, *np.unique(keys, return_counts=True), width)
+        for n, _, keys in _ngrams(words, order)
+    )
+
+
+def _deal(sender: int, n: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """A row for each partition of the sorted keys, with their counts and the gaps between them."""
+    partitions = ((keys >> np.uint64(1)) // np.uint64(width)).astype(np.int64)
+    bounds = [*np.flatnonzero(np.diff(partitions, prepend=-1)), len(keys)]
+    packer, rows = zstandard.ZstdCompressor(level=1), []
+    for start, end in pairwise(bounds):
+        gaps = np.diff(keys[start:end], prepend=np.uint64(0))
+        packed = _pack(counts[start:end], packer), _pack(gaps, packer)
+        rows.append((sender, n, partitions[start], *packed))
+    fields = dict.fromkeys(["sender", "n", "partition"], pa.int64())
+    fields |= dict.fromkeys(["counts", "keys"], pa.binary())
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+
+def _count_table(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The sorted keys and summed counts of one partition, and where each request's keys are."""
+    unpacker = zstandard.ZstdDecompressor()
+    asked = [np.cumsum(_unpack(cell, unpacker)) for cell in requests["keys"]]
+    keys, entries = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.concatenate([_unpack(cell, unpacker) for cell in requests["counts"]])
+    bounds = offsets([len(each) for each in asked])
+    return keys, np.bincount(entries, counts), np.split(entries, bounds[1:-1])
+
+
+def _join(requests: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
+    """Answer requests from their own count table, or at a relay from the ``totals`` of its keys."""
+    _, counts, entries = _count_table(requests)
+    totals, packer = counts if totals is None else totals, zstandard.ZstdCompressor(level=1)
+    packed = pa.array([_pack(totals[each], packer) for each in entries])
+    return requests.select(["sender", "n", "partition"]).append_column("counts", packed)
+
+
+def _gather(answers: pa.Table) -> np.ndarray:
+    """The counts of the sorted keys that one sender dealt out."""
+    unpacker, cells = zstandard.ZstdDecompressor(), answers.sort_by("partition")["counts"]
+    return np.concatenate([[], *(_unpack(cell, unpacker) for cell in cells)])
+
+
+def _score(chunk: pa.Table, answers: pa.Table, order: int, backoff: float) -> pa.Table:
+    words = Words.plain(chunk["text"].combine_chunks())
     for n, ends, keys in _ngrams(words, order):
-        answers = cells["counts"].filter(cells["n"].to_numpy() == n)
-        totals = np.concatenate([[], *(_unpack(cell, unpacker) for cell in answers)])
+        totals = _gather(answers.filter(answers["n"].to_numpy() == n))
         counts = np.zeros(len(ends))
         counts[ends] = _counts_elsewhere(keys, words.rows[ends], totals)
         if n == 0:
