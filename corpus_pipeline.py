@@ -7,7 +7,8 @@ repeated rows and empty tables is stated with its operator in ``tillbook.llm``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.llm import decontamination, jobs, mixing, near_duplicates, quality_model
+from tillbook.llm import decontamination, jobs, mixing, near_duplicates, quality_model, token_files
+from tillbook.llm.labelled import training_labels
 from tillbook.llm.tables import load_table
 from tillbook.plans.lineage import materialize
 
@@ -15,7 +16,7 @@ from tillbook.plans.lineage import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_model.fit_quality_model(
-        load_table(spark, sf_dir, "documents"), jobs.training_labels(spark, sf_dir)
+        load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
     )
     return quality_model.remove_low_quality(docs, model)
 
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and list each document's place, length and checksum in them."""
-    return jobs.export_tokens(docs)
+    return token_files.export_tokens(docs)
 
 
 STAGES = [

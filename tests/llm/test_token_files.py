@@ -12,8 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tillbook.llm import simple8b
-from tillbook.llm.jobs import TOKENIZER_NAME
-from tillbook.llm.token_files import read_tokens, write_tokens
+from tillbook.llm.token_files import TOKENIZER_NAME, read_tokens, write_tokens
 from tillbook.llm.tokenizing import TextEncoder
 
 

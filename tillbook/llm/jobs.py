@@ -1,7 +1,5 @@
 """The text jobs. Each takes a session and the folder of the text tables."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +15,13 @@ from tillbook.llm import (
     token_files,
     toxicity,
 )
-from tillbook.llm.labelled import is_held_out
+from tillbook.llm.labelled import is_held_out, training_labels
 from tillbook.llm.tables import load_table
 from tillbook.plans.lineage import new_folder
 from tillbook.sources.store import TableStore
 
 # Dealt out in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
-TOKENIZER_NAME = "byte_bpe_50k.json"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +69,8 @@ def token_ids(
     tokenizer_file: str | None = None,
 ) -> DataFrame:
     """Write the documents as packed token ids, and list what the files hold."""
-    return export_tokens(load_table(spark, data_dir, "documents"), output_dir, tokenizer_file)
+    docs = load_table(spark, data_dir, "documents")
+    return token_files.export_tokens(docs, output_dir, tokenizer_file)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,29 +133,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.backoff_scores(load_table(spark, data_dir, "documents"))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that classifiers may learn from: all but the held-out fifth."""
-    return load_table(spark, data_dir, "labels").where(~is_held_out())
-
-
-def export_tokens(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
-) -> DataFrame:
-    """Write a token folder, and read back each document's place, length and checksum.
-
-    Args:
-        output_dir: By default, a new folder in ``spark.checkpoint.dir``.
-        tokenizer_file: By default, the byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
-    """
-    spark = docs.sparkSession
-    folder = output_dir or new_folder(spark, "tokens")
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_files.write_tokens(docs, folder, tokenizer_file)
-    return token_files.read_tokens(spark, folder).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
-    )
-
-
 def _prediction(min_score: float) -> list[Column | str]:
     predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted]

@@ -16,6 +16,7 @@ texts that share an id are ordered by their hash. An empty table gives a folder
 empty. Other columns are not written.
 """
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -29,6 +30,9 @@ from tillbook.llm import simple8b
 from tillbook.llm.batches import as_lists, offsets, slices
 from tillbook.llm.tokenizing import TextEncoder
 from tillbook.operators.running import running_total
+from tillbook.plans.lineage import new_folder
+
+TOKENIZER_NAME = "byte_bpe_50k.json"
 
 _SEGMENTS = (
     "part long, offset long, doc_ids array<long>, lengths array<long>, "
@@ -111,6 +115,24 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write a token folder, and read back each document's place, length and checksum.
+
+    Args:
+        output_dir: By default, a new folder in ``spark.checkpoint.dir``.
+        tokenizer_file: By default, the byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
+    """
+    spark = docs.sparkSession
+    folder = output_dir or new_folder(spark, "tokens")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    write_tokens(docs, folder, tokenizer_file)
+    return read_tokens(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
