@@ -2,9 +2,10 @@
 
 A few words make a long text toxic, and over a whole vocabulary they would be drowned out by its
 topic. So the terms are the words and word beginnings that the examples show to go with the label.
-A block-max index finds the exact nearest examples. Their votes, weighted by inverse distance, are
-turned into probabilities by a logistic curve fitted to leave-one-out votes (Platt, 1999). The model
-is broadcast, and scoring shuffles nothing.
+A cosine cannot see how many such words a text has, though one is often chance and several are not,
+so a further term says which is the case. A block-max index finds the exact nearest examples. Their
+votes, weighted by inverse distance, are turned into probabilities by a logistic curve fitted to
+leave-one-out votes (Platt, 1999). The model is broadcast, and scoring shuffles nothing.
 
 A score depends on the text alone, so repeated rows score alike and a null id does not matter. A
 text without any of the terms, null and empty included, has no neighbours and gets the score of no
@@ -37,6 +38,9 @@ STEM_LENGTHS = (4, 6)
 MIN_PRECISION = 0.5
 MIN_LOG_LIKELIHOOD_RATIO = 15.1
 
+# Two terms follow the chosen ones: for one telling word and for several.
+_COUNT_TERMS = 2
+
 # Added to cosine distances, so that an equal example does not outvote all others.
 _LEAST_DISTANCE = 0.05
 _QUERIES_PER_BLOCK = 512
@@ -66,7 +70,7 @@ class ToxicityModel:
         for first in range(0, len(worded), _QUERIES_PER_BLOCK):
             block = worded[first : first + _QUERIES_PER_BLOCK]
             rows, terms, weights = _entries(vectors.take(block))
-            queries = np.zeros((len(block), len(self.terms)))
+            queries = np.zeros((len(block), len(self.terms) + _COUNT_TERMS))
             queries[rows, terms] = weights
             examples[block], cosines[block] = index.search(queries, k)
         return examples, cosines
@@ -98,14 +102,15 @@ def fit_toxicity_model(
 
     schema = "doc_id long, label int, vector array<struct<weight: double, term: long>>"
     vectors = materialize(examples.mapInArrow(add_vectors, schema))
-    # Examples with the same heaviest term share blocks, which keeps most blocks' maxima low.
+    # Examples with the same heaviest word share blocks, which keeps most blocks' maxima low.
     indexed = (
         vectors.where("size(vector) > 0")
-        .selectExpr("*", "array_max(vector).term AS heaviest")
+        .selectExpr("*", "array_max(slice(vector, 1, size(vector) - 1)).term AS heaviest")
         .toArrow()
         .sort_by([("heaviest", "ascending"), ("doc_id", "ascending")])
     )
-    index = BlockMaxIndex.build(*_entries(indexed["vector"].combine_chunks()), len(terms))
+    postings = _entries(indexed["vector"].combine_chunks())
+    index = BlockMaxIndex.build(*postings, len(terms) + _COUNT_TERMS)
     model = ToxicityModel(
         terms, idf, vars(index), indexed["doc_id"].to_numpy(), indexed["label"].to_numpy()
     )
@@ -130,12 +135,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 [local.doc_ids[examples[found]], local.labels[examples[found]], cosines[found]],
                 ["doc_id", "label", "cosine"],
             )
-            terms = local.terms.take(_entries(vectors)[1]).cast(pa.string())
+            rows, places, _ = _entries(vectors)
+            is_spelt = places < len(local.terms)
+            terms = local.terms.take(places[is_spelt]).cast(pa.string())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "score": scores.round(9),
-                    "terms": as_lists(terms, vectors.value_lengths().to_numpy()),
+                    "terms": as_lists(terms, np.bincount(rows[is_spelt], minlength=len(batch))),
                     "neighbours": as_lists(voters, found.sum(axis=1)),
                 }
             )
@@ -144,18 +151,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def tf_idf(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.ListArray:
-    """For each text a sparse unit vector: a list of ``weight`` and position of the ``term``."""
+    """For each text a sparse unit vector: a list of ``weight`` and position of the ``term``.
+
+    The term for the number of telling words weighs as much as all others together.
+    """
     words = Words.plain(texts)
-    cells = []
+    cells, is_telling = [], np.zeros(len(words.codes), bool)
     for spellings in _terms_of(words.vocabulary):
         places = pc.index_in(spellings, terms).fill_null(-1).to_numpy()[words.codes]
         cells.append(words.rows[places >= 0] << 32 | places[places >= 0])
+        is_telling |= places >= 0
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, places = cells >> 32, cells & 0xFFFFFFFF
     weights = (1 + np.log(counts)) * idf[places]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+
+    telling = np.unique(words.rows[is_telling] << 32 | words.codes[is_telling])
+    worded, n_telling = np.unique(telling >> 32, return_counts=True)
+    ends = np.searchsorted(rows, worded, "right")
+    places = np.insert(places, ends, len(terms) + (n_telling > 1))
+    weights = np.insert(weights, ends, 1) / np.sqrt(2)
     entries = pa.StructArray.from_arrays([weights, places], ["weight", "term"])
-    return as_lists(entries, np.bincount(rows, minlength=len(texts)))
+    return as_lists(entries, np.bincount(np.append(rows, worded), minlength=len(texts)))
 
 
 def _terms_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
