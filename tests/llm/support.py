@@ -41,7 +41,7 @@ def plain_words(text):
 
 
 def documents(spark, rows):
-    """Documents from ``(doc_id, text, lang, source)`` or fewer cells, with clashing extra columns."""
+    """Documents from ``(doc_id, text, lang, source)`` or fewer cells, plus clashing columns."""
     extra = [f"'extra' AS `{name}`" for name in CLASHING_NAMES]
     return frame(spark, SCHEMAS["documents"], rows).coalesce(3).selectExpr("*", *extra)
 

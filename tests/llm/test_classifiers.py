@@ -98,7 +98,8 @@ def test_toxic_words_are_found_anywhere_and_given_as_evidence(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "rare"), [(jobs.quality_scores, "quality", 0), (jobs.toxicity_scores, "toxic", 1)]
+    ("job", "label", "rare"),
+    [(jobs.quality_scores, "quality", 0), (jobs.toxicity_scores, "toxic", 1)],
 )
 def test_held_out_labels_are_predicted(spark, large_dir, job, label, rare):
     truth = {row["doc_id"]: row[label] for row in read_records(large_dir, "labels")}

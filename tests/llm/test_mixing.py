@@ -15,8 +15,8 @@ def reshared_targets(sizes, weights):
     while True:
         rest = sum(sizes.values()) - sum(full.values())
         others = {source: weight for source, weight in weights.items() if source not in full}
-        targets = {source: rest * weight / sum(others.values()) for source, weight in others.items()}
-        over = {source: 3 * sizes[source] for source in targets if targets[source] > 3 * sizes[source]}
+        targets = {name: rest * weight / sum(others.values()) for name, weight in others.items()}
+        over = {name: 3 * sizes[name] for name in targets if targets[name] > 3 * sizes[name]}
         if not over:
             return full | targets
         full |= over

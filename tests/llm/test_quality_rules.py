@@ -46,7 +46,7 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     usual += [(None, prose(202, 10), "en", "blog")]
     junk = [(300 + n, table(n), "en", "blog") for n in range(15)]
     junk += [(400, table(2), "en", "tiny"), (401, prose(3, 60).upper(), "en", "blog")]
-    junk += [(402, "the same five words again " * 4, "fr", "tiny"), (None, prose(4, 9), "en", "blog")]
+    junk += [(402, "the same five words again " * 4, "fr", "tiny"), (None, prose(4, 9), "en", "a")]
     junk += [(500 + n, text, "en", "blog") for n, text in enumerate(ODD_TEXTS[:4])]
     kept = quality_rules.remove_outliers(documents(spark, usual + junk))
     assert_same_rows(kept, as_given(usual))
@@ -74,6 +74,6 @@ def test_estimates_match_exact_steps_and_ignore_a_fifth_of_outliers(spark):
     assert found[:300].min() > 100 > found[300:].max() and distances[1, 1, 1] == 0
 
 
-@pytest.mark.parametrize(("degrees", "quantile"), [(1, 3.841), (2, 5.991), (5, 11.070), (6, 12.592)])
+@pytest.mark.parametrize(("degrees", "quantile"), [(1, 3.841), (2, 5.991), (5, 11.07), (6, 12.592)])
 def test_chi_squared_quantiles_are_the_tabulated_ones(degrees, quantile):
     assert robust.chi_squared_quantile(0.95, degrees) == pytest.approx(quantile, abs=1e-3)

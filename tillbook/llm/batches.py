@@ -16,7 +16,9 @@ _ROW_BYTES = 256
 _PLAIN = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 
 
-def slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end as soon as their ``text`` comes to ``n_bytes``."""
     held, room = [], n_bytes
     for batch in batches:
@@ -60,7 +62,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_texts(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`text_bytes`."""
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

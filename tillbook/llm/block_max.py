@@ -21,7 +21,7 @@ _LAST_ROW = (1 << _ROW_BITS) - 1
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings sorted by block and term, the ``bounds`` of the blocks, and term-by-block ``maxima``."""
+    """Postings sorted by block and term, the blocks' ``bounds``, and term-by-block ``maxima``."""
 
     rows: np.ndarray
     terms: np.ndarray

@@ -11,7 +11,7 @@ from tillbook.llm import (
     quality_model,
     quality_rules,
     quotations,
-    secrets,
+    secret_scan,
     token_files,
     toxicity,
 )
@@ -95,8 +95,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Find credentials in each document. Give the same ledger again to scan only what is new."""
     ledger = TableStore(spark, ledger_dir or new_folder(spark, "ledger"))
-    found = secrets.scan_versions(load_table(spark, data_dir, "documents"), ledger)
-    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    found = secret_scan.scan_versions(load_table(spark, data_dir, "documents"), ledger)
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))

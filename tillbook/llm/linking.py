@@ -150,7 +150,8 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     sides = np.zeros((2, len(distinct)), bool)
     sides[(rows >= len(left)).astype(int), columns] = True
     is_common = sides.all(axis=0)
-    rows, columns = rows[is_common[columns]], (np.cumsum(is_common) - 1)[columns[is_common[columns]]]
+    matters = is_common[columns]
+    rows, columns = rows[matters], (np.cumsum(is_common) - 1)[columns[matters]]
 
     shared = np.zeros((len(left), len(right)), np.int64)
     for first in range(0, n_common := int(is_common.sum()), _VALUES_PER_PRODUCT):

@@ -34,7 +34,7 @@ def lexical_variety(text: Column | str = "text") -> Column:
     """A quality weight from 0 to 1 that is low for repetitive text, whatever its length."""
     return let(
         matches(text, SPACED_WORD),
-        lambda words: F.try_divide(F.log1p(F.size(F.array_distinct(words))), F.log1p(F.size(words))),
+        lambda each: F.try_divide(F.log1p(F.size(F.array_distinct(each))), F.log1p(F.size(each))),
     )
 
 
@@ -112,7 +112,8 @@ def _source_targets(
     while True:
         is_full = limit <= F.col("weight") * per_weight
         rest = F.sum("source_size") * budget_share - F.sum(F.when(is_full, limit).otherwise(0))
-        raised = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(rest, open_weight)).first()[0]
         if raised is None or raised <= per_weight:
             target = F.least(F.col("weight") * per_weight, limit.cast("double"))
             return sources.select("origin", "source_size", target.alias("target"))

@@ -105,7 +105,10 @@ def _equal_sets(sketched: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``node``, the lowest id that has the same set."""
     documents = (
         sketched.groupBy(F.col("node").alias("doc_id"))
-        .agg(F.expr("min(struct(fingerprint, n_shingles, slack)) AS set"), F.expr("count(*) AS n_rows"))
+        .agg(
+            F.min(F.struct("fingerprint", "n_shingles", "slack")).alias("set"),
+            F.count("*").alias("n_rows"),
+        )
         .select("doc_id", "set.*", "n_rows")
     )
     lowest = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))

@@ -2,7 +2,7 @@
 
 Each word of a text gives three terms: the word itself, its shape (its kinds of characters), and how
 long ago it last occurred. The terms are hashed, weighted by TF-IDF, and projected onto the leading
-singular vectors of the examples. The examples' vectors are broadcast, and every document is compared
+singular vectors of the examples. Their vectors are broadcast, and every document is compared
 with every one of them, a block of documents at a time. Scoring shuffles nothing.
 
 A score depends on the text alone, so repeated rows score alike and a null id does not matter. A
@@ -33,7 +33,9 @@ MIN_SCORE = 0.3
 _WORD_TERMS, _SHAPE_TERMS, _GAP_TERMS = 512, 248, 8
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _GAP_TERMS
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\p{Lt}\p{M}]+", "a"), (r"\p{N}+", "0"))
-_ASCII_SHAPES = bytes.maketrans((ascii_letters + digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10)
+_ASCII_SHAPES = bytes.maketrans(
+    (ascii_letters + digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
+)
 
 # Each of so many tasks returns one term-by-term matrix.
 _FITTING_TASKS = 8
@@ -43,7 +45,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The terms' ``idf``, the latent ``axes``, and the examples' unit ``vectors`` and ``labels``."""
+    """The terms' ``idf``, the latent ``axes``, and the examples' ``vectors`` and ``labels``."""
 
     idf: np.ndarray
     axes: np.ndarray
@@ -63,7 +65,8 @@ class QualityModel:
         block = max(_PRODUCTS_PER_BLOCK // len(self.labels), 1)
         for first in range(0, len(queries), block):
             cosines = queries[first : first + block] @ self.vectors.T
-            least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _ROUNDING, _ROUNDING)
+            kth = np.partition(cosines, last, axis=1)[:, [last]]
+            least = np.maximum(kth - _ROUNDING, _ROUNDING)
             rows, examples = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
             weights = cosines[rows, examples]
             ayes = np.bincount(rows, weights * self.labels[examples], len(cosines))
@@ -128,7 +131,9 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     )
 
 
-def remove_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def remove_low_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The documents that score at least ``min_score``, unchanged."""
     scores = score_quality(docs, model)
     return without_documents(docs, scores.where(scores["score"] < min_score))

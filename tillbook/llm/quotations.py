@@ -70,7 +70,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Returns:
         Per message: ``conv_id``, ``position``, ``turn``, ``role``, its ``text`` without quotations,
         ``reply_to_turn``, the ``thread_turn`` that began its thread, and its ``depth`` in that.
-        Positions count from 0, thread by thread and then by depth, so a reply follows what it quotes.
+        Positions count from 0, by thread and then by depth, so a reply follows what it quotes.
     """
     key = "struct(conv_id, turn, role, xxhash64(coalesce(text, '')) AS content) AS key"
     texts = messages.selectExpr(key, "text")
@@ -95,7 +95,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
 
 def chat_examples(threaded: DataFrame, n_messages: int = MESSAGES_PER_EXAMPLE) -> DataFrame:
-    """The ordered ``messages``, each a ``role`` and ``content``, of each ``part`` of a conversation."""
+    """The ``messages``, each a ``role`` and ``content``, of each ``part`` of a conversation."""
     message = F.struct("role", F.col("text").alias("content")).alias("message")
     in_order = F.sort_array(F.collect_list(F.struct("position", message)))["message"]
     part = F.floor(F.col("position") / n_messages).alias("part")

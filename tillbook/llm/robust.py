@@ -126,7 +126,8 @@ def _concentrate(placed: DataFrame, floors: Sequence[float], support: float) ->
     moments |= {f"product{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _lower_triangle(n)}
     shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + F.col("distance2"))).alias("shell")
     shells = placed.groupBy(*fit, shell).agg(
-        F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items())
+        F.count("*").alias("n"),
+        *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()),
     )
     inside = F.sum("n").over(Window.partitionBy(*fit[:2]).orderBy("shell")) - F.col("n")
     room = F.ceil(F.col("n_points") * support) - inside

@@ -26,7 +26,7 @@ from tillbook.sources.store import TableStore
 
 @dataclass(frozen=True)
 class Rule:
-    """A finding is a match of ``pattern`` whose ``group`` has at least ``min_length`` characters."""
+    """A finding is a match of ``pattern`` whose ``group`` has ``min_length`` characters or more."""
 
     kind: str
     pattern: str

@@ -41,7 +41,8 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     escaped = singles[top_bits > 0]
     block_firsts = np.append(np.arange(0, len(values), BLOCK_VALUES), len(values))
     blocks = np.searchsorted(firsts, block_firsts)
-    return np.insert(words, escaped, top_bits[top_bits > 0]), blocks + np.searchsorted(escaped, blocks)
+    words = np.insert(words, escaped, top_bits[top_bits > 0])
+    return words, blocks + np.searchsorted(escaped, blocks)
 
 
 def decode(words: np.ndarray, dtype: type | str = np.uint64) -> np.ndarray:
@@ -63,7 +64,8 @@ def decode_range(words: np.ndarray, block_offsets: np.ndarray, start: int, end:
     """The values from ``start`` up to ``end``, from just the blocks that hold them."""
     first, last = start // BLOCK_VALUES, -(-end // BLOCK_VALUES)
     skipped = first * BLOCK_VALUES
-    return decode(words[block_offsets[first] : block_offsets[last]])[start - skipped : end - skipped]
+    values = decode(words[block_offsets[first] : block_offsets[last]])
+    return values[start - skipped : end - skipped]
 
 
 def _slots(selector: int) -> list[tuple[int, np.uint64, np.uint64]]:

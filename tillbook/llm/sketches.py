@@ -61,7 +61,8 @@ class Resemblance:
     def needed(self, union_size: np.ndarray) -> np.ndarray:
         """How many values must be shared. It never falls as the union grows."""
         drawn = np.minimum(union_size, self.sample)
-        return np.minimum(-(-drawn * self.threshold.numerator // self.threshold.denominator), self.enough)
+        share = -(-drawn * self.threshold.numerator // self.threshold.denominator)
+        return np.minimum(share, self.enough)
 
     def holds(self, values: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         """Test one array against several. None is empty."""
@@ -73,4 +74,5 @@ class Resemblance:
         shared_before -= np.repeat(shared_before[firsts], sizes)
         is_drawn = below + positions(sizes) - shared_before < self.sample
         union_sizes = len(values) + sizes - np.add.reduceat(is_shared, firsts, dtype=np.int64)
-        return np.add.reduceat(is_shared & is_drawn, firsts, dtype=np.int64) >= self.needed(union_sizes)
+        hits = np.add.reduceat(is_shared & is_drawn, firsts, dtype=np.int64)
+        return hits >= self.needed(union_sizes)

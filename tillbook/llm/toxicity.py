@@ -34,7 +34,7 @@ NEIGHBOURS = 15
 MIN_TOXIC_SCORE = 0.5
 STEM_LENGTHS = (4, 6)
 
-# A term is kept if it is this often toxic, with a likelihood ratio that chance gives once in 10,000.
+# A term is kept if it is this often toxic, and so surely that chance does it once in 10,000.
 MIN_PRECISION = 0.5
 MIN_LOG_LIKELIHOOD_RATIO = 15.1
 
@@ -78,7 +78,8 @@ class ToxicityModel:
     def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the weighted votes, among them one benign vote from distance 1."""
         weights = np.where(examples >= 0, 1 / (1 - cosines + _LEAST_DISTANCE), 0)
-        return (weights * np.append(self.labels, 0)[examples]).sum(axis=1) / (weights.sum(axis=1) + 1)
+        toxic = weights * np.append(self.labels, 0)[examples]
+        return toxic.sum(axis=1) / (weights.sum(axis=1) + 1)
 
 
 def fit_toxicity_model(
@@ -180,7 +181,8 @@ def _terms_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
     lowered = pc.utf8_lower(vocabulary)
     yield lowered
     for length in STEM_LENGTHS:
-        stems = pc.utf8_replace_slice(pc.utf8_slice_codeunits(lowered, 0, length), length, length, "*")
+        beginnings = pc.utf8_slice_codeunits(lowered, 0, length)
+        stems = pc.utf8_replace_slice(beginnings, length, length, "*")
         yield pc.if_else(pc.greater_equal(pc.utf8_length(lowered), length), stems, None)
 
 
