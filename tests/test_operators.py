@@ -153,6 +153,12 @@ def test_one_giant_order_is_not_expanded_into_pairs(spark):
     assert rows_of(Baskets.of(items).pair_counts(2)) == [(5, 6, 3), (5, 7, 2), (6, 7, 2)]
 
 
+def test_frequent_sets_beside_one_giant_order(spark):
+    giant = spark.range(300_000).selectExpr("0L AS order_id", "id AS product_id")
+    items = giant.union(items_of(spark, {1: [5, 6], 2: [5, 6], 3: [7]}))
+    assert rows_of(frequent_sets(items, 2, Fraction(0))) == [([5, 6], 3, 0.75)]
+
+
 def test_frequent_sets_of_every_size(spark, orders):
     baskets = [set(basket) for basket in orders.values()]
     expected, level = [], [[product] for product in range(80)]

@@ -11,7 +11,7 @@ from tillbook.plans.skew import lookup
 
 def bought_together(items: DataFrame, min_baskets: int) -> DataFrame:
     """Pairs of products that share ``min_baskets`` orders, and their lift over mere chance."""
-    baskets = Baskets.of(items)
+    baskets = Baskets.of(items, min_lines=min_baskets)
     counts = baskets.product_counts()
     return (
         baskets.pair_counts(min_baskets)
@@ -30,7 +30,8 @@ def bought_together(items: DataFrame, min_baskets: int) -> DataFrame:
 
 def centrality(items: DataFrame, min_baskets: int, iterations: int) -> DataFrame:
     """PageRank of products, linked by the orders they share if there are ``min_baskets``."""
-    links = Baskets.of(items).pair_counts(min_baskets).toDF("a", "b", "weight")
+    baskets = Baskets.of(items, min_lines=min_baskets)
+    links = baskets.pair_counts(min_baskets).toDF("a", "b", "weight")
     return pagerank(links, iterations).toDF("product_id", "n_neighbours", "score")
 
 

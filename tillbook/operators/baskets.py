@@ -34,18 +34,24 @@ class Baskets:
     chunk_size: int
 
     @classmethod
-    def of(cls, items: DataFrame, chunk_size: int = CHUNK_SIZE) -> "Baskets":
+    def of(cls, items: DataFrame, chunk_size: int = CHUNK_SIZE, min_lines: int = 1) -> "Baskets":
+        """The baskets without the products on fewer than ``min_lines`` lines. All orders count."""
         lines = items.select("order_id", "product_id")
-        sizes = lines.groupBy("order_id").agg(F.count("*").alias("n_lines"))
+        sizes, n_orders = materialize_counted(
+            lines.groupBy("order_id").agg(F.count("*").alias("n_lines"))
+        )
         large_orders, n_large = materialize_counted(sizes.where(f"n_lines > {chunk_size}"))
-        small, n_small = materialize_counted(
+        if min_lines > 1:
+            rare = lines.groupBy("product_id").count().where(F.col("count") < min_lines)
+            lines = lookup(lines, rare, "product_id", "left_anti")
+        small = materialize(
             lookup(lines, large_orders, "order_id", "left_anti")
             .groupBy("order_id")
             .agg(F.expr("sort_array(collect_set(product_id)) AS products"))
             .select("products")
         )
         large = materialize(lookup(lines, large_orders, "order_id").distinct()) if n_large else None
-        return cls(small, large, n_small + n_large, chunk_size)
+        return cls(small, large, n_orders, chunk_size)
 
     def product_counts(self) -> DataFrame:
         """For each ``product_id``, the ``n_baskets`` that hold it."""
