@@ -251,7 +251,7 @@ def test_inserted_items_are_in_the_written_table(spark, small_dir, tmp_path):
 
     cells = ["item_id", "order_id", "product_id", "quantity", "unit_price"]
     rows = read_records(small_dir, "shop_order_items")
-    rows += [row for row in read_records(small_dir, "extra_order_items") if row["row_id"] in inserted]
+    rows += [r for r in read_records(small_dir, "extra_order_items") if r["row_id"] in inserted]
     written = Shop(spark, str(tmp_path)).order_items.select(cells)
     assert_same_rows(written, [[row[name] for name in cells] for row in rows])
 
@@ -274,7 +274,7 @@ def test_cancelled_units_return_once_whatever_log_repeats_the_news(spark, tmp_pa
     result = jobs.restock_cancelled_orders(spark, first, database)
     assert rows_of(result) == [(1, 2**31 - 1, 1, 4, 2**31 + 3), (2, 0, 0, 0, 0)]
     shop = Shop(spark, database)
-    assert [status for *_, status, _ in rows_of(shop.orders)] == ["Cancelled", "Pending", "Cancelled"]
+    assert [row[3] for row in rows_of(shop.orders)] == ["Cancelled", "Pending", "Cancelled"]
     unreturned = log_of(shop, "unreturned_lines").select("item_id", "reason")
     assert rows_of(unreturned) == [(3, "unknown_product"), (4, "no_units")]
 

@@ -116,7 +116,8 @@ def test_files_on_disk_are_read_as_python_reads_them(spark, awkward_dir, tmp_pat
 def test_header_and_price_column_can_be_chosen(spark, tmp_path):
     (tmp_path / "a.csv").write_text("title,unit.price\nlamp,$5\nlamp,$5\nNA,6\n")
     options = {"columns": ["title", "unit.price"], "price_column": "unit.price"}
-    assert rows_of(jobs.clean_product_csv(spark, str(tmp_path), **options)) == [("lamp", "$5", 1, 5)]
+    cleaned = jobs.clean_product_csv(spark, str(tmp_path), **options)
+    assert rows_of(cleaned) == [("lamp", "$5", 1, 5)]
 
 
 def test_cleaning_any_layout_agrees_with_python(spark, data_dir):
@@ -138,7 +139,8 @@ def test_each_layout_is_saved_and_profiled_apart(spark, tmp_path):
     files = [(key, f"{key}.csv", text) for key, text in enumerate(contents)]
     output_dir = str(tmp_path / "out")
     for name, sent in (("old", [(0, "gone.csv", "a\n1")]), ("new", files)):
-        jobs.clean_any_csv(spark, write_tables(tmp_path / name, feed_files=sent), output_dir, "cost")
+        data_dir = write_tables(tmp_path / name, feed_files=sent)
+        jobs.clean_any_csv(spark, data_dir, output_dir, "cost")
 
     store = TableStore(spark, output_dir)
     saved = [saved_records(*store.folders(name)) for name in store.names if "cleaned/" in name]

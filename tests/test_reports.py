@@ -47,7 +47,8 @@ def test_reports_can_ignore_case_and_accents_but_not_spaces(spark, tmp_path):
         shop_orders=[(n, 1, day, status, Decimal(10**n)) for n, status in statuses],
     )
     figures = defaultdict(dict)
-    for report, key, value in rows_of(jobs.run_reports_ignoring_case(spark, data_dir, str(tmp_path))):
+    listed = jobs.run_reports_ignoring_case(spark, data_dir, str(tmp_path))
+    for report, key, value in rows_of(listed):
         figures[report][key] = value
     assert figures == {
         "distinct_categories": {"electronics": None, "electronics ": None},
@@ -62,7 +63,8 @@ def test_reports_can_ignore_case_and_accents_but_not_spaces(spark, tmp_path):
         "having_avg_price": {"electronics": 2500},
         "delivery_split": {"all": 2},
     }
-    assert TableStore(spark, str(tmp_path)).read("filter_category_price").first()[2] == "ÉLECTRONICS"
+    saved = TableStore(spark, str(tmp_path)).read("filter_category_price")
+    assert saved.first().category == "ÉLECTRONICS"
 
 
 def test_a_run_of_reports_reads_one_version_of_the_shop(spark, empty_dir, monkeypatch):

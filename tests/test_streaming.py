@@ -117,10 +117,12 @@ def test_increment_writes_only_the_alerts_that_it_changes(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", order_status_changes=shipped)
     assert jobs.stream_overdue_shipments(spark, data_dir, str(tmp_path / "out")).count() == 50
 
-    add_file(data_dir, "order_status_changes", [change(7, "Delivered", 2), change(60, "Pending", 26)])
+    news = [change(7, "Delivered", 2), change(60, "Pending", 26)]
+    add_file(data_dir, "order_status_changes", news)
     alerts = jobs.stream_overdue_shipments(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(alerts.select("order_id")) == [(order,) for order in range(51) if order != 7]
-    written = spark.read.parquet(TableStore(spark, str(tmp_path / "out")).folders(status.OVERDUE)[-1])
+    store = TableStore(spark, str(tmp_path / "out"))
+    written = spark.read.parquet(store.folders(status.OVERDUE)[-1])
     assert rows_of(written["order_id", "withdrawn"]) == [(7, True), (50, False)]
 
 

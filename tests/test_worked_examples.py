@@ -260,4 +260,5 @@ def test_as_of_join_takes_the_version_of_the_day(spark):
     ]
     rows = frame(spark, "id int, sold date", expected)
     prices = frame(spark, "id int, listed date, price int", versions)
-    assert_same_rows(as_of_join(rows, prices, "id", "sold", "listed", rows).drop("listed"), expected)
+    joined = as_of_join(rows, prices, "id", "sold", "listed", rows)
+    assert_same_rows(joined.drop("listed"), expected)

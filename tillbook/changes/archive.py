@@ -17,7 +17,7 @@ _MONTH = "order_month"
 
 
 def move_closed_orders(delivery: Delivery, cutoff: date) -> None:
-    """In one commit, archive the delivered and cancelled orders before ``cutoff``, with their items.
+    """In one commit, archive delivered and cancelled orders before ``cutoff`` with their items.
 
     Moved rows are no longer live, so a rerun moves only orders that have been closed since.
     """
@@ -48,7 +48,7 @@ def holdings(shop: Shop) -> DataFrame:
     Live items without a stored order have no month.
     """
     live_orders = _with_month(shop.orders)
-    live_items = lookup(shop.order_items, live_orders.select("order_id", _MONTH), "order_id", "left")
+    live_items = lookup(shop.order_items, live_orders["order_id", _MONTH], "order_id", "left")
     places = {
         "live": (live_orders, live_items),
         "archive": (shop.read(ORDERS.archive_name), shop.read(ORDER_ITEMS.archive_name)),

@@ -115,7 +115,10 @@ def resume_order_placement(
 
 
 def update_stock(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Take one unit from each product that incoming items name, unless it has none left.
 

@@ -94,7 +94,8 @@ def _refusals(checked: DataFrame, keys: list[validation.UniqueKey], row_key: str
     if not keys:
         return refused
     late = validation.mark_latecomers(validation.sound(narrow), keys, row_key)
-    return refused.union(late.where(rule.isNotNull()).select(row_key, F.lit("repeated"), "violation"))
+    repeated = late.where(rule.isNotNull()).select(row_key, F.lit("repeated"), "violation")
+    return refused.union(repeated)
 
 
 def _set_aside(

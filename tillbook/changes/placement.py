@@ -157,7 +157,11 @@ def _flaws_within_batches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order and item that a batch mentions must be on exactly one of its rows."""
     mentions = union_all(
         rows.selectExpr("batch_id", f"'{key}' AS key", f"{key} AS value", f"{n_rows} AS n_rows")
-        for rows, key, n_rows in ((orders, "order_id", 1), (items, "item_id", 1), (items, "order_id", 0))
+        for rows, key, n_rows in (
+            (orders, "order_id", 1),
+            (items, "item_id", 1),
+            (items, "order_id", 0),
+        )
     )
     rule = f"IF(n_rows = 0, '{validation.FOREIGN_KEY}', '{validation.PRIMARY_KEY}')"
     return (

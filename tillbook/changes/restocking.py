@@ -15,7 +15,7 @@ def restock(delivery: Delivery, changes: DataFrame) -> DataFrame:
     """In one commit, cancel the orders whose latest change says so and return their units.
 
     An order that is stored as cancelled returns nothing, so no log can return a unit twice. Lines
-    without units or without a stored product go to the log ``unreturned_lines`` with that ``reason``.
+    without units or a stored product go to the log ``unreturned_lines`` with that ``reason``.
 
     Returns:
         For each product: ``stock_before``, the ``n_orders`` that return it, ``units_returned``,
@@ -36,14 +36,14 @@ def restock(delivery: Delivery, changes: DataFrame) -> DataFrame:
             lambda: shop.rewrite(ORDERS, overlay(orders, cancelled, "order_id")),
         )
         delivery.commit()
-    stock = shop.products.selectExpr("product_id", "bigint(stock_qty)").toDF("product_id", "stock_qty")
+    stock = shop.products.select("product_id", F.col("stock_qty").cast("bigint"))
     return delivery.log("returns").join(stock, "product_id")
 
 
 def _lines_with_reason(items: DataFrame, cancelled: DataFrame, products: DataFrame) -> DataFrame:
     lines = lookup(items, cancelled.select("order_id"), "order_id", "left_semi")
     known = products.selectExpr("product_id", "true AS is_known")
-    reason = F.when(F.isnull("is_known"), "unknown_product").when(F.col("quantity") <= 0, "no_units")
+    reason = F.when(F.isnull("is_known"), "unknown_product").when(lines.quantity <= 0, "no_units")
     return lookup(lines, known, "product_id", "left").select(*items.columns, reason.alias("reason"))
 
 
@@ -58,4 +58,5 @@ def _return_units(delivery: Delivery, lines: DataFrame) -> None:
     # Rather than lose units, the column is widened if some stock outgrows its declared type.
     if returns.where(stock.try_cast("int").isNull()).isEmpty():
         stock = stock.cast("int")
-    delivery.shop.rewrite(PRODUCTS, products.join(returns, "product_id").withColumn("stock_qty", stock))
+    restocked = products.join(returns, "product_id").withColumn("stock_qty", stock)
+    delivery.shop.rewrite(PRODUCTS, restocked)

@@ -30,7 +30,9 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, data_dir)
 
 
-def scan_files(store: TableStore, records: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+def scan_files(
+    store: TableStore, records: DataFrame, columns: Sequence[str] = COLUMNS
+) -> DataFrame:
     """The usable records of the files headed ``columns``, with missing cells as null.
 
     A ``rating`` becomes a number. Unusable files and records are saved as the table ``quarantine``.
@@ -39,7 +41,9 @@ def scan_files(store: TableStore, records: DataFrame, columns: Sequence[str] = C
     store.replace("quarantine", unusable)
     store.commit()
     cells = missing_to_null(usable)
-    return cells.withColumn("rating", parse_number(F.col("rating"))) if "rating" in columns else cells
+    if "rating" not in columns:
+        return cells
+    return cells.withColumn("rating", parse_number(F.col("rating")))
 
 
 def clean_files(

@@ -32,7 +32,7 @@ from tillbook.operators.running import running_total
 from tillbook.plans.lineage import materialize
 from tillbook.plans.skew import having_match, lacking_match, lookup, spread
 
-# So many claims are a crowd. The number grows by this factor whenever following chains gains little.
+# So many claims are a crowd. It grows by this factor whenever following chains gains little.
 CROWD = 32
 
 

@@ -111,7 +111,8 @@ def _by_rarest_words(
     asked = queries.select(*template).distinct()
     offered = targets.groupBy(*template).agg(F.min("id").alias("id"))
     sharing = _candidates(*_keyed_by_parts(asked, offered, threshold), threshold)
-    best_templates = _closest(_compare(asked, offered, sharing)).withColumnRenamed("words", "common")
+    closest = _closest(_compare(asked, offered, sharing))
+    best_templates = closest.withColumnRenamed("words", "common")
     by_template = lookup(queries, best_templates, ["common", "size"])
     return [by_rare_word, by_template.select(by_rare_word.columns)]
 

@@ -273,7 +273,7 @@ def run_shop_reports(
 def run_reports_ignoring_case(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the reports that compare text, ignoring case and accents, and list their main figures."""
+    """Save the reports that compare text, ignoring case and accents, and list their figures."""
     store = _save_reports(spark, data_dir, output_dir, TEXT_REPORTS, ignore_case=True)
     return relational.union_all(
         store.read(report.__name__).selectExpr(

@@ -129,7 +129,7 @@ def as_record(fields: Column | str) -> Column:
     """The fields as the text of one record, each in quotes."""
     quote = F.lit('"')
     return F.array_join(
-        F.transform(fields, lambda field: F.concat(quote, F.replace(field, quote, F.lit('""')), quote)),
+        F.transform(fields, lambda f: F.concat(quote, F.replace(f, quote, F.lit('""')), quote)),
         ",",
     )
 

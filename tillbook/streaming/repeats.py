@@ -16,7 +16,7 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table([*batch.select(keys).columns, np.arange(len(batch))], [*keys, "_row"])
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
