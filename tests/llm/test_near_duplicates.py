@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ASCII_LOWER, ODD_TEXTS, documents, prose, spaced_words
 from tests.support import assert_same_rows, frame, rows_of
-from tillbook.llm import linking
+from tillbook.llm import linking, near_duplicates
 from tillbook.llm.near_duplicates import duplicate_groups
 from tillbook.llm.sketches import Resemblance, shingle_sets
 
@@ -47,6 +47,7 @@ def edited(text, draw, n_edits):
 
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", 50)
     draw = random.Random(1)
     run = [f"r{n}" for n in range(400)]
     original, passage, long = prose(1, 120), prose(2, 70), prose(3, 30_000)
@@ -74,6 +75,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     )
 
 
+def test_texts_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    """Any two of the 3,000 have a similarity of 0.82, but for one pair of near copies."""
+    compared = []
+
+    def watch(members, arrays, test):
+        compared.append(members.select("node").distinct().count())
+        return linking.spanning_links(members, arrays, test)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", watch)
+    template = " ".join(f"t{n}" for n in range(102))
+    texts = [" ".join([template, *(f"own{n}x{k}" for k in range(11))]) for n in range(3000)]
+    groups = duplicate_groups(documents(spark, enumerate([*texts, f"{texts[7]} more"])), 3, 0.85)
+    assert rows_of(groups.where("doc_id != component_id")) == [(3000, 112, 7)]
+    assert compared == [2, 2]
+
+
 def test_a_group_of_near_copies_costs_one_link_each(spark):
     """Listing the pairs of these 3,000 members would make 4.5 million rows."""
     arrays = spark.range(3000).selectExpr(

@@ -7,7 +7,8 @@ lower-cased. Shingles are compared by 64-bit hashes.
 1. One pass keeps a fingerprint and the k smallest hashes of each set. Equal sets become one node.
 2. A node whose sketch has too many values that no other sketch has can pass no test, and is done.
 3. The others enter the inverted lists of their rarest values: as many as it takes for any two
-   sketches that pass the next step to meet in a list. No list is cut short.
+   sketches that pass the next step to meet in a list. No list is cut short, but the long ones
+   lose the members whose own shingles rule out any link there, as with texts from one template.
 4. Within the lists, the sketch of each union estimates the similarity. The estimate passes with a
    margin, so that a true link is lost with a probability of at most one in a billion.
 5. Within the clusters that these candidates form, full sets decide.
@@ -38,6 +39,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 SKETCH_SIZE = 128
 MISS_PROBABILITY = 1e-9
+LONG_LIST = 1024
 
 
 def duplicate_groups(
@@ -55,7 +57,8 @@ def duplicate_groups(
     members = materialize(_equal_sets(sketched))
     sketches = materialize(_one_per_node(_among(sketched, _hopeful_nodes(sketched, members))))
     ranked = materialize(_rarest_values(sketches))
-    postings = ranked.selectExpr("explode(rarest) AS group", "node", "typicality", "size")
+    postings = ranked.selectExpr("* EXCEPT (rarest)", "inline(rarest) AS (frequency, group)")
+    postings = _thin_long_lists(postings, texts, shingle_words, exact)
     candidates = components(spanning_links(postings, sketches.select("node", "values"), estimate))
 
     clusters = materialize(
@@ -117,18 +120,22 @@ def _equal_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _hopeful_nodes(sketched: DataFrame, members: DataFrame) -> DataFrame:
-    unshared = (
-        sketched.select("node", F.explode("values").alias("value"))
+def _count_unshared(arrays: DataFrame) -> DataFrame:
+    """The nodes with values that no other has, and their number ``n_unshared``."""
+    return (
+        arrays.select("node", F.explode("values").alias("value"))
         .groupBy("value")
         .agg(F.min("node").alias("node"), F.count("*").alias("frequency"))
         .where("frequency = 1")
         .groupBy("node")
         .agg(F.count("*").alias("n_unshared"))
     )
+
+
+def _hopeful_nodes(sketched: DataFrame, members: DataFrame) -> DataFrame:
     return (
         members.where("doc_id = node AND n_shingles > 0")
-        .join(unshared, "node", "left")
+        .join(_count_unshared(sketched), "node", "left")
         # The count of a repeated id also covers the texts that were not chosen for it.
         .where("zeroifnull(n_unshared) <= slack OR n_rows > 1")
     )
@@ -156,8 +163,31 @@ def _rarest_values(sketches: DataFrame) -> DataFrame:
         lookup(entries, frequencies, "value")
         .groupBy("node", "n_shingles", "slack")
         .agg(
-            F.expr(f"filter({rarest}, entry -> entry.frequency > 1).value AS rarest"),
+            F.expr(f"filter({rarest}, entry -> entry.frequency > 1) AS rarest"),
             F.sum("frequency").alias("typicality"),
             F.count("*").alias("size"),
         )
     )
+
+
+def _thin_long_lists(
+    postings: DataFrame, texts: DataFrame, shingle_words: int, exact: Resemblance
+) -> DataFrame:
+    """Drop the members that would miss the threshold even with a long list's smallest set.
+
+    What a member can share there is at most the part of its full set that recurs in long lists.
+    """
+    is_long = F.col("frequency") > LONG_LIST
+    crowd = postings.where(is_long)
+    if crowd.isEmpty():
+        return postings
+    sets = _smallest_hashes(_among(texts, crowd.select("node").distinct()), shingle_words, exact)
+    smallest = crowd.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.col("n_shingles") - F.zeroifnull("n_unshared")
+    union = F.col("n_shingles") + F.greatest("smallest", shared) - shared
+    able = (
+        lookup(crowd, smallest, "group")
+        .join(_count_unshared(_one_per_node(sets)), "node", "left")
+        .where(shared * exact.threshold.denominator >= union * exact.threshold.numerator)
+    )
+    return postings.where(~is_long).union(materialize(able.select(postings.columns)))
