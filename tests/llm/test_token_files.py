@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tillbook.llm import simple8b
-from tillbook.llm.token_files import TOKENIZER_NAME, read_tokens, write_tokens
+from tillbook.llm.token_files import TOKENIZER_NAME, read_range, read_tokens, write_tokens
 from tillbook.llm.tokenizing import TextEncoder
 
 
@@ -80,3 +80,7 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
     packed = b"".join(words for file in files for words in pq.read_table(file)["words"].to_pylist())
     assert simple8b.decode(np.frombuffer(packed, "<u8")).tolist() == stream
     assert len(files) > 1 and len(packed) < 2 * len(stream)
+
+    start, end = len(stream) - 9000, len(stream) - 5
+    pieces = sorted(read_range(spark, str(tmp_path), start, end).collect())
+    assert np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist() == stream[start:end]

@@ -39,6 +39,7 @@ _SEGMENTS = (
     "block_offsets array<long>, words binary"
 )
 _SEGMENT_TEXT_BYTES = 3 << 20
+_N_TOKENS = "aggregate(lengths, 0L, (total, n) -> total + n)"
 
 
 def write_tokens(
@@ -91,7 +92,7 @@ def write_tokens(
         .option("parquet.column.statistics.enabled#words", False)
         .parquet(f"{folder}/segments", compression="none")
     )
-    n_tokens = F.expr("sum(aggregate(lengths, 0L, (total, n) -> total + n)) AS n_tokens")
+    n_tokens = F.expr(f"sum({_N_TOKENS}) AS n_tokens")
     parts = _segments(spark, folder).groupBy("part").agg(n_tokens)
     running_total(parts, "n_tokens", ["part"], "end").selectExpr(
         "part", "end - n_tokens AS start"
@@ -105,13 +106,32 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         Per document: ``doc_id``, its ``start`` in the whole stream, ``n_tokens`` with the end id,
         and ``ids`` as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     """
-    # There is one row for each task that wrote the folder.
-    parts = F.broadcast(spark.read.schema("part long, start long").parquet(f"{folder}/parts"))
+    segments = _placed_segments(spark, folder).select("start", "doc_ids", "lengths", "words")
+    return segments.mapInArrow(_unpack, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """The stream from ``start`` up to ``end``, as rows of ``start`` and ``ids``, one per segment.
+
+    Only the blocks that hold the range are decoded.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in (row for batch in batches for row in batch.to_pylist()):
+            first, last = max(start, segment["start"]), min(end, segment["end"])
+            ids = simple8b.decode_range(
+                np.frombuffer(segment["words"], "<u8"),
+                segment["block_offsets"],
+                first - segment["start"],
+                last - segment["start"],
+            )
+            yield pa.record_batch({"start": [first], "ids": [ids.astype("<u4").tobytes()]})
+
     return (
-        _segments(spark, folder)
-        .join(parts, "part")
-        .selectExpr("start + offset AS start", "doc_ids", "lengths", "words")
-        .mapInArrow(_unpack, "doc_id long, start long, n_tokens long, ids binary")
+        _placed_segments(spark, folder)
+        .selectExpr("start", f"start + {_N_TOKENS} AS end", "block_offsets", "words")
+        .where((F.col("start") < end) & (F.col("end") > start))
+        .mapInArrow(cut, "start long, ids binary")
     )
 
 
@@ -137,6 +157,13 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
 
+def _placed_segments(spark: SparkSession, folder: str) -> DataFrame:
+    # There is one row for each task that wrote the folder.
+    parts = F.broadcast(spark.read.schema("part long, start long").parquet(f"{folder}/parts"))
+    placed = _segments(spark, folder).join(parts, "part")
+    return placed.withColumn("start", F.col("start") + F.col("offset"))
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, words in zip(*batch.columns):
