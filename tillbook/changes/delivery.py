@@ -49,8 +49,11 @@ class Delivery:
             delivery_id: What the delivery is known by. By default that is a digest of its rows,
                 so it is recognized when it is copied, reordered or cut into other files.
         """
-        identity = delivery_id or _digest([load_table(spark, data_dir, name) for name in inputs])
         shop = Shop(spark, database_dir or new_folder(spark, "shop"), export_dir=data_dir)
+        if not database_dir:
+            # A database made for this run alone never sees a second delivery.
+            return cls(shop, job)
+        identity = delivery_id or _digest([load_table(spark, data_dir, name) for name in inputs])
         return cls(shop, f"{job}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
 
     @classmethod

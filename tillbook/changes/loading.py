@@ -30,13 +30,11 @@ def load_export(delivery: Delivery, export: Mapping[str, DataFrame]) -> DataFram
     """
     shop = delivery.shop
 
-    def load(spec: TableSpec) -> None:
-        rows = export[spec.name]
-        checked = validation.validate(rows, spec, shop.parents_of(spec))
-        refusals = _refusals(checked, validation.secondary_keys(spec), spec.key)
-        shop.rewrite(spec, _set_aside(delivery, spec, rows, refusals, spec.key))
+    def refusals(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+        checked = validation.validate(export[spec.name], spec, parents)
+        return _refusals(checked, validation.secondary_keys(spec), spec.key)
 
-    _load_parents_first(delivery, load)
+    _load(delivery, export, refusals, shop.rewrite)
     loaded = row_counts(shop.tables)
     rejected = row_counts({name: delivery.log(f"rejected_{name}") for name in TABLES})
     return loaded.join(rejected.withColumnRenamed("row_count", "rejected_count"), "table_name")
@@ -53,27 +51,52 @@ def load_incoming(delivery: Delivery, incoming: Mapping[str, DataFrame]) -> Data
         For each table, the ``n_rows`` that were inserted and that met each of :data:`REFUSALS`.
     """
     shop = delivery.shop
+    sent = {name: with_defaults(incoming[name], spec) for name, spec in TABLES.items()}
 
-    def load(spec: TableSpec) -> None:
-        rows = with_defaults(incoming[spec.name], spec)
-        checked = validation.validate(rows, spec, shop.parents_of(spec), shop.with_archive(spec))
-        refusals = _refusals(checked, validation.unique_keys(spec), "row_id")
-        shop.insert(spec, _set_aside(delivery, spec, rows, refusals, "row_id"))
+    def refusals(spec: TableSpec, new_parents: dict[str, DataFrame]) -> DataFrame:
+        parents = {
+            column: stored.select(column).union(new_parents[column].select(column))
+            for column, stored in shop.parents_of(spec).items()
+        }
+        checked = validation.validate(sent[spec.name], spec, parents, shop.with_archive(spec))
+        return _refusals(checked, validation.unique_keys(spec), "row_id")
 
-    _load_parents_first(delivery, load)
+    _load(delivery, sent, refusals, shop.insert)
     return union_all(
         _count_outcomes(name, incoming[name], delivery.log(f"rejected_{name}")) for name in TABLES
     )
 
 
-def _load_parents_first(delivery: Delivery, load: Callable[[TableSpec], None]) -> None:
+def _load(
+    delivery: Delivery,
+    sent: Mapping[str, DataFrame],
+    refusals: Callable[[TableSpec, dict[str, DataFrame]], DataFrame],
+    write: Callable[[TableSpec, DataFrame], None],
+) -> None:
+    """Decide the tables, parents first, and then write all of them and their logs at once.
+
+    Args:
+        refusals: Gives a table's :func:`_refusals` from the accepted rows of its parents.
+    """
     if delivery.applied:
         return
-    independent = [partial(load, spec) for spec in TABLES.values() if not spec.parents]
-    side_by_side(delivery.shop.spark, *independent)
+    accepted, writes = {}, []
+
+    def decide(spec: TableSpec) -> None:
+        parents = {column: accepted[parent] for column, parent in spec.parents.items()}
+        rows, refused = sent[spec.name], materialize(refusals(spec, parents))
+        row_key = refused.columns[0]
+        accepted[spec.name] = with_declared_types(rows.join(refused, row_key, "left_anti"), spec)
+        rejected = validation.unsound(rows.join(refused, row_key))
+        writes.append(partial(write, spec, accepted[spec.name]))
+        writes.append(partial(delivery.write_log, f"rejected_{spec.name}", rejected))
+
+    spark = delivery.shop.spark
+    side_by_side(spark, *(partial(decide, spec) for spec in TABLES.values() if not spec.parents))
     for spec in TABLES.values():
         if spec.parents:
-            load(spec)
+            decide(spec)
+    side_by_side(spark, *writes)
     delivery.commit()
 
 
@@ -89,7 +112,9 @@ def _refusals(checked: DataFrame, keys: list[validation.UniqueKey], row_key: str
         .when(rule == validation.FOREIGN_KEY, "orphan")
         .otherwise("already_stored")
     )
-    narrow = materialize(checked.select(row_key, *(key.column for key in keys), "violation"))
+    narrow = checked.select(row_key, *(key.column for key in keys), "violation")
+    if keys:
+        narrow = materialize(narrow)
     refused = narrow.where(rule.isNotNull()).select(row_key, outcome.alias("outcome"), "violation")
     if not keys:
         return refused
@@ -98,15 +123,6 @@ def _refusals(checked: DataFrame, keys: list[validation.UniqueKey], row_key: str
     return refused.union(repeated)
 
 
-def _set_aside(
-    delivery: Delivery, spec: TableSpec, rows: DataFrame, refusals: DataFrame, row_key: str
-) -> DataFrame:
-    """Log the refused rows, and return the others in the declared types."""
-    refused = validation.unsound(rows.join(refusals, row_key))
-    logged = delivery.write_log(f"rejected_{spec.name}", refused)
-    return with_declared_types(rows.join(logged.select(row_key), row_key, "left_anti"), spec)
-
-
 def _count_outcomes(name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """Count the logged outcomes; the sent rows that the log lacks were inserted."""
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in REFUSALS]
