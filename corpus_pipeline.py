@@ -1,8 +1,8 @@
 """From raw documents to the token files of a training run.
 
 Each stage takes what the one before it kept, and ``sf_dir``, the folder of the text tables. All
-but the last return the columns that they were given. What a stage does with nulls, empty texts,
-repeated rows and empty tables is stated with its operator in ``tillbook.llm``.
+but the last return rows unchanged, with whatever extra columns they have, and an empty table stays
+empty throughout. Texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,10 @@ from tillbook.plans.lineage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts go. Every other row, repeated or without an id, is judged by its text.
+    """
     model = quality_model.fit_quality_model(
         load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
     )
@@ -22,23 +25,36 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates."""
+    """Keep the lowest id of each group of near duplicates.
+
+    Null and empty texts stay, and so do rows without an id. Rows that share an id share its fate.
+    """
     return near_duplicates.remove_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more occurs in the benchmark."""
+    """Drop the documents of which a twentieth or more occurs in the benchmark.
+
+    Null and empty texts stay. Every other row, repeated or without an id, is judged by its text.
+    """
     return decontamination.remove_documents(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Null is a source. Null and empty texts use no budget. Repeated rows are drawn together, and
+    ties go to the lower id.
+    """
     plan = mixing.plan_mix(docs, jobs.SOURCE_WEIGHTS, mixing.lexical_variety())
     return mixing.apply_mix(docs, plan)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list each document's place, length and checksum in them."""
+    """Write the token files, and list each document's place, length and checksum in them.
+
+    A null or empty text is just the end id. Repeated rows are all written, and null ids come first.
+    """
     return token_files.export_tokens(docs)
 
 
