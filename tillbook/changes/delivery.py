@@ -87,5 +87,6 @@ class Delivery:
 
 def _digest(tables: list[DataFrame]) -> str:
     """The number of rows and the sum of their hashes. JSON tells apart which cells are null."""
-    hashes = union_all(table.selectExpr("xxhash64(to_json(struct(*))) AS hash") for table in tables)
+    row_hash = "xxhash64(struct(*), to_json(struct(*))) AS hash"
+    hashes = union_all(table.selectExpr(row_hash) for table in tables)
     return hashes.selectExpr("concat(count(*), ' ', zeroifnull(sum(hash::decimal(20))))").first()[0]
