@@ -8,6 +8,7 @@ empty throughout. Texts of any length are read whole.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import decontamination, jobs, mixing, near_duplicates, quality_model, token_files
+from tillbook.llm.batches import small_batches
 from tillbook.llm.labelled import training_labels
 from tillbook.llm.tables import load_table
 from tillbook.plans.lineage import materialize
@@ -18,10 +19,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts go. Every other row, repeated or without an id, is judged by its text.
     """
-    model = quality_model.fit_quality_model(
-        load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
-    )
-    return quality_model.remove_low_quality(docs, model)
+    with small_batches(spark):
+        model = quality_model.fit_quality_model(
+            load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
+        )
+        return quality_model.remove_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, and so do rows without an id. Rows that share an id share its fate.
     """
-    return near_duplicates.remove_near_duplicates(docs)
+    with small_batches(spark):
+        return near_duplicates.remove_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end id. Repeated rows are all written, and null ids come first.
     """
-    return token_files.export_tokens(docs)
+    with small_batches(spark):
+        return token_files.export_tokens(docs)
 
 
 STAGES = [

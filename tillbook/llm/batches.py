@@ -1,21 +1,35 @@
 """Array helpers for the texts that one task sees."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Working arrays are some tens of times larger than the text they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Lower-cases A to Z, and turns ASCII other than letters and digits into spaces.
 _PLAIN = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions within send tasks a slice at a time, not some tens of megabytes."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -33,6 +47,8 @@ def slices(
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], n_bytes
+                # Arrow would keep freed memory, beside a JVM that may be at its largest.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tillbook.llm.batches import as_lists, cut_texts, offsets, text_bytes
 
 # An encoder forgets the pieces it knows, some 40 bytes each, once there are more than this.
-MAX_KNOWN_PIECES = 1_500_000
+MAX_KNOWN_PIECES = 750_000
 _PIECES_PER_CALL = 256
 
 # What a byte can be, as bits.
