@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import final_plan
 from tillbook.llm import simple8b
 from tillbook.llm.token_files import TOKENIZER_NAME, read_range, read_tokens, write_tokens
 from tillbook.llm.tokenizing import TextEncoder
@@ -81,6 +82,10 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
     assert simple8b.decode(np.frombuffer(packed, "<u8")).tolist() == stream
     assert len(files) > 1 and len(packed) < 2 * len(stream)
 
-    start, end = len(stream) - 9000, len(stream) - 5
-    pieces = sorted(read_range(spark, str(tmp_path), start, end).collect())
-    assert np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist() == stream[start:end]
+    size = len(stream)
+    for start, end in [(size - 9000, size - 5), (0, 1), (size - 1, size + 9), (size, size + 9)]:
+        found = read_range(spark, str(tmp_path), start, end)
+        pieces = b"".join(ids for _, ids in sorted(found.collect()))
+        assert np.frombuffer(pieces, "<u4").tolist() == stream[start:end]
+    scan = next(line for line in final_plan(found).splitlines() if "words:binary" in line)
+    assert "GreaterThanOrEqual(part," in scan and "LessThanOrEqual(part," in scan

@@ -23,7 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import simple8b
@@ -112,7 +112,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
     """The stream from ``start`` up to ``end``, as rows of ``start`` and ``ids``, one per segment.
 
-    Only the blocks that hold the range are decoded.
+    Only the parts that hold the range are read, and only its blocks are decoded.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +126,13 @@ def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFr
             )
             yield pa.record_batch({"start": [first], "ids": [ids.astype("<u4").tobytes()]})
 
+    def part_at(position: int) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col("start") <= position, F.col("part"))))
+
+    first_part, last_part = _parts(spark, folder).agg(part_at(start), part_at(end - 1)).first()
     return (
         _placed_segments(spark, folder)
+        .where(F.col("part").between(first_part, last_part))
         .selectExpr("start", f"start + {_N_TOKENS} AS end", "block_offsets", "words")
         .where((F.col("start") < end) & (F.col("end") > start))
         .mapInArrow(cut, "start long, ids binary")
@@ -156,10 +161,13 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
 
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("part long, start long").parquet(f"{folder}/parts")
+
+
 def _placed_segments(spark: SparkSession, folder: str) -> DataFrame:
-    # There is one row for each task that wrote the folder.
-    parts = F.broadcast(spark.read.schema("part long, start long").parquet(f"{folder}/parts"))
-    placed = _segments(spark, folder).join(parts, "part")
+    # There is one part for each task that wrote the folder.
+    placed = _segments(spark, folder).join(F.broadcast(_parts(spark, folder)), "part")
     return placed.withColumn("start", F.col("start") + F.col("offset"))
 
 
