@@ -15,8 +15,8 @@ def count_ngrams(words, order):
     return Counter(tuple(words[end - n : end]) for end in ends for n in range(min(order, end) + 1))
 
 
-def scored(words, everywhere, order):
-    own = count_ngrams(words, order)
+def scored(words, everywhere, order, is_counted=True):
+    own = count_ngrams(words if is_counted else [], order)
 
     def score(gram):
         if not gram:
@@ -42,3 +42,18 @@ def test_scores_equal_the_definition(spark, monkeypatch, order, fan_out):
         language_model.backoff_scores(documents(spark, rows), order),
         [(doc_id, *scored(plain_words(text), everywhere, order)) for doc_id, text in rows],
     )
+
+
+@pytest.mark.parametrize(("n_trusted", "fan_out"), [(40, 2048), (40, 3), (0, 2048)])
+def test_only_the_trusted_corpus_is_counted(spark, monkeypatch, n_trusted, fan_out):
+    monkeypatch.setattr(language_model, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 6000)
+    trusted = [*ODD_TEXTS[:5], *(prose(n, 50, 40) for n in range(35))][:n_trusted]
+    rows = [*enumerate([*ODD_TEXTS * 2, prose(1, 50, 40), prose(99, 500, 80)]), (None, "w1 unseen")]
+    known = sum((count_ngrams(plain_words(text), 3) for text in trusted), Counter())
+    scores = language_model.backoff_scores(
+        documents(spark, rows), trusted=documents(spark, list(enumerate(trusted)))
+    )
+    assert_same_rows(
+        scores, [(doc_id, *scored(plain_words(text), known, 3, False)) for doc_id, text in rows]
+    )

@@ -128,9 +128,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the word trigrams of all other documents predict each document."""
-    return language_model.backoff_scores(load_table(spark, data_dir, "documents"))
+def language_model_scores(
+    spark: SparkSession, data_dir: str, trusted_dir: str | None = None
+) -> DataFrame:
+    """How well the word trigrams of all other documents, or of trusted ones, predict each."""
+    trusted = load_table(spark, trusted_dir, "documents") if trusted_dir else None
+    return language_model.backoff_scores(load_table(spark, data_dir, "documents"), trusted=trusted)
 
 
 def _prediction(min_score: float) -> list[Column | str]:

@@ -2,7 +2,8 @@
 
 A word scores the relative frequency of the longest n-gram ending in it that *other* documents
 have, times 0.4 for each word of context that had to be dropped. Leaving the document's own counts
-out matters: with them every n-gram would be found, and gibberish would score best.
+out matters: with them every n-gram would be found, and gibberish would score best. The counts may
+also come from a trusted corpus instead, to tell how much each document reads like that.
 
 The plan is a join between exploded n-grams and their count table, followed by a sum per document:
 
@@ -51,36 +52,61 @@ _REQUEST = f"{_ANSWER}, keys binary"
 _SCORES = "doc_id long, n_words long, n_unknown long, log_score double"
 
 
-def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
+def backoff_scores(
+    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, trusted: DataFrame | None = None
+) -> DataFrame:
     """Score every document by the n-grams of up to ``order`` words in all the others.
 
+    Args:
+        trusted: Rows whose ``text`` is counted in place of the other documents. If they have no
+            words, every word is unknown.
+
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_unknown`` words that no other document has, the sum
         of natural logarithms ``log_score``, and ``perplexity``, lower for more predictable text.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    chunks = materialize_bucketed(
-        texts.mapInArrow(_number_chunks, "doc_id long, text string, chunk long"), "chunk"
-    )
-    n_chunks = max(chunks.select("chunk").distinct().count(), 1)
+    is_counted = trusted is None
+    chunks, n_chunks = _chunks(docs.select(F.col("doc_id").cast("long"), "text"))
+    if trusted is not None:
+        trusted, n_trusted = _chunks(trusted.select("text"))
+        n_chunks += n_trusted
     n_levels = next(levels for levels in count(1) if MAX_FAN_OUT**levels >= n_chunks)
     fan_out = math.ceil(n_chunks ** (1 / n_levels))
     widths = [(2**63 // fan_out**n_levels + 1) * fan_out**level for level in range(n_levels)][::-1]
 
-    requests = (
-        chunks.select("chunk", "text")
-        .groupBy("chunk")
-        .applyInArrow(lambda chunk: _explode(chunk, order, widths[0]), _REQUEST)
-    )
+    requests = _requests(chunks, order, widths[0], is_counted)
+    if trusted is not None:
+        # Negative senders add to the counts, but have no use for the answers.
+        offers = _requests(trusted, order, widths[0], is_counted=True)
+        requests = requests.union(offers.withColumn("sender", -1 - F.col("sender")))
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score(chunk, answers, order, backoff, is_counted)
+
     return (
         _renamed(chunks)
         .groupBy("chunk")
-        .cogroup(_answers(requests, fan_out, widths[1:]).groupBy("sender"))
-        .applyInArrow(lambda chunk, answers: _score(chunk, answers, order, backoff), _SCORES)
+        .cogroup(_answers(requests, fan_out, widths[1:]).where("sender >= 0").groupBy("sender"))
+        .applyInArrow(score, _SCORES)
         .withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
     )
 
 
+def _chunks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, saved by ``chunk``, and the number of chunks, at least 1."""
+    numbered = texts.mapInArrow(_number_chunks, f"{texts.schema.toDDL()}, chunk long")
+    chunks = materialize_bucketed(numbered, "chunk")
+    return chunks, max(chunks.select("chunk").distinct().count(), 1)
+
+
+def _requests(chunks: DataFrame, order: int, width: int, is_counted: bool) -> DataFrame:
+    return (
+        chunks.select("chunk", "text")
+        .groupBy("chunk")
+        .applyInArrow(lambda chunk: _explode(chunk, order, width, is_counted), _REQUEST)
+    )
+
+
 def _answers(requests: DataFrame, fan_out: int, finer_widths: list[int]) -> DataFrame:
     """The rows with the counts of the whole corpus in place of their senders' own."""
     if not finer_widths:
@@ -129,12 +155,15 @@ def _ngrams(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndar
         keys = extend_hashes(np.roll(keys, 1), hashes)
 
 
-def _explode(chunk: pa.Table, order: int, width: int) -> pa.Table:
+def _explode(chunk: pa.Table, order: int, width: int, is_counted: bool) -> pa.Table:
+    """The chunk's distinct n-grams, with counts of 0 if it only asks."""
     sender, words = chunk["chunk"][0].as_py(), Words.plain(chunk["text"].combine_chunks())
-    return pa.concat_tables(
-        _deal(sender, n, *np.unique(keys, return_counts=True), width)
-        for n, _, keys in _ngrams(words, order)
-    )
+
+    def deal(n: int, keys: np.ndarray) -> pa.Table:
+        distinct, counts = np.unique(keys, return_counts=True)
+        return _deal(sender, n, distinct, counts if is_counted else np.zeros_like(counts), width)
+
+    return pa.concat_tables(deal(n, keys) for n, _, keys in _ngrams(words, order))
 
 
 def _deal(sender: int, n: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
@@ -175,12 +204,14 @@ def _gather(answers: pa.Table) -> np.ndarray:
     return np.concatenate([[], *(_unpack(cell, unpacker) for cell in cells)])
 
 
-def _score(chunk: pa.Table, answers: pa.Table, order: int, backoff: float) -> pa.Table:
+def _score(
+    chunk: pa.Table, answers: pa.Table, order: int, backoff: float, is_counted: bool
+) -> pa.Table:
     words = Words.plain(chunk["text"].combine_chunks())
     for n, ends, keys in _ngrams(words, order):
         totals = _gather(answers.filter(answers["n"].to_numpy() == n))
         counts = np.zeros(len(ends))
-        counts[ends] = _counts_elsewhere(keys, words.rows[ends], totals)
+        counts[ends] = _counts_elsewhere(keys, words.rows[ends], totals, is_counted)
         if n == 0:
             scores, contexts = 1 / (counts + 1), counts
             continue
@@ -199,9 +230,13 @@ def _score(chunk: pa.Table, answers: pa.Table, order: int, backoff: float) -> pa
     )
 
 
-def _counts_elsewhere(keys: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _counts_elsewhere(
+    keys: np.ndarray, rows: np.ndarray, totals: np.ndarray, is_counted: bool
+) -> np.ndarray:
     """Each occurrence's count outside its own document, from the totals of the sorted keys."""
     entries = np.unique(keys, return_inverse=True)[1]
+    if not is_counted:
+        return totals[entries]
     counts = totals[entries] - 1
     again = np.flatnonzero(np.bincount(entries)[entries] > 1)
     _, pairs, own = np.unique(
