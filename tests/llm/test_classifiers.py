@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, as_given, documents, prose
-from tests.support import assert_same_rows, frame, read_records, rows_of
+from tests.support import assert_same_rows, final_plan, frame, read_records, rows_of
 from tillbook.llm import jobs, quality_model, toxicity
 from tillbook.llm.block_max import BLOCK_ROWS, BlockMaxIndex
 from tillbook.llm.labelled import sample_examples, training_labels
@@ -76,6 +76,8 @@ def test_low_quality_and_wordless_documents_go(spark):
     bad = [(1, junk(203)), (None, junk(204)), *enumerate(ODD_TEXTS[:3], 5)]
     kept = quality_model.remove_low_quality(documents(spark, good + bad), model)
     assert_same_rows(kept, as_given(good))
+    plan = final_plan(kept)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_toxic_words_are_found_anywhere_and_given_as_evidence(spark):

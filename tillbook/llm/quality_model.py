@@ -3,7 +3,7 @@
 Each word of a text gives three terms: the word itself, its shape (its kinds of characters), and how
 long ago it last occurred. The terms are hashed, weighted by TF-IDF, and projected onto the leading
 singular vectors of the examples. Their vectors are broadcast, and every document is compared
-with every one of them, a block of documents at a time. Scoring shuffles nothing.
+with every one of them, a block of documents at a time. Scoring and filtering shuffle nothing.
 
 A score depends on the text alone, so repeated rows score alike and a null id does not matter. A
 text without words, null included, scores 0. A text like no example, as when there are none, scores
@@ -18,11 +18,11 @@ from string import ascii_letters, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, cut_texts, hash_strings, slices, text_bytes
 from tillbook.llm.labelled import sample_examples
-from tillbook.llm.verdicts import document_key, without_documents
 from tillbook.plans.lineage import materialize_counted
 
 MAX_EXAMPLES = 10_000
@@ -114,29 +114,27 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``key``."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = QualityModel(**shared.value)
-        for batch in slices(batches):
-            scores = local.vote(local.embed(batch["text"]), neighbours)
-            yield batch.drop_columns("text").append_column("score", pa.array(scores))
-
-    return (
-        docs.select(document_key(docs).alias("key"), "text")
-        .selectExpr("bigint(key.doc_id) AS doc_id", "key.content", "text")
-        .mapInArrow(score, "doc_id long, content long, score double")
-        .selectExpr("doc_id", "score", "struct(doc_id, content) AS key")
-    )
+    """Per row: ``doc_id``, and a ``score`` from 0 to 1."""
+    return docs.select(F.col("doc_id").cast("long"), _score(docs, model, neighbours).alias("score"))
 
 
 def remove_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The documents that score at least ``min_score``, unchanged."""
-    scores = score_quality(docs, model)
-    return without_documents(docs, scores.where(scores["score"] < min_score))
+    """The documents that score at least ``min_score``, unchanged, filtered where they lie."""
+    return docs.where(_score(docs, model, NEIGHBOURS) >= min_score)
+
+
+def _score(docs: DataFrame, model: QualityModel, neighbours: int) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        local = QualityModel(**shared.value)
+        for batch in slices(pa.record_batch({"text": some}) for some in texts):
+            yield pa.array(local.vote(local.embed(batch["text"]), neighbours))
+
+    return score(docs["text"])
 
 
 def _count_terms(texts: pa.Array) -> np.ndarray:
