@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         model = quality_model.fit_quality_model(
             load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
         )
-        return quality_model.remove_low_quality(docs, model)
+    return quality_model.remove_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source. Null and empty texts use no budget. Repeated rows are drawn together, and
     ties go to the lower id.
     """
-    plan = mixing.plan_mix(docs, jobs.SOURCE_WEIGHTS, mixing.lexical_variety())
-    return mixing.apply_mix(docs, plan)
+    return mixing.mix_documents(docs, jobs.SOURCE_WEIGHTS, mixing.lexical_variety())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, as_given, documents, prose, spaced_words
-from tests.support import assert_same_rows, rows_of
-from tillbook.llm.mixing import apply_mix, lexical_variety, plan_mix
+from tests.support import assert_same_rows, final_plan, rows_of
+from tillbook.llm import verdicts
+from tillbook.llm.mixing import lexical_variety, mix_documents, plan_mix
 
 
 def reshared_targets(sizes, weights):
@@ -51,7 +52,7 @@ def test_sources_get_their_capped_shares(spark):
 
     copies = {(row.doc_id, row.source): row.copies for row in planned}
     mixed = [row for row in rows for _ in range(copies[row[0], row[3]])]
-    assert_same_rows(apply_mix(docs, plan), as_given(mixed))
+    assert_same_rows(mix_documents(docs, (5, 2, 1), lexical_variety()), as_given(mixed))
 
 
 def test_draws_follow_quality_and_not_the_partitioning(spark, many_partitions):
@@ -68,3 +69,17 @@ def test_draws_follow_quality_and_not_the_partitioning(spark, many_partitions):
     assert first == drawn(docs.repartition(3)) and len(first) == 500 and min(first) >= 10
     kinds = [doc_id % 4 for doc_id in first]
     assert set(kinds) == {0, 1} and 3 < kinds.count(0) / kinds.count(1) < 4.7
+
+
+@pytest.mark.parametrize(("bound", "is_shuffled"), [(2, False), (1, True)])
+def test_texts_stay_in_place_unless_sources_are_too_many(
+    spark, settings, monkeypatch, bound, is_shuffled
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(verdicts, "MAX_BROADCAST_ROWS", bound)
+    docs = spark.range(900).selectExpr(
+        "id % 600 AS doc_id", "'word' AS text", "IF(id % 3 = 0, NULL, 'web') AS source", "id % 7 q"
+    )
+    mixed = mix_documents(docs, {None: 5, "web": 4}, F.col("q"))
+    assert ("Exchange hashpartitioning" in final_plan(mixed)) == is_shuffled
+    assert rows_of(mixed.groupBy("source").count()) == [("web", 400), (None, 500)]

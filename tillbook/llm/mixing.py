@@ -4,12 +4,13 @@ A source whose target is 2.4 times its size gives every document twice. The rema
 without replacement as Efraimidis and Spirakis (2006) describe: each document gets an exponential
 key divided by its quality weight, and documents are taken in key order until the budget is used.
 Keys come from hashes, so reruns and retried tasks agree. The running sum of sizes is computed in
-range partitions, so one large source is spread over many tasks.
+range partitions, so one large source is spread over many tasks. It comes down to one cutoff key per
+source, which each document can be held against where it lies.
 
 Sizes are words between white space. A null or empty text has size 0 and uses no budget. Null is a
-source like any other, and a null id is an id. Rows equal in id, source and text all count, and are
-drawn together. Documents whose quality is null or not positive are drawn last. Ties go to the
-lower id. An empty table gives an empty mix. Other columns play no part.
+source like any other, and a null id is an id. Rows equal in id, source, text and quality all count,
+and are drawn together. Documents whose quality is null or not positive are drawn last. Ties go to
+the lower id. An empty table gives an empty mix. Other columns play no part.
 """
 
 from collections.abc import Mapping, Sequence
@@ -51,61 +52,93 @@ def plan_mix(
     Args:
         weights: By source, where a source that is not named weighs 0. A sequence is dealt out in
             turn, and again from its start, to the sources in code point order with null last.
-        quality: An expression over ``docs``. Higher values are likelier to be drawn.
+        quality: A deterministic expression over ``docs``. Higher values are likelier to be drawn.
         budget_share: The size of the mix as a multiple of the size of ``docs``.
         max_epochs: A target stops at this multiple of its source's size, and the other sources
             share the excess by weight.
 
     Returns:
-        Per row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``,
-        ``copies``, and ``key``. A source misses its target by at most half of one document.
+        Per row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, and
+        ``copies``. A source misses its target by at most half of one document.
     """
-    drawn = materialize(
-        docs.select(
-            document_key(docs, "source").alias("key"),
-            F.struct("source").alias("origin"),
-            F.size(matches("text", SPACED_WORD)).cast("long").alias("size"),
-            F.nanvl(quality.cast("double"), F.lit(0.0)).alias("quality"),
-        )
-        .groupBy("key", "origin", "size")
-        .agg(F.count("*").alias("n_rows"), _exponential_key(F.max("quality"), seed).alias("draw"))
-        .withColumn("cost", F.expr("size * n_rows"))
-    )
-    targets = _source_targets(drawn, weights, budget_share, max_epochs)
-    summed = running_total(drawn, "cost", ["draw", "key"], "through", per="origin")
-    epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    left_over = F.col("target") - epochs * F.col("source_size")
-    is_drawn = F.expr("through - cost / 2") < left_over
+    drawn = _draw(docs, _ticket(docs, quality, seed), weights, budget_share, max_epochs)
     return (
-        lookup(summed, targets, "origin")
-        .withColumn("copies", epochs + is_drawn.cast("long"))
+        drawn.withColumn("copies", F.col("epochs") + F.col("is_drawn").cast("long"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
-        .select("key.doc_id", "origin.source", "size", "source_size", "target", "copies", "key")
+        .select("ticket.key.doc_id", "origin.source", "size", "source_size", "target", "copies")
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as its plan says."""
-    taken = broadcast_if_few(plan.where("copies > 0").select("key", "copies").distinct())
+def mix_documents(
+    docs: DataFrame,
+    weights: Weights,
+    quality: Column,
+    budget_share: float = 1.0,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+) -> DataFrame:
+    """Each row of ``docs``, unchanged, as many times as :func:`plan_mix` says.
+
+    The rows are joined to one cutoff per source, so no text is shuffled, however many documents
+    there are, unless the sources themselves are too many to broadcast.
+    """
+
+    def digest(source: str) -> Column:
+        return F.struct(F.sha2(F.col(source).cast("string"), 256).alias("name")).alias("digest")
+
+    ticket = _ticket(docs, quality, seed)
+    cutoffs = (
+        _draw(docs, ticket, weights, budget_share, max_epochs)
+        .groupBy("origin", "epochs")
+        .agg(F.max(F.when(F.col("is_drawn"), F.col("ticket"))).alias("cutoff"))
+        .select(digest("origin.source"), "epochs", "cutoff")
+    )
+    rows = docs.select(digest("source"), ticket.alias("ticket"), F.struct("*").alias("row"))
+    copies = F.expr("int(epochs + IF(ticket <= cutoff, 1, 0))")
     return (
-        docs.select(document_key(docs, "source").alias("key"), F.struct("*").alias("row"))
-        .join(taken, "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        lookup(rows, broadcast_if_few(cutoffs), "digest", "left")
+        .select("row", F.explode(F.array_repeat(F.lit(True), copies)))
         .select("row.*")
     )
 
 
-def _exponential_key(quality: Column, seed: int) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 64 - _UNIFORM_BITS)
+def _ticket(docs: DataFrame, quality: Column, seed: int) -> Column:
+    """What a source's documents are drawn in order of: the exponential key, then the identity."""
+    key = document_key(docs, "source")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _UNIFORM_BITS)
     uniform = (bits + 0.5) / 2**_UNIFORM_BITS
-    return -F.log(uniform) / F.greatest(quality, F.lit(_LEAST_QUALITY))
+    weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+    return F.struct((-F.log(uniform) / weight).alias("draw"), key.alias("key"))
+
+
+def _draw(
+    docs: DataFrame, ticket: Column, weights: Weights, budget_share: float, max_epochs: int
+) -> DataFrame:
+    """Each ``ticket`` with its source's whole ``epochs``, and whether it ``is_drawn`` once more."""
+    tickets = materialize(
+        docs.select(
+            ticket.alias("ticket"),
+            F.struct("source").alias("origin"),
+            F.size(matches("text", SPACED_WORD)).cast("long").alias("size"),
+        )
+        .groupBy("ticket", "origin", "size")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("cost", F.expr("size * n_rows"))
+    )
+    targets = _source_targets(tickets, weights, budget_share, max_epochs)
+    summed = running_total(tickets, "cost", ["ticket.draw", "ticket.key"], "through", per="origin")
+    return (
+        lookup(summed, targets, "origin")
+        .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
+        .withColumn("is_drawn", F.expr("through - cost / 2 < target - epochs * source_size"))
+    )
 
 
 def _source_targets(
-    drawn: DataFrame, weights: Weights, budget_share: float, max_epochs: int
+    tickets: DataFrame, weights: Weights, budget_share: float, max_epochs: int
 ) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full hold the rest."""
-    sizes = drawn.groupBy("origin").agg(F.sum("cost").alias("source_size"))
+    sizes = tickets.groupBy("origin").agg(F.sum("cost").alias("source_size"))
     sources = materialize(_with_weights(sizes, weights))
     limit = F.col("source_size") * max_epochs
     per_weight = 0.0
