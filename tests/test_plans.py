@@ -1,5 +1,6 @@
 """The physical plans skip what they can and spread hot keys."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +8,10 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, final_plan, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of, run_sql, write_tables
+from tillbook import catalog
 from tillbook.analytics import jobs as analytics
+from tillbook.analytics import sales
 from tillbook.operators.relational import join_children
 from tillbook.plans import lineage, skew
 from tillbook.plans.concurrency import side_by_side
@@ -82,6 +85,79 @@ def test_top_products_are_limited_before_the_shuffle(spark, small_dir):
     assert "5, Partial" in final_plan(analytics.top_products_by_category(spark, small_dir))
 
 
+def test_rollup_sorts_lines_once_in_as_many_tasks_as_they_need(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    items = spark.range(1_200_000).selectExpr(
+        "id DIV 3 AS order_id",
+        "id % 150000 AS product_id",
+        "2 AS quantity",
+        "1.50 AS unit_price",
+        "0.00 AS discount_pct",
+    )
+    orders = spark.range(400_000).selectExpr(
+        "id AS order_id",
+        "id % 150000 AS customer_id",
+        "DATE '2024-08-15' AS order_date",
+        "'Shipped' AS status",
+    )
+    customers = spark.range(150_000).selectExpr("id AS customer_id", "'Goa' AS state")
+    products = spark.range(150_000).selectExpr("id AS product_id", "string(id % 2) AS category")
+    report = sales.revenue_rollup(items, orders, customers, products)
+    plan = final_plan(report)
+    assert set(re.findall(r"Sort \[(\w+)", plan)) == {"order_id"}
+    assert "HashAggregate(keys=[order_id" not in plan
+    assert re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", plan) == ["3", "3"]
+    assert rows_of([row for row in report.collect() if row.level in ("all", "category")]) == [
+        ("all", None, None, None, 400_000, 2_400_000, 3_600_000),
+        ("category", "Goa", "0", None, 400_000, 1_200_000, 1_800_000),
+        ("category", "Goa", "1", None, 400_000, 1_200_000, 1_800_000),
+    ]
+
+
+def test_rollup_sums_a_large_order_before_the_shuffle(spark, tmp_path):
+    order_ids = [0] * 300 + [None] * 200 + [line % 100 + 1 for line in range(400)]
+    folder = write_tables(
+        tmp_path,
+        shop_order_items=[
+            (line, order, line % 7, 1 + line % 3, 9 + line, line % 4 or None)
+            for line, order in enumerate(order_ids)
+        ],
+        shop_orders=[
+            (order, order % 3, date(2024, 1 + order % 2, 9), "Shipped", 1) for order in range(99)
+        ],
+        shop_customers=[{"customer_id": 0, "state": "Goa"}, {"customer_id": 1, "state": "Assam"}],
+        shop_products=[
+            {"product_id": product, "category": category}
+            for product, category in enumerate(["Home", "Toys", None] * 2)
+        ],
+    )
+    report = analytics.revenue_rollup(spark, folder)
+    assert re.search(r"HashAggregate\(keys=\[order_id.*partial_sum", final_plan(report))
+    assert_same_rows(report, run_sql(folder, catalog.equivalent_sql()["revenue_rollup"]))
+
+
+def test_shuffle_size_follows_the_rows_and_names_hot_keys(hot_rows, monkeypatch):
+    assert skew.size_shuffle(hot_rows, "key") == (32, [0])
+    assert skew.size_shuffle(hot_rows.selectExpr("nullif(key, 0) AS key"), "key") == (32, [])
+    assert skew.size_shuffle(hot_rows.limit(0), "key") == (32, [])
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    assert skew.size_shuffle(hot_rows, "key") == (60, [0])
+
+
+def test_hashed_lookup_splits_hot_keys_without_sorting(hot_rows, monkeypatch):
+    monkeypatch.setattr(skew, "FEW_ROWS", 10)
+    counts = hot_rows.groupBy("key").count()
+    joined = skew.lookup_hashed(hot_rows, counts, "key")
+    plan = final_plan(joined)
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort" not in plan
+    assert_same_rows(joined, hot_rows.join(counts, "key"))
+
+
+def test_hashed_lookup_broadcasts_a_small_table(spark):
+    joined = skew.lookup_hashed(spark.range(100), spark.range(3), "id")
+    assert "BroadcastHashJoin" in final_plan(joined)
+
+
 def test_lookup_is_split_where_a_plain_join_is_not(hot_rows):
     counts = hot_rows.groupBy("key").count()
     assert "skew=true" not in final_plan(hot_rows.join(counts, "key"))

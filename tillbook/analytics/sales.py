@@ -16,7 +16,7 @@ from tillbook.functions.money import (
 from tillbook.operators.relational import top_per_key
 from tillbook.operators.running import running_total
 from tillbook.plans.lineage import materialize
-from tillbook.plans.skew import lookup
+from tillbook.plans.skew import lookup, lookup_hashed, size_shuffle
 from tillbook.reports.filtering import not_cancelled
 
 
@@ -37,23 +37,19 @@ def revenue_rollup(
 ) -> DataFrame:
     """Orders, units and net sales by state, category and month, with subtotals and a total.
 
-    An order has one state and one month but may span categories. Marking one category of each
-    order makes distinct order counts plain sums, so the lines are not copied for every level.
+    An order has one state and one month but may span categories. Marking its first line, overall
+    and in each category, makes distinct order counts plain sums, so the lines are not copied for
+    every level.
     """
-    by_category = Window.partitionBy("order_id").orderBy("category")
-    order_parts = (
-        lookup(items, products.select("product_id", "category"), "product_id")
-        .groupBy("order_id", "category")
-        .agg(F.sum("quantity").alias("units"), F.sum(net_amount()).alias("net_sales"))
-        .withColumn("is_first", F.row_number().over(by_category) == 1)
-    )
-    placed = lookup(not_cancelled(orders), customers.select("customer_id", "state"), "customer_id")
+    states = customers.select("customer_id", "state")
+    placed = lookup_hashed(not_cancelled(orders), states, "customer_id")
     months = (
-        order_parts.join(placed, "order_id")
+        _marked_lines(items, products)
+        .join(placed, "order_id")
         .groupBy("state", "category", F.trunc("order_date", "month").alias("order_month"))
         .agg(
-            F.count("*").alias("category_orders"),
-            F.count_if("is_first").alias("distinct_orders"),
+            F.count_if("first_in_category").alias("category_orders"),
+            F.count_if("first_in_order").alias("distinct_orders"),
             F.sum("units").alias("units"),
             F.sum("net_sales").alias("net_sales"),
         )
@@ -181,6 +177,31 @@ def unreconciled_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _marked_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines' ``units`` and ``net_sales``, with ``first_in_order`` and ``first_in_category``.
+
+    Only orders too large for one task are summed per category before they are brought together.
+    For the others that would save little, and take an entry in memory for nearly every line.
+    """
+    partitions, large_orders = size_shuffle(items, "order_id")
+    lines = lookup_hashed(items, products.select("product_id", "category"), "product_id").select(
+        "order_id", "category", F.col("quantity").alias("units"), net_amount().alias("net_sales")
+    )
+    if large_orders:
+        is_large = F.col("order_id").isin(large_orders)
+        lines = (
+            lines.where(is_large)
+            .groupBy("order_id", "category")
+            .agg(F.sum("units").alias("units"), F.sum("net_sales").alias("net_sales"))
+            .unionByName(lines.where(~is_large))
+        )
+    by_category = Window.partitionBy("order_id").orderBy("category")
+    position, rank = F.row_number().over(by_category), F.rank().over(by_category)
+    return lines.repartition(partitions, "order_id").withColumns(
+        {"first_in_order": position == 1, "first_in_category": position == rank}
+    )
+
+
 def _best_first() -> list[Column]:
     return [F.desc("net_sales"), F.asc("product_id")]
 

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,12 @@ from tillbook.functions.cells import quoted
 # Once so many keys are set aside, no other holds more than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
+# So many narrow rows take well under 100 MB to sort.
+ROWS_PER_TASK = 500_000
+
+# By default, Spark broadcasts a narrow table of up to so many rows.
+FEW_ROWS = 100_000
+
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 30
 
 
@@ -36,6 +43,16 @@ def lookup(
     return _hide_partitioning(joined.selectExpr(*map(quoted, rows.columns + further)))
 
 
+def lookup_hashed(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` whose tasks hold their part of ``other`` and do not sort ``rows``.
+
+    Args:
+        other: Narrow rows, few per key and far fewer than ``rows``. They are counted at once.
+    """
+    # The hint would also keep Spark from broadcasting a small table.
+    return lookup(rows, other.hint("shuffle_hash") if other.count() > FEW_ROWS else other, key)
+
+
 def lookup_counted(rows: DataFrame, other: DataFrame, key: str, count: str) -> DataFrame:
     """An inner join whose hottest keys are not shuffled at all, whatever the session's settings.
 
@@ -71,6 +88,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def size_shuffle(rows: DataFrame, key: str) -> tuple[int, list]:
+    """How many partitions a shuffle by ``key`` needs, and the keys that would overfill one.
+
+    There are at least as many as the session asks for, and enough to hold :data:`ROWS_PER_TASK`
+    rows each. The keys are never null. They come from a sketch of fixed size, so use them to
+    balance work and not to decide a result.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top_keys = F.expr(f"approx_top_k({quoted(key)}, {HOT_KEYS}, {HOT_KEYS})")
+    total, top = rows.where(F.col(key).isNotNull()).agg(F.count("*"), top_keys).first()
+    partitions = max(least, math.ceil(total / ROWS_PER_TASK))
+    return partitions, [value for value, count in top if count > math.ceil(total / partitions)]
+
+
 def _hide_partitioning(rows: DataFrame) -> DataFrame:
     """This merges no partitions, but the planner no longer knows how the rows are distributed."""
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
