@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -80,6 +81,15 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result):
+    """For each planned shuffle by key, the name of its first key and those of its columns."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\((\w+)", plan)
+    return [(key, re.findall(r"(\w+)#", columns)) for columns, key in shuffles]
+
+
 def _same_cell(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import gross_amount, net_amount, to_cents
-from tillbook.plans.skew import lookup
+from tillbook.plans.skew import fits_broadcast, lookup
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 
@@ -15,19 +15,35 @@ TABLE = "order_line_facts"
 
 
 def order_line_facts(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    few_orders: bool = False,
 ) -> DataFrame:
-    """Every line of a stored order with its order, and its customer and product where stored."""
+    """Every line of a stored order with its order, and its customer and product where stored.
+
+    The lines come gathered by month, to be written to few files. They widen as late as they can:
+    the amounts take more room than their factors, and are computed after the last shuffle.
+
+    Args:
+        few_orders: Whether ``orders`` is a selection that leaves most items without an order.
+    """
     buyers = customers.select("customer_id", "state", "is_premium")
-    lines = lookup(items, lookup(orders, buyers, "customer_id", "left"), "order_id")
+    orders = lookup(orders, buyers, "customer_id", "left")
     goods = products.select("product_id", "category", "brand")
-    return lookup(lines, goods, "product_id", "left").select(
+    if few_orders or fits_broadcast(goods):
+        lines = lookup(lookup(items, orders, "order_id"), goods, "product_id", "left")
+    else:
+        # Both joins shuffle all lines, and a product widens them less than an order does.
+        lines = lookup(lookup(items, goods, "product_id", "left"), orders, "order_id")
+    return _gather_months(lines).select(
         "item_id",
         "order_id",
         "product_id",
         "customer_id",
         "order_date",
-        F.trunc("order_date", "month").alias("order_month"),
+        "order_month",
         "status",
         "state",
         "is_premium",
@@ -45,12 +61,26 @@ def write_facts(store: TableStore, shop: Shop, months: Sequence[date] = ()) -> D
     orders = shop.orders
     if months:
         orders = orders.where(F.col("order_date").between(months[0], F.last_day(F.lit(months[-1]))))
-    facts = order_line_facts(shop.order_items, orders, shop.customers, shop.products)
-    # Unlike a repartition, a rebalance splits a busy month between tasks.
-    facts = facts.hint("rebalance", "order_month")
+    facts = order_line_facts(
+        shop.order_items, orders, shop.customers, shop.products, few_orders=bool(months)
+    )
     if months:
         store.replace_partitions(TABLE, facts, "order_month", months)
     else:
         store.replace(TABLE, facts, partition_by=["order_month"])
     store.commit()
     return store.read(TABLE)
+
+
+def _gather_months(lines: DataFrame) -> DataFrame:
+    month = F.trunc("order_date", "month").alias("order_month")
+    # Columns that repeat together compress better side by side.
+    of_order = ["order_id", "customer_id", "order_date", "is_premium", "status", "state"]
+    of_sale = ["product_id", "unit_price", "quantity", "discount_pct", "category", "brand"]
+    return (
+        lines.select(month, "item_id", *of_order, *of_sale)
+        # Unlike a repartition, a rebalance splits a busy month between tasks.
+        .hint("rebalance", "order_month")
+        # The writer needs this order, and would sort the rows after they have widened.
+        .sortWithinPartitions("order_month")
+    )
