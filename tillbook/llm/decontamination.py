benchmark_contamination: split words at less cost per character

Symptom: Searching 0.51 GB of documents for benchmark text took 624 CPU seconds per GB.
Evidence: The stage that only counts words took 150 JVM seconds, nearly as many as the search (158 s). Both tried each character against a chain of regular expression ranges.
Fix: Classify characters cheaply: list the separators one by one, which Java looks up in a table, and lower-case pure ASCII texts with lower() instead of translate().
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 629 -> 314 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5495 -> 1144 s, shuffle 0.03 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.20 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 367 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,7 +17,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.expressions import PLAIN_WORD, ascii_lower, covered_length, let, matches
+from tillbook.llm.expressions import (
+    PLAIN_SEPARATOR,
+    PLAIN_WORD,
+    ascii_lower,
+    covered_length,
+    let,
+    matches,
+)
 from tillbook.llm.verdicts import document_key, without_documents
 from tillbook.operators.relational import union_all
 from tillbook.plans.lineage import materialize
@@ -33,9 +40,6 @@ _ROW_BYTES = 96
 # A whole window is hashed only where its first words match.
 _OPENING_WORDS = 3
 
-# The characters of a plain word before lower-casing.
-_WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-
 
 def contamination(
     docs: DataFrame,
@@ -159,7 +163,7 @@ def _plain_words() -> Column:
 
 
 def _count_words() -> Column:
-    return F.size(matches("text", f"{_WORD_CHARACTER}+")).cast("long")
+    return F.size(matches("text", PLAIN_WORD)).cast("long")
 
 
 def _is_contaminated(min_hit_percent: int) -> Column:
@@ -167,7 +171,6 @@ def _is_contaminated(min_hit_percent: int) -> Column:
 
 
 def _without_words(text: Column, spans: Column) -> Column:
-    separator = _WORD_CHARACTER.replace("^", "")
     hit = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
 
     def unhit(pieces: Column) -> Column:
@@ -176,6 +179,6 @@ def _without_words(text: Column, spans: Column) -> Column:
 
     return F.concat_ws(
         "",
-        F.regexp_extract(text, f"^{separator}*", 0),
-        let(matches(text, f"{_WORD_CHARACTER}+{separator}*"), unhit),
+        F.regexp_extract(text, f"^{PLAIN_SEPARATOR}*", 0),
+        let(matches(text, f"{PLAIN_WORD}{PLAIN_SEPARATOR}*"), unhit),
     )

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# In lower-cased text: ASCII letters and digits, and all characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+# ASCII letters and digits, and all characters beyond ASCII.
+PLAIN_WORD = f"[^{_SEPARATORS}]+"
+PLAIN_SEPARATOR = f"[{_SEPARATORS}]"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -23,7 +26,9 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z alone, which is the same in every locale and version of Unicode."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    # On ASCII text, lower() does the same without looking up each character.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
