@@ -58,6 +58,31 @@ def test_hits_equal_a_full_search(spark, benchmark, monkeypatch, broadcast_bytes
     assert_same_rows(report.drop("spans"), [(key, *searched(text)) for key, text in ROWS])
 
 
+def test_report_reads_each_text_once(spark, benchmark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, ROWS).select("doc_id", "text")
+    decontamination.contamination(docs.mapInArrow(count_rows, docs.schema), benchmark).collect()
+    assert n_read.value == len(ROWS)
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+@pytest.mark.parametrize("items", [[], [(1, "a b"), (2, "a b c"), (3, "a b x y")]])
+def test_every_copy_of_a_row_is_reported_once(spark, items, n_rows):
+    rows = [(1, "x A b c"), (None, None), (2, ""), (None, "a")] * n_rows
+    hits = (3, ["1", "2"], [(1, 3), (1, 4)], True) if items else (0, [], [], False)
+    clean = [(key, n_words, 0, [], [], False) for key, n_words in [(None, 0), (2, 0), (None, 1)]]
+    report = decontamination.contamination(
+        documents(spark, rows), frame(spark, SCHEMAS["benchmark"], items)
+    )
+    assert_same_rows(report.collect(), [(1, 4, *hits), *clean] * n_rows)
+
+
 def test_a_twentieth_of_the_words_is_enough_for_removal(spark, benchmark):
     kept = [row for row in ROWS if not searched(row[1])[-1]]
     assert (9, TEXTS[9]) not in kept and (10, TEXTS[10]) in kept

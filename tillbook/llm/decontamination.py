benchmark_contamination: count words in the scan that finds hits

Symptom: The report read every text and split it into words twice, at 158 CPU seconds per GB.
Evidence: On 0.51 GB, a second scan that only counted words took 25 JVM seconds beside the 48 of the search, which had the same words at hand.
Fix: The search also saves one narrow row per document with its word count, and the report reads those rows instead of the texts.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 629 -> 314 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5495 -> 1144 s, shuffle 0.03 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.20 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 367 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,7 @@ words of one benchmark item; an item with fewer words is one window. A document'
 it lies in an occurrence of any window.
 
 The windows are broadcast as a hash table and the documents are scanned where they lie, so only
-hits are shuffled.
+hits and word counts are shuffled. One scan gives both, as splitting the texts is most of the work.
 
 Null and empty texts have no words and are never contaminated. An item without an id causes hits
 but is not listed. Repeated items count once. Every document row, repeated or without an id, is
@@ -54,10 +54,9 @@ def contamination(
         ``spans`` of the occurrences (word positions from 0, end exclusive), and ``contaminated``,
         which says that some words, and at least ``min_hit_percent`` of them, are hit.
     """
-    sized = docs.select(document_key(docs).alias("key"), _count_words().alias("n_words"))
-    hits = _hit_documents(docs, benchmark, window_words).drop("n_words")
+    sized, hits = _search(docs, benchmark, window_words)
     return (
-        lookup(sized, hits, "key", "left")
+        lookup(sized, hits.drop("n_words"), "key", "left")
         .select(
             "key.doc_id",
             "n_words",
@@ -76,7 +75,7 @@ def remove_documents(
     min_hit_percent: int = MIN_HIT_PERCENT,
 ) -> DataFrame:
     """The documents that are not contaminated."""
-    hits = _hit_documents(docs, benchmark, window_words)
+    _, hits = _search(docs, benchmark, window_words)
     return without_documents(docs, hits.where(_is_contaminated(min_hit_percent)))
 
 
@@ -85,11 +84,11 @@ def remove_spans(
 ) -> DataFrame:
     """All documents, each hit word cut from the text with the marks and spaces that follow it."""
     keyed = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
-    hits = _hit_documents(docs, benchmark, window_words).select("key", "spans")
+    _, hits = _search(docs, benchmark, window_words)
     text = F.col("row.text")
     shortened = F.when(F.isnull("spans"), text).otherwise(_without_words(text, F.col("spans")))
     return (
-        lookup(keyed, hits, "key", "left")
+        lookup(keyed, hits.select("key", "spans"), "key", "left")
         .select(F.col("row").withField("text", shortened).alias("row"))
         .select("row.*")
     )
@@ -107,7 +106,10 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
-def _hit_documents(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``n_words`` of every document row, and the hits of each key that has any."""
     windows = materialize(benchmark_windows(benchmark, window_words))
     n_bytes, shortest = windows.agg(
         F.sum(F.octet_length(F.concat_ws(" ", "item_id", "window")) + _ROW_BYTES),
@@ -116,14 +118,20 @@ def _hit_documents(docs: DataFrame, benchmark: DataFrame, window_words: int) ->
     n_parts = math.ceil((n_bytes or 1) / MAX_BROADCAST_BYTES)
     opening_words = min(shortest or 1, _OPENING_WORDS)
     part_of_window = F.pmod(F.xxhash64("window", "item_id"), F.lit(n_parts))
-    occurrences = union_all(
+    scans = [
         materialize(_occurrences(docs, windows.where(part_of_window == part), opening_words))
         for part in range(n_parts)
-    )
+    ]
+    sized = scans[0].where("width IS NULL").select("key", "n_words")
+    return sized, _hit_documents(union_all(scans).where("width IS NOT NULL"))
+
+
+def _hit_documents(occurrences: DataFrame) -> DataFrame:
+    span = F.struct("start", F.expr("start + width").alias("end"))
     return (
         occurrences.groupBy("key", "n_words")
         .agg(
-            F.sort_array(F.collect_set("span")).alias("spans"),
+            F.sort_array(F.collect_set(span)).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         .withColumn("n_hit", covered_length(F.col("spans")))
@@ -131,7 +139,10 @@ def _hit_documents(docs: DataFrame, benchmark: DataFrame, window_words: int) ->
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
-    """One generated loop over each document's words, which are not copied between its steps."""
+    """A row for each occurrence of a window, and one without a ``width`` for the end of each text.
+
+    This is one generated loop over each document's words, which are not copied between its steps.
+    """
     openings = windows.select(
         F.xxhash64(F.slice("window", 1, opening_words)).alias("opening"),
         F.size("window").alias("width"),
@@ -141,20 +152,18 @@ def _occurrences(docs: DataFrame, windows: DataFrame, opening_words: int) -> Dat
     )
     here = F.slice("words", F.col("start") + 1, "width")
     opening_here = F.slice("words", F.col("start") + 1, opening_words)
+    opens = (F.xxhash64(opening_here) == F.col("opening")) & F.expr("start + width <= size(words)")
+    occurs = (F.xxhash64(here) == F.col("hash")) & (F.concat_ws(" ", here) == F.col("wording"))
+    at_end = F.col("start") == F.size("words")
     return (
         docs.select(document_key(docs).alias("key"), _plain_words().alias("words"))
         # Without "outer", the planner adds a test for emptiness that splits each text again.
-        .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .join(F.broadcast(openings), F.xxhash64(opening_here) == F.col("opening"))
-        .join(F.broadcast(hashed), F.xxhash64(here) == F.col("hash"))
-        .where(F.concat_ws(" ", here) == F.col("wording"))
-        .where("start + width <= size(words)")
-        .select(
-            "key",
-            F.size("words").cast("long").alias("n_words"),
-            F.struct("start", F.expr("start + width").alias("end")).alias("span"),
-            "item_id",
-        )
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size("words"))))
+        .join(F.broadcast(openings), opens, "left")
+        .where(F.isnotnull("opening") | at_end)
+        .join(F.broadcast(hashed), occurs, "left")
+        .where(F.isnotnull("hash") | at_end)
+        .select("key", _count_words().alias("n_words"), "start", "width", "item_id")
     )
 
 
@@ -163,7 +172,7 @@ def _plain_words() -> Column:
 
 
 def _count_words() -> Column:
-    return F.size(matches("text", PLAIN_WORD)).cast("long")
+    return F.size("words").cast("long")
 
 
 def _is_contaminated(min_hit_percent: int) -> Column:
