@@ -56,10 +56,14 @@ def price_history(listings: DataFrame) -> DataFrame:
 
 def sold_versus_listed(items: DataFrame, orders: DataFrame, listings: DataFrame) -> DataFrame:
     """Each order line beside the lowest price of the last day on which its product was listed."""
+    # A product and its price repeat together, and compress better side by side in the shuffle.
     lines = lookup(items, orders, "order_id").select(
-        "item_id", "product_id", "order_date", "unit_price"
+        "item_id", "order_date", "product_id", "unit_price"
     )
     lowest = listings.groupBy("product_id", "listed_on").agg(F.min("price").alias("feed_price"))
-    return as_of_join(
+    priced = as_of_join(
         lines, lowest, "product_id", on="order_date", since="listed_on", days=orders
+    )
+    return priced.select(
+        "item_id", "product_id", "order_date", "unit_price", "listed_on", "feed_price"
     ).withColumn("price_gap", F.expr("unit_price - feed_price"))

@@ -20,15 +20,16 @@ def as_of_join(
     """
     quarters = days.agg(F.collect_set(F.trunc(on, "quarter"))).scalar()
     overlaps = "start -> start >= trunc(_since, 'quarter') AND (start < _until) IS NOT FALSE"
-    filed = versions.select(
-        F.col(key).alias("_key"),
-        F.col(since).alias("_since"),
-        F.lead(since).over(Window.partitionBy(key).orderBy(since)).alias("_until"),
-        F.struct(*versions.drop(key).columns).alias("_version"),
-        quarters.alias("_quarters"),
-    ).withColumn("_quarter", F.expr(f"explode(filter(_quarters, {overlaps}))"))
+    filed = (
+        versions.withColumn("_until", F.lead(since).over(Window.partitionBy(key).orderBy(since)))
+        # Added before the window, these would be shuffled with every version.
+        .withColumns({"_since": F.col(since), "_quarters": quarters})
+        .withColumn("_quarter", F.expr(f"explode(filter(_quarters, {overlaps}))"))
+        .withColumnRenamed(key, "_key")
+    )
     holds = F.expr(
-        f"{key} = _key AND trunc({on}, 'quarter') = _quarter "
-        f"AND {on} >= _since AND ({on} < _until) IS NOT FALSE"
+        f"{key} = _key AND trunc(_row.{on}, 'quarter') = _quarter "
+        f"AND _row.{on} >= _since AND (_row.{on} < _until) IS NOT FALSE"
     )
-    return rows.join(filed, holds, "left").select(*rows.columns, "_version.*")
+    joined = rows.alias("_row").join(filed, holds, "left")
+    return joined.drop("_key", "_since", "_until", "_quarters", "_quarter")
