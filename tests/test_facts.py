@@ -5,10 +5,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, shuffled_columns, write_tables
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    run_sql,
+    shuffled_columns,
+    write_tables,
+)
 from tillbook import catalog
+from tillbook.analytics.facts import order_line_facts
 from tillbook.analytics.jobs import build_order_line_facts
-from tillbook.sources.store import TableStore
+from tillbook.plans.labels import MAX_LABELS, number_labels
+from tillbook.sources.shop import Shop
 
 AUGUST = date(2024, 8, 1)
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -48,37 +57,30 @@ def odd_dir(spark, tmp_path):
     )
 
 
-@pytest.fixture
-def lines_by(monkeypatch):
-    """The columns with which lines are shuffled by each key, once a table has been written."""
-    found, write = {}, TableStore._write
-
-    def note_shuffles(store, name, rows, *options):
-        shuffles = shuffled_columns(rows)
-        found.update({key: set(names) for key, names in shuffles if "item_id" in names})
-        return write(store, name, rows, *options)
-
-    monkeypatch.setattr(TableStore, "_write", note_shuffles)
-    return found
-
-
-def test_lines_are_shuffled_before_they_widen(spark, odd_dir, settings, lines_by):
-    settings({BROADCAST_LIMIT: "-1"})
-    build_order_line_facts(spark, odd_dir)
-    assert not lines_by["product_id"] & {"customer_id", "order_date", "status", "state"}
-    assert not lines_by["order_month"] & {"gross_amount", "net_amount"}
-
-
-def test_broadcast_catalog_does_not_widen_the_order_join(spark, medium_dir, settings, lines_by):
-    settings({BROADCAST_LIMIT: "32k"})
-    build_order_line_facts(spark, medium_dir)
-    assert "product_id" not in lines_by and "brand" not in lines_by["order_id"]
-
-
-def test_rebuilding_a_month_drops_other_lines_first(spark, odd_dir, settings, lines_by):
-    settings({BROADCAST_LIMIT: "-1"})
-    build_order_line_facts(spark, odd_dir, months=[AUGUST])
-    assert "order_date" in lines_by["product_id"]
+def test_lines_are_shuffled_before_they_widen(spark, odd_dir):
+    shop = Shop(spark, odd_dir)
+    facts = order_line_facts(shop.order_items, shop.orders, shop.customers, shop.products)
+    assert not {"gross_amount", "net_amount"} & set(dict(shuffled_columns(facts))["order_month"])
+    after_shuffles = final_plan(facts).split("Exchange")[0]
+    assert all(f" AS {name}#" in after_shuffles for name in ("status", "state", "category"))
+
+
+@pytest.mark.parametrize(
+    ("texts", "kind"),
+    [
+        # Made-up spellings and corrupted texts.
+        ([b"Goa", b"Goa", b"goa", b"Goa ", "Goá".encode(), b"\xff", b"\xfe", b"", None], "int"),
+        ([b"%d" % n for n in range(MAX_LABELS)], "int"),
+        ([b"%d" % n for n in range(MAX_LABELS + 1)], "string"),
+        ([None], "string"),
+        ([], "string"),
+    ],
+)
+def test_few_labels_are_numbered_and_all_come_back(spark, texts, kind):
+    rows = frame(spark, "id int, raw binary", [*enumerate(texts)])
+    numbered, state = number_labels(rows.selectExpr("id", "string(raw) AS state"), "state")
+    assert dict(numbered.dtypes)["state"] == kind
+    assert_same_rows(numbered.select("id", state.cast("binary")), [*enumerate(texts)])
 
 
 def test_each_small_month_is_one_file(spark, small_dir, settings, many_partitions):

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import gross_amount, net_amount, to_cents
-from tillbook.plans.skew import fits_broadcast, lookup
+from tillbook.plans.labels import number_labels
+from tillbook.plans.skew import lookup
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import TableStore
 
@@ -15,39 +16,30 @@ TABLE = "order_line_facts"
 
 
 def order_line_facts(
-    items: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    few_orders: bool = False,
+    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Every line of a stored order with its order, and its customer and product where stored.
 
-    The lines come gathered by month, to be written to few files. They widen as late as they can:
-    the amounts take more room than their factors, and are computed after the last shuffle.
-
-    Args:
-        few_orders: Whether ``orders`` is a selection that leaves most items without an order.
+    The lines come gathered by month, to be written to few files. They stay narrow until then:
+    repeated texts travel as numbers, and the amounts as their factors.
     """
+    orders, status = number_labels(orders, "status")
+    customers, state = number_labels(customers, "state")
+    products, category = number_labels(products, "category")
     buyers = customers.select("customer_id", "state", "is_premium")
-    orders = lookup(orders, buyers, "customer_id", "left")
+    lines = lookup(items, lookup(orders, buyers, "customer_id", "left"), "order_id")
     goods = products.select("product_id", "category", "brand")
-    if few_orders or fits_broadcast(goods):
-        lines = lookup(lookup(items, orders, "order_id"), goods, "product_id", "left")
-    else:
-        # Both joins shuffle all lines, and a product widens them less than an order does.
-        lines = lookup(lookup(items, goods, "product_id", "left"), orders, "order_id")
-    return _gather_months(lines).select(
+    return _gather_months(lookup(lines, goods, "product_id", "left")).select(
         "item_id",
         "order_id",
         "product_id",
         "customer_id",
         "order_date",
         "order_month",
-        "status",
-        "state",
+        status,
+        state,
         "is_premium",
-        "category",
+        category,
         "brand",
         "quantity",
         to_cents(gross_amount(), 22).alias("gross_amount"),
@@ -61,9 +53,7 @@ def write_facts(store: TableStore, shop: Shop, months: Sequence[date] = ()) -> D
     orders = shop.orders
     if months:
         orders = orders.where(F.col("order_date").between(months[0], F.last_day(F.lit(months[-1]))))
-    facts = order_line_facts(
-        shop.order_items, orders, shop.customers, shop.products, few_orders=bool(months)
-    )
+    facts = order_line_facts(shop.order_items, orders, shop.customers, shop.products)
     if months:
         store.replace_partitions(TABLE, facts, "order_month", months)
     else:
@@ -75,10 +65,10 @@ def write_facts(store: TableStore, shop: Shop, months: Sequence[date] = ()) -> D
 def _gather_months(lines: DataFrame) -> DataFrame:
     month = F.trunc("order_date", "month").alias("order_month")
     # Columns that repeat together compress better side by side.
-    of_order = ["order_id", "customer_id", "order_date", "is_premium", "status", "state"]
-    of_sale = ["product_id", "unit_price", "quantity", "discount_pct", "category", "brand"]
+    of_order = ["order_id", "customer_id", "order_date", "state", "status", "is_premium"]
+    of_product = ["product_id", "unit_price", "category", "brand"]
     return (
-        lines.select(month, "item_id", *of_order, *of_sale)
+        lines.select(month, "item_id", *of_order, "quantity", "discount_pct", *of_product)
         # Unlike a repartition, a rebalance splits a busy month between tasks.
         .hint("rebalance", "order_month")
         # The writer needs this order, and would sort the rows after they have widened.

@@ -66,12 +66,6 @@ def lookup_counted(rows: DataFrame, other: DataFrame, key: str, count: str) -> D
     return rows.join(hot, key).unionByName(lookup(rows.join(hot, key, "left_anti"), other, key))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark takes the rows to be small enough to broadcast. None of them is read."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def having_match(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``other``. Both sides may have hot keys."""
     return lookup(rows, other.selectExpr(*keys).distinct(), keys, "left_semi")
